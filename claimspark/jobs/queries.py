@@ -17,7 +17,7 @@ from claimspark.plans.reports import claims_flat
 from claimspark.schemas import CLAIMS, PROVIDERS
 from claimspark.session import small_table
 from claimspark.sources.scratch import scratch_folder
-from claimspark.sources.store import Store
+from claimspark.sources.store import WRITTEN_ORDER, Store
 from claimspark.sources.tables import read_table, read_tables
 
 RESTATED_YEAR = 2024
@@ -78,7 +78,7 @@ def run_sql_script(spark: SparkSession, data_dir: str) -> DataFrame:
     def digest(number: int) -> DataFrame:
         result = results.read(f"statement_{number}")
         rate = next(column for column in result.columns if column.endswith("rate_pct"))
-        as_written = "ORDER BY _metadata.file_name, _metadata.row_index"
+        as_written = f"ORDER BY {', '.join(WRITTEN_ORDER)}"
         return result.selectExpr(
             f"{number}L AS statement_no",
             f"CAST(row_number() OVER ({as_written}) AS BIGINT) AS row_no",

@@ -23,11 +23,28 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Batch work on one machine runs about twice as fast with a throughput collector and large pages.
+_LOCAL_JVM = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
-def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a tuned session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("claimspark").config(map={**TUNING, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+
+def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a tuned session on the cluster that spark-submit names."""
+    settings = {**TUNING, **(conf or {})}
+    return SparkSession.builder.appName("claimspark").config(map=settings).getOrCreate()
+
+
+def local_session(
+    cores: int, memory: str = "4g", conf: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a tuned session on this machine alone."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": _LOCAL_JVM,
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session({**local, **(conf or {})})
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

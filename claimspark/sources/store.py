@@ -26,6 +26,7 @@ from claimspark.session import run_together, small_table
 from claimspark.sources.files import SharedPath
 from claimspark.sources.formats import MissingTableError, save, scan
 
+WRITTEN_ORDER = ("_metadata.file_name", "_metadata.row_index")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -60,6 +61,10 @@ class Edition:
         ]
         return reduce(DataFrame.union, scans)
 
+    def read_in_order(self, name: str) -> DataFrame:
+        """An unpartitioned Parquet table in the row order that it was written in."""
+        return self.read(name).orderBy(*WRITTEN_ORDER)
+
     def read_if_present(self, name: str) -> DataFrame | None:
         """As ``read``, for a table that an incremental job may not have written yet."""
         return self.read(name) if name in self else None
@@ -98,6 +103,8 @@ class Draft(Edition):
     ) -> None:
         """Create or replace several tables side by side; ``partition_by`` goes by table name."""
         columns = partition_by or {}
+        # List the tables in the order given, not in the order in which their writes finish.
+        self.tables.update(dict.fromkeys(tables))
         run_together(
             self.spark,
             (partial(self.write, n, df, file_format, columns.get(n)) for n, df in tables.items()),

@@ -79,3 +79,13 @@ def start(
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def wait_for(queries: list[StreamingQuery]) -> None:
+    """Block until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()

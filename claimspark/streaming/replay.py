@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimspark.sources.scratch import scratch_folder
-from claimspark.streaming.feed import read_feed, start
+from claimspark.streaming.feed import read_feed, start, wait_for
 
 StreamingJob = Callable[..., list[DataStreamWriter]]
 
@@ -36,8 +36,7 @@ def replay(archive: DataFrame, job: StreamingJob, out_dir: str, *tables: DataFra
             query.stop()
 
     deliver(last)
-    for query in start(spark, job(read_feed(spark, inbox), out_dir, *tables)):
-        query.awaitTermination()
+    wait_for(start(spark, job(read_feed(spark, inbox), out_dir, *tables)))
 
 
 def _thirds_by_receipt(archive: DataFrame) -> list[Column]:
