@@ -2,14 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimspark.functions.draws import DEFAULT_SEED
 from claimspark.functions.literals import array_literal
-from claimspark.operators.grouping import with_group_measures
+from claimspark.models.clustering import k_means
 from claimspark.operators.joins import attach_drg
 from claimspark.operators.running import row_number, with_running
 from claimspark.session import shuffle_partitions
@@ -104,27 +102,8 @@ def provider_peer_groups(
     """
     profiles = category_profiles(claims, providers, catalog)
     shares = [column for column in profiles.columns if column.startswith("share_")]
-    # k-means seeds itself by sampling partitions, so a fixed layout makes reruns agree.
-    points = (
-        profiles.repartition(shuffle_partitions(claims.sparkSession), "provider_id")
-        .sortWithinPartitions("provider_id")
-        .withColumn("features", array_to_vector(F.array(*shares).cast("array<double>")))
-    )
-    if profiles.isEmpty():
-        grouped = points.withColumn("peer_group", F.lit(0))
-    else:
-        clustering = KMeans(k=groups, seed=seed, initSteps=4, maxIter=40, tol=1e-3)
-        grouped = clustering.setPredictionCol("peer_group").fit(points).transform(points)
-
-    means = [F.expr(f"avg({share}) AS mean_{share}") for share in shares]
-    squares = " + ".join(["0D", *(f"pow({share} - mean_{share}, 2)" for share in shares)])
-    return with_group_measures(
-        grouped.drop("features"), ["peer_group"], [F.count("*"), *means], "provider_id"
-    ).selectExpr(
-        "provider_id",
-        "total_patients",
-        "CAST(peer_group AS BIGINT) AS peer_group",
-        f"sqrt({squares}) AS distance",
+    return k_means(profiles, shares, groups, "provider_id", seed).selectExpr(
+        "provider_id", "total_patients", "cluster AS peer_group", "distance"
     )
 
 

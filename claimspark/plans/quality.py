@@ -59,19 +59,16 @@ def drg_label_conflicts(claims: DataFrame, catalog: DataFrame) -> DataFrame:
         "drg_description AS catalog_description",
         "diagnosis_category AS catalog_category",
     )
-    same_description = F.expr("drg_description <=> catalog_description")
-    same_category = F.expr("diagnosis_category <=> catalog_category")
+    other_description = F.expr("drg_description IS DISTINCT FROM catalog_description")
+    other_category = F.expr("diagnosis_category IS DISTINCT FROM catalog_category")
     issue = (
         F.when(F.isnull("catalog_description"), "unknown_code")
-        .when(same_category, "description")
-        .when(same_description, "category")
-        .otherwise("both")
-    )
-    return (
-        labels.join(expected, "drg_code", "left")
-        .where(~(same_description & same_category))
-        .withColumn("issue", issue)
+        .when(other_description & other_category, "both")
+        .when(other_description, "description")
+        .when(other_category, "category")
     )
+    checked = labels.join(expected, "drg_code", "left").withColumn("issue", issue)
+    return checked.where("issue IS NOT NULL")
 
 
 def duplicate_claim_groups(claims: DataFrame) -> DataFrame:

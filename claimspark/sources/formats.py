@@ -5,16 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # RFC 4180 as spreadsheets and BI tools expect it. Left alone, Spark escapes quotes with a
-# backslash, trims spaces and rewrites line breaks inside values.
+# backslash and trims spaces.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITE_OPTIONS = {"csv": {**_CSV_DIALECT, "emptyValue": ""}}
-_READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": True, "mode": "FAILFAST"}}
+_WRITE_OPTIONS = {"csv": {**_CSV_DIALECT, "emptyValue": "", "lineSep": "\n"}}
+# A header that disagrees with the schema, or a value that does not fit it, fails the read.
+_READ_OPTIONS = {
+    "csv": {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST"},
+}
 
 
 class MissingTableError(FileNotFoundError):

@@ -15,6 +15,7 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -48,18 +49,20 @@ def publish_each_batch(
     """A writer that publishes one edition of the store ``out_dir`` per batch.
 
     The edition notes its batch, so one that Spark runs again after a crash is not applied twice.
+    Batch numbers mean something only within one checkpoint, so a store serves a single stream.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, out_dir)
-        finished = store.notes.get("batch_ids", {})
-        if batch_id < finished.get(name, -1):
-            raise RuntimeError(f"The checkpoint of {name} is older than its output in {out_dir}.")
-        if batch_id == finished.get(name):
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        last_query_id, last_batch_id = store.notes.get("last_batch", (query_id, -1))
+        if query_id != last_query_id:
+            raise RuntimeError(f"{out_dir} was written by a stream with another checkpoint.")
+        if batch_id <= last_batch_id:
             # The batch still has to run for its state to be saved.
             batch.write.save(format="noop", mode="append")
             return
-        with store.new_edition(batch_ids={**finished, name: batch_id}) as draft:
+        with store.new_edition(last_batch=(query_id, batch_id)) as draft:
             write(draft, batch)
 
     checkpoint = f"{out_dir}/checkpoints/{name}"
