@@ -33,7 +33,7 @@ from claimspark.streaming import feed, landing, monitors
 # Each streaming job, and the static tables that it needs.
 _STREAMS = {
     "land": (landing.land_messages, []),
-    "flat-export": (landing.export_flat_claims, ["providers"]),
+    "flat-export": (landing.export_flat_claims, ["providers", "claims"]),
     "alerts": (landing.raise_charge_alerts, ["claims"]),
     "state-readmissions": (monitors.track_state_readmissions, ["providers"]),
     "daily-intake": (monitors.track_daily_intake, []),
@@ -45,7 +45,7 @@ _CHOICES = {
     "job": tuple(_STREAMS),
     "name": tuple(named_queries()),
 }
-_PREVIEW_ROWS = 100
+_PRINTED_ROWS = 100
 
 
 def generate(
@@ -74,7 +74,7 @@ def report(spark: SparkSession, store: str, out: str) -> None:
     output = run_report_suite(spark, store, out)
     for name in output.tables:
         if not name.startswith("panel_"):
-            _preview(name, output.read_in_order(name))
+            _print_table(name, output.read_in_order(name))
     _print_paths(output)
 
 
@@ -83,7 +83,7 @@ def sql(spark: SparkSession, store: str, out: str, script: str = "") -> None:
     text = Path(script).read_text(encoding="utf-8") if script else STANDARD_REPORTS
     output = run_sql_script(spark, store, out, text)
     for name in output.tables:
-        _preview(name, output.read_in_order(name))
+        _print_table(name, output.read_in_order(name))
     _print_paths(output)
 
 
@@ -150,7 +150,7 @@ def query(
     if out:
         _print_paths(Store(spark, out).publish({name: result}, file_format))
     else:
-        _preview(name, result)
+        _print_table(name, result)
 
 
 def tables(spark: SparkSession, store: str) -> None:
@@ -185,8 +185,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("queries", help="List the named queries.").set_defaults(command=None)
     for command in _COMMANDS:
-        summary = command.__doc__
-        _add_options(commands.add_parser(command.__name__, help=summary, description=summary), command)
+        name, summary = command.__name__, command.__doc__
+        _add_options(commands.add_parser(name, help=summary, description=summary), command)
     options = vars(parser.parse_args(argv))
     command, cores = options.pop("command"), options.pop("local")
 
@@ -214,9 +214,9 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         )
 
 
-def _preview(title: str, table: DataFrame) -> None:
+def _print_table(title: str, table: DataFrame) -> None:
     print(title)
-    table.show(_PREVIEW_ROWS, truncate=60)
+    table.show(_PRINTED_ROWS, truncate=60)
 
 
 def _print_loaded(checks: Mapping[str, KeyCheck]) -> None:

@@ -45,7 +45,7 @@ def total(integer: str) -> str:
 
 
 def quotient(numerator: str, denominator: str) -> str:
-    """The integer nearest to a ratio of integers, halves away from zero; null for a zero divisor."""
+    """The integer nearest to a ratio, halves away from zero; null for a zero divisor."""
     top, bottom = f"({numerator})", f"({denominator})"
     nudged = f"2 * {top} + IF({top} < 0, -abs({bottom}), abs({bottom}))"
     return f"IF({bottom} = 0, NULL, ({nudged}) div (2 * {bottom}))"

@@ -17,7 +17,7 @@ _QUARANTINE_COLUMNS = ("line_id", "file_name", "line", "reason", "bad_column")
 
 
 def ingest_claims(lines: DataFrame, out_dir: str) -> Store:
-    """Publish well-formed claim lines as ``staged_claims`` and the rest as ``rejected_claim_lines``.
+    """Publish well-formed lines as ``staged_claims`` and the rest as ``rejected_claim_lines``.
 
     Staging keeps repeated and null keys; the load is where keys are checked.
     """

@@ -105,7 +105,8 @@ def export_bi_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the flat table as CSV and read it back as typed rows."""
     flat = claims_flat(*read_tables(spark, data_dir, "claims", "providers"), ordered=False)
-    return export.export_csv({"claims_flat": flat}, scratch_folder(spark, "csv")).read("claims_flat")
+    exported = export.export_csv({"claims_flat": flat}, scratch_folder(spark, "csv"))
+    return exported.read("claims_flat")
 
 
 def stratified_bi_extract(spark: SparkSession, data_dir: str) -> DataFrame:

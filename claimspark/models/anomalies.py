@@ -28,7 +28,9 @@ _HALF_TRUST = 5
 _IQR_OF_STANDARD_NORMAL = 1.349
 
 
-def billing_anomaly_scores(claims: DataFrame, providers: DataFrame, catalog: DataFrame) -> DataFrame:
+def billing_anomaly_scores(
+    claims: DataFrame, providers: DataFrame, catalog: DataFrame
+) -> DataFrame:
     """One row per provider with a priced stay, in ``audit_rank`` order of ``anomaly_score``.
 
     Each of ``SIGNALS`` is averaged per provider, compared with providers of the same type, damped
@@ -69,9 +71,8 @@ def billing_anomaly_scores(claims: DataFrame, providers: DataFrame, catalog: Dat
 
 def _provider_signals(claims: DataFrame, providers: DataFrame, catalog: DataFrame) -> DataFrame:
     case = ["drg_code", "patient_age_group"]
-    expected = materialize(
-        readmission_counts(claims, *case).selectExpr(*case, "readmissions / patients AS expected_rate")
-    )
+    counts = readmission_counts(claims, *case)
+    expected = materialize(counts.selectExpr(*case, "readmissions / patients AS expected_rate"))
     priced = attach_drg(
         claims.where("total_discharges > 0"), catalog.select("drg_code", "base_charge", "base_pay")
     )

@@ -32,13 +32,14 @@ def k_means(
 
     points = df.selectExpr("*", f"array({', '.join(features)}) AS _point")
     means = F.expr(f"array({', '.join(f'avg({feature})' for feature in features)}) AS mean")
+    counts = [F.expr("count(*) AS size"), F.expr("count_if(cluster != _earlier) AS moved")]
     earlier = F.lit(-1)
     for _ in range(_MAX_ITERATIONS):
         nearest = _nearest(centres)
         clusters = (
             points.withColumns({"cluster": nearest, "_earlier": earlier})
             .groupBy("cluster")
-            .agg(means, F.expr("count(*) AS size"), F.expr("count_if(cluster != _earlier) AS moved"))
+            .agg(means, *counts)
             .collect()
         )
         if sum(row.moved for row in clusters) <= tolerance * sum(row.size for row in clusters):

@@ -14,6 +14,8 @@ from claimspark.session import shuffle_partitions
 from claimspark.sources.catalog import catalog_values, numbered_codes
 from claimspark.sources.scratch import materialize
 
+_CANDIDATES = "provider_id string, peer_id string, similarity double"
+
 
 def similar_providers(
     claims: DataFrame,
@@ -21,7 +23,7 @@ def similar_providers(
     catalog: DataFrame,
     peers: int = 5,
     anchors: int = 4,
-    block_size: int = 1024,
+    block_size: int = 512,
 ) -> DataFrame:
     """For each provider, up to ``peers`` others with a similar mix of stays per DRG.
 
@@ -42,16 +44,17 @@ def similar_providers(
         .join(providers, "provider_id", "left_semi")
         .selectExpr("provider_id", "mix.code_no AS codes", "mix.stays AS stays")
     )
-    listings = mixes.selectExpr("*", f"explode(slice(codes, 1, {anchors})) AS anchor")
-    in_lists = ["anchor", F.expr("array_remove(codes, anchor)"), "provider_id"]
+    listings = (
+        mixes.selectExpr("*", f"explode(slice(codes, 1, {anchors})) AS anchor")
+        .selectExpr("*", "array_remove(codes, anchor) AS others")
+        .selectExpr("provider_id", "codes", "stays", f"{_list_position(len(codes))} AS position")
+    )
     candidates = (
-        with_running(listings, [], in_lists, entry=row_number())
+        with_running(listings, [], ["position", "provider_id"], entry=row_number())
         .selectExpr("provider_id", "codes", "stays", f"(entry - 1) div {block_size} AS block")
         .repartition(shuffle_partitions(spark), "block")
         .groupBy("block")
-        .applyInArrow(
-            _block_search(len(codes), peers), "provider_id string, peer_id string, similarity double"
-        )
+        .applyInArrow(_block_search(len(codes), peers), _CANDIDATES)
     )
     nearest_first = Window.partitionBy("provider_id").orderBy(F.desc("similarity"), "peer_id")
     return (
@@ -64,6 +67,15 @@ def similar_providers(
     )
 
 
+def _list_position(code_count: int) -> str:
+    """The anchor and as many other codes as fit, as the digits of one integer that sorts fast."""
+    bits = max(code_count.bit_length(), 7)
+    position = "bigint(anchor)"
+    for index in range(63 // bits - 1):
+        position = f"shiftleft({position}, {bits}) + coalesce(get(others, {index}) + 1, 0)"
+    return position
+
+
 def _block_search(code_count: int, peers: int):
     """The search in one block. As a closure it needs only NumPy and Arrow on the executors."""
 
@@ -83,8 +95,8 @@ def _block_search(code_count: int, peers: int):
         rows = np.repeat(np.arange(len(ids)), kept)
         nearest = np.argpartition(cosines, -kept, axis=1)[:, -kept:].ravel()
         similarity = cosines[rows, nearest]
-        found = {"provider_id": ids.take(rows), "peer_id": ids.take(nearest), "similarity": similarity}
-        return pa.table(found).filter(similarity > 0)
+        pairs = {"provider_id": ids.take(rows), "peer_id": ids.take(nearest)}
+        return pa.table({**pairs, "similarity": similarity}).filter(similarity > 0)
 
     return search
 
@@ -110,16 +122,10 @@ def provider_peer_groups(
 def category_profiles(claims: DataFrame, providers: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per provider, its stays and ``share_<n>`` of them in the catalog's n-th category by name."""
     categories = catalog_values(catalog, "diagnosis_category")
-    numbered = catalog.select(
-        "drg_code",
-        F.array_position(array_literal(categories, "string"), catalog.diagnosis_category).alias(
-            "category_no"
-        ),
-    )
-    shares = [
-        F.expr(f"sum(IF(category_no = {n}, total_discharges, 0)) / sum(total_discharges) AS share_{n}")
-        for n in range(1, len(categories) + 1)
-    ]
+    number = F.array_position(array_literal(categories, "string"), catalog.diagnosis_category)
+    numbered = catalog.select("drg_code", number.alias("category_no"))
+    share = "sum(IF(category_no = {0}, total_discharges, 0)) / sum(total_discharges) AS share_{0}"
+    shares = [F.expr(share.format(n)) for n in range(1, len(categories) + 1)]
     return materialize(
         attach_drg(claims.where("total_discharges > 0"), numbered)
         .groupBy("provider_id")

@@ -1,24 +1,14 @@
-"""Prices learned from the claims by iteration.
-
-Each method first reduces the claims to a much smaller table. An iteration is then one pass over
-that table that brings back a row per catalog code, so plans do not grow as iterations go on.
-"""
+"""Providers' price levels, separated from what they treat."""
 
 import json
-import math
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.operators.joins import attach_drg
-from claimspark.session import small_table
 from claimspark.sources.catalog import catalog_values, numbered_codes
 from claimspark.sources.scratch import materialize
 
-# Keeps rounding error from removing a bill that lies exactly on a fence.
-_FENCE_SLACK = 1e-12
-
 
 def provider_price_levels(
     claims: DataFrame,
@@ -32,7 +22,7 @@ def provider_price_levels(
     Charges are modelled as provider level times DRG price times stays, and fitted by setting
     prices and levels in turn, from levels of 1, until no level moves by more than ``tolerance``
     of itself. Levels are never stored: a provider's row holds its stays per code, so its level
-    follows from the prices.
+    follows from the prices. An iteration is one pass that brings back a price per catalog code.
     """
     codes = catalog_values(catalog, "drg_code")
     billed = claims.where("avg_covered_charges > 0 AND total_discharges > 0")
@@ -74,72 +64,3 @@ def provider_price_levels(
 def _level_at(prices: list[float]) -> str:
     price = f"from_json('{json.dumps(prices)}', 'array<double>')[item.code_no]"
     return f"total_charges / aggregate(cases, 0D, (total, item) -> total + {price} * item.stays)"
-
-
-@dataclass
-class _Trimming:
-    """Where the trimming of one code stands. The kept bills are always a range of logarithms."""
-
-    low: float = -math.inf
-    high: float = math.inf
-    center: float = 0.0
-    removals: int = 0
-
-
-def trimmed_drg_base_charges(
-    claims: DataFrame, catalog: DataFrame, deviations: float = 3
-) -> DataFrame:
-    """A new base charge for each billed catalog code: the mean of its bills after trimming.
-
-    Bills whose logarithm lies more than ``deviations`` standard deviations from the mean of those
-    still kept are removed, again and again until none does. ``rounds`` counts the removals.
-    """
-    spark = claims.sparkSession
-    open_codes = {code: _Trimming() for code in catalog_values(catalog, "drg_code")}
-    bills = materialize(
-        attach_drg(claims.where("avg_covered_charges > 0"), catalog, "left_semi")
-        .groupBy("drg_code", F.col("avg_covered_charges").alias("bill"))
-        .count()
-        .withColumn("log_bill", F.log("bill"))
-    )
-    kept = "FILTER (WHERE log_bill BETWEEN low AND high)"
-    moments = [
-        F.expr("sum(count) AS claims"),
-        F.expr(f"sum(count) {kept} AS kept"),
-        F.expr(f"sum(count * bill) {kept} AS billed"),
-        F.expr(f"sum(count * (log_bill - center)) {kept} AS first_moment"),
-        F.expr(f"sum(count * (log_bill - center) * (log_bill - center)) {kept} AS second_moment"),
-        F.expr(f"min(log_bill) {kept} AS lowest"),
-        F.expr(f"max(log_bill) {kept} AS highest"),
-    ]
-
-    finished = []
-    while open_codes:
-        ranges = small_table(
-            spark,
-            [(code, t.low, t.high, t.center) for code, t in open_codes.items()],
-            "drg_code string, low double, high double, center double",
-        )
-        still_open = {}
-        for row in bills.join(ranges, "drg_code").groupBy("drg_code").agg(*moments).collect():
-            trimming = open_codes[row.drg_code]
-            offset = row.first_moment / row.kept
-            mean = trimming.center + offset
-            variance = max(row.second_moment / row.kept - offset**2, 0)
-            reach = deviations * math.sqrt(variance) + _FENCE_SLACK
-            low, high = max(row.lowest, mean - reach), min(row.highest, mean + reach)
-            if row.lowest < row.highest and offset**2 > 100 * variance:
-                # Moments taken this far from the mean have lost digits; take them again.
-                still_open[row.drg_code] = _Trimming(row.lowest, row.highest, mean, trimming.removals)
-            elif row.lowest < low or high < row.highest:
-                still_open[row.drg_code] = _Trimming(low, high, mean, trimming.removals + 1)
-            else:
-                removed, new_charge = row.claims - row.kept, row.billed / row.kept
-                finished.append((row.drg_code, row.kept, removed, trimming.removals, new_charge))
-        open_codes = still_open
-
-    return small_table(
-        spark,
-        finished,
-        "drg_code string, kept_claims long, removed_claims long, rounds long, new_base_charge double",
-    ).join(catalog.select("drg_code", "base_charge"), "drg_code")

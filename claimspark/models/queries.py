@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimspark.models import anomalies, forecast, peers, prices, rates, regressions, sketches
+from claimspark.models import (
+    anomalies,
+    forecast,
+    peers,
+    prices,
+    rates,
+    regressions,
+    sketches,
+    trimming,
+)
 from claimspark.sources.scratch import scratch_folder
 from claimspark.sources.store import Store
 from claimspark.sources.tables import read_table, read_tables
@@ -17,7 +26,8 @@ _WITH_CATALOG = ("claims", "providers", "drg_catalog")
 def approx_distinct_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated providers per DRG and year, and over all years, from stored sketches."""
     summaries = sketches.provider_sketches(read_table(spark, data_dir, "claims"))
-    store = Store(spark, scratch_folder(spark, "sketches")).publish({"provider_sketches": summaries})
+    store = Store(spark, scratch_folder(spark, "sketches"))
+    store.publish({"provider_sketches": summaries})
     return sketches.approx_distinct_providers(store.read("provider_sketches"))
 
 
@@ -58,7 +68,7 @@ def provider_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trimmed_drg_base_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """New base charges for the catalog, from the bills that survive repeated trimming."""
-    return prices.trimmed_drg_base_charges(*read_tables(spark, data_dir, "claims", "drg_catalog"))
+    return trimming.trimmed_drg_base_charges(*read_tables(spark, data_dir, "claims", "drg_catalog"))
 
 
 def charge_driver_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +82,7 @@ def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model_dir = scratch_folder(spark, "model")
     regressions.fit_readmission_risk(claims, providers, TRAINING_YEARS, model_dir)
     latest = claims.where(f"discharge_year = {HELD_OUT_YEAR}")
-    return regressions.score_readmission_risk(latest, providers, model_dir)
+    return regressions.score_readmission_risk(latest, model_dir)
 
 
 def impute_medicare_payment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +90,7 @@ def impute_medicare_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     claims, providers = read_tables(spark, data_dir, "claims", "providers")
     model_dir = scratch_folder(spark, "model")
     regressions.fit_medicare_share(claims, providers, TRAINING_YEARS, model_dir)
-    return regressions.impute_medicare_payment(claims, providers, model_dir)
+    return regressions.impute_medicare_payment(claims, model_dir)
 
 
 def forecast_drg_payments(spark: SparkSession, data_dir: str) -> DataFrame:

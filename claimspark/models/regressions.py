@@ -9,6 +9,7 @@ from claimspark.functions.scalars import round_cents
 from claimspark.models.additive import add_effects, fit_additive, intercept_of
 from claimspark.operators.columns import with_sound_counts
 from claimspark.operators.joins import join_providers
+from claimspark.sources.scratch import materialize
 from claimspark.sources.store import Store
 
 CHARGE_FACTORS = (
@@ -22,59 +23,75 @@ CHARGE_FACTORS = (
 
 @dataclass(frozen=True)
 class ClaimModel:
-    """An additive model of some quantity of a claim, with a learned offset for each provider.
+    """An additive model of some quantity of a claim, learned in three steps.
 
-    The factors have few levels and are fitted together. A provider's offset is the mean of what
-    they leave unexplained, shrunk toward zero as if it had ``penalty`` more weight of ordinary
-    claims. Offsets stay in a table, so there may be any number of providers.
+    First the claim's own factors are fitted. What they leave unexplained is summed per provider
+    and fitted on the provider's factors. The rest is the provider's own effect, shrunk toward zero
+    as if it had ``penalty`` more weight of ordinary claims. No step shuffles single claims, and
+    provider effects stay in a table, so there may be any number of providers.
     """
 
     target: str
     weight: str
-    factors: tuple[str, ...]
+    claim_factors: tuple[str, ...]
+    provider_factors: tuple[str, ...]
     penalty: float
     untrained_estimate: float
 
     def fit(self, claims: DataFrame, providers: DataFrame, years: range, model_dir: str) -> None:
         """Learn from the claims of ``years`` and save the model as tables under ``model_dir``."""
         training = claims.where(f"discharge_year BETWEEN {years[0]} AND {years[-1]}")
-        rows = join_providers(training, providers.drop("provider_name"), "left")
-        effects = fit_additive(rows, self.factors, self.target, self.weight, self.penalty)
+        effects = fit_additive(training, self.claim_factors, self.target, self.weight, self.penalty)
         intercept = intercept_of(effects, self.untrained_estimate)
-
-        rows = rows.where("provider_id IS NOT NULL").withColumn("estimate", F.lit(intercept))
-        unexplained = f"sum({self.weight} * ({self.target} - estimate))"
-        offsets = (
-            add_effects(rows, effects, self.factors, "estimate")
-            .groupBy("provider_id")
-            .agg(F.expr(f"{unexplained} / (sum({self.weight}) + {self.penalty}) AS offset"))
-        )
+        at_intercept = training.withColumn("estimate", F.lit(intercept))
+        explained = add_effects(at_intercept, effects, self.claim_factors, "estimate")
         Store(claims.sparkSession, model_dir).publish(
-            {"effects": effects, "provider_offsets": offsets},
+            {
+                "claim_effects": effects,
+                "provider_effects": self._provider_effects(explained, providers),
+            },
             intercept=intercept,
             last_year=years[-1],
         )
 
-    def predict(self, claims: DataFrame, providers: DataFrame, model_dir: str) -> DataFrame:
+    def predict(self, claims: DataFrame, model_dir: str) -> DataFrame:
         """Add ``estimate`` from a saved model. Later years are treated as the last one learned."""
         model = Store(claims.sparkSession, model_dir)
-        offsets = model.read("provider_offsets")
-        known = providers.drop("provider_name").join(offsets, "provider_id", "full")
-        last_year = model.notes["last_year"]
-        rows = join_providers(claims, known, "left").withColumns(
+        rows = join_providers(claims, model.read("provider_effects"), "left").withColumns(
             {
-                "discharge_year": F.least("discharge_year", F.lit(last_year)),
-                "estimate": F.zeroifnull("offset") + model.notes["intercept"],
+                "discharge_year": F.least("discharge_year", F.lit(model.notes["last_year"])),
+                "estimate": F.zeroifnull("provider_effect") + model.notes["intercept"],
             }
         )
-        return add_effects(rows, model.read("effects"), self.factors, "estimate")
+        return add_effects(rows, model.read("claim_effects"), self.claim_factors, "estimate")
+
+    def _provider_effects(self, explained: DataFrame, providers: DataFrame) -> DataFrame:
+        """An effect for every provider that is known, has claims, or both."""
+        factors = self.provider_factors
+        residuals = materialize(
+            explained.where("provider_id IS NOT NULL")
+            .groupBy("provider_id")
+            .agg(
+                F.expr(f"sum({self.weight}) AS volume"),
+                F.expr(f"sum({self.weight} * ({self.target} - estimate)) AS unexplained"),
+            )
+            .join(providers.select("provider_id", *factors), "provider_id", "full")
+        )
+        billing = residuals.where("volume IS NOT NULL")
+        effects = fit_additive(billing, factors, "unexplained / volume", "volume", self.penalty)
+        expected = residuals.withColumn("expected", F.lit(intercept_of(effects, 0.0)))
+        own = f"(unexplained - volume * expected) / (volume + {self.penalty})"
+        return add_effects(expected, effects, factors, "expected", "provider_id").selectExpr(
+            "provider_id", f"expected + coalesce({own}, 0) AS provider_effect"
+        )
 
 
 # The log-odds of readmission; half a stay on each side keeps them finite for any claim.
 READMISSION_MODEL = ClaimModel(
     target="ln((readmitted_30day + 0.5D) / (total_discharges - readmitted_30day + 0.5D))",
     weight="total_discharges",
-    factors=("drg_code", *CHARGE_FACTORS),
+    claim_factors=("drg_code", "diagnosis_category", "patient_age_group", "discharge_year"),
+    provider_factors=("provider_type", "state"),
     penalty=200.0,
     untrained_estimate=-1.75,
 )
@@ -82,7 +99,8 @@ READMISSION_MODEL = ClaimModel(
 MEDICARE_SHARE_MODEL = ClaimModel(
     target="avg_medicare_payment / avg_total_payments",
     weight="1",
-    factors=("diagnosis_category", "provider_type", "patient_age_group"),
+    claim_factors=("diagnosis_category", "patient_age_group"),
+    provider_factors=("provider_type",),
     penalty=2.0,
     untrained_estimate=0.8,
 )
@@ -94,8 +112,11 @@ def charge_driver_model(claims: DataFrame, providers: DataFrame) -> DataFrame:
     A ridge fit of the logarithm of the bill, over the claims that have all five factors. The
     intercept's multiplier is a typical bill.
     """
-    rows = join_providers(claims.where("avg_covered_charges > 0"), providers)
-    model = fit_additive(rows.dropna(subset=CHARGE_FACTORS), CHARGE_FACTORS, "ln(avg_covered_charges)")
+    rows = join_providers(
+        claims.where("avg_covered_charges > 0"),
+        providers.select("provider_id", "provider_type", "state"),
+    ).dropna(subset=CHARGE_FACTORS)
+    model = fit_additive(rows, CHARGE_FACTORS, "ln(avg_covered_charges)")
     return model.selectExpr(
         "factor", "level", "CAST(weight AS BIGINT) AS claim_count", "exp(effect) AS multiplier"
     )
@@ -108,9 +129,9 @@ def fit_readmission_risk(
     READMISSION_MODEL.fit(with_sound_counts(claims), providers, years, model_dir)
 
 
-def score_readmission_risk(claims: DataFrame, providers: DataFrame, model_dir: str) -> DataFrame:
+def score_readmission_risk(claims: DataFrame, model_dir: str) -> DataFrame:
     """For every claim, the chance that one of its stays is readmitted, strictly inside (0, 1)."""
-    return READMISSION_MODEL.predict(claims, providers, model_dir).selectExpr(
+    return READMISSION_MODEL.predict(claims, model_dir).selectExpr(
         "claim_id",
         "total_discharges",
         "readmitted_30day",
@@ -128,12 +149,12 @@ def fit_medicare_share(
     MEDICARE_SHARE_MODEL.fit(labelled, providers, years, model_dir)
 
 
-def impute_medicare_payment(claims: DataFrame, providers: DataFrame, model_dir: str) -> DataFrame:
+def impute_medicare_payment(claims: DataFrame, model_dir: str) -> DataFrame:
     """Predict Medicare's payment for every paid claim, and fill it in where it is missing."""
     paid = claims.where("avg_total_payments > 0")
     predicted = round_cents(F.expr("avg_total_payments * least(greatest(estimate, 0), 1)"))
     return (
-        MEDICARE_SHARE_MODEL.predict(paid, providers, model_dir)
+        MEDICARE_SHARE_MODEL.predict(paid, model_dir)
         .withColumn("predicted_payment", predicted)
         .selectExpr(
             "claim_id",

@@ -31,6 +31,7 @@ def join_dimension(
     *,
     spread_by: str = "claim_id",
     match_nulls: bool = False,
+    typical_facts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which no key overloads a task.
 
@@ -38,10 +39,13 @@ def join_dimension(
     does not move the facts. Beyond that the join is shuffled, and the most frequent keys are
     salted: their facts are dealt over all partitions by a hash of ``spread_by``, and only their
     dimension rows are repeated. With ``match_nulls``, a null key matches a null key.
+
+    A stream cannot be searched for frequent keys; give it ``typical_facts``, a table in which the
+    same keys are frequent.
     """
     keys = list(keys)
     if not fits_broadcast(dimension):
-        hot_hashes = _hot_key_hashes(facts, keys)
+        hot_hashes = _hot_key_hashes(facts if typical_facts is None else typical_facts, keys)
         if hot_hashes:
             is_hot = f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{h}L' for h in hot_hashes)})"
             salts = f"IF({is_hot}, {4 * shuffle_partitions(facts.sparkSession)}, 1)"

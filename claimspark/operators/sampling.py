@@ -30,8 +30,8 @@ def stratified_sample(
     band of draws shows in which band each stratum's quota runs out: all rows below that band are
     taken, and only the rows inside it are ranked.
     """
-    # Bands widen with the draw, so the many rows far above the quota fall into few of them.
-    band = F.expr(f"floor({_BANDS_PER_SAMPLE} * log1p(_draw * {one_in}))")
+    # Only a tiny stratum's quota reaches twice the sampling rate, so all beyond that is one band.
+    band = F.expr(f"floor({_BANDS_PER_SAMPLE} * least(_draw * {one_in}, 2))")
     rows = df.withColumn("_draw", unit_draw(key, seed, "sample")).withColumn("_band", band)
     in_stratum = f"PARTITION BY {', '.join(strata)}"
     last_bands = materialize(

@@ -1,7 +1,6 @@
 """What the claim and provider feeds change, and what was true when."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimspark.functions import exact
 from claimspark.operators.running import (
@@ -91,8 +90,9 @@ def claims_as_of_provider(
     ).unionByName(submissions, allowMissingColumns=True)
     # Nulls sort first: the stored version opens the timeline, and a change, having no message_id,
     # comes before the messages of the same instant.
+    in_time = ["at", "message_id"]
     return (
-        with_running(timeline, ["provider_id"], ["at", "message_id"], valid=carried_forward("entry"))
+        with_running(timeline, ["provider_id"], in_time, valid=carried_forward("entry"))
         .where("message_id IS NOT NULL")
         .selectExpr(
             "message_id",

@@ -74,7 +74,7 @@ def payment_concentration(claims: DataFrame, providers: DataFrame) -> DataFrame:
 
 
 def provider_cost_driver_claims(claims: DataFrame, share_pct: int = 80) -> DataFrame:
-    """Each provider's largest claims, as many as it takes to reach ``share_pct`` of its payments."""
+    """The largest claims that together reach ``share_pct`` of each provider's payments."""
     paid = claims.where(
         "provider_id IS NOT NULL AND avg_total_payments > 0 AND total_discharges > 0"
     ).selectExpr("claim_id", "provider_id", f"{exact.CLAIM_PAYMENTS} AS payment_cents")

@@ -15,9 +15,10 @@ from claimspark.operators.summaries import compare_to_mean, share_of_total
 
 def panel_state_rates(by_state: DataFrame) -> DataFrame:
     """Each state's readmission rate against the mean of the state rates, lowest first."""
-    rates = compare_to_mean(by_state.select("state", "readmission_rate_pct"), "readmission_rate_pct")
-    panel = rates.withColumn("label", format_measure("readmission_rate_pct", "short_percent"))
-    return sort_rows(panel, "readmission_rate_pct", ties=["state"], descending=False)
+    rate = "readmission_rate_pct"
+    compared = compare_to_mean(by_state.select("state", rate), rate)
+    panel = compared.withColumn("label", format_measure(rate, "short_percent"))
+    return sort_rows(panel, rate, ties=["state"], descending=False)
 
 
 def panel_billed_vs_paid(by_diagnosis: DataFrame) -> DataFrame:
@@ -46,9 +47,8 @@ def panel_provider_rates(by_provider_type: DataFrame) -> DataFrame:
 
 def panel_age_distribution(by_age: DataFrame) -> DataFrame:
     """Each age group's share of all patients, labelled with its readmission rate."""
-    label = format_label(
-        "{}\n({} readmit)", F.col("patient_age_group"), format_measure("readmit_rate_pct", "percent")
-    )
+    rate = format_measure("readmit_rate_pct", "percent")
+    label = format_label("{}\n({} readmit)", F.col("patient_age_group"), rate)
     panel = share_of_total(by_age, "total_patients").select(
         "patient_age_group", "total_patients", "share_pct", "readmit_rate_pct", label.alias("label")
     )

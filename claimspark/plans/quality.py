@@ -109,7 +109,8 @@ def column_profile(df: DataFrame) -> DataFrame:
     value_counts = small_table(
         df.sparkSession,
         [(f.name, f.dataType == StringType(), False, None, None, 0) for f in df.schema],
-        "column_name string, is_text boolean, filled boolean, length int, number double, count long",
+        """column_name string, is_text boolean,
+           filled boolean, length int, number double, count long""",
     )
     for data_type in dict.fromkeys(field.dataType for field in df.schema):
         columns = [field.name for field in df.schema if field.dataType == data_type]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.operators.columns import claim_cost_gap, claim_readmission_rate
-from claimspark.operators.joins import join_dimension
+from claimspark.operators.joins import join_providers
 from claimspark.operators.ordering import sort_rows, top_k
 from claimspark.operators.totals import measure, provider_totals, summed_totals, totals_by
 
@@ -142,11 +142,10 @@ def claims_flat(claims: DataFrame, providers: DataFrame, ordered: bool = True) -
     Ordering by ``claim_id`` moves every row once more; pass ``ordered=False`` where the consumer
     does not need it.
     """
-    flat = denormalize(claims, providers).selectExpr(*FLAT_COLUMNS)
+    flat = flat_rows(join_providers(claims, providers))
     return flat.orderBy("claim_id") if ordered else flat
 
 
-def denormalize(claims: DataFrame, providers: DataFrame, row_key: str = "claim_id") -> DataFrame:
-    """Add the columns of the flat table to claims or claim messages with a known provider."""
-    matched = join_dimension(claims, providers, ["provider_id"], spread_by=row_key)
-    return claim_readmission_rate(claim_cost_gap(matched))
+def flat_rows(matched: DataFrame, *leading: str) -> DataFrame:
+    """The flat table's columns, after any ``leading`` ones, from claims with their provider."""
+    return claim_readmission_rate(claim_cost_gap(matched)).selectExpr(*leading, *FLAT_COLUMNS)

@@ -1,5 +1,6 @@
 WITH cells AS (
-  SELECT state, patient_age_group, sum(total_discharges) AS stays, sum(readmitted_30day) AS readmitted
+  SELECT state, patient_age_group,
+         sum(total_discharges) AS stays, sum(readmitted_30day) AS readmitted
   FROM claims JOIN providers USING (provider_id)
   WHERE total_discharges > 0 AND readmitted_30day BETWEEN 0 AND total_discharges
   GROUP BY ALL

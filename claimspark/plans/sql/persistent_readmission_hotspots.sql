@@ -11,7 +11,8 @@ WITH years AS (
   QUALIFY readmitted * sum(stays) OVER everyone > stays * sum(readmitted) OVER everyone
 ), runs AS (
   SELECT *,
-         discharge_year - row_number() OVER (PARTITION BY provider_id ORDER BY discharge_year) AS run
+         discharge_year - row_number() OVER (PARTITION BY provider_id ORDER BY discharge_year)
+           AS run
   FROM high_years
 )
 SELECT provider_id,

@@ -1,5 +1,6 @@
 WITH means AS (
-  SELECT provider_id, provider_type, round(avg(round(avg_covered_charges * 100))) / 100 AS avg_billed
+  SELECT provider_id, provider_type,
+         round(avg(round(avg_covered_charges * 100))) / 100 AS avg_billed
   FROM claims JOIN providers USING (provider_id)
   WHERE avg_covered_charges IS NOT NULL
   GROUP BY ALL

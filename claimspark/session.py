@@ -17,6 +17,8 @@ TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hashing, without sorting the claims, when every partition of one side is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task meets a dozen discharge years, so it can keep a file open for each and skip a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording the Python call site costs ten extra JVM calls for every Column operation.
@@ -52,7 +54,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A handful of rows as a DataFrame whose size Spark knows and that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

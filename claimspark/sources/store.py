@@ -79,7 +79,11 @@ class Draft(Edition):
         self._folder = f"{self.number:06d}-{uuid.uuid4().hex[:8]}"
 
     def write(
-        self, name: str, df: DataFrame, file_format: str = "parquet", partition_by: str | None = None
+        self,
+        name: str,
+        df: DataFrame,
+        file_format: str = "parquet",
+        partition_by: str | None = None,
     ) -> None:
         """Create or replace a whole table."""
         folder = f"{self._folder}/{name}"

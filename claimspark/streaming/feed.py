@@ -1,11 +1,15 @@
 """The claim feed as a stream, and the two ways in which its jobs write."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from claimspark.schemas import CLAIM_FEED
+from claimspark.sources.files import SharedPath
+from claimspark.sources.formats import scan
 from claimspark.sources.store import Draft, Store
 
 # Remembered message ids grow with the feed, so they are kept on disk and not on the heap, and
@@ -37,12 +41,24 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 
 def append_to_files(rows: DataFrame, out_dir: str, table: str) -> DataStreamWriter:
-    """A writer that appends Parquet to ``<out_dir>/<table>`` through Spark's exactly-once sink."""
+    """A writer that appends Parquet to ``<out_dir>/<table>`` through Spark's exactly-once sink.
+
+    The schema is declared in a file beside the table, so that it can be read while still empty.
+    """
+    schema_file = _schema_file(rows.sparkSession, out_dir, table)
+    if not schema_file.exists():
+        schema_file.create_text(rows.schema.json())
     return rows.writeStream.format("parquet").options(
         path=f"{out_dir}/{table}", checkpointLocation=f"{out_dir}/checkpoints/{table}"
     )
 
 
+def read_appended(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """The committed rows of a table that ``append_to_files`` writes."""
+    schema = StructType.fromJson(json.loads(_schema_file(spark, out_dir, table).read_text()))
+    return scan(spark, f"{out_dir}/{table}", schema)
+
+
 def publish_each_batch(
     rows: DataFrame, out_dir: str, name: str, write: Callable[[Draft, DataFrame], object]
 ) -> DataStreamWriter:
@@ -92,3 +108,7 @@ def wait_for(queries: list[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _schema_file(spark: SparkSession, out_dir: str, table: str) -> SharedPath:
+    return SharedPath(spark, f"{out_dir}/{table}.schema.json")

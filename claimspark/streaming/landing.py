@@ -3,21 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
 from claimspark.functions.aggregates import group_mean
 from claimspark.functions.scalars import to_cents
-from claimspark.plans.reports import FLAT_COLUMNS, denormalize
-from claimspark.schemas import CLAIM_FEED
-from claimspark.sources.store import Draft, Store
-from claimspark.streaming.feed import append_to_files, first_deliveries, publish_each_batch
-
-LANDED_MESSAGES = StructType([*CLAIM_FEED, StructField("received_date", DateType())])
-
-_ALERT_COLUMNS = ("message_id", "claim_id", "provider_id", "drg_code", "avg_covered_charges")
-CHARGE_ALERTS = StructType(
-    [*(CLAIM_FEED[name] for name in _ALERT_COLUMNS), StructField("baseline", DoubleType())]
-)
+from claimspark.operators.joins import join_dimension
+from claimspark.plans.reports import flat_rows
+from claimspark.sources.store import Store
+from claimspark.streaming.feed import append_to_files, first_deliveries
 
 _MESSAGES_PER_CHUNK = 250_000
 
@@ -41,24 +33,19 @@ def land_messages(messages: DataFrame, out_dir: str) -> list[DataStreamWriter]:
 
 
 def export_flat_claims(
-    messages: DataFrame, out_dir: str, providers: DataFrame
+    messages: DataFrame, out_dir: str, providers: DataFrame, earlier_claims: DataFrame
 ) -> list[DataStreamWriter]:
-    """Append each version of a claim with a known provider to the store's ``claims_flat``.
+    """Append each version of a claim with a known provider to ``claims_flat``.
 
-    The join runs per batch and not in the stream, where a busy provider could not be salted.
+    ``earlier_claims`` only shows which providers are busy, for salting the join if ``providers``
+    is too large to broadcast.
     """
-
-    def append(draft: Draft, batch: DataFrame) -> None:
-        # Looking for busy providers is a second action, which must not update the state again.
-        batch.persist()
-        try:
-            flat = denormalize(batch, providers, row_key="message_id")
-            draft.append("claims_flat", flat.selectExpr("message_id", "submitted_at", *FLAT_COLUMNS))
-        finally:
-            batch.unpersist()
-
     versions = first_deliveries(messages.where("NOT is_void AND claim_id IS NOT NULL"))
-    return [publish_each_batch(versions, out_dir, "claims_flat", append)]
+    matched = join_dimension(
+        versions, providers, ["provider_id"], spread_by="message_id", typical_facts=earlier_claims
+    )
+    flat = flat_rows(matched, "message_id", "submitted_at")
+    return [append_to_files(flat, out_dir, "claims_flat")]
 
 
 def raise_charge_alerts(
@@ -78,6 +65,8 @@ def raise_charge_alerts(
         messages.where("NOT is_void")
         .join(store.read("baselines"), "drg_code")
         .where(to_cents("avg_covered_charges") > to_cents("baseline") * multiple)
-        .selectExpr(*CHARGE_ALERTS.names)
+        .select(
+            "message_id", "claim_id", "provider_id", "drg_code", "avg_covered_charges", "baseline"
+        )
     )
     return [append_to_files(first_deliveries(alerts), out_dir, "alerts")]

@@ -1,31 +1,31 @@
-"""The streaming jobs as named queries: each replays a folder's claim feed and returns the output."""
+"""The streaming jobs as named queries: each replays the claim feed and returns the output."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimspark.sources.formats import scan
 from claimspark.sources.scratch import scratch_folder
 from claimspark.sources.store import Store
 from claimspark.sources.tables import read_tables
 from claimspark.streaming import landing, monitors
+from claimspark.streaming.feed import read_appended
 from claimspark.streaming.replay import StreamingJob, replay
 
 
 def stream_ingest_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every claim message exactly once, with its date of receipt."""
     out_dir = _replayed(spark, data_dir, landing.land_messages)
-    return scan(spark, f"{out_dir}/messages", landing.LANDED_MESSAGES)
+    return read_appended(spark, out_dir, "messages")
 
 
 def stream_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each incoming claim, with its provider, to the flat export."""
-    out_dir = _replayed(spark, data_dir, landing.export_flat_claims, "providers")
-    return Store(spark, out_dir).read("claims_flat")
+    out_dir = _replayed(spark, data_dir, landing.export_flat_claims, "providers", "claim_feed")
+    return read_appended(spark, out_dir, "claims_flat")
 
 
 def stream_charge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on incoming claims that bill over three times the stored mean for their DRG."""
     out_dir = _replayed(spark, data_dir, landing.raise_charge_alerts, "claims")
-    return scan(spark, f"{out_dir}/alerts", landing.CHARGE_ALERTS)
+    return read_appended(spark, out_dir, "alerts")
 
 
 def stream_state_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:

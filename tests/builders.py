@@ -37,8 +37,8 @@ def change(change_id: int, provider_id: str | None, at: float, **values: object)
     return {"change_id": change_id, "changed_at": day(at)} | provider(provider_id, **values)
 
 
-def drg(drg_code: str, category: str = "Bones", base_charge: int = 300, base_pay: int = 200) -> dict:
-    values = (drg_code, "Joint", category, base_charge, base_pay)
+def drg(code: str, category: str = "Bones", base_charge: int = 300, base_pay: int = 200) -> dict:
+    values = (code, "Joint", category, base_charge, base_pay)
     return dict(zip(TABLE_SCHEMAS["drg_catalog"].names, values))
 
 

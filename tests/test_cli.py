@@ -29,7 +29,7 @@ def test_load_correct_and_ask(spark, tmp_path, capsys):
     script = tmp_path / "ask.sql"
     script.write_text("SELECT max(claim_id) FROM claims;")
     store = f"--store={tmp_path}/store"
-    main(["load", store, f"--claims={data}/claims.parquet", f"--providers={data}/providers.parquet"])
+    main(["load", store, *(f"--{name}={data}/{name}.parquet" for name in ("claims", "providers"))])
     main(["upsert", store, f"--data={data}"])
     main(["sql", store, f"--out={tmp_path}/results", f"--script={script}"])
     main(["tables", store])
@@ -41,11 +41,11 @@ def test_load_correct_and_ask(spark, tmp_path, capsys):
 
 def test_ingest_delivered_files(spark, tmp_path):
     delivery = tmp_path / "delivery.csv"
-    delivery.write_text(f"{','.join(CLAIMS.names)}\nC1,P1,070,a,b,1,2,3,4,0,85+,2024\nEND OF FILE\n")
+    delivery.write_text(f"{','.join(CLAIMS.names)}\nC1,P1,070,a,b,1,2,3,4,0,85+,2024\nTRAILER\n")
     main(["ingest", "--table=claims", f"--files={delivery}", f"--out={tmp_path}/out"])
     output = Store(spark, f"{tmp_path}/out")
     assert output.read("staged_claims").first().drg_code == "070"
-    assert output.read("rejected_claim_lines").first()[:3] == (3, "delivery.csv", "END OF FILE")
+    assert output.read("rejected_claim_lines").first()[:3] == (3, "delivery.csv", "TRAILER")
 
 
 def test_a_missing_store_is_a_clear_error(spark, tmp_path, capsys):

@@ -35,9 +35,9 @@ def test_round_cents_treats_products_as_written(spark):
 def test_means_are_exact_and_skip_their_own_nulls(spark):
     rng = random.Random(3)
     rows = [
-        (group, rng.randint(-500, 500), rng.randint(-500, 500) if index else None, rng.randint(1, 4))
+        (group, rng.randint(-500, 500), rng.randint(-500, 500) if n else None, rng.randint(1, 4))
         for group in range(300)
-        for index in range(rng.randint(2, 7))
+        for n in range(rng.randint(2, 7))
     ]
     df = small_table(spark, rows, "g long, a long, b long, w long").repartition(3)
     measured = df.groupBy("g").agg(

@@ -146,7 +146,8 @@ def test_a_stopped_refresh_resumes_without_loading_again(spark, awkward_dir, tmp
 
     assert [job.output(name).number for name in ("store", "reports", "csv", "bundle")] == [1] * 4
     by_year = rows_of(reports.yearly_trends(job.output("store").read("claims")))
-    for folder, name in (("reports", "yearly_trends"), ("csv", "summary_by_year"), ("bundle", "By_Year")):
+    copies = {"reports": "yearly_trends", "csv": "summary_by_year", "bundle": "By_Year"}
+    for folder, name in copies.items():
         assert_same_rows(rows_of(job.output(folder).read(name)), by_year)
 
     job.load(awkward_dir, "tuesday")

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from claimspark.models import anomalies, forecast, peers, prices, queries, rates, sketches
+from claimspark.models import anomalies, forecast, peers, queries, rates, sketches, trimming
 from claimspark.models.additive import fit_additive
 from claimspark.models.beta_binomial import fit_beta_prior
 from claimspark.models.regressions import CHARGE_FACTORS
@@ -65,7 +65,9 @@ def test_further_claims_of_counted_providers_leave_the_estimates_alone(spark):
         return rows_of(result.drop("claim_count").orderBy("drg_code", "discharge_year"))
 
     once = spark.range(1, 2**16, numPartitions=1).selectExpr(
-        "string(id) AS provider_id", "string(int(log2(id + 0.5))) AS drg_code", "2020 AS discharge_year"
+        "string(id) AS provider_id",
+        "string(int(log2(id + 0.5))) AS drg_code",
+        "2020 AS discharge_year",
     )
     expected = estimates(once)
     assert estimates(once.union(once).repartition(9)) == expected
@@ -116,7 +118,7 @@ def test_the_beta_prior_maximises_the_likelihood(spark):
             return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
 
         a, b = mean * strength, (1 - mean) * strength
-        return math.fsum(log_beta(k + a, n - k + b) - log_beta(a, b) for k, n in zip(events, trials))
+        return sum(log_beta(k + a, n - k + b) - log_beta(a, b) for k, n in zip(events, trials))
 
     for mean_factor, strength_factor in ((1.0001, 1), (0.9999, 1), (1, 1.001), (1, 0.999)):
         nearby = likelihood(prior.mean * mean_factor, prior.strength * strength_factor)
@@ -125,7 +127,13 @@ def test_the_beta_prior_maximises_the_likelihood(spark):
 
 @pytest.mark.parametrize(
     "counts",
-    [[(3, 10)], [(10, 100), (21, 200), (5, 50)], [(0, 5), (0, 9)], [(0, 5), (9, 9)], [(0, 1), (1, 1)]],
+    [
+        [(3, 10)],
+        [(10, 100), (21, 200), (5, 50)],
+        [(0, 5), (0, 9)],
+        [(0, 5), (9, 9)],
+        [(0, 1), (1, 1)],
+    ],
 )
 def test_without_a_best_prior_every_provider_gets_the_pooled_rate(spark, counts):
     claims = [
@@ -192,7 +200,8 @@ def test_equal_profiles_share_a_peer_group(spark):
 def test_price_levels_equal_alternating_on_dense_matrices(spark, data_dir):
     billed = catalogued(data_dir).query("avg_covered_charges > 0")
     stays = matrix(billed, "drg_code")
-    charges = matrix(billed.eval("total = avg_covered_charges * total_discharges"), "drg_code", "total")
+    billed = billed.eval("charges = avg_covered_charges * total_discharges")
+    charges = matrix(billed, "drg_code", "charges")
     levels = pd.Series(1.0, stays.index)
     for _ in range(50):
         earlier, levels = levels, charges.sum(axis=1) / (stays @ (charges.sum() / (levels @ stays)))
@@ -215,10 +224,9 @@ def trimmed(bills) -> tuple:
 
 def test_trimming_equals_a_plain_loop(spark, data_dir):
     billed = frame(data_dir).query("avg_covered_charges > 0")
-    per_code = billed.merge(frame(data_dir, "drg_catalog"), on="drg_code").groupby(
-        ["drg_code", "base_charge"]
-    )
-    expected = [(c, *trimmed(bills), int(base)) for (c, base), bills in per_code.avg_covered_charges]
+    priced = billed.merge(frame(data_dir, "drg_catalog"), on="drg_code")
+    per_code = priced.groupby(["drg_code", "base_charge"]).avg_covered_charges
+    expected = [(code, *trimmed(bills), int(base)) for (code, base), bills in per_code]
     assert_same_rows(rows_of(queries.trimmed_drg_base_charges(spark, data_dir)), expected)
 
 
@@ -228,13 +236,17 @@ def test_trimming_at_the_edges(spark):
         "on the fence": [100.0] * 9 + [700.0],
         "just beyond": [100.0] * 10 + [700.0],
         "a cent apart": [90000.0] * 40 + [90000.01] * 40 + [90000.09, 3.0],
+        "common": np.random.default_rng(0).lognormal(10, 0.5, 20_000).round(2).tolist(),
+        "common with a far tail": [100.0, 101.0] * 9200 + [9000.0] * 1600,
         "one by one": [100.0, 101.0] * 20 + [100 * 1.02 ** (3**n) for n in range(1, 6)],
     }
     claims = [
-        claim("C", drg_code=code, avg_covered_charges=bill) for code in bills for bill in bills[code]
+        claim("C", drg_code=code, avg_covered_charges=bill)
+        for code, values in bills.items()
+        for bill in values
     ]
     catalog = table(spark, "drg_catalog", map(drg, bills))
-    rows = rows_of(prices.trimmed_drg_base_charges(table(spark, "claims", claims), catalog))
+    rows = rows_of(trimming.trimmed_drg_base_charges(table(spark, "claims", claims), catalog))
     assert_same_rows(rows, [(code, *trimmed(values), 300) for code, values in bills.items()])
 
 
@@ -250,14 +262,16 @@ def test_charge_multipliers_equal_a_dense_ridge_fit(spark, data_dir):
     rows = rows.astype({"discharge_year": int})
     expected = ridge_effects(rows, CHARGE_FACTORS, np.log(rows.avg_covered_charges))
     model = rows_of(queries.charge_driver_model(spark, data_dir))
-    assert {f"{f}|{level}": math.log(m) for f, level, _, m in model} == pytest.approx(expected, abs=1e-8)
+    effects = {f"{factor}|{level}": math.log(multiplier) for factor, level, _, multiplier in model}
+    assert effects == pytest.approx(expected, abs=1e-8)
+    levels = rows.assign(intercept="").astype(str)
     for factor, level, count, _ in model:
-        assert count == (len(rows) if factor == "intercept" else sum(rows[factor].astype(str) == level))
+        assert count == (levels[factor] == level).sum()
 
 
 def test_with_too_many_levels_backfitting_reaches_the_same_fit(spark):
-    df = spark.range(240).selectExpr("id % 3 AS a", "nullif(id % 8, 0) AS b", "sin(id) + id % 3 AS y")
-    df = df.where("hash(id) % 9 != 0")
+    unbalanced = spark.range(240).where("hash(id) % 9 != 0")
+    df = unbalanced.selectExpr("id % 3 AS a", "nullif(id % 8, 0) AS b", "sin(id) + id % 3 AS y")
     rows = df.selectExpr("a", "coalesce(string(b), 'None') AS b", "y").toPandas()
     model = rows_of(fit_additive(df, ["a", "b"], "y", max_direct_levels=2))
     effects = {f"{factor}|{level}": effect for factor, level, _, effect in model}
@@ -287,7 +301,8 @@ def test_imputed_payments_beat_one_overall_share_on_the_held_out_year(spark, req
     assert len(result) == len(paid)
     assert result.predicted_payment.between(0, result.avg_total_payments).all()
     assert result.is_imputed.equals(result.avg_medicare_payment.isna())
-    assert result.filled_payment.equals(result.avg_medicare_payment.fillna(result.predicted_payment))
+    filled = result.avg_medicare_payment.fillna(result.predicted_payment)
+    assert result.filled_payment.equals(filled)
 
     labelled = result.query("0 <= avg_medicare_payment <= avg_total_payments")
     training = labelled.query("2018 <= discharge_year <= 2023")
@@ -337,6 +352,7 @@ def test_outcomes_of_the_held_out_year_change_no_prediction(
 def test_planted_billing_anomalies_lead_the_audit_list(spark, sample_dir):
     sizes = matched(sample_dir).provider_id.value_counts()
     planted = random.Random(0).sample(sorted(sizes[sizes.between(30, 100)].index), 3)
+    # Fraudulent billing, made up for the test.
     tampering = {
         "billed_price": ("avg_covered_charges", "avg_covered_charges * 12"),
         "medicare_share": ("avg_medicare_payment", "avg_total_payments * 0.3"),
@@ -344,7 +360,8 @@ def test_planted_billing_anomalies_lead_the_audit_list(spark, sample_dir):
     }
     claims = read_table(spark, sample_dir, "claims")
     for known, (column, value) in zip(planted, tampering.values()):
-        claims = claims.withColumn(column, F.expr(f"IF(provider_id = '{known}', {value}, {column})"))
+        tampered = F.expr(f"IF(provider_id = '{known}', {value}, {column})")
+        claims = claims.withColumn(column, tampered)
     scores = anomalies.billing_anomaly_scores(
         claims, *read_tables(spark, sample_dir, "providers", "drg_catalog")
     ).toPandas()

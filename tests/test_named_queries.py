@@ -1,7 +1,6 @@
 """Every named query, on sample, awkward and empty tables, against its SQL where it has any."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,7 +12,7 @@ QUERIES = named_queries()
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, scattered, sample_dir, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
+def checks(request, spark, scattered, sample_dir, tmp_path_factory):
     """Start all selected checks at once; on tables this small, one alone leaves most cores idle."""
     inputs = {
         "sample": (spark, sample_dir),

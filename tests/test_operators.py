@@ -92,7 +92,8 @@ def test_ranks_share_places_and_skip_nulls(scattered):
 
 @pytest.mark.parametrize("session", ["spark", "scattered"])
 def test_exact_quantiles_equal_numpy(request, session):
-    df = skewed(request.getfixturevalue(session), 700).withColumn("value", F.expr("nullif(value, 97)"))
+    df = skewed(request.getfixturevalue(session), 700)
+    df = df.withColumn("value", F.expr("IF(id % 11 = 0, NULL, value)"))
     levels = {"least": 0, "third": 0.33, "median": 0.5, "most": 1}
     rows = rows_of(df.dropna(subset="value"))
     quantiles = rows_of(exact_quantiles(df, ["key"], "value", levels))

@@ -57,9 +57,10 @@ def test_replaced_partitions_are_kept_on_disk_and_listed_as_superseded(spark, tm
 
 def test_a_missing_table_is_named(spark, tmp_path):
     nowhere = str(tmp_path / "nowhere")
-    for read in (lambda: read_table(spark, nowhere, "claims"), lambda: Store(spark, nowhere).read("a")):
-        with pytest.raises(MissingTableError, match=nowhere):
-            read()
+    with pytest.raises(MissingTableError, match=nowhere):
+        read_table(spark, nowhere, "claims")
+    with pytest.raises(MissingTableError, match=nowhere):
+        Store(spark, nowhere).read("claims_flat")
 
 
 def test_scratch_tables_live_in_the_checkpoint_folder(spark):
