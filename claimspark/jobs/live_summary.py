@@ -7,13 +7,13 @@ its totals are added to.
 
 from pyspark.sql import DataFrame
 
+from claimspark.jobs.message_log import log_winners
 from claimspark.operators.totals import signed_totals, totals_by
 from claimspark.operators.versions import (
     CLAIM_VERSION,
     PROVIDER_VERSION,
     latest_per_key,
     rows_of_claims,
-    superseding_messages,
 )
 from claimspark.plans.reports import state_summary
 from claimspark.schemas import AMOUNT_COLUMNS
@@ -87,11 +87,8 @@ def update_provider_totals(
     ``counted_messages`` logs each message that has counted, which is how the version to take back
     is found. A claim that is not in the log was counted as it is in ``stored_claims``, if at all.
     """
-    logged = draft.read_if_present("counted_messages")
     news = messages.selectExpr(*_COUNTED_COLUMNS, *CLAIM_VERSION, "is_void")
-    winners = draft.append("counted_messages", superseding_messages(news, logged))
-
-    earlier = winners.limit(0) if logged is None else logged
+    winners, earlier = log_winners(draft, "counted_messages", news)
     if stored_claims is not None:
         originals = stored_claims.selectExpr(*_COUNTED_COLUMNS, "false AS is_void")
         earlier = earlier.unionByName(originals, allowMissingColumns=True)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 CLAIM_VERSION = ("submitted_at", "message_id")
 PROVIDER_VERSION = ("changed_at", "change_id")
 
+IS_LATE = "received_at > submitted_at + INTERVAL 24 HOURS"
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row with the greatest ``version`` for each key. A null version is the oldest.
@@ -26,11 +28,9 @@ def latest_claim_messages(messages: DataFrame) -> DataFrame:
     return latest_per_key(messages.where("claim_id IS NOT NULL"), ["claim_id"], CLAIM_VERSION)
 
 
-def superseding_messages(messages: DataFrame, applied: DataFrame | None) -> DataFrame:
+def superseding_messages(messages: DataFrame, applied: DataFrame) -> DataFrame:
     """Each claim's latest message, unless one at least as late is among those ``applied``."""
     latest = latest_claim_messages(messages)
-    if applied is None:
-        return latest
     version = f"struct({', '.join(CLAIM_VERSION)})"
     seen = applied.selectExpr("claim_id AS seen_id", f"{version} AS seen_version")
     return latest.join(seen, F.expr(f"seen_id = claim_id AND seen_version >= {version}"), "anti")

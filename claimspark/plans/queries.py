@@ -7,8 +7,11 @@ from claimspark.plans import (
     changes,
     charges,
     dashboard,
+    feed_health,
+    markets,
     quality,
     readmissions,
+    repairs,
     reports,
     rollups,
     trends,
@@ -228,3 +231,39 @@ def persistent_readmission_hotspots(spark: SparkSession, data_dir: str) -> DataF
     """Providers above the overall readmission rate for three or more years in a row."""
     claims, providers = read_tables(spark, data_dir, "claims", "providers")
     return readmissions.persistent_readmission_hotspots(claims, providers)
+
+
+def readmission_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments each provider would lose for excess readmissions, up to three percent."""
+    return readmissions.readmission_penalties(*read_tables(spark, data_dir, "claims", "providers"))
+
+
+def payment_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly inflation of the payment per stay, free of changes in the mix of DRGs."""
+    return trends.payment_price_index(read_table(spark, data_dir, "claims"))
+
+
+def state_market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each state's stays in each category are in the hands of few providers."""
+    return markets.state_market_concentration(*read_tables(spark, data_dir, "claims", "providers"))
+
+
+def public_state_drg_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays and mean amounts per state and DRG, with small cells blanked for publication."""
+    return markets.public_state_drg_summary(*read_tables(spark, data_dir, "claims", "providers"))
+
+
+def repair_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All claims, with misspelled provider ids and DRG codes and wrong labels put right."""
+    tables = read_tables(spark, data_dir, "claims", "providers", "drg_catalog")
+    return repairs.repair_claims(*tables)
+
+
+def sender_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each provider's messages are repeated, late or lack a claim id."""
+    return feed_health.sender_quality(read_table(spark, data_dir, "claim_feed"))
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far incoming claims differ from stored ones in case mix, ages, size and amounts."""
+    return feed_health.feed_drift(*read_tables(spark, data_dir, "claims", "claim_feed"))

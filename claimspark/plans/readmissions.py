@@ -35,15 +35,8 @@ def provider_excess_readmissions(
     A stay is expected to be readmitted at the overall rate of its category and age group. The
     flag is 'high' or 'low' beyond ``deviations`` binomial standard deviations.
     """
-    stratum = ["diagnosis_category", "patient_age_group"]
-    known = providers.select("provider_id")
-    chances = materialize(
-        readmission_counts(join_providers(claims, known, "left_semi"), *stratum).selectExpr(
-            *stratum, "readmissions / patients AS chance"
-        )
-    )
     return (
-        join_dimension(with_sound_counts(claims), chances, stratum, match_nulls=True)
+        _with_expected_chance(claims, providers)
         .groupBy("provider_id")
         .agg(
             F.expr("sum(total_discharges) AS total_patients"),
@@ -51,7 +44,7 @@ def provider_excess_readmissions(
             F.expr("sum(total_discharges * chance) AS expected"),
             F.expr("sqrt(sum(total_discharges * chance * (1 - chance))) AS deviation"),
         )
-        .join(known, "provider_id", "left_semi")
+        .join(providers, "provider_id", "left_semi")
         .selectExpr(
             "provider_id",
             "total_patients",
@@ -65,6 +58,40 @@ def provider_excess_readmissions(
     )
 
 
+def readmission_penalties(
+    claims: DataFrame, providers: DataFrame, min_stays: int = 25, max_penalty_pct: float = 3
+) -> DataFrame:
+    """What each provider would lose if payments for excess readmissions were withheld.
+
+    In every category with at least ``min_stays``, the payments are multiplied by how far observed
+    readmissions exceed expected ones. The sum is withheld, up to ``max_penalty_pct`` of all the
+    provider's payments. Doing better than expected in one category offsets nothing in another.
+    """
+    excess = "greatest(try_divide(observed, expected) - 1, 0)"
+    return (
+        _with_expected_chance(claims.where("avg_total_payments > 0"), providers)
+        .groupBy("provider_id", "diagnosis_category")
+        .agg(
+            F.expr("sum(total_discharges) AS stays"),
+            F.expr("sum(readmitted_30day) AS observed"),
+            F.expr("sum(total_discharges * chance) AS expected"),
+            F.expr("sum(total_discharges * avg_total_payments) AS payments"),
+        )
+        .groupBy("provider_id")
+        .agg(
+            F.expr("sum(payments) AS total_payments"),
+            F.expr(f"count_if(stays >= {min_stays}) AS assessed_categories"),
+            F.expr(f"sum(IF(stays >= {min_stays}, payments * {excess}, 0)) AS excess_payments"),
+        )
+        .join(providers, "provider_id", "left_semi")
+        .selectExpr(
+            "*",
+            f"least(100 * excess_payments / total_payments, {max_penalty_pct}) AS penalty_pct",
+            "total_payments * penalty_pct / 100 AS penalty",
+        )
+    )
+
+
 def age_standardized_state_rates(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """Each state's readmission rate as it is, and as it would be with the overall mix of ages.
 
@@ -116,3 +143,12 @@ def persistent_readmission_hotspots(
         .where(f"last_year - first_year + 1 >= {min_years}")
         .drop("run")
     )
+
+
+def _with_expected_chance(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """Sound claims with ``chance``: the rate of their category and age among known providers."""
+    stratum = ["diagnosis_category", "patient_age_group"]
+    of_known = join_providers(claims, providers.select("provider_id"), "left_semi")
+    counts = readmission_counts(of_known, *stratum)
+    chances = materialize(counts.selectExpr(*stratum, "readmissions / patients AS chance"))
+    return join_dimension(with_sound_counts(claims), chances, stratum, match_nulls=True)

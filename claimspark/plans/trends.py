@@ -10,6 +10,8 @@ from claimspark.functions.scalars import percent, to_cents, to_dollars
 from claimspark.operators.joins import join_providers
 from claimspark.operators.totals import measure, provider_totals
 
+_YEAR_FIGURES = ("cents", "stays", "prior_cents", "prior_stays")
+
 
 def state_year_rate_matrix(
     claims: DataFrame, providers: DataFrame, years: Iterable[int]
@@ -71,6 +73,46 @@ def payment_growth_drivers(claims: DataFrame) -> DataFrame:
     Volume is what more stays would have cost at last year's mean price. Price is the change in
     each DRG's price on this year's stays. Mix is the rest: a shift toward other DRGs.
     """
+    return (
+        _with_prior_year(claims)
+        .groupBy("discharge_year")
+        .agg(
+            *(F.sum(name).alias(name) for name in _YEAR_FIGURES),
+            F.expr("coalesce(sum((price - prior_price) * stays), 0) AS price_effect"),
+        )
+        .where("stays IS NOT NULL AND prior_stays IS NOT NULL")
+        .selectExpr(
+            "discharge_year",
+            "double(prior_cents) / 100 AS prior_payments",
+            "double(cents) / 100 AS total_payments",
+            "prior_payments * (stays - prior_stays) / prior_stays AS volume_effect",
+            "price_effect",
+            "double(cents - prior_cents) / 100 - volume_effect - price_effect AS mix_effect",
+        )
+    )
+
+
+def payment_price_index(claims: DataFrame) -> DataFrame:
+    """Each year's payment per stay relative to the year before, for a fixed basket of DRGs.
+
+    The Laspeyres index prices last year's stays and the Paasche index this year's; Fisher's is
+    their geometric mean. Only DRGs with positive payments in both years are in the basket.
+    """
+    return (
+        _with_prior_year(claims)
+        .where("price > 0 AND prior_price > 0")
+        .groupBy("discharge_year")
+        .agg(
+            F.expr("count(*) AS basket_drgs"),
+            F.expr("sum(price * prior_stays) / sum(prior_price * prior_stays) AS laspeyres"),
+            F.expr("sum(price * stays) / sum(prior_price * stays) AS paasche"),
+        )
+        .selectExpr("*", "sqrt(laspeyres * paasche) AS fisher")
+    )
+
+
+def _with_prior_year(claims: DataFrame) -> DataFrame:
+    """Payments in cents, stays and price per DRG and year, beside those of the year before."""
     per_code = (
         claims.where("total_discharges > 0")
         .dropna(subset=["avg_total_payments", "drg_code", "discharge_year"])
@@ -80,30 +122,17 @@ def payment_growth_drivers(claims: DataFrame) -> DataFrame:
             group_total("total_discharges").alias("stays"),
         )
     )
-    # Each code's year appears twice: as itself, and as the prior of the next year.
-    figures = ("cents", "stays", "prior_cents", "prior_stays")
-    sums = [F.sum(name).alias(name) for name in figures]
-    paired = (
-        per_code.selectExpr(
-            "drg_code",
-            f"""stack(2, discharge_year, cents, stays, NULL, NULL,
-                         try_add(discharge_year, 1), NULL, NULL, cents, stays)
-                AS (year, {", ".join(figures)})""",
-        )
-        .groupBy("drg_code", "year")
-        .agg(*sums)
-    )
-    price_change = "(double(cents) / stays - double(prior_cents) / prior_stays) / 100"
+    # Each row appears twice, as itself and as the next year's prior; a self-join would scan twice.
+    both_roles = f"""stack(2, discharge_year, cents, stays, NULL, NULL,
+                              try_add(discharge_year, 1), NULL, NULL, cents, stays)
+                     AS (discharge_year, {", ".join(_YEAR_FIGURES)})"""
     return (
-        paired.groupBy("year")
-        .agg(*sums, F.expr(f"coalesce(sum({price_change} * stays), 0) AS price_effect"))
-        .where("stays IS NOT NULL AND prior_stays IS NOT NULL")
+        per_code.selectExpr("drg_code", both_roles)
+        .groupBy("drg_code", "discharge_year")
+        .agg(*(F.sum(name).alias(name) for name in _YEAR_FIGURES))
         .selectExpr(
-            "year AS discharge_year",
-            "double(prior_cents) / 100 AS prior_payments",
-            "double(cents) / 100 AS total_payments",
-            "prior_payments * (stays - prior_stays) / prior_stays AS volume_effect",
-            "price_effect",
-            "double(cents - prior_cents) / 100 - volume_effect - price_effect AS mix_effect",
+            "*",
+            "double(cents) / 100 / stays AS price",
+            "double(prior_cents) / 100 / prior_stays AS prior_price",
         )
     )

@@ -65,10 +65,6 @@ class Edition:
         """An unpartitioned Parquet table in the row order that it was written in."""
         return self.read(name).orderBy(*WRITTEN_ORDER)
 
-    def read_if_present(self, name: str) -> DataFrame | None:
-        """As ``read``, for a table that an incremental job may not have written yet."""
-        return self.read(name) if name in self else None
-
 
 class Draft(Edition):
     """The next edition while it is being written. It can read back what it wrote."""

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from claimspark.functions.aggregates import group_total, pooled_rate, weighted_total
 from claimspark.jobs.live_summary import update_provider_totals
+from claimspark.operators.versions import IS_LATE
 from claimspark.plans.reports import readmissions_by_state
 from claimspark.sources.store import Draft
 from claimspark.streaming.feed import first_deliveries, publish_each_batch
@@ -40,7 +41,7 @@ def track_daily_intake(messages: DataFrame, out_dir: str) -> list[DataStreamWrit
             "message_id",
             _SUBMITTED_DATE,
             "is_void",
-            "received_at > submitted_at + INTERVAL 24 HOURS AS is_late",
+            f"{IS_LATE} AS is_late",
             "IF(is_void, NULL, avg_total_payments) AS payment",
             "total_discharges",
         )

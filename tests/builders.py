@@ -70,7 +70,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     known_ids = ["", *(f"P{number}" for number in range(1, 25))]
 
     def provider_id() -> str | None:
-        return "P1" if rng.random() < 0.35 else some(*known_ids[:-2], "p1", " P1", "P99", "P100")
+        return "P1" if rng.random() < 0.35 else some(*known_ids[:-2], "p1", "P1\xa0", "P99", "P100")
 
     def provider_values() -> dict:
         return {

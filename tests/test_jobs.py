@@ -6,7 +6,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from claimspark.jobs import corrections, export, ingest, load, refresh
+from claimspark.jobs import corrections, export, ingest, load, message_log, refresh
 from claimspark.jobs.live_summary import LiveStateSummary
 from claimspark.jobs.report_suite import run_report_suite
 from claimspark.jobs.sql_script import STANDARD_REPORTS, run_sql, run_sql_script, split_statements
@@ -45,7 +45,7 @@ def stored(store, name, *columns):
 
 def test_a_load_keeps_every_value_and_a_reload_replaces_everything(spark, awkward_dir, tmp_path):
     store = loaded_store(spark, tmp_path, [claim("OLD", discharge_year=1999)])
-    store.publish({"claim_versions": spark.range(1)}, feed_months={"2025-01": ""})
+    store.publish({"applied_messages": spark.range(1)}, feed_months={"2025-01": ""})
     claims, providers = read_tables(spark, awkward_dir, "claims", "providers")
     checks = load.replace_tables(claims, providers, str(tmp_path))
 
@@ -198,6 +198,21 @@ def test_late_and_repeated_messages_change_nothing(spark, tmp_path):
     assert set(untouched) < set(store.paths("claims"))
 
 
+def test_a_compacted_log_still_knows_every_claims_latest_message(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(message_log, "MAX_LOG_FOLDERS", 2)
+    batches = [
+        [message(1, "C1", at=1), message(2, "C2", at=5, is_void=True)],
+        [message(3, "C1", at=5)],
+        [message(4, "C1", at=2), message(5, "C2", at=2), message(6, "C3")],
+    ]
+    store = Store(spark, str(tmp_path))
+    for batch in batches:
+        with store.new_edition() as draft:
+            message_log.log_winners(draft, "log", table(spark, "claim_feed", batch))
+    assert len(store.paths("log")) == 2
+    assert stored(store, "log", "message_id") == [(2,), (3,), (6,)]
+
+
 def test_the_feed_resumes_with_the_first_unfinished_month(spark, tmp_path, monkeypatch):
     def stop_in_february(store, batch, **notes):
         if "2025-02" in notes["feed_months"]:
