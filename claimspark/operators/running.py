@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimspark.operators.joins import join_matching_nulls
+from claimspark.session import shuffle_partitions
 from claimspark.sources.scratch import materialize
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -97,7 +98,10 @@ def with_running(
     )
     piece = ["_slice", *groups]
     rows = Window.partitionBy(*piece).orderBy("_position")
-    own = sliced.withColumns({name: column.within_slice(rows) for name, column in columns.items()})
+    # Each slice gets a task of its own; hashing would put several on one task and none on others.
+    own = sliced.repartitionById(shuffle_partitions(df.sparkSession), "_slice").withColumns(
+        {name: column.within_slice(rows) for name, column in columns.items()}
+    )
 
     carries = {f"_carried_{name}": column for name, column in columns.items()}
     slices = Window.partitionBy(*groups).orderBy("_slice")

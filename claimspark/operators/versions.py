@@ -32,8 +32,8 @@ def superseding_messages(messages: DataFrame, applied: DataFrame) -> DataFrame:
     """Each claim's latest message, unless one at least as late is among those ``applied``."""
     latest = latest_claim_messages(messages)
     version = f"struct({', '.join(CLAIM_VERSION)})"
-    seen = applied.selectExpr("claim_id AS seen_id", f"{version} AS seen_version")
-    return latest.join(seen, F.expr(f"seen_id = claim_id AND seen_version >= {version}"), "anti")
+    seen = rows_of_claims(applied, latest).selectExpr("claim_id AS seen_id", f"{version} AS seen")
+    return latest.join(seen, F.expr(f"seen_id = claim_id AND seen >= {version}"), "left_anti")
 
 
 def rows_of_claims(df: DataFrame, messages: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.operators.columns import claim_cost_gap, claim_readmission_rate
-from claimspark.operators.joins import join_providers
+from claimspark.operators.joins import fits_broadcast, join_providers
 from claimspark.operators.ordering import sort_rows, top_k
 from claimspark.operators.totals import measure, provider_totals, summed_totals, totals_by
 
@@ -142,6 +142,9 @@ def claims_flat(claims: DataFrame, providers: DataFrame, ordered: bool = True) -
     Ordering by ``claim_id`` moves every row once more; pass ``ordered=False`` where the consumer
     does not need it.
     """
+    if ordered and fits_broadcast(providers):
+        # A broadcast join keeps the ranges, so rows can be sampled and moved before they widen.
+        claims = claims.repartitionByRange("claim_id")
     flat = flat_rows(join_providers(claims, providers))
     return flat.orderBy("claim_id") if ordered else flat
 

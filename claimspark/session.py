@@ -17,10 +17,13 @@ TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Join by hashing, without sorting the claims, when every partition of one side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task meets a dozen discharge years, so it can keep a file open for each and skip a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # One job compiles more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site costs ten extra JVM calls for every Column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

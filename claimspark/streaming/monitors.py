@@ -12,6 +12,7 @@ from claimspark.sources.store import Draft
 from claimspark.streaming.feed import first_deliveries, publish_each_batch
 
 _SUBMITTED_DATE = "CAST(submitted_at AS DATE) AS submitted_date"
+_SALTS = 61
 
 
 def track_state_readmissions(
@@ -47,7 +48,13 @@ def track_daily_intake(messages: DataFrame, out_dir: str) -> list[DataStreamWrit
         )
     )
     # Streams have no distinct count, so each provider's first message of a day adds a row.
-    each_provider_day = messages.selectExpr(_SUBMITTED_DATE, "provider_id").dropDuplicates()
+    # Nor do they combine before a shuffle, so a busy provider's day is first thinned out in parts.
+    each_provider_day = (
+        messages.selectExpr(_SUBMITTED_DATE, "provider_id", f"pmod(message_id, {_SALTS}) AS salt")
+        .dropDuplicates()
+        .drop("salt")
+        .dropDuplicates()
+    )
     intake = (
         each_message.unionByName(each_provider_day, allowMissingColumns=True)
         .groupBy("submitted_date")
