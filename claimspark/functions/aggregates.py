@@ -23,17 +23,17 @@ def distinct_count(value: str) -> Column:
 
 def total_cents(amount: str, weight: str = "1") -> Column:
     """The sum of ``amount * weight`` in whole cents, as a decimal."""
-    return F.expr(_total_cents(amount, weight))
+    return F.expr(_total_cents(amount, weight).joined())
 
 
 def weighted_total(amount: str, weight: str) -> Column:
     """The sum of ``amount * weight`` in dollars."""
-    return F.expr(exact.dollars(_total_cents(amount, weight)))
+    return F.expr(exact.dollars(_total_cents(amount, weight).joined()))
 
 
 def weighted_total_millions(amount: str, weight: str) -> Column:
     """The sum of ``amount * weight`` in millions of dollars, to two decimals."""
-    return F.expr(exact.millions(_total_cents(amount, weight)))
+    return F.expr(exact.millions(_total_cents(amount, weight).joined()))
 
 
 def group_mean(amount: str) -> Column:
@@ -63,9 +63,9 @@ def sample_stddev(value: str) -> Column:
     return F.expr(f"IF({all_equal}, 0D, stddev_samp({value}))")
 
 
-def _total_cents(amount: str, weight: str) -> str:
-    return exact.total(f"{exact.cents(amount)} * ({weight})")
+def _total_cents(amount: str, weight: str) -> exact.Split:
+    return exact.Split.of(f"{exact.cents(amount)} * ({weight})").summed()
 
 
-def _total_and_count(amount: str) -> tuple[str, str]:
-    return exact.total(exact.cents(amount)), f"count({amount})"
+def _total_and_count(amount: str) -> tuple[exact.Split, str]:
+    return _total_cents(amount, "1"), f"count({amount})"

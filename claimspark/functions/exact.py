@@ -6,6 +6,8 @@ and divided once at the end. Arguments and results are SQL text; ``scalars`` and
 offer the same arithmetic as Columns.
 """
 
+from typing import NamedTuple
+
 _LOW_BITS = 16
 
 
@@ -24,24 +26,27 @@ def wide(integer: str) -> str:
     return f"CAST({integer} AS DECIMAL(19, 0))"
 
 
-def split(integer: str) -> tuple[str, str]:
-    """The high and the low bits of an integer, to be summed apart and then passed to ``unsplit``.
+class Split(NamedTuple):
+    """An integer as its high and its low bits, which are summed apart.
 
     Cents overflow a 64-bit sum after some billions of claims, and a decimal sum is about three
-    times slower. Two 64-bit sums are as fast as one and hold 10^14 rows.
+    times slower. Two 64-bit sums are nearly as fast as one and hold 10^13 rows.
     """
-    return f"shiftright({integer}, {_LOW_BITS})", f"(({integer}) & {2**_LOW_BITS - 1})"
 
+    high: str
+    low: str
 
-def unsplit(high: str, low: str) -> str:
-    """The decimal total that a sum of high bits and a sum of low bits stand for."""
-    return f"({wide(high)} * {2**_LOW_BITS} + {low})"
+    @classmethod
+    def of(cls, integer: str) -> "Split":
+        return cls(f"shiftright({integer}, {_LOW_BITS})", f"(({integer}) & {2**_LOW_BITS - 1})")
 
+    def summed(self) -> "Split":
+        """The aggregate that adds this integer up over a group."""
+        return Split(f"sum({self.high})", f"sum({self.low})")
 
-def total(integer: str) -> str:
-    """Aggregate: the sum of an integer expression as a decimal, safe from overflow."""
-    high, low = split(integer)
-    return unsplit(f"sum({high})", f"sum({low})")
+    def joined(self) -> str:
+        """The whole value, as a decimal."""
+        return f"({wide(self.high)} * {2**_LOW_BITS} + {self.low})"
 
 
 def quotient(numerator: str, denominator: str) -> str:
@@ -57,18 +62,18 @@ def percent(part: str, whole: str, places: int = 2) -> str:
     return f"({quotient(f'({part}) * {100 * scale}', whole)} / {scale})"
 
 
-def mean(total_cents: str, count: str) -> str:
-    """Dollars per item, rounded once to the cent."""
-    return dollars(quotient(total_cents, count))
+def mean(total_cents: Split, count: str) -> str:
+    """Dollars per item, rounded once to the cent. Only huge totals take the slow decimal path."""
+    fits_64_bits = f"abs({total_cents.high}) < {2 ** (60 - _LOW_BITS)}"
+    narrow = quotient(f"{total_cents.high} * {2**_LOW_BITS} + {total_cents.low}", count)
+    return dollars(f"IF({fits_64_bits}, {narrow}, {quotient(total_cents.joined(), count)})")
 
 
-def mean_difference(first: tuple[str, str], second: tuple[str, str]) -> str:
+def mean_difference(first: tuple[Split, str], second: tuple[Split, str]) -> str:
     """One unrounded mean less another, in dollars; each is given as (total cents, count)."""
     (first_total, first_count), (second_total, second_count) = first, second
-    return mean(
-        f"{first_total} * {second_count} - {second_total} * {first_count}",
-        f"{wide(first_count)} * {second_count}",
-    )
+    numerator = f"{first_total.joined()} * {second_count} - {second_total.joined()} * {first_count}"
+    return dollars(quotient(numerator, f"{wide(first_count)} * {second_count}"))
 
 
 def millions(total_cents: str) -> str:

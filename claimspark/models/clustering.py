@@ -3,11 +3,9 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.functions.literals import array_literal
-
 _SEEDING_ROWS = 4000
 _SEEDING_TRIES = 8
 _MAX_ITERATIONS = 50
@@ -30,44 +28,39 @@ def k_means(
     tries = [_fit_sample(sample, k, rng) for _ in range(_SEEDING_TRIES)]
     centres = min(tries, key=lambda found: _squared_distances(sample, found).min(axis=1).sum())
 
-    points = df.selectExpr("*", f"array({', '.join(features)}) AS _point")
-    means = F.expr(f"array({', '.join(f'avg({feature})' for feature in features)}) AS mean")
-    counts = [F.expr("count(*) AS size"), F.expr("count_if(cluster != _earlier) AS moved")]
-    earlier = F.lit(-1)
+    summary = [
+        F.expr(f"array({', '.join(f'avg({feature})' for feature in features)}) AS mean"),
+        F.expr("count(*) AS size"),
+        F.expr("count_if(cluster != earlier) AS moved"),
+    ]
+    assigned = "-1"
     for _ in range(_MAX_ITERATIONS):
-        nearest = _nearest(centres)
-        clusters = (
-            points.withColumns({"cluster": nearest, "_earlier": earlier})
-            .groupBy("cluster")
-            .agg(means, *counts)
-            .collect()
-        )
+        nearest = _nearest(features, centres)
+        reassigned = df.selectExpr(*features, f"{nearest} AS cluster", f"{assigned} AS earlier")
+        clusters = reassigned.groupBy("cluster").agg(*summary).collect()
         if sum(row.moved for row in clusters) <= tolerance * sum(row.size for row in clusters):
             break
-        earlier = nearest
+        assigned = nearest
         for row in clusters:
             centres[row.cluster] = row.mean
 
-    # The centres are by now the exact means of the clusters that ``earlier`` assigns.
-    centre = array_literal(centres.tolist(), "array<double>")[F.col("cluster").cast("int")]
-    return (
-        points.withColumn("cluster", earlier)
-        .withColumn("distance", F.sqrt(_squared_distance(centre)))
-        .drop("_point")
-    )
+    # The centres are by now the exact means of the ``assigned`` clusters.
+    distance = f"sqrt({_to_each_centre(features, centres)}[int(cluster)])"
+    return df.selectExpr("*", f"{assigned} AS cluster", f"{distance} AS distance")
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    numbered = F.transform(
-        array_literal(centres.tolist(), "array<double>"),
-        lambda centre, index: F.struct(_squared_distance(centre), index.alias("index")),
-    )
-    return F.array_min(numbered)["index"].cast("bigint")
+def _nearest(features: Sequence[str], centres: np.ndarray) -> str:
+    distances = _to_each_centre(features, centres)
+    return f"array_position({distances}, array_min({distances})) - 1"
 
 
-def _squared_distance(centre: Column) -> Column:
-    differences = F.zip_with("_point", centre, lambda own, mean: own - mean)
-    return F.aggregate(differences, F.lit(0.0), lambda total, step: total + step * step)
+def _to_each_centre(features: Sequence[str], centres: np.ndarray) -> str:
+    """An array of squared distances, spelled out so that Spark compiles it."""
+    sums = [
+        " + ".join(f"pow({feature} - {value}D, 2)" for feature, value in zip(features, centre))
+        for centre in centres
+    ]
+    return f"array({', '.join(sums)})"
 
 
 def _fit_sample(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:

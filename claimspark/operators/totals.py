@@ -26,7 +26,7 @@ def _contributions() -> dict[str, str]:
     for name, value in _COUNTS.items():
         parts[f"{name}_sum"] = value
     for name, value in _AMOUNTS.items():
-        parts[f"{name}_high"], parts[f"{name}_low"] = exact.split(value)
+        parts[f"{name}_high"], parts[f"{name}_low"] = exact.Split.of(value)
     for name, value in (_COUNTS | _AMOUNTS).items():
         parts[f"{name}_known"] = f"IF({value} IS NULL, 0L, 1L)"
     return parts
@@ -36,12 +36,13 @@ def _count(name: str) -> str:
     return f"IF({name}_known > 0, {name}_sum, NULL)"
 
 
-def _cents(name: str) -> str:
-    return f"IF({name}_known > 0, {exact.unsplit(f'{name}_high', f'{name}_low')}, NULL)"
+def _cents_and_count(name: str) -> tuple[exact.Split, str]:
+    return exact.Split(f"{name}_high", f"{name}_low"), f"{name}_known"
 
 
-def _cents_and_count(name: str) -> tuple[str, str]:
-    return _cents(name), f"{name}_known"
+def _cents(name: str) -> str:
+    total, count = _cents_and_count(name)
+    return f"IF({count} > 0, {total.joined()}, NULL)"
 
 
 _CONTRIBUTIONS = _contributions()

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimspark.functions import exact
 from claimspark.functions.aggregates import group_mean, group_total, sample_stddev, total_cents
 from claimspark.functions.scalars import rounded_ratio
 from claimspark.operators.grouping import group_with_attributes, with_group_measures
@@ -142,14 +141,16 @@ def teaching_uplift_by_drg(
         F.count("other").alias("other_n"),
         total_cents("teaching").alias("teaching_cents"),
         total_cents("other").alias("other_cents"),
+        group_mean("teaching").alias("teaching_avg_billed"),
+        group_mean("other").alias("other_avg_billed"),
     )
     return catalog.join(per_code, "drg_code", "left").select(
         "drg_code",
         "diagnosis_category",
         F.zeroifnull("teaching_n").alias("teaching_claims"),
         F.zeroifnull("other_n").alias("other_claims"),
-        F.expr(exact.mean("teaching_cents", "teaching_n")).alias("teaching_avg_billed"),
-        F.expr(exact.mean("other_cents", "other_n")).alias("other_avg_billed"),
+        "teaching_avg_billed",
+        "other_avg_billed",
         rounded_ratio("teaching_cents * other_n", "other_cents * teaching_n").alias("uplift"),
     )
 

@@ -54,7 +54,10 @@ def test_means_are_exact_and_skip_their_own_nulls(spark):
 
 def test_totals_may_exceed_64_bits(spark):
     df = spark.range(1000).selectExpr("9e10 + 0.01D AS amount", "100000 AS stays")
-    total = df.agg(aggregates.total_cents("amount", "stays")).first()[0]
+    total, mean = df.agg(
+        aggregates.total_cents("amount", "stays"), aggregates.weighted_mean("amount", "stays")
+    ).first()
+    assert mean == 90_000_000_000.01
     assert total == 1000 * 9_000_000_000_001 * 100_000 > 2**63
 
 
