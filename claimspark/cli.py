@@ -13,10 +13,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.functions.draws import DEFAULT_SEED
-from claimspark.jobs.corrections import restate_year, upsert_feed
+from claimspark.jobs.corrections import merge_provider_changes, restate_year, upsert_feed
 from claimspark.jobs.export import bi_tables, export_bundle, export_csv
 from claimspark.jobs.ingest import ingest_claims, ingest_providers, validate_claims
-from claimspark.jobs.load import KeyCheck, LoadRefusedError, generate_and_load, replace_tables
+from claimspark.jobs.live_summary import refresh_state_summary
+from claimspark.jobs.load import (
+    KeyCheck,
+    LoadRefusedError,
+    generate_and_load,
+    price_and_load,
+    replace_tables,
+)
 from claimspark.jobs.refresh import Refresh
 from claimspark.jobs.report_suite import run_report_suite
 from claimspark.jobs.sql_script import STANDARD_REPORTS, run_sql_script
@@ -69,6 +76,12 @@ def load(
     _print_loaded(replace_tables(*tables, store))
 
 
+def price(spark: SparkSession, store: str, data: str) -> None:
+    """Replace a store's tables with the priced drafts and the providers of a data folder."""
+    inputs = read_tables(spark, data, "claim_drafts", "providers", "drg_catalog")
+    _print_loaded(price_and_load(*inputs, store))
+
+
 def report(spark: SparkSession, store: str, out: str) -> None:
     """Publish the reports, dashboard datasets and findings, and print the reports and findings."""
     output = run_report_suite(spark, store, out)
@@ -122,6 +135,17 @@ def restate(spark: SparkSession, store: str, data: str, year: int) -> None:
     restate_year(Store(spark, store), read_table(spark, data, "claim_feed"), year)
 
 
+def history(spark: SparkSession, store: str, data: str, out: str) -> None:
+    """Publish every version of a store's providers, given the provider feed of a data folder."""
+    changes = read_table(spark, data, "provider_feed")
+    _print_paths(merge_provider_changes(read_table(spark, store, "providers"), changes, out))
+
+
+def summarize(spark: SparkSession, store: str, data: str, out: str) -> None:
+    """Update a store's state summary with the feeds of a data folder; the store is only read."""
+    _print_table("summary_by_state", refresh_state_summary(spark, store, data, out).read())
+
+
 def stream(
     spark: SparkSession,
     job: str,
@@ -164,6 +188,7 @@ def tables(spark: SparkSession, store: str) -> None:
 _COMMANDS = (
     generate,
     load,
+    price,
     report,
     sql,
     export,
@@ -172,6 +197,8 @@ _COMMANDS = (
     validate,
     upsert,
     restate,
+    history,
+    summarize,
     stream,
     query,
     tables,

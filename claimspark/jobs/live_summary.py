@@ -5,7 +5,7 @@ them and its new version put in. A provider that moves or becomes known changes
 its totals are added to.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.jobs.message_log import log_winners
 from claimspark.operators.totals import signed_totals, totals_by
@@ -18,6 +18,7 @@ from claimspark.operators.versions import (
 from claimspark.plans.reports import state_summary
 from claimspark.schemas import AMOUNT_COLUMNS
 from claimspark.sources.store import Draft, Store
+from claimspark.sources.tables import read_tables
 
 _COUNTED_COLUMNS = (
     "claim_id",
@@ -39,9 +40,9 @@ class LiveStateSummary:
         self.claims = claims
         self.store = Store(claims.sparkSession, out_dir)
 
-    def start(self, providers: DataFrame) -> None:
+    def start(self, providers: DataFrame, **notes: object) -> None:
         """Publish the summary of the stored tables, forgetting any changes applied before."""
-        with self.store.new_edition() as draft:
+        with self.store.new_edition(**notes) as draft:
             draft.drop("counted_messages")
             draft.write_all(
                 {
@@ -71,7 +72,8 @@ class LiveStateSummary:
             self._summarize(draft)
 
     def read(self) -> DataFrame:
-        return self.store.read("summary_by_state")
+        """The summary as last published, highest readmission rate first."""
+        return self.store.read_in_order("summary_by_state")
 
     @staticmethod
     def _summarize(draft: Draft) -> None:
@@ -79,6 +81,21 @@ class LiveStateSummary:
         draft.write("summary_by_state", summary)
 
 
+def refresh_state_summary(
+    spark: SparkSession, store_dir: str, feed_dir: str, out_dir: str
+) -> LiveStateSummary:
+    """Apply both feeds to the summary, which is started anew if the store has changed since."""
+    claims, providers = read_tables(spark, store_dir, "claims", "providers")
+    messages, changes = read_tables(spark, feed_dir, "claim_feed", "provider_feed")
+    summary = LiveStateSummary(claims, out_dir)
+    source = [store_dir, Store(spark, store_dir).number]
+    if summary.store.notes.get("started_from") != source:
+        summary.start(providers, started_from=source)
+    summary.apply_claim_changes(messages)
+    summary.apply_provider_changes(changes)
+    return summary
+
+
 def update_provider_totals(
     draft: Draft, messages: DataFrame, stored_claims: DataFrame | None = None
 ) -> None:

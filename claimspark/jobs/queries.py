@@ -8,8 +8,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimspark.jobs import corrections, export, ingest, load, report_suite, sql_script
-from claimspark.jobs.live_summary import LiveStateSummary
+from claimspark.jobs import (
+    corrections,
+    export,
+    ingest,
+    live_summary,
+    load,
+    report_suite,
+    sql_script,
+)
 from claimspark.jobs.refresh import Refresh
 from claimspark.operators.totals import measure, totals_by
 from claimspark.plans.quality import control_totals
@@ -181,14 +188,8 @@ def provider_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the state summary, bring it up to date with both feeds, and return it."""
-    claims, providers, messages, changes = read_tables(
-        spark, data_dir, "claims", "providers", "claim_feed", "provider_feed"
-    )
-    summary = LiveStateSummary(claims, scratch_folder(spark, "summary"))
-    summary.start(providers)
-    summary.apply_claim_changes(messages)
-    summary.apply_provider_changes(changes)
-    return summary.read()
+    out_dir = scratch_folder(spark, "summary")
+    return live_summary.refresh_state_summary(spark, data_dir, data_dir, out_dir).read()
 
 
 def _loaded_store(spark: SparkSession, data_dir: str) -> Store:

@@ -12,12 +12,15 @@ place; ``Store.superseded_folders`` tells a retention policy what it may expire.
 """
 
 import json
+import re
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial, reduce
 from itertools import groupby
 from posixpath import basename, dirname
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,15 +30,27 @@ from claimspark.sources.files import SharedPath
 from claimspark.sources.formats import MissingTableError, save, scan
 
 WRITTEN_ORDER = ("_metadata.file_name", "_metadata.row_index")
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_EDITION_FOLDER = re.compile(r"(\d{6,})-[0-9a-f]{8}")
+
+
+class TableFiles(NamedTuple):
+    """Where and how a table is stored. ``folders`` are relative to the root."""
+
+    folders: list[str]
+    file_format: str
+    partition_by: str | None
+    schema: dict
 
 
 class Edition:
     """A consistent set of tables, with the ``notes`` that jobs keep about their progress."""
 
-    def __init__(self, spark: SparkSession, root: str, number: int, tables: dict, notes: dict):
+    def __init__(self, spark: SparkSession, root: str, number: int):
         self.spark, self.root, self.number = spark, root, number
-        self.tables, self.notes = dict(tables), dict(notes)
+        self.tables: dict[str, TableFiles] = {}
+        self.notes: dict = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -44,19 +59,19 @@ class Edition:
         """The folders that hold the table's files."""
         if name not in self:
             raise MissingTableError(f"{self.root} named {name}")
-        return [f"{self.root}/{folder}" for folder in self.tables[name]["folders"]]
+        return [f"{self.root}/{folder}" for folder in self.tables[name].folders]
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Scan a table under ``schema``, or else under the schema it was written with."""
         paths = self.paths(name)
         table = self.tables[name]
-        schema = schema or StructType.fromJson(table["schema"])
+        schema = schema or StructType.fromJson(table.schema)
         if not paths:
             return small_table(self.spark, [], schema)
-        if not table["partition_by"]:
-            return scan(self.spark, paths, schema, table["format"])
+        if not table.partition_by:
+            return scan(self.spark, paths, schema, table.file_format)
         scans = [
-            scan(self.spark, list(partitions), schema, table["format"], basePath=parent)
+            scan(self.spark, list(partitions), schema, table.file_format, basePath=parent)
             for parent, partitions in groupby(sorted(paths), key=dirname)
         ]
         return reduce(DataFrame.union, scans)
@@ -69,10 +84,10 @@ class Edition:
 class Draft(Edition):
     """The next edition while it is being written. It can read back what it wrote."""
 
-    def __init__(self, base: Edition, carry_over: bool):
-        tables, notes = (base.tables, base.notes) if carry_over else ({}, {})
-        super().__init__(base.spark, base.root, base.number + 1, tables, notes)
+    def __init__(self, base: Edition):
+        super().__init__(base.spark, base.root, base.number + 1)
         self._folder = f"{self.number:06d}-{uuid.uuid4().hex[:8]}"
+        self._writes: Counter[str] = Counter()
 
     def write(
         self,
@@ -82,18 +97,7 @@ class Draft(Edition):
         partition_by: str | None = None,
     ) -> None:
         """Create or replace a whole table."""
-        folder = f"{self._folder}/{name}"
-        save(df, f"{self.root}/{folder}", file_format, partition_by)
-        folders = [folder]
-        if partition_by:
-            entries = SharedPath(self.spark, f"{self.root}/{folder}").names()
-            folders = [f"{folder}/{e}" for e in entries if e.startswith(f"{partition_by}=")]
-        self.tables[name] = {
-            "format": file_format,
-            "partition_by": partition_by,
-            "folders": folders,
-            "schema": df.schema.jsonValue(),
-        }
+        self.tables[name] = self._save(name, df, file_format, partition_by)
 
     def write_all(
         self,
@@ -102,13 +106,11 @@ class Draft(Edition):
         partition_by: Mapping[str, str] | None = None,
     ) -> None:
         """Create or replace several tables side by side; ``partition_by`` goes by table name."""
-        columns = partition_by or {}
-        # List the tables in the order given, not in the order in which their writes finish.
-        self.tables.update(dict.fromkeys(tables))
-        run_together(
-            self.spark,
-            (partial(self.write, n, df, file_format, columns.get(n)) for n, df in tables.items()),
-        )
+        saves = [
+            partial(self._save, name, df, file_format, (partition_by or {}).get(name))
+            for name, df in tables.items()
+        ]
+        self.tables.update(zip(tables, run_together(self.spark, saves)))
 
     def drop(self, *names: str) -> None:
         """Leave these tables out of the edition. Their files stay where they are."""
@@ -117,20 +119,31 @@ class Draft(Edition):
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows to an unpartitioned Parquet table, new or not, and return a scan of them."""
-        kept = self.tables[name]["folders"] if name in self else []
+        kept = self.tables[name].folders if name in self else []
         self.write(name, df)
         added = self.read(name)
-        self.tables[name]["folders"][:0] = kept
+        self.tables[name].folders.extend(kept)
         return added
 
     def replace_partitions(self, name: str, df: DataFrame, values: Iterable[int | None]) -> None:
         """Swap the partitions with these values for ``df``; one that ``df`` lacks goes away."""
-        table = self.tables[name]
-        column = table["partition_by"]
-        replaced = {f"{column}={_NULL_PARTITION if v is None else v}" for v in values}
-        kept = [folder for folder in table["folders"] if basename(folder) not in replaced]
-        self.write(name, df, table["format"], column)
-        self.tables[name]["folders"][:0] = kept
+        old = self.tables[name]
+        replaced = {f"{old.partition_by}={_NULL_PARTITION if v is None else v}" for v in values}
+        self.write(name, df, old.file_format, old.partition_by)
+        self.tables[name].folders.extend(f for f in old.folders if basename(f) not in replaced)
+
+    def _save(
+        self, name: str, df: DataFrame, file_format: str, partition_by: str | None
+    ) -> TableFiles:
+        self._writes[name] += 1
+        repeat = f".{self._writes[name]}" if self._writes[name] > 1 else ""
+        folder = f"{self._folder}/{name}{repeat}"
+        save(df, f"{self.root}/{folder}", file_format, partition_by)
+        folders = [folder]
+        if partition_by:
+            entries = SharedPath(self.spark, f"{self.root}/{folder}").names()
+            folders = [f"{folder}/{e}" for e in entries if e.startswith(f"{partition_by}=")]
+        return TableFiles(folders, file_format, partition_by, df.schema.jsonValue())
 
 
 class Store(Edition):
@@ -139,10 +152,11 @@ class Store(Edition):
     def __init__(self, spark: SparkSession, root: str):
         root = root.rstrip("/")
         latest = SharedPath(spark, f"{root}/_editions").last_name("*.json") or "0.json"
-        super().__init__(spark, root, int(latest.removesuffix(".json")), tables={}, notes={})
+        super().__init__(spark, root, int(latest.removesuffix(".json")))
         if self.number:
             listing = json.loads(self._listing_file(self.number).read_text())
-            self.tables, self.notes = listing["tables"], listing["notes"]
+            self.tables = {name: TableFiles(**files) for name, files in listing["tables"].items()}
+            self.notes = listing["notes"]
 
     @contextmanager
     def new_edition(self, carry_over: bool = True, **notes: object) -> Iterator[Draft]:
@@ -151,11 +165,15 @@ class Store(Edition):
         With ``carry_over``, tables and notes that the block leaves alone stay. If another writer
         has published since this store was opened, ``FileExistsError`` is raised and theirs stands.
         """
-        draft = Draft(self, carry_over)
+        draft = Draft(self)
+        if carry_over:
+            draft.tables.update(self.tables)
+            draft.notes.update(self.notes)
         draft.notes.update(notes)
         yield draft
-        listing = {"tables": draft.tables, "notes": draft.notes}
-        self._listing_file(draft.number).create_text(json.dumps(listing, indent=1))
+        tables = {name: files._asdict() for name, files in draft.tables.items()}
+        listing = json.dumps({"tables": tables, "notes": draft.notes}, indent=1)
+        self._listing_file(draft.number).create_text(listing)
         self.number, self.tables, self.notes = draft.number, draft.tables, draft.notes
 
     def publish(
@@ -180,8 +198,8 @@ class Store(Edition):
 
         unused = []
         for entry in SharedPath(self.spark, self.root).names():
-            number, _, token = entry.partition("-")
-            if number.isdigit() and token and int(number) <= self.number:
+            # A folder with a higher number may belong to a job that is still writing.
+            if (match := _EDITION_FOLDER.fullmatch(entry)) and int(match[1]) <= self.number:
                 unused.extend(unused_under(f"{self.root}/{entry}"))
         return unused
 

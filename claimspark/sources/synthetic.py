@@ -28,10 +28,12 @@ DRAFT_DRAWS = {
     "discharge_year": Integer(2021, 2023),
 }
 
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 10_000_000
+
 
 def generate_providers(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Providers ``P0001`` onward, each with a random state, type and number of beds."""
-    drawn = seeded_draws(spark.range(1, count + 1), "id", seed, PROVIDER_DRAWS)
+    drawn = seeded_draws(_ordinals(spark, count), "id", seed, PROVIDER_DRAWS)
     named = drawn.withColumns(
         {
             "provider_id": _provider_id(drawn.id),
@@ -53,7 +55,7 @@ def generate_claims(
     if count > 0 and (provider_count < 1 or not codes):
         raise ValueError("Claims need at least one provider and one DRG to draw from.")
     choices = {"provider_no": Integer(1, provider_count), "drg_code": Pick(codes)}
-    ordinals = catalog.sparkSession.range(1, count + 1)
+    ordinals = _ordinals(catalog.sparkSession, count)
     drafts = seeded_draws(ordinals, "id", seed, choices | DRAFT_DRAWS).withColumns(
         {
             "claim_id": format_id("C", ordinals.id, width=5),
@@ -63,5 +65,11 @@ def generate_claims(
     return complete_drafts(seeded_draws(drafts, "provider_no", seed, PROVIDER_DRAWS), catalog)
 
 
+def _ordinals(spark: SparkSession, count: int) -> DataFrame:
+    """The ids 1 to ``count``: on all cores if there are enough, and a file's worth per task."""
+    cores = min(spark.sparkContext.defaultParallelism, count // _MIN_ROWS_PER_TASK)
+    return spark.range(1, count + 1, numPartitions=max(cores, count // _MAX_ROWS_PER_TASK + 1))
+
+
 def _provider_id(ordinal: Column) -> Column:
     return format_id("P", ordinal, width=4)

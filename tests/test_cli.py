@@ -3,7 +3,7 @@
 from claimspark.cli import main
 from claimspark.schemas import CLAIMS
 from claimspark.sources.store import Store
-from tests.builders import claim, message, provider, write_folder
+from tests.builders import change, claim, message, provider, write_folder
 
 
 def test_generate_report_and_export(spark, tmp_path, capsys):
@@ -39,6 +39,25 @@ def test_load_correct_and_ask(spark, tmp_path, capsys):
         assert expected in printed
 
 
+def test_jobs_over_both_feeds(spark, tmp_path):
+    data = write_folder(
+        tmp_path / "in",
+        claims=[claim("C1")],
+        providers=[provider("P1")],
+        claim_feed=[message(1, "C2")],
+        provider_feed=[change(1, "P1", at=1, state="MA")],
+    )
+    inputs = [f"--store={data}", f"--data={data}"]
+    main(["history", *inputs, f"--out={tmp_path}/history"])
+    main(["summarize", *inputs, f"--out={tmp_path}/summary"])
+    inbox = f"--inbox={data}/claim_feed*"
+    main(["stream", "--job=daily-intake", inbox, f"--out={tmp_path}/live", "--max-batch-bytes=1"])
+
+    assert Store(spark, f"{tmp_path}/history").read("provider_history").count() == 2
+    assert Store(spark, f"{tmp_path}/summary").read("summary_by_state").first()[:2] == ("MA", 2)
+    assert Store(spark, f"{tmp_path}/live").read("daily_intake").first().messages == 1
+
+
 def test_ingest_delivered_files(spark, tmp_path):
     delivery = tmp_path / "delivery.csv"
     delivery.write_text(f"{','.join(CLAIMS.names)}\nC1,P1,070,a,b,1,2,3,4,0,85+,2024\nTRAILER\n")

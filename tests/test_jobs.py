@@ -250,6 +250,9 @@ def test_restating_a_year_touches_no_other_and_keeps_the_key(spark, tmp_path):
         ]
         assert stored(store, "held_back_2024", "claim_id") == [("KEPT",), ("UNDATED",)]
 
+    corrections.upsert_batch(store, table(spark, "claim_feed", [message(9, "NEW", at=-1)]))
+    assert ("NEW", 2024) in stored(store, "claims", "claim_id", "discharge_year")
+
     corrections.restate_year(store, feed.limit(0), 2024)
     assert set(store.paths("claims")) == others
 

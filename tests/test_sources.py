@@ -42,7 +42,7 @@ def test_replaced_partitions_are_kept_on_disk_and_listed_as_superseded(spark, tm
     def years(*rows):
         return small_table(spark, rows, "year long, name string")
 
-    (tmp_path / "2024-notes").mkdir()
+    (tmp_path / "1-notes").mkdir()
     store = Store(spark, str(tmp_path))
     with store.new_edition() as draft:
         draft.write("t", years((1, "old"), (2, "old"), (None, "old")), partition_by="year")
