@@ -40,6 +40,11 @@ class Split(NamedTuple):
     def of(cls, integer: str) -> "Split":
         return cls(f"shiftright({integer}, {_LOW_BITS})", f"(({integer}) & {2**_LOW_BITS - 1})")
 
+    def times(self, factor: str) -> "Split":
+        """The product with another integer, which may itself be too large for 64 bits."""
+        carry, low = Split.of(f"{self.low} * ({factor})")
+        return Split(f"({self.high} * ({factor}) + {carry})", low)
+
     def summed(self) -> "Split":
         """The aggregate that adds this integer up over a group."""
         return Split(f"sum({self.high})", f"sum({self.low})")
@@ -82,4 +87,4 @@ def millions(total_cents: str) -> str:
 
 
 # What was paid for all the stays of one claim, in cents.
-CLAIM_PAYMENTS = f"({cents('avg_total_payments')} * total_discharges)"
+CLAIM_PAYMENTS = f"CAST({wide(cents('avg_total_payments'))} * total_discharges AS DECIMAL(26, 0))"

@@ -19,11 +19,6 @@ def to_dollars(cents: str) -> Column:
     return F.expr(exact.dollars(cents))
 
 
-def payment_cents() -> Column:
-    """What was paid for all the stays of a claim, in cents."""
-    return F.expr(exact.CLAIM_PAYMENTS)
-
-
 def round_cents(dollars: Column) -> Column:
     """Round a computed amount to two decimals, halves away from zero.
 

@@ -5,12 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.session import shuffle_partitions
-
-_SAMPLE_FRACTION = 0.01
-_MAX_HOT_KEYS = 200
-# Seen this often in the sample, a key has about 5,000 rows; salting fewer gains nothing.
-_MIN_SAMPLED_ROWS = 50
+from claimspark.operators.skew import HotKeys
 
 
 def join_providers(claims: DataFrame, providers: DataFrame, how: str = "inner") -> DataFrame:
@@ -36,21 +31,20 @@ def join_dimension(
     """An inner, left, semi or anti join on ``keys`` in which no key overloads a task.
 
     A dimension within the session's broadcast threshold is left to Spark, which broadcasts it and
-    does not move the facts. Beyond that the join is shuffled, and the most frequent keys are
-    salted: their facts are dealt over all partitions by a hash of ``spread_by``, and only their
-    dimension rows are repeated. With ``match_nulls``, a null key matches a null key.
+    does not move the facts. Beyond that the join is shuffled, and hot keys are salted: their facts
+    are dealt over many partitions by a hash of ``spread_by``, and only their dimension rows are
+    repeated. The keys must have the same types on both sides. With ``match_nulls``, a null key
+    matches a null key.
 
-    A stream cannot be searched for frequent keys; give it ``typical_facts``, a table in which the
-    same keys are frequent.
+    A stream cannot be searched for hot keys; give it ``typical_facts``, a table in which the same
+    keys are hot.
     """
     keys = list(keys)
     if not fits_broadcast(dimension):
-        hot_hashes = _hot_key_hashes(facts if typical_facts is None else typical_facts, keys)
-        if hot_hashes:
-            is_hot = f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{h}L' for h in hot_hashes)})"
-            salts = f"IF({is_hot}, {4 * shuffle_partitions(facts.sparkSession)}, 1)"
-            facts = facts.selectExpr("*", f"pmod(hash({spread_by}), {salts}) AS _salt")
-            dimension = dimension.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+        hot = HotKeys.of(facts if typical_facts is None else typical_facts, keys)
+        if hot:
+            facts = facts.selectExpr("*", f"pmod(hash({spread_by}), {hot.pieces}) AS _salt")
+            dimension = dimension.selectExpr("*", f"explode(sequence(0, {hot.pieces} - 1)) _salt")
             keys.append("_salt")
     if match_nulls:
         return join_matching_nulls(facts, dimension, keys, how).drop("_salt")
@@ -70,15 +64,3 @@ def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
-def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys. The sample steers where rows go, never which are kept."""
-    counts = (
-        facts.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(F.col("count") >= _MIN_SAMPLED_ROWS)
-    )
-    return [row.key_hash for row in counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimspark.operators.joins import join_matching_nulls
+from claimspark.operators.skew import HotKeys
 from claimspark.session import shuffle_partitions
 from claimspark.sources.scratch import materialize
 
@@ -82,12 +83,31 @@ def carried_forward(value: Column | str) -> Running:
 
 
 def with_running(
-    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], **columns: Running
+    df: DataFrame,
+    groups: Sequence[str] | HotKeys,
+    order: Sequence[Column | str],
+    **columns: Running,
 ) -> DataFrame:
     """Add ``columns``, computed over each of ``groups`` in ``order``, which must have no ties.
 
-    Without ``groups`` the whole table is one group. Null is a group like any other.
+    Without ``groups`` the whole table is one group. Null is a group like any other. Where most
+    groups are small, pass their ``HotKeys``: only those are then sliced, and all others take a
+    plain window, which needs one shuffle in place of two.
     """
+    if not isinstance(groups, HotKeys):
+        return _in_slices(df, groups, order, columns)
+    whole_group = Window.partitionBy(*groups.keys).orderBy(*order)
+    small = df.where(f"{groups.pieces} = 1").withColumns(
+        {name: column.within_slice(whole_group) for name, column in columns.items()}
+    )
+    if not groups:
+        return small
+    return small.union(_in_slices(df.where(f"{groups.pieces} > 1"), groups.keys, order, columns))
+
+
+def _in_slices(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], columns: dict[str, Running]
+) -> DataFrame:
     # Range borders come from a sample, so the slices are written down before both uses below.
     sliced = materialize(
         df.repartitionByRange(*groups, *order)

@@ -13,22 +13,22 @@ from claimspark.functions import exact
 
 _COUNTS = {"patients": "total_discharges", "readmissions": "readmitted_30day"}
 _AMOUNTS = {
-    "billed": exact.cents("avg_covered_charges"),
-    "paid": exact.cents("avg_total_payments"),
-    "medicare": exact.cents("avg_medicare_payment"),
-    "payments": exact.CLAIM_PAYMENTS,
+    "billed": exact.Split.of(exact.cents("avg_covered_charges")),
+    "paid": exact.Split.of(exact.cents("avg_total_payments")),
+    "medicare": exact.Split.of(exact.cents("avg_medicare_payment")),
+    "payments": exact.Split.of(exact.cents("avg_total_payments")).times("total_discharges"),
 }
 
 
 def _contributions() -> dict[str, str]:
     """What one claim adds to each total. ``*_known`` counts the claims that have the value."""
     parts = {"claims": "1L"}
-    for name, value in _COUNTS.items():
-        parts[f"{name}_sum"] = value
-    for name, value in _AMOUNTS.items():
-        parts[f"{name}_high"], parts[f"{name}_low"] = exact.Split.of(value)
-    for name, value in (_COUNTS | _AMOUNTS).items():
-        parts[f"{name}_known"] = f"IF({value} IS NULL, 0L, 1L)"
+    for name, count in _COUNTS.items():
+        parts[f"{name}_sum"] = count
+        parts[f"{name}_known"] = f"IF({count} IS NULL, 0L, 1L)"
+    for name, cents in _AMOUNTS.items():
+        parts[f"{name}_high"], parts[f"{name}_low"] = cents
+        parts[f"{name}_known"] = f"IF({cents.low} IS NULL, 0L, 1L)"
     return parts
 
 

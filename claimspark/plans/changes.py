@@ -10,6 +10,7 @@ from claimspark.operators.running import (
     row_number,
     with_running,
 )
+from claimspark.operators.skew import HotKeys
 from claimspark.operators.versions import latest_claim_messages, latest_per_key, rows_of_claims
 from claimspark.schemas import CLAIMS, PROVIDERS
 
@@ -38,7 +39,7 @@ def claim_change_log(claims: DataFrame, messages: DataFrame) -> DataFrame:
                     WHEN new IS NULL THEN 'delete'
                     ELSE 'update' END AS change""",
             f"IF(change = 'update', concat_ws(',', {differing}), NULL) AS changed_columns",
-            "(new_cents - coalesce(old_cents, 0)) / 100 AS payment_delta",
+            f"{exact.dollars('new_cents - coalesce(old_cents, 0)')} AS payment_delta",
         )
     )
 
@@ -49,7 +50,7 @@ def provider_history(providers: DataFrame, changes: DataFrame) -> DataFrame:
     The stored version has no ``valid_from`` and the current one no ``valid_to``. A change that
     changes nothing starts no version.
     """
-    provider, in_time = ["provider_id"], ["valid_from"]
+    provider, in_time = HotKeys.of(changes, ["provider_id"]), ["valid_from"]
     versions = _provider_versions(providers, changes, PROVIDERS.names[1:])
     real_changes = (
         with_running(versions, provider, in_time, earlier=previous("version"))
@@ -91,8 +92,10 @@ def claims_as_of_provider(
     # Nulls sort first: the stored version opens the timeline, and a change, having no message_id,
     # comes before the messages of the same instant.
     in_time = ["at", "message_id"]
+    named = messages.select("provider_id").union(changes.select("provider_id"))
+    provider = HotKeys.of(named, ["provider_id"])
     return (
-        with_running(timeline, ["provider_id"], in_time, valid=carried_forward("entry"))
+        with_running(timeline, provider, in_time, valid=carried_forward("entry"))
         .where("message_id IS NOT NULL")
         .selectExpr(
             "message_id",

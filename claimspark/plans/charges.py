@@ -9,6 +9,7 @@ from claimspark.functions.scalars import to_cents, to_dollars
 from claimspark.operators.joins import join_dimension
 from claimspark.operators.quantiles import exact_quantiles
 from claimspark.operators.running import group_sum, row_number, running_sum, with_running
+from claimspark.operators.skew import HotKeys
 from claimspark.operators.totals import measure, provider_totals
 from claimspark.sources.scratch import materialize
 
@@ -65,11 +66,8 @@ def payment_concentration(claims: DataFrame, providers: DataFrame) -> DataFrame:
         .select("provider_id", measure("payment_cents"))
         .where("payment_cents IS NOT NULL")
     )
-    return _largest_first(paid, groups=[], tie="provider_id").select(
-        "provider_id",
-        to_dollars("payment_cents").alias("total_payments"),
-        "place",
-        "cumulative_share_pct",
+    return _largest_first(paid, groups=[], tie="provider_id").selectExpr(
+        "provider_id", "payments AS total_payments", "place", "cumulative_share_pct"
     )
 
 
@@ -79,27 +77,22 @@ def provider_cost_driver_claims(claims: DataFrame, share_pct: int = 80) -> DataF
         "provider_id IS NOT NULL AND avg_total_payments > 0 AND total_discharges > 0"
     ).selectExpr("claim_id", "provider_id", f"{exact.CLAIM_PAYMENTS} AS payment_cents")
     return (
-        _largest_first(paid, groups=["provider_id"], tie="claim_id")
+        _largest_first(paid, groups=HotKeys.of(paid, ["provider_id"]), tie="claim_id")
         .where(f"100 * (running_cents - payment_cents) < {share_pct} * group_cents")
-        .select(
-            "claim_id",
-            "provider_id",
-            "place",
-            to_dollars("payment_cents").alias("payments"),
-            "cumulative_share_pct",
-        )
+        .select("claim_id", "provider_id", "place", "payments", "cumulative_share_pct")
     )
 
 
-def _largest_first(paid: DataFrame, groups: list[str], tie: str) -> DataFrame:
+def _largest_first(paid: DataFrame, groups: list[str] | HotKeys, tie: str) -> DataFrame:
     """Number each group's rows by falling ``payment_cents`` and add them up along the way."""
-    cents = F.col("payment_cents").cast("decimal(26, 0)")
-    share = "100 * try_divide(CAST(running_cents AS DOUBLE), CAST(group_cents AS DOUBLE))"
+    # Wide decimals compare slowly, so a double settles all comparisons but the ties.
     return with_running(
-        paid,
+        paid.withColumn("payments", to_dollars("payment_cents")),
         groups,
-        [F.desc("payment_cents"), tie],
+        [F.desc("payments"), F.desc("payment_cents"), tie],
         place=row_number(),
-        running_cents=running_sum(cents),
-        group_cents=group_sum(cents),
-    ).selectExpr("*", f"{share} AS cumulative_share_pct")
+        running_cents=running_sum("payment_cents"),
+        group_cents=group_sum("payment_cents"),
+    ).selectExpr(
+        "*", "100 * try_divide(double(running_cents), double(group_cents)) AS cumulative_share_pct"
+    )

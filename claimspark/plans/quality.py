@@ -92,9 +92,7 @@ def duplicate_claim_groups(claims: DataFrame) -> DataFrame:
             "drg_code",
             "discharge_year",
             "copies",
-            to_dollars(f"(copies - 1) * {exact.wide(exact.CLAIM_PAYMENTS)}").alias(
-                "excess_payments"
-            ),
+            to_dollars(f"(copies - 1) * {exact.CLAIM_PAYMENTS}").alias("excess_payments"),
         )
     )
 

@@ -60,8 +60,11 @@ def write_folder(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """Deliberately dirty tables: few distinct values, so that ties, copies and nulls abound."""
+def awkward_tables(seed: int, size: int = 1) -> dict[str, list[dict]]:
+    """Deliberately dirty tables: few distinct values, so that ties, copies and nulls abound.
+
+    One provider has a third of all rows. There are 600 claims for each unit of ``size``.
+    """
     rng = random.Random(seed)
 
     def some(*options: object) -> object:
@@ -106,14 +109,14 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
         return ",".join(map(field, row.values()))
 
-    contents = [claim_values() for _ in range(450)]
-    claims = [claim(f"C{number}", **rng.choice(contents)) for number in range(600)]
+    contents = [claim_values() for _ in range(450 * size)]
+    claims = [claim(f"C{number}", **rng.choice(contents)) for number in range(600 * size)]
     providers = [provider(known, **provider_values()) for known in known_ids]
-    moments = (0, 0.5, 1, 31, 31.999, 59, 67.1)
+    moments = (0, 0.5, 1, 31, 31.999, 59, 67.1, *(n / 64 for n in range(1, size**2)))
     messages = []
-    for number in range(1, 300):
+    for number in range(1, 300 * size):
         sent = rng.choice(moments)
-        stored = rng.choice(claims[:80])
+        stored = claims[rng.randrange(80 * size)]
         values = stored if rng.random() < 0.3 else claim_values()
         envelope = {
             "claim_id": some(stored["claim_id"], stored["claim_id"], f"N{number % 40}"),
@@ -124,7 +127,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     versions = [provider_values() for _ in range(3)] + [dict.fromkeys(PROVIDERS.names[1:])]
     changes = [
         change(number, provider_id(), rng.choice(moments), **rng.choice(versions))
-        for number in range(1, 90)
+        for number in range(1, 90 * size)
     ]
     factors = ("charge_factor", "pay_factor", "medicare_share", "readmit_factor")
     return {
@@ -140,8 +143,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             row | {factor: some(-1.005, 0.0, 0.75, 1.005, 1.15) for factor in factors}
             for row in claims[:300]
         ],
-        "claim_feed": messages + rng.choices(messages, k=60),
-        "provider_feed": changes + rng.choices(changes, k=20),
+        "claim_feed": messages + rng.choices(messages, k=60 * size),
+        "provider_feed": changes + rng.choices(changes, k=20 * size),
         "claim_csv": lines([",".join(CLAIMS.names), "", *map(csv_line, claims[:300])]),
         "provider_csv": lines([",".join(PROVIDERS.names), "END", *map(csv_line, providers * 3)]),
     }

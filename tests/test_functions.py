@@ -5,6 +5,7 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from claimspark.functions import aggregates, labels, scalars
@@ -52,13 +53,14 @@ def test_means_are_exact_and_skip_their_own_nulls(spark):
         assert weighted == two_places(Fraction(int(np.dot(b[1:], w[1:])), 100 * sum(w[1:])))
 
 
-def test_totals_may_exceed_64_bits(spark):
-    df = spark.range(1000).selectExpr("9e10 + 0.01D AS amount", "100000 AS stays")
+@pytest.mark.parametrize("stays", [100_000, -9_999_999])
+def test_totals_and_single_products_may_exceed_64_bits(spark, stays):
+    df = spark.range(1000).selectExpr("9e10 + 0.01D AS amount", f"{stays} AS stays")
     total, mean = df.agg(
         aggregates.total_cents("amount", "stays"), aggregates.weighted_mean("amount", "stays")
     ).first()
     assert mean == 90_000_000_000.01
-    assert total == 1000 * 9_000_000_000_001 * 100_000 > 2**63
+    assert total == 1000 * 9_000_000_000_001 * stays and abs(total) > 2**63
 
 
 def test_labels_round_like_python(spark):

@@ -10,14 +10,30 @@ from tests.comparing import assert_matches_sql, rows_of
 
 QUERIES = named_queries()
 
+# These take another path when a provider has thousands of rows.
+SPLITTING_HOT_KEYS = (
+    "claims_flat",
+    "feed_claims_as_of_provider",
+    "provider_cost_driver_claims",
+    "provider_excess_readmissions",
+    "provider_history",
+    "report_reconciliation",
+    "stream_flat_export",
+)
+
 
 @pytest.fixture(scope="module")
 def checks(request, spark, scattered, sample_dir, tmp_path_factory):
     """Start all selected checks at once; on tables this small, one alone leaves most cores idle."""
+
+    def folder(tables: dict) -> str:
+        return write_folder(tmp_path_factory.mktemp("in"), **tables)
+
     inputs = {
         "sample": (spark, sample_dir),
-        "awkward": (scattered, write_folder(tmp_path_factory.mktemp("in"), **awkward_tables(1))),
-        "empty": (spark.newSession(), write_folder(tmp_path_factory.mktemp("in"))),
+        "awkward": (scattered, folder(awkward_tables(1))),
+        "hot": (scattered, folder(awkward_tables(1, size=90))),
+        "empty": (spark.newSession(), folder({})),
     }
 
     def check(name: str, tables: str) -> None:
@@ -44,5 +60,11 @@ def test_query_result(name, tables, checks):
     checks[name, tables].result()
 
 
+@pytest.mark.parametrize("tables", ["hot"])
+@pytest.mark.parametrize("name", SPLITTING_HOT_KEYS)
+def test_query_result_with_a_hot_provider(name, tables, checks):
+    checks[name, tables].result()
+
+
 def test_every_query_describes_itself():
     assert all(query.__doc__ for query in QUERIES.values())

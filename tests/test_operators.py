@@ -13,6 +13,7 @@ from claimspark.operators.joins import fits_broadcast, join_dimension
 from claimspark.operators.quantiles import exact_quantiles
 from claimspark.operators.ranks import Ranking, with_ranks
 from claimspark.operators.sampling import stratified_sample
+from claimspark.operators.skew import HotKeys
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -49,12 +50,20 @@ def test_only_small_tables_fit_a_broadcast(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
-@pytest.mark.parametrize("groups", [[], ["key"]])
-def test_running_columns_equal_plain_windows(scattered, groups):
-    df = skewed(scattered, 3000).selectExpr("*", "IF(id % 1100 = 2, id, NULL) AS rare")
+def test_only_large_keys_are_hot_and_larger_ones_get_more_pieces(scattered):
+    df = skewed(scattered, 90_000)
+    pieces = dict(rows_of(df.selectExpr("key", HotKeys.of(df, ["key"]).pieces).distinct()))
+    assert pieces.pop(0) > pieces.pop(None) > 1
+    assert set(pieces.values()) == {1}
+    assert not HotKeys.of(scattered.range(90_000), ["id"])
+
+
+@pytest.mark.parametrize("groups, only_hot", [([], False), (["key"], False), (["key"], True)])
+def test_running_columns_equal_plain_windows(scattered, groups, only_hot):
+    df = skewed(scattered, 24_000).selectExpr("*", "IF(id % 9000 = 2, id, NULL) AS rare")
     sliced = running.with_running(
         df,
-        groups,
+        HotKeys.of(df, groups) if only_hot else groups,
         [F.desc("value"), "id"],
         place=running.row_number(),
         so_far=running.running_sum("value"),
