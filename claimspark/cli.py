@@ -238,6 +238,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
             default=parameter.default,
             type=parameter.annotation,
             choices=_CHOICES.get(name),
+            metavar="QUERY" if name == "name" else None,
         )
 
 

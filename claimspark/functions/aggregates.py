@@ -33,7 +33,7 @@ def weighted_total(amount: str, weight: str) -> Column:
 
 def weighted_total_millions(amount: str, weight: str) -> Column:
     """The sum of ``amount * weight`` in millions of dollars, to two decimals."""
-    return F.expr(exact.millions(_total_cents(amount, weight).joined()))
+    return F.expr(exact.millions(_total_cents(amount, weight)))
 
 
 def group_mean(amount: str) -> Column:
@@ -54,7 +54,7 @@ def mean_gap(amount: str, other: str) -> Column:
 
 def pooled_rate(events: str, exposure: str) -> Column:
     """Events per 100 of exposure as a ratio of two sums, not a mean of row rates."""
-    return F.expr(exact.percent(exact.wide(f"sum({events})"), f"sum({exposure})"))
+    return F.expr(exact.percent(f"sum({events})", f"sum({exposure})"))
 
 
 def sample_stddev(value: str) -> Column:

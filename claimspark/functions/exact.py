@@ -53,6 +53,12 @@ class Split(NamedTuple):
         """The whole value, as a decimal."""
         return f"({wide(self.high)} * {2**_LOW_BITS} + {self.low})"
 
+    def over(self, divisor: str) -> str:
+        """The rounded ``quotient``. Only huge values take the slow way through decimals."""
+        narrow = quotient(f"{self.high} * {2**_LOW_BITS} + {self.low}", divisor)
+        huge = quotient(self.joined(), divisor)
+        return f"IF(abs({self.high}) < {2 ** (60 - _LOW_BITS)}, {narrow}, {huge})"
+
 
 def quotient(numerator: str, denominator: str) -> str:
     """The integer nearest to a ratio, halves away from zero; null for a zero divisor."""
@@ -64,14 +70,14 @@ def quotient(numerator: str, denominator: str) -> str:
 def percent(part: str, whole: str, places: int = 2) -> str:
     """``100 * part / whole`` of two integers, rounded once to ``places`` decimals."""
     scale = 10**places
-    return f"({quotient(f'({part}) * {100 * scale}', whole)} / {scale})"
+    narrow = quotient(f"({part}) * {100 * scale}L", whole)
+    huge = quotient(f"CAST({part} AS DECIMAL(30, 0)) * {100 * scale}", whole)
+    return f"(IF(abs({part}) < {2**60 // (100 * scale)}, {narrow}, {huge}) / {scale})"
 
 
 def mean(total_cents: Split, count: str) -> str:
-    """Dollars per item, rounded once to the cent. Only huge totals take the slow decimal path."""
-    fits_64_bits = f"abs({total_cents.high}) < {2 ** (60 - _LOW_BITS)}"
-    narrow = quotient(f"{total_cents.high} * {2**_LOW_BITS} + {total_cents.low}", count)
-    return dollars(f"IF({fits_64_bits}, {narrow}, {quotient(total_cents.joined(), count)})")
+    """Dollars per item, rounded once to the cent."""
+    return dollars(total_cents.over(count))
 
 
 def mean_difference(first: tuple[Split, str], second: tuple[Split, str]) -> str:
@@ -81,9 +87,9 @@ def mean_difference(first: tuple[Split, str], second: tuple[Split, str]) -> str:
     return dollars(quotient(numerator, f"{wide(first_count)} * {second_count}"))
 
 
-def millions(total_cents: str) -> str:
+def millions(total_cents: Split) -> str:
     """Millions of dollars, rounded once to two decimals."""
-    return f"({quotient(total_cents, '1000000')} / 100)"
+    return f"({total_cents.over('1000000')} / 100)"
 
 
 # What was paid for all the stays of one claim, in cents.

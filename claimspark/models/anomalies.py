@@ -12,10 +12,16 @@ from claimspark.operators.running import row_number, with_running
 from claimspark.plans.readmissions import readmission_counts
 from claimspark.sources.scratch import materialize
 
+
+def _log_ratio(amount: str, base: str) -> str:
+    """Flattened beyond about sevenfold, so one slipped decimal point does not decide a mean."""
+    return f"2 * tanh(ln(try_divide({amount}, {base})) / 2)"
+
+
 # What each claim says about its provider; null where the claim's values are implausible.
 SIGNALS = {
-    "billed_price": "ln(try_divide(avg_covered_charges, base_charge))",
-    "paid_price": "ln(try_divide(avg_total_payments, base_pay))",
+    "billed_price": _log_ratio("avg_covered_charges", "base_charge"),
+    "paid_price": _log_ratio("avg_total_payments", "base_pay"),
     "case_mix": "ln(base_pay)",
     "medicare_share": """IF(avg_medicare_payment BETWEEN 0 AND avg_total_payments,
                             try_divide(avg_medicare_payment, avg_total_payments), NULL)""",
@@ -31,34 +37,14 @@ _IQR_OF_STANDARD_NORMAL = 1.349
 def billing_anomaly_scores(
     claims: DataFrame, providers: DataFrame, catalog: DataFrame
 ) -> DataFrame:
-    """One row per provider with a priced stay, in ``audit_rank`` order of ``anomaly_score``.
+    """One row per provider with a priced stay; the highest ``anomaly_score`` has ``audit_rank`` 1.
 
     Each of ``SIGNALS`` is averaged per provider, compared with providers of the same type, damped
     if the provider has few claims and given as a robust z-score ``<signal>_z``. The score is the
     Mahalanobis length of these, so a rare combination counts even when no single signal is
     extreme. ``leading_signal`` names the largest z-score, as a place for an auditor to start.
     """
-    typical = [F.expr(f"percentile_approx({name}, 0.5) AS typical_{name}") for name in SIGNALS]
-    among_peers = with_group_measures(
-        _provider_signals(claims, providers, catalog),
-        ["provider_type"],
-        [F.count("*").alias("peers"), *typical],
-        "provider_id",
-    )
-    overall = among_peers.agg(*typical).first()
-    # A type with hardly any members says little about what is typical; lean on all providers.
-    departures = among_peers.selectExpr(
-        "provider_id",
-        "provider_type",
-        "claim_count",
-        *(
-            f"""({name} - (peers * typical_{name} + {_HALF_TRUST} * {median or 0.0}D)
-                          / (peers + {_HALF_TRUST}))
-                * sqrt({name}_claims / ({name}_claims + {_HALF_TRUST})) AS {name}"""
-            for name, median in zip(SIGNALS, overall)
-        ),
-    )
-    scores = _robust_z_scores(departures)
+    scores = _z_scores_among_peers(_provider_signals(claims, providers, catalog))
     strongest = ", ".join(f"struct(abs({name}_z) AS size, '{name}' AS name)" for name in SIGNALS)
     scored = scores.selectExpr(
         "*",
@@ -89,24 +75,36 @@ def _provider_signals(claims: DataFrame, providers: DataFrame, catalog: DataFram
     )
 
 
-def _robust_z_scores(departures: DataFrame) -> DataFrame:
-    """Scale by the interquartile range, or by the deviation where most providers are equal."""
-    spreads = departures.selectExpr(
-        *(
-            f"""coalesce(
-                  nullif(percentile_approx({name}, 0.75) - percentile_approx({name}, 0.25), 0)
-                    / {_IQR_OF_STANDARD_NORMAL},
-                  stddev_pop({name}), 0)"""
-            for name in SIGNALS
-        )
-    ).first()
-    return departures.selectExpr(
-        f"* EXCEPT ({', '.join(SIGNALS)})",
-        *(
-            f"coalesce({name}, 0) / {max(spread, 1e-6)}D AS {name}_z"
-            for name, spread in zip(SIGNALS, spreads)
-        ),
+def _z_scores_among_peers(signals: DataFrame) -> DataFrame:
+    """Each signal's distance from the median of the provider's type, in that type's spread.
+
+    Providers without a type are a mixed lot, and so are judged against a wide spread. A type with
+    hardly any members says little about what is usual, and leans on all providers instead.
+    """
+    yardsticks = {}
+    for name in SIGNALS:
+        quartiles = f"percentile_approx({name}, array(0.25, 0.5, 0.75), 1000)"
+        low, median, high = (f"{quartiles}[{index}]" for index in range(3))
+        robust_spread = f"nullif({high} - {low}, 0) / {_IQR_OF_STANDARD_NORMAL}"
+        yardsticks[f"{name}_median"] = median
+        yardsticks[f"{name}_spread"] = f"coalesce({robust_spread}, stddev_pop({name}))"
+    measures = [F.expr(f"{value} AS {column}") for column, value in yardsticks.items()]
+    rows = with_group_measures(
+        signals, ["provider_type"], [F.count("*").alias("peers"), *measures], "provider_id"
     )
+    overall = rows.agg(*measures).first()
+
+    def blended(column: str) -> str:
+        prior = f"{_HALF_TRUST} * {overall[column] or 0.0}D"
+        return f"(peers * {column} + {prior}) / (peers + {_HALF_TRUST})"
+
+    def z_score(name: str) -> str:
+        departure = f"({name} - {blended(f'{name}_median')})"
+        spread = f"greatest({blended(f'{name}_spread')}, 1e-6)"
+        trust = f"{name}_claims / ({name}_claims + {_HALF_TRUST})"
+        return f"coalesce({departure} / {spread} * {trust}, 0) AS {name}_z"
+
+    return rows.selectExpr("provider_id", "provider_type", "claim_count", *map(z_score, SIGNALS))
 
 
 def _mahalanobis_length(scores: DataFrame) -> str:

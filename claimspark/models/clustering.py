@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimspark.functions.draws import unit_draw
+
 _SEEDING_ROWS = 4000
 _SEEDING_TRIES = 8
 _MAX_ITERATIONS = 50
@@ -16,14 +18,15 @@ def k_means(
 ) -> DataFrame:
     """Add each row's ``cluster``, from 0, and its Euclidean ``distance`` to that cluster's mean.
 
-    The first centres are the best of several k-means++ starts on the rows whose keys hash lowest.
+    The first centres are the best of several k-means++ starts on a few thousand rows drawn by key.
     Lloyd's iterations then run over all rows, each one pass that brings back ``k`` means, until
     at most a share ``tolerance`` of the rows is nearer to another mean than to its own.
     """
-    seeding_rows = df.orderBy(F.xxhash64(F.lit(seed), key), key).limit(_SEEDING_ROWS)
-    sample = np.array(seeding_rows.select(*features).collect())
-    if not len(sample):
+    row_count = df.count()
+    if not row_count:
         return df.selectExpr("*", "0L AS cluster", "0D AS distance")
+    seeding_rows = df.where(unit_draw(key, seed, "k-means") < _SEEDING_ROWS / row_count)
+    sample = np.array(sorted(seeding_rows.select(*features).collect()))
     rng = np.random.default_rng(seed)
     tries = [_fit_sample(sample, k, rng) for _ in range(_SEEDING_TRIES)]
     centres = min(tries, key=lambda found: _squared_distances(sample, found).min(axis=1).sum())

@@ -8,7 +8,7 @@ from claimspark.operators.joins import join_providers
 
 # 2^13 registers: at most 8 kB per summary, and a standard error of about 1.2%.
 _HLL_BITS = 13
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ACCURACY = 1000
 
 
 def provider_sketches(claims: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def approx_distinct_providers(sketches: DataFrame) -> DataFrame:
 
 
 def approx_charge_quantiles(claims: DataFrame, providers: DataFrame) -> DataFrame:
-    """The median, 90th and 99th percentile bill per state and category, to 0.05% in rank."""
+    """The median, 90th and 99th percentile bill per state and category, to 0.1% in rank."""
     billed = claims.where("avg_covered_charges IS NOT NULL")
     quantiles = F.percentile_approx("avg_covered_charges", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.operators.skew import HotKeys
+from claimspark.session import estimated_bytes
 
 
 def join_providers(claims: DataFrame, providers: DataFrame, how: str = "inner") -> DataFrame:
@@ -36,8 +37,8 @@ def join_dimension(
     repeated. The keys must have the same types on both sides. With ``match_nulls``, a null key
     matches a null key.
 
-    A stream cannot be searched for hot keys; give it ``typical_facts``, a table in which the same
-    keys are hot.
+    If the facts are a stream or costly to compute, give ``typical_facts``, a table in which the
+    same keys are hot, to be sampled in their place.
     """
     keys = list(keys)
     if not fits_broadcast(dimension):
@@ -63,4 +64,4 @@ def join_matching_nulls(
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(df) <= threshold

@@ -23,7 +23,8 @@ class Ranking:
 
     @property
     def sort_value(self) -> str:
-        return f"CAST({'-' if self.descending else ''}{self.by} AS DOUBLE)"
+        """Starts from zero, since a plain minus would turn 0 into -0.0, which is another key."""
+        return f"0D {'-' if self.descending else '+'} {self.by}"
 
 
 def with_ranks(df: DataFrame, row_key: str, **rankings: Ranking) -> DataFrame:
@@ -43,14 +44,19 @@ def with_ranks(df: DataFrame, row_key: str, **rankings: Ranking) -> DataFrame:
     places = materialize(
         with_running(counts, ["_ranking", "_group"], ["_value"], through=running_sum("count"))
     )
+    ranked = rows
     for name, ranking in rankings.items():
         ranks = places.where(f"_ranking = '{name}'").selectExpr(
             "_group", "_value", f"through - count + 1 AS {name}"
         )
-        keyed = rows.selectExpr(
-            "*", f"{ranking.group} AS _group", f"{ranking.sort_value} AS _value"
-        )
-        rows = join_dimension(
-            keyed, ranks, ["_group", "_value"], "left", spread_by=row_key, match_nulls=True
+        keys = [f"{ranking.group} AS _group", f"{ranking.sort_value} AS _value"]
+        ranked = join_dimension(
+            ranked.selectExpr("*", *keys),
+            ranks,
+            ["_group", "_value"],
+            "left",
+            spread_by=row_key,
+            match_nulls=True,
+            typical_facts=rows.selectExpr(*keys),
         ).drop("_group", "_value")
-    return rows
+    return ranked

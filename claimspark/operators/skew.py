@@ -30,19 +30,15 @@ class HotKeys:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str]) -> "HotKeys":
         all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(df.sparkSession)
-        counts = (
-            df.select(F.xxhash64(*keys).alias("key_hash"))
-            .sample(_SAMPLE_FRACTION, seed=0)
-            .rollup("key_hash")
-            .count()
-            .where(f"count >= {_MIN_SAMPLED_ROWS}")
+        sample = df.select(F.xxhash64(*keys).alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
+        counts = sample.groupBy("key_hash").count()
+        hot = counts.withColumn("total", counts.selectExpr("sum(count)").scalar()).where(
+            f"count >= {_MIN_SAMPLED_ROWS} AND count * {all_pieces} > total"
         )
-        sampled = dict(counts.orderBy(F.desc("count")).take(all_pieces + 1))
-        piece_size = sampled.pop(None, 0) / all_pieces
         hashes_by_pieces = defaultdict(list)
-        for key_hash, count in sampled.items():
-            if count > piece_size:
-                hashes_by_pieces[2 << int(count / piece_size).bit_length()].append(key_hash)
+        for key_hash, count, total in hot.collect():
+            filled_pieces = count * all_pieces // total
+            hashes_by_pieces[2 << filled_pieces.bit_length()].append(key_hash)
         return cls(tuple(keys), dict(hashes_by_pieces))
 
     def __bool__(self) -> bool:

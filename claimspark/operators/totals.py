@@ -32,17 +32,21 @@ def _contributions() -> dict[str, str]:
     return parts
 
 
+def _if_known(name: str, value: str) -> str:
+    """A sum whose terms have all been taken back is zero, but a sum of nothing must be null."""
+    return f"IF({name}_known > 0, {value}, NULL)"
+
+
 def _count(name: str) -> str:
-    return f"IF({name}_known > 0, {name}_sum, NULL)"
+    return _if_known(name, f"{name}_sum")
 
 
-def _cents_and_count(name: str) -> tuple[exact.Split, str]:
-    return exact.Split(f"{name}_high", f"{name}_low"), f"{name}_known"
+def _cents(name: str) -> exact.Split:
+    return exact.Split(f"{name}_high", f"{name}_low")
 
 
-def _cents(name: str) -> str:
-    total, count = _cents_and_count(name)
-    return f"IF({count} > 0, {total.joined()}, NULL)"
+def _cents_and_count(name: str) -> tuple[exact.Split, str]:
+    return _cents(name), f"{name}_known"
 
 
 _CONTRIBUTIONS = _contributions()
@@ -54,14 +58,14 @@ MEASURES = {
     "total_claims": "coalesce(claims, 0L)",
     "total_patients": _count("patients"),
     "total_readmissions": _count("readmissions"),
-    "readmit_rate_pct": exact.percent(exact.wide(_count("readmissions")), _count("patients")),
+    "readmit_rate_pct": exact.percent(_count("readmissions"), "patients_sum"),
     "avg_billed": exact.mean(*_cents_and_count("billed")),
     "avg_payment": exact.mean(*_cents_and_count("paid")),
     "avg_medicare_paid": exact.mean(*_cents_and_count("medicare")),
     "avg_cost_gap": exact.mean_difference(_cents_and_count("billed"), _cents_and_count("medicare")),
-    "payment_cents": _cents("payments"),
-    "total_payments": exact.dollars(_cents("payments")),
-    "total_payments_M": exact.millions(_cents("payments")),
+    "payment_cents": _if_known("payments", _cents("payments").joined()),
+    "total_payments": _if_known("payments", exact.dollars(_cents("payments").joined())),
+    "total_payments_M": _if_known("payments", exact.millions(_cents("payments"))),
 }
 
 

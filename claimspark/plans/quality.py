@@ -173,6 +173,6 @@ def report_reconciliation(claims: DataFrame, providers: DataFrame) -> DataFrame:
             measure("total_payments"),
         )
         .selectExpr("*", "sum(total_patients) OVER (PARTITION BY discharge_year) AS year_patients")
-        .withColumn("patient_share_pct", percent(exact.wide("total_patients"), "year_patients"))
+        .withColumn("patient_share_pct", percent("total_patients", "year_patients"))
         .drop("year_patients")
     )

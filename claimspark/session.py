@@ -1,7 +1,8 @@
 """Starting a Spark session, and the few helpers that work on the session itself."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -13,19 +14,19 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 # Results are the same under any settings; these only make the jobs faster.
-TUNING = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One job compiles more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site costs ten extra JVM calls for every Column operation.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_QUERY_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Join by hashing, without sorting the claims, when every partition of one side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task meets a dozen discharge years, so it can keep a file open for each and skip a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # One job compiles more generated classes than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording the Python call site costs ten extra JVM calls for every Column operation.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Batch work on one machine runs about twice as fast with a throughput collector and large pages.
@@ -33,9 +34,12 @@ _LOCAL_JVM = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransp
 
 
 def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a tuned session on the cluster that spark-submit names."""
-    settings = {**TUNING, **(conf or {})}
-    return SparkSession.builder.appName("claimspark").config(map=settings).getOrCreate()
+    """Start a tuned session on the cluster that spark-submit names. Its query settings win."""
+    settings = {**_STARTUP_SETTINGS, **(conf or {})}
+    spark = SparkSession.builder.appName("claimspark").config(map=settings).getOrCreate()
+    for key, value in unset_only(spark, _QUERY_SETTINGS).items():
+        spark.conf.set(key, value)
+    return spark
 
 
 def local_session(
@@ -52,6 +56,32 @@ def local_session(
     return build_session({**local, **(conf or {})})
 
 
+def unset_only(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark's planner assumes; for a scan, that of its share of the files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which this session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

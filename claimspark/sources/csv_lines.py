@@ -32,12 +32,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Large files are read in blocks, and only the line count of each block is shuffled.
     """
     block = ["file_path", "block_start"]
-    lines = scan(spark, path, StructType([StructField("value", StringType())]), "text").selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start AS block_start",
-        "_metadata.file_name",
-        "value AS line",
-        "monotonically_increasing_id() AS position",
+    texts = scan(spark, path, StructType([StructField("value", StringType())]), "text")
+    # Block borders depend on the executors at hand, so two scans might not agree on them.
+    lines = materialize(
+        texts.selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_block_start AS block_start",
+            "_metadata.file_name",
+            "value AS line",
+            "monotonically_increasing_id() AS position",
+        )
     )
     last_line_id = f"sum(line_count) OVER (ORDER BY {', '.join(block)})"
     offsets = materialize(

@@ -1,6 +1,7 @@
 """The claim feed as a stream, and the two ways in which its jobs write."""
 
 import json
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from claimspark.schemas import CLAIM_FEED
+from claimspark.session import temporary_settings, unset_only
 from claimspark.sources.files import SharedPath
 from claimspark.sources.formats import scan
 from claimspark.sources.store import Draft, Store
@@ -21,6 +23,7 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def read_feed(spark: SparkSession, inbox: str, max_batch_bytes: int | None = None) -> DataFrame:
@@ -86,18 +89,21 @@ def publish_each_batch(
 
 
 def start(
-    spark: SparkSession, writers: list[DataStreamWriter], every: str | None = None
+    spark: SparkSession,
+    writers: list[DataStreamWriter],
+    every: str | None = None,
+    partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    """Start a job's writers, to run ``every`` interval or else until the inbox is used up."""
+    """Start a job's writers, to run ``every`` interval or else until the inbox is used up.
+
+    The state is split into ``partitions``, by default the session's shuffle partitions. That
+    number is fixed for good when a checkpoint is first written.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_STORE[key])
-    try:
+    sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    # A query copies the session's settings when it starts, so they can be taken back right after.
+    with _STARTING, temporary_settings(spark, unset_only(spark, _STATE_STORE) | sizing):
         return [writer.trigger(**trigger).start() for writer in writers]
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def wait_for(queries: list[StreamingQuery]) -> None:

@@ -4,13 +4,16 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from claimspark.session import estimated_bytes, shuffle_partitions
 from claimspark.sources.scratch import scratch_folder
 from claimspark.streaming.feed import read_feed, start, wait_for
 
 StreamingJob = Callable[..., list[DataStreamWriter]]
 
+_PARTITION_BYTES = 512 * 1024
+
 
 def replay(archive: DataFrame, job: StreamingJob, out_dir: str, *tables: DataFrame) -> None:
     """Run ``job(stream, out_dir, *tables)`` over the archive, in three batches by time of receipt.
@@ -21,11 +24,16 @@ def replay(archive: DataFrame, job: StreamingJob, out_dir: str, *tables: DataFra
     spark = archive.sparkSession
     inbox = scratch_folder(spark, "inbox")
     *earlier, last = _thirds_by_receipt(archive)
+    # Spark cannot merge the partitions of a stateful stream, so a small archive gets few.
+    partitions = min(shuffle_partitions(spark), estimated_bytes(archive) // _PARTITION_BYTES + 1)
+
+    def start_job(every: str | None = None) -> list[StreamingQuery]:
+        return start(spark, job(read_feed(spark, inbox), out_dir, *tables), every, partitions)
 
     def deliver(period: Column) -> None:
         archive.where(period).write.parquet(inbox, mode="append")
 
-    queries = start(spark, job(read_feed(spark, inbox), out_dir, *tables), every="0 seconds")
+    queries = start_job(every="0 seconds")
     try:
         for period in earlier:
             deliver(period)
@@ -36,7 +44,7 @@ def replay(archive: DataFrame, job: StreamingJob, out_dir: str, *tables: DataFra
             query.stop()
 
     deliver(last)
-    wait_for(start(spark, job(read_feed(spark, inbox), out_dir, *tables)))
+    wait_for(start_job())
 
 
 def _thirds_by_receipt(archive: DataFrame) -> list[Column]:
