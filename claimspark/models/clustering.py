@@ -20,8 +20,11 @@ def k_means(
 
     The first centres are the best of several k-means++ starts on a few thousand rows drawn by key.
     Lloyd's iterations then run over all rows, each one pass that brings back ``k`` means, until
-    at most a share ``tolerance`` of the rows is nearer to another mean than to its own.
+    at most a share ``tolerance`` of the rows is nearer to another mean than to its own. A null
+    feature counts as zero.
     """
+    # Without null checks, the code that Spark generates stays small enough for the JVM to compile.
+    df = df.fillna(0.0, subset=list(features))
     row_count = df.count()
     if not row_count:
         return df.selectExpr("*", "0L AS cluster", "0D AS distance")
@@ -48,22 +51,26 @@ def k_means(
             centres[row.cluster] = row.mean
 
     # The centres are by now the exact means of the ``assigned`` clusters.
-    distance = f"sqrt({_to_each_centre(features, centres)}[int(cluster)])"
-    return df.selectExpr("*", f"{assigned} AS cluster", f"{distance} AS distance")
+    squares = [
+        f"pow({feature} - array({', '.join(f'{mean}D' for mean in means)})[int(cluster)], 2)"
+        for feature, means in zip(features, centres.T)
+    ]
+    clustered = df.selectExpr("*", f"{assigned} AS cluster")
+    return clustered.selectExpr("*", f"sqrt({' + '.join(squares)}) AS distance")
 
 
 def _nearest(features: Sequence[str], centres: np.ndarray) -> str:
-    distances = _to_each_centre(features, centres)
-    return f"array_position({distances}, array_min({distances})) - 1"
+    """SQL for the index of the nearest centre: the one with the largest x.c - |c|^2 / 2."""
 
+    def closeness(centre: np.ndarray) -> str:
+        products = [f"{value}D * {feature}" for feature, value in zip(features, centre)]
+        return f"{' + '.join(products)} - {centre @ centre / 2}D"
 
-def _to_each_centre(features: Sequence[str], centres: np.ndarray) -> str:
-    """An array of squared distances, spelled out so that Spark compiles it."""
-    sums = [
-        " + ".join(f"pow({feature} - {value}D, 2)" for feature, value in zip(features, centre))
-        for centre in centres
-    ]
-    return f"array({', '.join(sums)})"
+    scores = ", ".join(
+        f"struct({closeness(centre)} AS score, {index}L AS index)"
+        for index, centre in enumerate(centres)
+    )
+    return f"array_max(array({scores})).index"
 
 
 def _fit_sample(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:

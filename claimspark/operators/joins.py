@@ -34,14 +34,15 @@ def join_dimension(
     A dimension within the session's broadcast threshold is left to Spark, which broadcasts it and
     does not move the facts. Beyond that the join is shuffled, and hot keys are salted: their facts
     are dealt over many partitions by a hash of ``spread_by``, and only their dimension rows are
-    repeated. The keys must have the same types on both sides. With ``match_nulls``, a null key
-    matches a null key.
+    repeated. With ``match_nulls``, a null key matches a null key.
 
     If the facts are a stream or costly to compute, give ``typical_facts``, a table in which the
     same keys are hot, to be sampled in their place.
     """
     keys = list(keys)
     if not fits_broadcast(dimension):
+        if any(facts.schema[key].dataType != dimension.schema[key].dataType for key in keys):
+            raise TypeError(f"To be hashed alike, {keys} must have the same types on both sides.")
         hot = HotKeys.of(facts if typical_facts is None else typical_facts, keys)
         if hot:
             facts = facts.selectExpr("*", f"pmod(hash({spread_by}), {hot.pieces}) AS _salt")

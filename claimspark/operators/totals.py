@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.functions import exact
+from claimspark.operators.joins import fits_broadcast
 
 _COUNTS = {"patients": "total_discharges", "readmissions": "readmitted_30day"}
 _AMOUNTS = {
@@ -93,6 +94,17 @@ def provider_totals(claims: DataFrame, providers: DataFrame, *keys: str) -> Data
     return totals_by(claims, "provider_id", *keys).join(providers, "provider_id")
 
 
+def totals_by_attribute(claims: DataFrame, providers: DataFrame, attribute: str) -> DataFrame:
+    """Totals per value of a provider attribute, over the claims of known providers.
+
+    If providers can be broadcast, each task shuffles just a row per value. Otherwise claims are
+    combined per provider first, so that the join does not shuffle single claims.
+    """
+    values = providers.select("provider_id", attribute)
+    rows = claims if fits_broadcast(values) else totals_by(claims, "provider_id")
+    return totals_by(rows.join(values, "provider_id"), attribute)
+
+
 def signed_totals(claims: DataFrame, sign: int, *keys: str) -> DataFrame:
     """Each claim as a row of totals that adds it (sign 1) or takes it back (sign -1)."""
     return claims.selectExpr(

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from claimspark.operators.columns import claim_cost_gap, claim_readmission_rate
 from claimspark.operators.joins import fits_broadcast, join_providers
 from claimspark.operators.ordering import sort_rows, top_k
-from claimspark.operators.totals import measure, provider_totals, summed_totals, totals_by
+from claimspark.operators.totals import (
+    measure,
+    provider_totals,
+    summed_totals,
+    totals_by,
+    totals_by_attribute,
+)
 
 FLAT_COLUMNS = (
     "claim_id",
@@ -40,7 +46,7 @@ FLAT_COLUMNS = (
 
 def readmissions_by_state(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """Volume, 30-day readmission rate and mean payment per state, highest rate first."""
-    report = totals_by(provider_totals(claims, providers), "state").select(
+    report = totals_by_attribute(claims, providers, "state").select(
         "state",
         measure("total_claims"),
         measure("total_patients"),
@@ -53,7 +59,7 @@ def readmissions_by_state(claims: DataFrame, providers: DataFrame) -> DataFrame:
 
 def state_summary(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """The state table for BI tools: as ``readmissions_by_state``, with all three mean amounts."""
-    report = totals_by(provider_totals(claims, providers), "state").select(
+    report = totals_by_attribute(claims, providers, "state").select(
         "state",
         measure("total_claims"),
         measure("total_patients"),

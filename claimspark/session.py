@@ -25,6 +25,8 @@ _QUERY_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Join by hashing, without sorting the claims, when every partition of one side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keep a few thousand sketches in memory per task; beyond the threshold Spark sorts its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A task meets a dozen discharge years, so it can keep a file open for each and skip a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
