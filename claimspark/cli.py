@@ -32,9 +32,15 @@ from claimspark.schemas import DRG_CATALOG
 from claimspark.session import build_session, local_session
 from claimspark.sources.catalog import drg_catalog
 from claimspark.sources.csv_lines import read_lines
-from claimspark.sources.formats import MissingTableError, scan
+from claimspark.sources.formats import FILE_FORMATS, MissingTableError, scan
 from claimspark.sources.store import Store
-from claimspark.sources.tables import read_table, read_tables, scan_claims, scan_providers
+from claimspark.sources.tables import (
+    INPUT_FORMATS,
+    read_table,
+    read_tables,
+    scan_claims,
+    scan_providers,
+)
 from claimspark.streaming import feed, landing, monitors
 
 # Each streaming job, and the static tables that it needs.
@@ -47,7 +53,8 @@ _STREAMS = {
     "rolling-readmissions": (monitors.track_rolling_readmissions, []),
 }
 _CHOICES = {
-    "file_format": ("parquet", "csv", "orc", "json"),
+    "in_format": INPUT_FORMATS,
+    "out_format": FILE_FORMATS,
     "table": ("claims", "providers"),
     "job": tuple(_STREAMS),
     "name": tuple(named_queries()),
@@ -69,10 +76,10 @@ def generate(
 
 
 def load(
-    spark: SparkSession, store: str, claims: str, providers: str, file_format: str = "parquet"
+    spark: SparkSession, store: str, claims: str, providers: str, in_format: str = "parquet"
 ) -> None:
     """Replace a store's tables with the claims and providers in these files or folders."""
-    tables = scan_claims(spark, claims, file_format), scan_providers(spark, providers, file_format)
+    tables = scan_claims(spark, claims, in_format), scan_providers(spark, providers, in_format)
     _print_loaded(replace_tables(*tables, store))
 
 
@@ -167,12 +174,12 @@ def query(
     name: str,
     data: str,
     out: str = "",
-    file_format: str = "parquet",
+    out_format: str = "parquet",
 ) -> None:
     """Run a named query, and publish its result or else print its first rows."""
     result = named_queries()[name](spark, data)
     if out:
-        _print_paths(Store(spark, out).publish({name: result}, file_format))
+        _print_paths(Store(spark, out).publish({name: result}, out_format))
     else:
         _print_table(name, result)
 

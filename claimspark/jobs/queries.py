@@ -48,15 +48,15 @@ def price_and_load_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload a store that already holds the tables, and return their control totals."""
-    store_dir = _loaded_store(spark, data_dir).root
     names = ("claims", "providers")
+    store_dir = _loaded_store(spark, data_dir, *names).root
     load.replace_tables(*read_tables(spark, data_dir, *names), store_dir)
     return control_totals(dict(zip(names, read_tables(spark, store_dir, *names))))
 
 
 def refuse_load_with_bad_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the raw feeds as a full reload, and report whether their keys let it through."""
-    store_dir = _loaded_store(spark, data_dir).root
+    store_dir = _loaded_store(spark, data_dir, "claims", "providers").root
     messages, changes = read_tables(spark, data_dir, "claim_feed", "provider_feed")
     try:
         checks = load.replace_tables(messages.where("NOT is_void"), changes, store_dir)
@@ -162,14 +162,14 @@ def claim_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the claim feed into the stored claims month by month, and return the result."""
-    store = _loaded_store(spark, data_dir)
+    store = _loaded_store(spark, data_dir, "claims")
     corrections.upsert_feed(store, read_table(spark, data_dir, "claim_feed"))
     return store.read("claims")
 
 
 def replace_discharge_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate 2024 from the claim feed, and return the totals of every stored year."""
-    store = _loaded_store(spark, data_dir)
+    store = _loaded_store(spark, data_dir, "claims")
     corrections.restate_year(store, read_table(spark, data_dir, "claim_feed"), RESTATED_YEAR)
     return totals_by(store.read("claims"), "discharge_year").select(
         "discharge_year",
@@ -192,7 +192,7 @@ def refresh_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_summary.refresh_state_summary(spark, data_dir, data_dir, out_dir).read()
 
 
-def _loaded_store(spark: SparkSession, data_dir: str) -> Store:
+def _loaded_store(spark: SparkSession, data_dir: str, *names: str) -> Store:
     store_dir = scratch_folder(spark, "store")
-    load.replace_tables(*read_tables(spark, data_dir, "claims", "providers"), store_dir)
+    load.load_tables(dict(zip(names, read_tables(spark, data_dir, *names))), store_dir)
     return Store(spark, store_dir)

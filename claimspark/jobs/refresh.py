@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -52,8 +53,11 @@ class Refresh:
         stale = [name for name in _EXPORTS if self._is_stale(name, edition)]
         if stale:
             tables = bi_tables(self.spark, self._folder("store"))
-            for name in stale:
-                _EXPORTS[name](tables, self._folder(name), store_edition=edition)
+            exports = [
+                partial(_EXPORTS[name], tables, self._folder(name), store_edition=edition)
+                for name in stale
+            ]
+            run_together(self.spark, exports)
 
     def output(self, name: str) -> Store:
         """The current edition of one of the four folders."""

@@ -101,6 +101,12 @@ def _solve_directly(
             equations[one, other] = equations[other, one] = weight
 
     effects = np.linalg.solve(equations, totals)
+    # Each factor's effects add up to zero at the minimum. Only the penalty says so, and beside
+    # very large weights it is lost in rounding, so any remainder is moved to the intercept.
+    for factor in factors:
+        own = np.array([term[0] == factor for term in terms])
+        effects[0] += effects[own].mean()
+        effects[own] -= effects[own].mean()
     rows = [(*term[:3], effect) for term, effect in zip(terms, effects)]
     return small_table(cells.sparkSession, rows, _MODEL)
 

@@ -4,6 +4,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+FILE_FORMATS = ("parquet", "csv", "orc", "json")
+
 # RFC 4180 as spreadsheets and BI tools expect it. Left alone, Spark escapes quotes with a
 # backslash and trims spaces.
 _CSV_DIALECT = {

@@ -1,0 +1,49 @@
+"""Reading a table out of a SQLite file, for moving an existing database into a store."""
+
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from claimspark.sources.formats import MissingTableError
+
+_BATCH_ROWS = 10_000
+
+
+def scan_sqlite(
+    spark: SparkSession, path: str, table: str, schema: StructType, task_bytes: int = 64 * 2**20
+) -> DataFrame:
+    """Read a table in parallel, each task taking one range of its row ids.
+
+    The file must lie on a mount that all executors share, and must not change during the job. A
+    value that does not fit the schema fails the read.
+    """
+    file = Path(path).resolve()
+    if not file.is_file():
+        raise MissingTableError(path)
+    uri = f"{file.as_uri()}?mode=ro"
+    with closing(sqlite3.connect(uri, uri=True)) as database:
+        first, last = (
+            database.execute(f"SELECT {end}(rowid) FROM {table}").fetchone()[0] or 0
+            for end in ("min", "max")
+        )
+    tasks = file.stat().st_size // task_bytes + 1
+    span = (last - first) // tasks + 1
+    query = f"SELECT {', '.join(schema.names)} FROM {table} WHERE rowid BETWEEN ? AND ?"
+    arrow_schema = to_arrow_schema(schema)
+
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = [first + span * task for batch in batches for task in batch["id"].to_pylist()]
+        with closing(sqlite3.connect(uri, uri=True)) as reader:
+            for start in starts:
+                cursor = reader.execute(query, (start, start + span - 1))
+                while rows := cursor.fetchmany(_BATCH_ROWS):
+                    columns = [pa.array(column) for column in zip(*rows)]
+                    yield pa.record_batch(columns, arrow_schema.names).cast(arrow_schema)
+
+    return spark.range(tasks, numPartitions=tasks).mapInArrow(read_ranges, schema)

@@ -2,19 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimspark.schemas import CLAIMS, PROVIDERS, TABLE_SCHEMAS
-from claimspark.sources.formats import scan
+from claimspark.schemas import TABLE_SCHEMAS
+from claimspark.sources.formats import FILE_FORMATS, scan
+from claimspark.sources.sqlite import scan_sqlite
 from claimspark.sources.store import Store
 
+INPUT_FORMATS = (*FILE_FORMATS, "sqlite")
+
 
 def scan_claims(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Claims from a file or folder of Parquet, CSV, ORC or JSON."""
-    return scan(spark, path, CLAIMS, file_format)
+    """Claims from a file or folder in one of ``INPUT_FORMATS``."""
+    return _scan_input(spark, "claims", path, file_format)
 
 
 def scan_providers(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Providers from a file or folder of Parquet, CSV, ORC or JSON."""
-    return scan(spark, path, PROVIDERS, file_format)
+    """Providers from a file or folder in one of ``INPUT_FORMATS``."""
+    return _scan_input(spark, "providers", path, file_format)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -34,3 +37,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of ``data_dir``; see ``read_tables``."""
     return read_tables(spark, data_dir, name)[0]
+
+
+def _scan_input(spark: SparkSession, name: str, path: str, file_format: str) -> DataFrame:
+    if file_format == "sqlite":
+        return scan_sqlite(spark, path, name, TABLE_SCHEMAS[name])
+    return scan(spark, path, TABLE_SCHEMAS[name], file_format)

@@ -269,6 +269,15 @@ def test_charge_multipliers_equal_a_dense_ridge_fit(spark, data_dir):
         assert count == (levels[factor] == level).sum()
 
 
+def test_effects_stay_accurate_with_trillions_of_rows(spark):
+    df = spark.range(1, 36).selectExpr(
+        "id % 5 AS a", "id % 7 AS b", "10.1 + (a - 2) / 3 + (b - 3) / 7 AS y", "1e11 * id AS w"
+    )
+    effects = {row[:2]: row[3] for row in rows_of(fit_additive(df, ["a", "b"], "y", "w"))}
+    found = effects["intercept", ""], effects["a", "0"], effects["b", "6"]
+    assert found == pytest.approx((10.1, -2 / 3, 3 / 7), abs=1e-9)
+
+
 def test_with_too_many_levels_backfitting_reaches_the_same_fit(spark):
     unbalanced = spark.range(240).where("hash(id) % 9 != 0")
     df = unbalanced.selectExpr("id % 3 AS a", "nullif(id % 8, 0) AS b", "sin(id) + id % 3 AS y")

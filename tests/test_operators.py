@@ -92,6 +92,15 @@ def test_running_columns_equal_plain_windows(scattered, groups, only_hot):
     assert_same_rows(rows_of(sliced), rows_of(plain))
 
 
+def test_places_stay_right_when_shuffle_output_is_lost(scattered):
+    placed = running.with_running(scattered.range(5000), [], ["id"], place=running.row_number())
+    placed.collect()
+    # This is what Spark does when an executor goes away.
+    environment = scattered._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(placed.collect()) == [(number, number + 1) for number in range(5000)]
+
+
 def test_ranks_share_places_and_skip_nulls(scattered):
     df = skewed(scattered, 2000).selectExpr("id", "key", "nullif(value % 40, 3) AS score")
     ranked = with_ranks(

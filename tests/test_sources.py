@@ -3,6 +3,8 @@
 import csv
 import math
 import random
+import sqlite3
+from contextlib import closing
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,6 +16,7 @@ from claimspark.sources.catalog import drg_catalog
 from claimspark.sources.csv_lines import parse_lines, read_lines
 from claimspark.sources.formats import MissingTableError, save
 from claimspark.sources.scratch import materialize, scratch_folder
+from claimspark.sources.sqlite import scan_sqlite
 from claimspark.sources.store import Store
 from claimspark.sources.synthetic import generate_claims, generate_providers
 from claimspark.sources.tables import read_table, scan_claims, scan_providers
@@ -82,6 +85,29 @@ def test_claims_survive_every_format(spark, tmp_path, file_format):
     assert rows_of(scan_claims(spark, str(tmp_path / "claims"), file_format)) == rows_of(claims)
 
 
+def sqlite_providers(path: Path, rows: list[tuple]) -> str:
+    with closing(sqlite3.connect(path)) as database, database:
+        database.execute(f"CREATE TABLE providers ({', '.join(PROVIDERS.names)})")
+        database.executemany("INSERT INTO providers SELECT ?, ?, ?, ?, ?", rows)
+        database.execute("DELETE FROM providers WHERE state = 'gone'")
+    return str(path)
+
+
+@pytest.mark.parametrize("count", [0, 1, 3000])
+def test_a_sqlite_table_is_read_whole_across_tasks_and_gaps(spark, tmp_path, count):
+    rows = [(f"0{n}", "Zoë\n", "gone" if 99 < n < 2000 else "", None, n) for n in range(count)]
+    path = sqlite_providers(tmp_path / "old claims.db", rows)
+    providers = scan_sqlite(spark, path, "providers", PROVIDERS, task_bytes=20_000)
+    assert providers.schema == PROVIDERS
+    assert rows_of(providers) == [row for row in rows if row[2] != "gone"]
+
+
+def test_a_sqlite_value_of_the_wrong_type_is_not_silently_cut(spark, tmp_path):
+    path = sqlite_providers(tmp_path / "claims.db", [("P1", "a", "OH", "b", 7.5)])
+    with pytest.raises(Exception, match="truncated"):
+        scan_providers(spark, path, "sqlite").collect()
+
+
 def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
     # Deliberately hostile names, made up for the test.
     rng = random.Random(5)
@@ -91,6 +117,8 @@ def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
 
     read_back = scan_providers(spark, str(tmp_path / "out"), "csv")
     assert_same_rows(rows_of(read_back), rows_of(providers))
+    assert read_back.count() == read_back.where("bed_count = 100").count() == len(names)
+    assert set(rows_of(read_back.select("bed_count", "state"))) == {(100, "OH")}
     seen = []
     for path in (tmp_path / "out").glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
