@@ -9,12 +9,10 @@ from pyspark.sql.types import StructType
 
 from claimspark.plans.quality import split_by_rules
 from claimspark.schemas import CLAIMS, PROVIDERS
-from claimspark.sources.csv_lines import parse_lines
+from claimspark.sources.csv_lines import malformed, parse_lines
 from claimspark.sources.scratch import materialize
 from claimspark.sources.store import Store
 
-_QUARANTINE_COLUMNS = ("line_id", "file_name", "line", "reason", "bad_column")
-
 
 def ingest_claims(lines: DataFrame, out_dir: str) -> Store:
     """Publish well-formed lines as ``staged_claims`` and the rest as ``rejected_claim_lines``.
@@ -25,7 +23,7 @@ def ingest_claims(lines: DataFrame, out_dir: str) -> Store:
     return Store(lines.sparkSession, out_dir).publish(
         {
             "staged_claims": parsed.where("reason IS NULL").selectExpr(*CLAIMS.names),
-            "rejected_claim_lines": _rejected(parsed),
+            "rejected_claim_lines": malformed(lines, CLAIMS),
         }
     )
 
@@ -48,7 +46,7 @@ def ingest_providers(lines: DataFrame, out_dir: str) -> Store:
     return Store(lines.sparkSession, out_dir).publish(
         {
             "providers": parsed.join(first_lines, "line_id", "left_semi").select(PROVIDERS.names),
-            "rejected_provider_lines": _rejected(others),
+            "rejected_provider_lines": others.drop(*PROVIDERS.names),
         }
     )
 
@@ -56,7 +54,7 @@ def ingest_providers(lines: DataFrame, out_dir: str) -> Store:
 def malformed_lines(deliveries: Mapping[str, tuple[DataFrame, StructType]]) -> DataFrame:
     """For the senders: each line that does not fit the schema of its source, and why."""
     per_source = [
-        _rejected(parse_lines(lines, schema)).select(F.lit(source).alias("source"), "*")
+        malformed(lines, schema).select(F.lit(source).alias("source"), "*")
         for source, (lines, schema) in deliveries.items()
     ]
     return reduce(DataFrame.union, per_source).drop("line")
@@ -67,7 +65,3 @@ def validate_claims(claims: DataFrame, out_dir: str) -> Store:
     clean, failing = split_by_rules(claims)
     output = Store(claims.sparkSession, out_dir)
     return output.publish({"clean_claims": clean, "quarantined_claims": failing})
-
-
-def _rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.where("reason IS NOT NULL").selectExpr(*_QUARANTINE_COLUMNS)

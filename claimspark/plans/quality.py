@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from claimspark.functions import exact
 from claimspark.functions.scalars import percent, to_dollars
@@ -103,34 +103,41 @@ def column_profile(df: DataFrame) -> DataFrame:
     Values are counted first, which combines repeats before the shuffle, and all measures are read
     off those counts. Columns of one type are counted together, so each column is scanned once.
     """
-    # A row with a count of zero keeps each column in the profile of an empty table.
-    value_counts = small_table(
-        df.sparkSession,
-        [(f.name, f.dataType == StringType(), False, None, None, 0) for f in df.schema],
-        """column_name string, is_text boolean,
-           filled boolean, length int, number double, count long""",
-    )
-    for data_type in dict.fromkeys(field.dataType for field in df.schema):
-        columns = [field.name for field in df.schema if field.dataType == data_type]
-        is_text = data_type == StringType()
-        counted = df.unpivot([], columns, "column_name", "value").groupBy("column_name", "value")
-        value_counts = value_counts.union(
-            counted.count().selectExpr(
-                "column_name",
-                str(is_text),
-                "value IS NOT NULL",
-                "length(value)" if is_text else "NULL",
-                "CAST(value AS DOUBLE)" if isinstance(data_type, NumericType) else "NULL",
-                "count",
-            )
+    profiles = [
+        _profile_alike(df, [field.name for field in df.schema if field.dataType == kind], kind)
+        for kind in dict.fromkeys(field.dataType for field in df.schema)
+    ]
+    return reduce(DataFrame.union, profiles)
+
+
+def _profile_alike(df: DataFrame, columns: list[str], kind: DataType) -> DataFrame:
+    is_text = kind == StringType()
+    length = "bigint(length(value))" if is_text else "bigint(NULL)"
+    number = "double(value)" if isinstance(kind, NumericType) else "double(NULL)"
+    measured = (
+        df.selectExpr(f"posexplode(array({', '.join(columns)})) AS (position, value)")
+        .groupBy("position", "value")
+        .count()
+        .groupBy("position")
+        .agg(
+            F.expr("sum(IF(value IS NULL, count, 0)) AS nulls"),
+            F.expr("count(value) AS values"),
+            F.expr(f"sum(IF({length} = 0, count, 0)) AS empties"),
+            F.expr(f"max({length}) AS max_length"),
+            F.expr(f"min({number}) AS min_value"),
+            F.expr(f"max({number}) AS max_value"),
         )
-    return value_counts.groupBy("column_name").agg(
-        F.expr("sum(IF(filled, 0, count)) AS null_count"),
-        F.expr("count_if(filled) AS distinct_count"),
-        F.expr("sum(IF(is_text, IF(length = 0, count, 0), NULL)) AS empty_count"),
-        F.expr("CAST(max(length) AS BIGINT) AS max_length"),
-        F.expr("min(number) AS min_value"),
-        F.expr("max(number) AS max_value"),
+    )
+    # Starting from the names keeps every column in the profile of an empty table.
+    names = small_table(df.sparkSession, enumerate(columns), "position int, column_name string")
+    return names.join(measured, "position", "left").selectExpr(
+        "column_name",
+        "coalesce(nulls, 0) AS null_count",
+        "coalesce(values, 0) AS distinct_count",
+        f"IF({is_text}, coalesce(empties, 0), NULL) AS empty_count",
+        "max_length",
+        "min_value",
+        "max_value",
     )
 
 

@@ -24,6 +24,11 @@ _NUMBERS = {
     LongType(): r"\A-?[0-9]{1,18}\z",
     DoubleType(): r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z",
 }
+# The usual ways to write a number, which need no closer look.
+_PLAIN_NUMBERS = {
+    LongType(): r"(?:-?[0-9]{1,18}+)?+",
+    DoubleType(): r"(?:-?[0-9]{1,18}+(?:\.[0-9]++)?+)?+",
+}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -70,16 +75,24 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         if field.dataType in _NUMBERS
     ]
     first_bad_number = f"coalesce({', '.join([*bad_numbers, 'string(NULL)'])})"
-    return records.selectExpr(
+    bad_column = F.expr(f"IF(size(fields) = {len(schema)}, {first_bad_number}, NULL)")
+    return records.withColumn("bad_column", bad_column).selectExpr(
         *lines.columns,
-        f"IF(size(fields) = {len(schema)}, {first_bad_number}, NULL) AS bad_column",
         f"""CASE WHEN fields IS NULL THEN 'quoting'
                  WHEN size(fields) != {len(schema)} THEN 'field_count'
                  WHEN bad_column IS NOT NULL THEN 'number' END AS reason""",
+        "bad_column",
         *(f"try_cast({t} AS {f.dataType.simpleString()}) AS {f.name}" for f, t in texts.items()),
     )
 
 
+def malformed(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The lines that ``parse_lines`` gives a reason. Plainly good ones are not even split."""
+    plainly_good = ",".join(_PLAIN_NUMBERS.get(field.dataType, _FIELD) for field in schema)
+    suspects = lines.where(~F.col("line").rlike(rf"\A{plainly_good}\z"))
+    return parse_lines(suspects, schema).where("reason IS NOT NULL").drop(*schema.names)
+
+
 def _fields(line: Column) -> Column:
     """The line's fields without their quotes; null if its quoting is broken.
 

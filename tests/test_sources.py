@@ -13,7 +13,7 @@ import pytest
 from claimspark.schemas import PROVIDERS
 from claimspark.session import small_table
 from claimspark.sources.catalog import drg_catalog
-from claimspark.sources.csv_lines import parse_lines, read_lines
+from claimspark.sources.csv_lines import malformed, parse_lines, read_lines
 from claimspark.sources.formats import MissingTableError, save
 from claimspark.sources.scratch import materialize, scratch_folder
 from claimspark.sources.sqlite import scan_sqlite
@@ -153,13 +153,15 @@ def test_delivered_lines_are_held_to_the_strict_form(spark):
         **dict.fromkeys(['"a,1,1', 'a"b,1,1', '"a"b,1,1', ' "a",1,1', '"'], ("quoting", None)),
         **dict.fromkeys(["a,1", "a,x,1,", " ", '"a,1,1"'], ("field_count", None)),
         **{f"a,{n},x": ("number", "n") for n in ("1.0", "+1", " 1", "1" * 19, "١", "1 ")},
-        **{f"a,1,{x}": ("number", "x") for x in ("NaN", "1e999", ".5", "5.", '"1,2"', "1d")},
+        **{f"a,1,{x}": ("number", "x") for x in ("NaN", "1e999", "9" * 400, ".5")},
+        **{f"a,1,{x}": ("number", "x") for x in ("5.", '"1,2"', "1d")},
     }
     delivery = table(spark, "claim_csv", lines(["name,n,x", "", *good, *bad]))
-    parsed = parse_lines(delivery, small_table(spark, [], "name string, n long, x double").schema)
-    rows = parsed.collect()
+    schema = small_table(spark, [], "name string, n long, x double").schema
+    rows = parse_lines(delivery, schema).collect()
     assert {row.line: (row.name, row.n, row.x) for row in rows if not row.reason} == good
     assert {row.line: (row.reason, row.bad_column) for row in rows if row.reason} == bad
+    assert {row.line for row in malformed(delivery, schema).collect()} == set(bad)
 
 
 def test_lines_are_numbered_through_files_and_blocks(spark, tmp_path):
