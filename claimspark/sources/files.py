@@ -33,12 +33,12 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Make the file appear complete or not at all. An existing file is never replaced."""
         pending = self._path.suffix(f".{uuid.uuid4().hex}.pending")
         stream = self._fs.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(pending, self._path):

@@ -173,7 +173,7 @@ class Store(Edition):
         yield draft
         tables = {name: files._asdict() for name, files in draft.tables.items()}
         listing = json.dumps({"tables": tables, "notes": draft.notes}, indent=1)
-        self._listing_file(draft.number).create_text(listing)
+        self._listing_file(draft.number).create(listing.encode())
         self.number, self.tables, self.notes = draft.number, draft.tables, draft.notes
 
     def publish(

@@ -50,7 +50,7 @@ def append_to_files(rows: DataFrame, out_dir: str, table: str) -> DataStreamWrit
     """
     schema_file = _schema_file(rows.sparkSession, out_dir, table)
     if not schema_file.exists():
-        schema_file.create_text(rows.schema.json())
+        schema_file.create(rows.schema.json().encode())
     return rows.writeStream.format("parquet").options(
         path=f"{out_dir}/{table}", checkpointLocation=f"{out_dir}/checkpoints/{table}"
     )
