@@ -6,14 +6,23 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.llm import bpe
+from claimspark.llm.line_dedup import drop_repeated_lines
+from claimspark.llm.near_dedup import near_duplicate_groups
 from claimspark.llm.packing import plan_batches
 from claimspark.llm.secret_scan import RULES, find_secrets
+from claimspark.llm.sketches import Resemblance
 from claimspark.llm.tables import read_corpus_table
 from claimspark.llm.words import count_words
 
 _VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, without the later copies of repeated runs of lines."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return drop_repeated_lines(documents.select("doc_id", "text"))
+
+
 def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -37,6 +46,12 @@ def length_bucketed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_batches(count_words(read_corpus_table(spark, data_dir, "documents")))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: those with 80% of their 4-word shingles alike."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_groups(documents, Resemblance(shingle_words=4, min_percent=80))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those with a known shape, and all spans."""
 

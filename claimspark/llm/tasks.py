@@ -5,6 +5,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ import claimspark
 from claimspark.sources.files import SharedPath
 from claimspark.sources.scratch import scratch_folder
 
+Rows = TypeVar("Rows", pa.RecordBatch, pa.Table)
+
 # Working arrays take some twenty times the bytes of the text that they come from.
 _SLICE_BYTES = 2 << 20
 
@@ -55,11 +58,7 @@ def map_slices(
 
     def convert_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch[sized_by]
-            measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
-            filled = np.cumsum(measure(column).fill_null(0).to_numpy(), dtype=np.int64)
-            for start, stop in runs_of(filled // _SLICE_BYTES):
-                yield convert(batch.slice(start, stop - start))
+            yield from map(convert, slices_of(batch, sized_by))
 
     ship_library(df.sparkSession)
     return df.mapInArrow(convert_all, schema)
@@ -87,6 +86,15 @@ def map_tiles(df: DataFrame, convert: Callable[[pa.Table], pa.Table], schema: st
     return df.repartition("tile").sortWithinPartitions("tile").mapInArrow(convert_all, schema)
 
 
+def slices_of(rows: Rows, sized_by: str) -> Iterator[Rows]:
+    """Consecutive slices that hold a few megabytes of one binary or list column, or one row."""
+    column = rows[sized_by]
+    measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    filled = np.cumsum(measure(column).fill_null(0).to_numpy(), dtype=np.int64)
+    for start, stop in runs_of(filled // _SLICE_BYTES):
+        yield rows.slice(start, stop - start)
+
+
 def runs_of(values: np.ndarray) -> list[tuple[int, int]]:
     """Start and stop of each run of equal values."""
     if not len(values):
