@@ -6,12 +6,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.llm import bpe
+from claimspark.llm.embedding_dedup import embedding_duplicate_groups
 from claimspark.llm.line_dedup import drop_repeated_lines
+from claimspark.llm.lm_scoring import cross_entropy_difference
 from claimspark.llm.near_dedup import near_duplicate_groups
 from claimspark.llm.packing import plan_batches
+from claimspark.llm.pii import replace_personal_data, surrogate_key
 from claimspark.llm.secret_scan import RULES, find_secrets
 from claimspark.llm.sketches import Resemblance
 from claimspark.llm.tables import read_corpus_table
+from claimspark.llm.toxicity import IS_HELD_OUT, ToxicityClassifier
+from claimspark.llm.vector_search import ApproximationFile
+from claimspark.llm.vectors import IS_USABLE
 from claimspark.llm.words import count_words
 
 _VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -67,3 +73,42 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         f"sha2({listed(known_shapes)}, 256) AS base_sha256",
         f"{listed('findings')} AS spans",
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector, by inner product in steps of 1/256."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").where(IS_USABLE)
+    steps = vectors.selectExpr("vec_id", "transform(embedding, x -> floor(256D * x)) AS embedding")
+    return ApproximationFile.build(steps).search(steps.where("vec_id % 50 = 0"), k=5)
+
+
+def quality_likeness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each document reads like those labelled as good than like the whole corpus."""
+    good = read_corpus_table(spark, data_dir, "labels").where("quality = 1")
+    return cross_entropy_difference(read_corpus_table(spark, data_dir, "documents"), good)
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, with surrogates in place of personal data."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return replace_personal_data(documents.select("doc_id", "text"), surrogate_key(spark))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group of near duplicates: those of its label with a cosine of 0.98 or more."""
+    return embedding_duplicate_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, judged without the labels of a held-out fifth of them."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {IS_HELD_OUT}")
+    judged = ToxicityClassifier.fit(documents, labels).judge(documents)
+    return judged.selectExpr(
+        "doc_id",
+        f"{IS_HELD_OUT} AS held_out",
+        "score",
+        "int(score >= 0.5) AS predicted",
+        "threshold",
+        "rejected",
+    )

@@ -1,7 +1,7 @@
 """Texts as sequences of 64-bit word hashes, a whole Arrow array at a time."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,12 @@ class Words(NamedTuple):
     hashes: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Iterable["Words"]) -> "Words":
+        parts = [cls(np.zeros(0, np.uint64), np.zeros(1, np.int64)), *parts]
+        counts = np.concatenate([part.counts for part in parts])
+        return cls(np.concatenate([part.hashes for part in parts]), bounds_of(counts))
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
@@ -46,9 +52,20 @@ def spaced_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     return _split(texts, _TO_LOWER, xxh3_64_intdigest)
 
 
-def bare_words(texts: pa.Array | pa.ChunkedArray) -> Words:
-    """Words without punctuation, and without case in any script."""
-    return _split(texts, _TO_BARE, _caseless_hash)
+def caseless(spelling: bytes) -> str:
+    """A word without case in any script, and without typographic marks at its ends."""
+    return spelling.decode("utf-8", "replace").strip(_TYPOGRAPHIC_MARKS).casefold()
+
+
+def _caseless_hash(spelling: bytes) -> int:
+    return xxh3_64_intdigest(spelling if spelling.isascii() else caseless(spelling).encode())
+
+
+def bare_words(
+    texts: pa.Array | pa.ChunkedArray, hash_word: Callable[[bytes], int] = _caseless_hash
+) -> Words:
+    """What stands between ASCII white space and punctuation, by default hashed ``caseless``."""
+    return _split(texts, _TO_BARE, hash_word)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -69,12 +86,6 @@ def extend_hashes(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def _caseless_hash(word: bytes) -> int:
-    if not word.isascii():
-        word = word.decode(errors="replace").strip(_TYPOGRAPHIC_MARKS).casefold().encode()
-    return xxh3_64_intdigest(word)
-
-
 def _split(texts: pa.Array, translation: bytes, hash_word: Callable[[bytes], int]) -> Words:
     content, bounds = joined_bytes(texts)
     translated = cut_bytes(content.tobytes().translate(translation), bounds)
