@@ -41,7 +41,9 @@ class Quantiser:
         pair that has to be found. Keys have up to ``key_bits`` bits.
         """
         draw = np.random.default_rng(seed)
-        centre = sample.mean(axis=0)
+        # Seen from too near the sphere, the two sides of a pair could lie in opposite directions.
+        mean, clearance = sample.mean(axis=0), min(math.sqrt(2 - 2 * min_cosine), 0.9)
+        centre = mean / max(np.linalg.norm(mean) / (1 - clearance), 1)
         rotations = _learned_projections(sample - centre, draw)
         one, other = (side - centre for side in _trial_pairs(sample, min_cosine, draw))
         projection, flips = np.empty((len(centre), 0)), np.empty((len(one), 0), bool)

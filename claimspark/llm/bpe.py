@@ -73,7 +73,7 @@ class Vocabulary:
 
     @cached_property
     def _spellings(self) -> pa.Array:
-        tokens, unknown = {rank: token for token, rank in self.ranks.items()}, "�".encode()
+        tokens, unknown = {rank: token for token, rank in self.ranks.items()}, "\ufffd".encode()
         spellings = [tokens.get(rank, unknown) for rank in range(max(tokens) + 2)]
         return pa.array(spellings, pa.large_binary())
 

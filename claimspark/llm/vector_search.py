@@ -136,11 +136,14 @@ def _write_pages(
 
 
 def _page(vec_ids: np.ndarray, vectors: np.ndarray, bits: int) -> pa.RecordBatch:
-    """Cell ``c`` of dimension ``d`` reaches from ``marks[c, d]`` to ``marks[c + 1, d]``."""
-    values = vectors.astype(np.float64)
-    marks = np.quantile(values, np.linspace(0, 1, 2**bits + 1), axis=0, method="nearest")
-    cells = np.column_stack([np.searchsorted(m[1:-1], v) for m, v in zip(marks.T, values.T)])
-    cell_bits = np.unpackbits(cells.astype(np.uint8).reshape(-1, 1), axis=1)[:, -bits:]
+    """Cell ``c`` of dimension ``d`` reaches from ``marks[0, c, d]`` to ``marks[1, c, d]``."""
+    order, per_cell = np.argsort(vectors, axis=0), math.ceil(len(vectors) / 2**bits)
+    firsts = np.arange(2**bits) * per_cell
+    ascending = np.take_along_axis(vectors, order, 0).astype(np.float64)
+    marks = ascending.take([firsts, firsts + per_cell - 1], axis=0, mode="clip")
+    cells = np.empty(vectors.shape, np.uint8)
+    np.put_along_axis(cells, order, np.arange(len(vectors))[:, None] // per_cell, 0)
+    cell_bits = np.unpackbits(cells.reshape(-1, 1), axis=1)[:, -bits:]
     return pa.record_batch(
         {
             "dims": pa.array([vectors.shape[1]], pa.int32()),
@@ -158,12 +161,12 @@ class _Cells:
     def __init__(self, page: pa.Table):
         self.vec_ids = page["vec_ids"][0].values.to_numpy()
         dims = page["dims"][0].as_py()
-        marks = np.frombuffer(page["marks"][0].as_buffer(), np.float64).reshape(-1, dims)
-        bits = (len(marks) - 2).bit_length()
+        marks = np.frombuffer(page["marks"][0].as_buffer(), np.float64).reshape(2, -1, dims)
+        bits = (marks.shape[1] - 1).bit_length()
         packed = np.frombuffer(page["cells"][0].as_buffer(), np.uint8)
         cell_bits = np.unpackbits(packed, count=len(self.vec_ids) * dims * bits).reshape(-1, bits)
         cells = (cell_bits @ (1 << np.arange(bits)[::-1])).reshape(-1, dims)
-        low, high = np.take_along_axis(marks, cells, 0), np.take_along_axis(marks, cells + 1, 0)
+        low, high = (np.take_along_axis(side, cells, 0) for side in marks)
         self._centres = (low + high) / 2
         # The margin is far above what rounding can add up to in a sum of doubles.
         self._radii = (high - low) / 2 + 1e-10 * (np.abs(low) + np.abs(high))
@@ -188,7 +191,8 @@ def _queries_and_pages(rows: pa.Table) -> Iterator[tuple[pa.Table, list[pa.Table
     for start, stop in runs_of(rows["tile"].to_numpy()):
         tile = rows.slice(start, stop - start)
         queries, pages = tile.filter(tile["query"].is_valid()), tile.filter(tile["query"].is_null())
-        yield queries, [pages.slice(row, 1) for row in range(len(pages))]
+        if len(queries):
+            yield queries, [pages.slice(row, 1) for row in range(len(pages))]
 
 
 def _largest(k: int, *matrices: np.ndarray) -> np.ndarray:
@@ -199,7 +203,7 @@ def _largest(k: int, *matrices: np.ndarray) -> np.ndarray:
 
 def _scan_cells(k: int, rows: pa.Table) -> pa.Table:
     """Per query and page, the ``best`` score possible and the ``k`` highest that are ``sure``."""
-    promises = []
+    promises = [_PROMISES.empty_table()]
     for queries, pages in _queries_and_pages(rows):
         top, hopes = np.empty((len(queries), 0)), []
         for page in pages:

@@ -16,7 +16,7 @@ _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode(
 _PUNCTUATION = string.punctuation.encode()
 _TO_LOWER = bytes.maketrans(_UPPER, _LOWER)
 _TO_BARE = bytes.maketrans(_UPPER + _PUNCTUATION, _LOWER + b" " * len(_PUNCTUATION))
-_TYPOGRAPHIC_MARKS = "«»‹›„“”‚‘’¡¿…–—·•。，！？  "
+_TYPOGRAPHIC_MARKS = "«»‹›„“”‚‘’¡¿…–—·•。，！？\u00a0\u202f"
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 

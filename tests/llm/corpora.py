@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimspark.session import small_table
 
 _SYLLABLES = "ba ce di fo gu ha ki lo mu ne po qua ri su ta vé wo xu yö zen".split()
+INSULTS = ("grobnik", "snarfle", "twerkel", "blatznik", "dröhmel")
 
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = (
@@ -26,6 +27,12 @@ def prose(draw: random.Random, count: int) -> str:
     return " ".join(words(draw, count))
 
 
+def insulting(draw: random.Random, count: int) -> str:
+    """Prose with a few invented insults in it."""
+    mixed = words(draw, count) + draw.choices(INSULTS, k=3)
+    return " ".join(draw.sample(mixed, len(mixed)))
+
+
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     return df.select("*", *(F.lit(name).alias(name) for name in CLASHING_NAMES))
 
