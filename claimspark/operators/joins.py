@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from claimspark.operators.skew import HotKeys
 from claimspark.session import estimated_bytes
 
+_BITMAP_WORDS = 1 << 22
+
 
 def join_providers(claims: DataFrame, providers: DataFrame, how: str = "inner") -> DataFrame:
     """Give each claim its provider. The inner join drops null and unknown providers."""
@@ -40,9 +42,9 @@ def join_dimension(
     same keys are hot, to be sampled in their place.
     """
     keys = list(keys)
+    if any(facts.schema[key].dataType != dimension.schema[key].dataType for key in keys):
+        raise TypeError(f"To be hashed alike, {keys} must have the same types on both sides.")
     if not fits_broadcast(dimension):
-        if any(facts.schema[key].dataType != dimension.schema[key].dataType for key in keys):
-            raise TypeError(f"To be hashed alike, {keys} must have the same types on both sides.")
         hot = HotKeys.of(facts if typical_facts is None else typical_facts, keys)
         if hot:
             facts = facts.selectExpr("*", f"pmod(hash({spread_by}), {hot.pieces}) AS _salt")
@@ -53,6 +55,32 @@ def join_dimension(
     return facts.join(dimension, keys, how).drop("_salt")
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Give rows the aggregate of their group, such that Spark can split a hot group over tasks.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
+    aggregate is already partitioned by its keys and would get none, so they are computed anew here.
+    """
+    return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), [*keys], how)
+
+
+def rows_with_hashes(df: DataFrame, hashes: DataFrame, column: str) -> DataFrame:
+    """The rows of ``df`` whose 64-bit hash is among distinct ``hashes``, shuffling few others.
+
+    Hashes too many to broadcast are first folded into a bitmap of fixed size, which sifts ``df``
+    where it lies.
+    """
+    if not fits_broadcast(hashes):
+        word = f"pmod(shiftright({column}, 6), {_BITMAP_WORDS}) AS _word"
+        bit = f"shiftleft(1L, int({column} & 63))"
+        bitmap = hashes.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS _bits"))
+        sifted = df.selectExpr("*", word).join(F.broadcast(bitmap), "_word")
+        df = sifted.where(f"(_bits & {bit}) != 0").drop("_word", "_bits")
+    return df.join(hashes, column)
+
+
 def join_matching_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

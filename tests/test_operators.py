@@ -45,10 +45,12 @@ def test_a_hot_key_is_spread_over_the_tasks(scattered, key):
     assert max(tasks.values()) < tasks.total() / 2
 
 
-def test_keys_that_would_hash_differently_are_refused(scattered):
-    dimension = scattered.range(5).selectExpr("int(id) AS key")
+@pytest.mark.parametrize("planning", ["spark", "scattered"])
+def test_keys_that_would_hash_differently_are_refused(request, planning):
+    session = request.getfixturevalue(planning)
+    dimension = session.range(5).selectExpr("int(id) AS key")
     with pytest.raises(TypeError, match="same types"):
-        join_dimension(skewed(scattered, 10), dimension, ["key"], spread_by="id")
+        join_dimension(skewed(session, 10), dimension, ["key"], spread_by="id")
 
 
 def test_only_small_tables_fit_a_broadcast(spark):
