@@ -9,11 +9,12 @@ from pyspark.sql.types import DataType, NumericType, StringType
 
 from claimspark.functions import exact
 from claimspark.functions.scalars import percent, to_dollars
-from claimspark.operators.joins import join_providers
+from claimspark.operators.joins import join_providers, rows_with_hashes
 from claimspark.operators.keys import primary_key_violations
 from claimspark.operators.totals import measure, totals_by
 from claimspark.schemas import AMOUNT_COLUMNS, CLAIMS
 from claimspark.session import small_table
+from claimspark.sources.scratch import materialize
 
 # Each rule's name, and the condition under which a claim breaks it. A payment above the bill is
 # not among them, because payments are fixed per DRG and do not follow the bill.
@@ -72,13 +73,17 @@ def drg_label_conflicts(claims: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def duplicate_claim_groups(claims: DataFrame) -> DataFrame:
-    """Groups of claims that differ in nothing but their id, and what the extra copies were paid."""
+    """Groups of claims that differ in nothing but their id, and what the extra copies were paid.
+
+    Nearly all claims are unique, so 8-byte hashes of their content are counted first. Only claims
+    whose hash repeats are grouped by their real columns.
+    """
     content = [column for column in CLAIMS.names if column != "claim_id"]
-    # Spark sorts to take the minimum of a string. With a hash in front, the sort compares one
-    # integer per pair of rows and not eleven columns.
     hashed = claims.selectExpr("*", f"xxhash64({', '.join(content)}) AS content_hash")
+    repeated = materialize(hashed.groupBy("content_hash").count().where("count > 1").drop("count"))
     return (
-        hashed.groupBy("content_hash", *content)
+        rows_with_hashes(hashed, repeated, "content_hash")
+        .groupBy("content_hash", *content)
         .agg(
             F.min("claim_id").alias("first_claim_id"),
             F.max("claim_id").alias("last_claim_id"),

@@ -52,3 +52,10 @@ def test_a_filter_on_the_year_skips_the_stores_other_years(spark, tiny_dir, tmp_
     replace_tables(*read_tables(spark, tiny_dir, "claims", "providers"), str(tmp_path))
     plan = plan_of(read_table(spark, str(tmp_path), "claims").where("discharge_year = 2020"))
     assert re.search(r"PartitionFilters: .*discharge_year#\w+ = 2020", plan)
+
+
+def test_only_claims_with_a_repeated_hash_are_shuffled_whole(spark, scattered, tiny_dir, plan_of):
+    for session in (spark, scattered):
+        tree = plan_of(queries.duplicate_claim_groups(session, tiny_dir))
+        above_the_claims = tree.partition("Scan parquet")[0]
+        assert "BroadcastHashJoin" in above_the_claims.rpartition("- Exchange")[2]
