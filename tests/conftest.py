@@ -10,6 +10,12 @@ from claimspark.session import local_session
 pytest.register_assert_rewrite("tests.comparing")
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = local_session(os.cpu_count(), "6g", {"spark.sql.shuffle.partitions": "4"})
@@ -31,9 +37,9 @@ def scattered(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_folder("sf0.01")
