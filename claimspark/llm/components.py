@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimspark.operators.joins import join_summary
 from claimspark.sources.scratch import materialize
 
 
@@ -39,12 +40,12 @@ def _least_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to its smallest."""
     above = _least_roots(edges).withColumnRenamed("node", "root")
-    return edges.join(above, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    return join_summary(edges, above, ["root"], "left").selectExpr("node", "nvl(least, root) root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands its smaller neighbours to its smallest, and keeps only that one."""
-    handed = edges.join(_least_roots(edges), "node")
+    handed = join_summary(edges, _least_roots(edges), ["node"])
     return handed.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 

@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimspark.functions.draws import DEFAULT_SEED, unit_draw
 from claimspark.llm.binary_codes import Quantiser
 from claimspark.llm.components import connected_components, merge_labels
 from claimspark.llm.tasks import map_tiles, ship_library
 from claimspark.llm.vectors import IS_USABLE, as_matrix, by_length, unit_rows
+from claimspark.operators.joins import join_summary
 from claimspark.sources.scratch import materialize
 
 _POINTS_PER_BUCKET = 4
@@ -70,7 +72,7 @@ def embedding_duplicate_groups(
         return loners
 
     key_bits = min(max((count // _POINTS_PER_BUCKET).bit_length(), 8), 31)
-    quantiser = Quantiser.fit(_sample(points, sample_size), min_cosine, recall, key_bits)
+    quantiser = Quantiser.fit(_sample(points, count, sample_size), min_cosine, recall, key_bits)
     seats = _seats(_codes(points, quantiser), tile_size)
     hopeful = map_tiles(seats, partial(_with_candidates, quantiser.radius), seats.schema.toDDL())
     found = materialize(
@@ -94,11 +96,11 @@ def embedding_duplicate_groups(
     return grouped.union(loners)
 
 
-def _sample(points: DataFrame, size: int) -> np.ndarray:
+def _sample(points: DataFrame, count: int, size: int) -> np.ndarray:
     """Unit vectors of the most common length, chosen by their content alone."""
-    chosen = points.orderBy(F.xxhash64("content")).select("point").limit(size)
-    drawn = points.join(F.broadcast(chosen), "point").selectExpr("xxhash64(content) lot", "embedding")
-    matrices = [matrix for _, matrix in by_length(drawn.toArrow().sort_by("lot"))]
+    lots = points.select(unit_draw("content", DEFAULT_SEED, "sample").alias("lot"), "embedding")
+    drawn = lots.where(F.col("lot") < 2 * (size + 20) / count).orderBy("lot").limit(size)
+    matrices = [matrix for _, matrix in by_length(drawn.toArrow())]
     return unit_rows(max(matrices, key=len))
 
 
@@ -108,8 +110,8 @@ def _codes(points: DataFrame, quantiser: Quantiser) -> DataFrame:
             for rows, matrix in by_length(pa.Table.from_batches([batch])):
                 keys = quantiser.keys(unit_rows(matrix)).astype(np.int32)
                 code = pa.FixedSizeListArray.from_arrays(keys.ravel(), quantiser.tables)
-                coded = rows.drop("embedding").append_column("code", code.cast(pa.list_(pa.int32())))
-                yield from coded.to_batches()
+                code = code.cast(pa.list_(pa.int32()))
+                yield from rows.drop("embedding").append_column("code", code).to_batches()
 
     ship_library(points.sparkSession)
     rows = points.select("point", "content.scope", "embedding")
@@ -124,7 +126,7 @@ def _seats(codes: DataFrame, tile_size: int) -> DataFrame:
     buckets = postings.groupBy("bucket").count().where("count > 1")
     parts = buckets.selectExpr("bucket", f"int(ceil(count / {tile_size})) AS parts")
     return (
-        postings.join(parts, "bucket")
+        join_summary(postings, parts, ["bucket"])
         .selectExpr("*", "pmod(hash(point), parts) own", "explode(sequence(0, parts - 1)) met")
         .selectExpr(
             "xxhash64(bucket, least(own, met), greatest(own, met)) AS tile",
