@@ -5,11 +5,12 @@ intercept is free. A model is a table of ``factor, level, weight, effect``, in w
 has the factor 'intercept' and an empty level. Null is a level like any other.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +21,9 @@ from claimspark.sources.scratch import materialize
 INTERCEPT = "intercept"
 _MODEL = "factor string, level string, weight double, effect double"
 
-# Up to here the normal equations take 32 MB and are solved directly.
-MAX_DIRECT_LEVELS = 2000
-_MAX_SWEEPS = 500
-_SWEEP_TOLERANCE = 1e-9
+# Conjugate gradients stop when the residual has shrunk by this much: all that doubles can tell.
+_TOLERANCE = 1e-16
+_MOST_STEPS_PER_LEVEL = 100
 
 
 def fit_additive(
@@ -32,12 +32,12 @@ def fit_additive(
     target: str,
     weight: str = "1",
     penalty: float = 1.0,
-    max_direct_levels: int = MAX_DIRECT_LEVELS,
 ) -> DataFrame:
     """Fit ``target`` on the factor columns; the model has no rows if ``df`` has none.
 
     One pass reduces the rows to a weight and a weighted target per combination of levels, which
-    is all that the fit depends on.
+    is all that the fit depends on. The normal equations have an entry for every two levels that
+    occur together, however many rows there are, and are solved in that sparse form.
     """
     cells = materialize(
         df.groupBy(*(F.expr(f"CAST({factor} AS STRING) AS {factor}") for factor in factors)).agg(
@@ -50,13 +50,11 @@ def fit_additive(
         cells.selectExpr("*", f"stack({len(factors)}, {named_levels}) AS (factor, level)")
         .groupBy("factor", "level")
         .sum("weight", "total")
-        .take(max_direct_levels + 1)
+        .collect()
     )
     if not levels:
         return small_table(df.sparkSession, [], _MODEL)
-    if len(levels) > max_direct_levels:
-        return _backfit(cells, factors, penalty)
-    return _solve_directly(cells, factors, sorted(levels, key=repr), penalty)
+    return _solve(cells, factors, sorted(levels, key=repr), penalty)
 
 
 def add_effects(
@@ -80,27 +78,22 @@ def intercept_of(model: DataFrame, default: float) -> float:
     return rows[0].effect if rows else default
 
 
-def _solve_directly(
-    cells: DataFrame, factors: Sequence[str], levels: list, penalty: float
-) -> DataFrame:
+def _solve(cells: DataFrame, factors: Sequence[str], levels: list, penalty: float) -> DataFrame:
     """Solve the normal equations, whose entries are the weights that two levels share."""
     overall = np.sum([row[2:] for row in levels if row.factor == factors[0]], axis=0)
     terms = [(INTERCEPT, "", *overall), *levels]
-    index = {term[:2]: number for number, term in enumerate(terms)}
     weights, totals = np.array([term[2:] for term in terms]).T
+    one, other, shared = _shared_weights(cells, factors, terms)
+    diagonal = weights + np.r_[0, np.full(len(levels), penalty)]
+
+    def times_equations(vector: np.ndarray) -> np.ndarray:
+        product = diagonal * vector + np.r_[weights[1:] @ vector[1:], weights[1:] * vector[0]]
+        product += np.bincount(one, shared * vector[other], len(terms))
+        return product + np.bincount(other, shared * vector[one], len(terms))
 
-    equations = np.diag(weights + penalty)
-    equations[0, :] = equations[:, 0] = weights
-    pairs = [f"'{one}', {one}, '{other}', {other}" for one, other in combinations(factors, 2)]
-    if pairs:
-        names = ("factor", "level", "other_factor", "other_level")
-        stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS ({', '.join(names)})"
-        shared = cells.selectExpr("weight", stacked).groupBy(*names).sum("weight").toArrow()
-        for *pair, weight in zip(*shared.to_pydict().values()):
-            one, other = index[tuple(pair[:2])], index[tuple(pair[2:])]
-            equations[one, other] = equations[other, one] = weight
-
-    effects = np.linalg.solve(equations, totals)
+    mean = totals[0] / weights[0]
+    effects = _conjugate_gradients(times_equations, totals - mean * weights, diagonal)
+    effects[0] += mean
     # Each factor's effects add up to zero at the minimum. Only the penalty says so, and beside
     # very large weights it is lost in rounding, so any remainder is moved to the intercept.
     for factor in factors:
@@ -111,36 +104,34 @@ def _solve_directly(
     return small_table(cells.sparkSession, rows, _MODEL)
 
 
-def _backfit(cells: DataFrame, factors: Sequence[str], penalty: float) -> DataFrame:
-    """Reach the same minimum with any number of levels, refitting one factor at a time."""
-    spark = cells.sparkSession
-    cell_key = ", ".join(factors)
-    models = dict.fromkeys(factors, small_table(spark, [], _MODEL))
-    for _ in range(_MAX_SWEEPS):
-        movement = 0.0
-        for factor in factors:
-            fitted = cells.selectExpr("*", "0D AS own", "0D AS others")
-            for name, model in models.items():
-                column = "own" if name == factor else "others"
-                fitted = add_effects(fitted, model, [name], column, cell_key)
-            levels = materialize(
-                fitted.groupBy(F.col(factor).alias("level")).agg(
-                    F.expr("sum(weight) AS weight"),
-                    F.expr("sum(total - weight * others) AS unexplained"),
-                    F.expr("max(own) AS earlier"),
-                )
-            )
-            # The intercept moves along with the factor: at the minimum, its effects add up to 0.
-            damped = f"(weight + {penalty}D)"
-            weight, intercept = levels.selectExpr(
-                "sum(weight)", f"sum(unexplained / {damped}) / sum(weight / {damped})"
-            ).first()
-            effect = f"(unexplained - weight * {intercept}D) / {damped}"
-            models[factor] = levels.selectExpr(
-                f"'{factor}' AS factor", "level", "weight", f"{effect} AS effect"
-            )
-            movement = max(movement, levels.selectExpr(f"max(abs({effect} - earlier))").first()[0])
-        if movement <= _SWEEP_TOLERANCE:
-            first_row = small_table(spark, [(INTERCEPT, "", weight, intercept)], _MODEL)
-            return reduce(DataFrame.union, models.values(), first_row)
-    raise ArithmeticError(f"Effects still moved by {movement} after {_MAX_SWEEPS} sweeps.")
+def _shared_weights(
+    cells: DataFrame, factors: Sequence[str], terms: list
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every two levels that occur together: their places in ``terms``, and their weight."""
+    if len(factors) < 2:
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    names = [f"concat_ws('=', '{factor}', {factor})" for factor in factors]
+    pairs = [f"{one}, {other}" for one, other in combinations(names, 2)]
+    stacked = cells.selectExpr("weight", f"stack({len(pairs)}, {', '.join(pairs)}) AS (one, other)")
+    *sides, shared = stacked.groupBy("one", "other").sum("weight").toArrow().columns
+    known = pa.array(["=".join(part for part in term[:2] if part is not None) for term in terms])
+    one, other = (pc.index_in(side, known).to_numpy() for side in sides)
+    return one, other, shared.to_numpy()
+
+
+def _conjugate_gradients(
+    times_matrix: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Solve a positive definite system, preconditioned by its diagonal."""
+    solution, residual, direction = np.zeros_like(target), target.copy(), target / diagonal
+    size = first_size = residual @ direction
+    for _ in range(_MOST_STEPS_PER_LEVEL * len(target)):
+        if size <= _TOLERANCE**2 * first_size:
+            return solution
+        pushed = times_matrix(direction)
+        step = size / (direction @ pushed)
+        solution += step * direction
+        residual -= step * pushed
+        earlier, size = size, residual @ (residual / diagonal)
+        direction = residual / diagonal + size / earlier * direction
+    raise ArithmeticError("The penalty is too small beside the weights to tell the effects apart.")

@@ -1,8 +1,8 @@
 """Maximum likelihood for a beta prior on rates, from one pass over (events, trials) rows.
 
 The likelihood depends on the rows only through three histograms: of events, of non-events and of
-trials. Spark builds them, with a bounded number of bins, and the two parameters are then found on
-the histograms.
+trials. Spark builds them from the exact counts, and the two parameters are then found on the
+histograms. These stay small, since n trials in all allow at most sqrt(2n) different counts.
 """
 
 import math
@@ -12,12 +12,13 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Counts below this have a bin each. Larger ones share bins 0.2% wide, of which a 64-bit integer
-# can fill no more than 23,000.
-_BINS_PER_E_FOLD = 512
-_LOG_STRENGTHS = np.arange(-14.0, 24.0)
+# A prior worth this many times the largest number of trials leaves every rate within a billionth
+# of its mean, and so counts as infinitely strong.
+_OVERWHELMING = 1e9
+_MOST_ROOT_STEPS = 1000
+# The series for the gamma function and its derivative are used from this argument on.
+_SERIES_SHIFT = 10
 
 
 class _Histogram(NamedTuple):
@@ -25,12 +26,20 @@ class _Histogram(NamedTuple):
     rows: np.ndarray
 
     def log_rising(self, base: float) -> float:
-        """The sum over rows of log(base * (base + 1) * ... * (base + count - 1))."""
-        return self.rows @ [math.lgamma(base + count) - math.lgamma(base) for count in self.counts]
+        """The sum over rows of log(base * (base + 1) * ... * (base + count - 1)).
+
+        Stirling's series, taken as a difference, stays accurate however large ``base`` is.
+        """
+        near = sum(np.log1p(self.counts / (base + j)) for j in range(_SERIES_SHIFT))
+        low, high = base + _SERIES_SHIFT, base + _SERIES_SHIFT + self.counts
+        far = (low - 0.5) * np.log1p(self.counts / low) + self.counts * (np.log(high) - 1)
+        for divisor, power in ((12, 1), (-360, 3), (1260, 5), (-1680, 7)):
+            far += (high**-power - low**-power) / divisor
+        return self.rows @ (far - near)
 
     def slope(self, base: float) -> float:
         """The derivative of ``log_rising`` by log(base), from the digamma function's series."""
-        shift = 10
+        shift = _SERIES_SHIFT
         near = sum(self.counts / ((base + j) * (base + j + self.counts)) for j in range(shift))
         low, high = base + shift, base + shift + self.counts
         far = np.log1p(self.counts / low) + self.counts / (2 * low * high)
@@ -77,7 +86,10 @@ def fit_beta_prior(df: DataFrame, events: str, trials: str) -> BetaPrior:
         a, b = shapes(log_strength)
         return hits.slope(a) + misses.slope(b) - totals.slope(a + b)
 
-    rises = [(log_strength, rise(log_strength)) for log_strength in _LOG_STRENGTHS]
+    # A mixed row adds about 1 to the rise, and no row takes away more than 45 times the strength.
+    weakest, strongest = 1 / (100 * totals.rows.sum()), _OVERWHELMING * totals.counts.max()
+    log_strengths = np.arange(math.log(weakest), math.log(strongest) + 1)
+    rises = [(log_strength, rise(log_strength)) for log_strength in log_strengths]
     for (left, left_rise), (right, right_rise) in pairwise(rises):
         if left_rise > 0 >= right_rise:
             a, b = shapes(_root(rise, left, right))
@@ -88,28 +100,25 @@ def fit_beta_prior(df: DataFrame, events: str, trials: str) -> BetaPrior:
 
 
 def _histograms(df: DataFrame, counts: list[str]) -> list[_Histogram]:
-    """Histograms of the positive counts. Two points keep the mean and variance of each bin."""
-    bins = (
+    """For each expression, its positive values and the number of rows with each."""
+    tally = (
         df.selectExpr(f"posexplode(array({', '.join(counts)})) AS (kind, value)")
         .where("value > 0")
-        .groupBy("kind", F.floor(F.log("value") * _BINS_PER_E_FOLD).alias("bin"))
-        .agg(F.count("*"), F.avg("value"), F.stddev_pop("value"))
+        .groupBy("kind", "value")
+        .count()
     )
-    kinds, _, rows, means, spreads = np.array(sorted(bins.collect()), float).reshape(-1, 5).T
-    return [
-        _Histogram(np.r_[(means - spreads)[own], (means + spreads)[own]], np.tile(rows[own] / 2, 2))
-        for own in (kinds == kind for kind in range(len(counts)))
-    ]
+    kinds, values, rows = (c.to_numpy().astype(float) for c in tally.toArrow().sort_by("value"))
+    return [_Histogram(values[kinds == kind], rows[kinds == kind]) for kind in range(len(counts))]
 
 
 def _root(function: Callable[[float], float], low: float, high: float) -> float:
     """A zero between two points of opposite sign, by the Illinois method."""
     at_low, at_high = function(low), function(high)
-    for _ in range(100):
+    for _ in range(_MOST_ROOT_STEPS):
         if at_high == 0 or abs(high - low) < 1e-12:
-            break
+            return high
         guess = high - at_high * (high - low) / (at_high - at_low)
         at_guess = function(guess)
         low, at_low = (high, at_high) if at_guess * at_high < 0 else (low, at_low / 2)
         high, at_high = guess, at_guess
-    return high
+    raise ArithmeticError(f"No zero was found between {low} and {high}.")

@@ -8,31 +8,22 @@ from pyspark.sql import functions as F
 
 from claimspark.functions.draws import unit_draw
 
-_SEEDING_ROWS = 4000
-_SEEDING_TRIES = 8
-_MAX_ITERATIONS = 50
-
 
 def k_means(
     df: DataFrame, features: Sequence[str], k: int, key: str, seed: int, tolerance: float = 0.01
 ) -> DataFrame:
     """Add each row's ``cluster``, from 0, and its Euclidean ``distance`` to that cluster's mean.
 
-    The first centres are the best of several k-means++ starts on a few thousand rows drawn by key.
-    Lloyd's iterations then run over all rows, each one pass that brings back ``k`` means, until
-    at most a share ``tolerance`` of the rows is nearer to another mean than to its own. A null
-    feature counts as zero.
+    The first centres are drawn from all rows by k-means++, so there are ``k`` clusters unless there
+    are fewer distinct rows. Lloyd's iterations then run, each one pass that brings back ``k``
+    means, until at most a share ``tolerance`` of the rows is nearer to another mean than to its
+    own. A null feature counts as zero.
     """
     # Without null checks, the code that Spark generates stays small enough for the JVM to compile.
     df = df.fillna(0.0, subset=list(features))
-    row_count = df.count()
-    if not row_count:
+    centres = _first_centres(df, features, k, key, seed)
+    if not len(centres):
         return df.selectExpr("*", "0L AS cluster", "0D AS distance")
-    seeding_rows = df.where(unit_draw(key, seed, "k-means") < _SEEDING_ROWS / row_count)
-    sample = np.array(sorted(seeding_rows.select(*features).collect()))
-    rng = np.random.default_rng(seed)
-    tries = [_fit_sample(sample, k, rng) for _ in range(_SEEDING_TRIES)]
-    centres = min(tries, key=lambda found: _squared_distances(sample, found).min(axis=1).sum())
 
     summary = [
         F.expr(f"array({', '.join(f'avg({feature})' for feature in features)}) AS mean"),
@@ -40,7 +31,7 @@ def k_means(
         F.expr("count_if(cluster != earlier) AS moved"),
     ]
     assigned = "-1"
-    for _ in range(_MAX_ITERATIONS):
+    while True:
         nearest = _nearest(features, centres)
         reassigned = df.selectExpr(*features, f"{nearest} AS cluster", f"{assigned} AS earlier")
         clusters = reassigned.groupBy("cluster").agg(*summary).collect()
@@ -73,23 +64,21 @@ def _nearest(features: Sequence[str], centres: np.ndarray) -> str:
     return f"array_max(array({scores})).index"
 
 
-def _fit_sample(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """One k-means++ run; fewer than ``k`` centres if there are not that many distinct points."""
-    centres = rng.choice(sample, size=1)
-    gaps = ((sample - centres[0]) ** 2).sum(axis=1)
-    while len(centres) < k and gaps.any():
-        centres = np.vstack([centres, rng.choice(sample, p=gaps / gaps.sum())])
-        gaps = np.minimum(gaps, ((sample - centres[-1]) ** 2).sum(axis=1))
-    labels = None
-    for _ in range(_MAX_ITERATIONS):
-        labels, earlier = _squared_distances(sample, centres).argmin(axis=1), labels
-        if np.array_equal(labels, earlier):
-            break
-        for label in np.unique(labels):
-            centres[label] = sample[labels == label].mean(axis=0)
-    return centres
-
+def _first_centres(
+    df: DataFrame, features: Sequence[str], k: int, key: str, seed: int
+) -> np.ndarray:
+    """Each next centre is a row, drawn in proportion to its squared distance from the nearest.
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    lengths = (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1)
-    return lengths - 2 * np.einsum("pd,cd->pc", points, centres)
+    Every row draws an exponential waiting time at that rate from its key, and the soonest wins.
+    """
+    centres, squared_distances = [], []
+    while len(centres) < k:
+        gap = f"array_min(array({', '.join(squared_distances)}))" if centres else "1D"
+        wait = -F.log1p(-unit_draw(key, seed, f"centre {len(centres)}"))
+        soonest = F.min_by(F.array(*features), F.try_divide(wait, F.expr(gap)))
+        if (centre := df.agg(soonest).first()[0]) is None:
+            break
+        centres.append(centre)
+        squares = [f"pow({feature} - {value}D, 2)" for feature, value in zip(features, centre)]
+        squared_distances.append(" + ".join(squares))
+    return np.array(centres)

@@ -22,16 +22,17 @@ def similar_providers(
     providers: DataFrame,
     catalog: DataFrame,
     peers: int = 5,
-    anchors: int = 4,
+    coverage: float = 0.8,
     block_size: int = 512,
 ) -> DataFrame:
     """For each provider, up to ``peers`` others with a similar mix of stays per DRG.
 
     Similarities are true cosines; the search for the nearest is approximate. A cosine is made
-    mostly of the largest codes, so each provider is listed under each of its ``anchors`` largest.
-    The lists are sorted by the providers' other large codes and cut into blocks of equal size,
-    however common a code is, and a matrix product finds the best peers in each block. The work
-    grows linearly with the providers; more anchors or larger blocks find nearer peers.
+    mostly of the largest codes, so each provider is listed under as many of them as make up the
+    share ``coverage`` of its squared norm: one for a specialist, many for a flat mix. The lists are
+    sorted by the providers' other large codes and cut into blocks of equal size that overlap by
+    half, however common a code is, and a matrix product finds the best peers in each block. The
+    work grows linearly with the providers; more coverage or larger blocks find nearer peers.
     """
     spark = claims.sparkSession
     codes = catalog_values(catalog, "drg_code")
@@ -45,13 +46,14 @@ def similar_providers(
         .selectExpr("provider_id", "mix.code_no AS codes", "mix.stays AS stays")
     )
     listings = (
-        mixes.selectExpr("*", f"explode(slice(codes, 1, {anchors})) AS anchor")
+        mixes.selectExpr("*", f"explode(slice(codes, 1, {_codes_covering(coverage)})) AS anchor")
         .selectExpr("*", "array_remove(codes, anchor) AS others")
         .selectExpr("provider_id", "codes", "stays", f"{_list_position(len(codes))} AS position")
     )
     candidates = (
         with_running(listings, [], ["position", "provider_id"], entry=row_number())
-        .selectExpr("provider_id", "codes", "stays", f"(entry - 1) div {block_size} AS block")
+        .withColumn("half", F.expr(f"(entry - 1) div {(block_size + 1) // 2}"))
+        .selectExpr("provider_id", "codes", "stays", "explode(array(half, half + 1)) AS block")
         .repartition(shuffle_partitions(spark), "block")
         .groupBy("block")
         .applyInArrow(_block_search(len(codes), peers), _CANDIDATES)
@@ -67,6 +69,13 @@ def similar_providers(
     )
 
 
+def _codes_covering(share: float) -> str:
+    """SQL for how many of the largest ``stays`` make up this share of the sum of their squares."""
+    wanted = f"{share}D * aggregate(stays, 0D, (total, n) -> total + pow(n, 2))"
+    step = "(so_far, n) -> struct(so_far.rest - pow(n, 2), so_far.codes + int(so_far.rest > 0))"
+    return f"aggregate(stays, struct({wanted} AS rest, 0 AS codes), {step}).codes"
+
+
 def _list_position(code_count: int) -> str:
     """The anchor and as many other codes as fit, as the digits of one integer that sorts fast."""
     bits = max(code_count.bit_length(), 7)

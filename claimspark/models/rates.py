@@ -14,7 +14,6 @@ from claimspark.sources.scratch import materialize
 
 # The chances that a Poisson variable of mean 1 is at most 0, 1, ... 11.
 _POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
-_LOTS_PER_STATE = 8192
 
 
 def state_rate_intervals(
@@ -25,33 +24,23 @@ def state_rate_intervals(
     Providers are resampled with all their claims, since claims of one provider are not
     independent. In each resample a provider counts a Poisson(1) number of times, which stands in
     for drawing with replacement and can be decided for each provider alone.
-
-    Providers that hash to the same one of a few thousand lots are drawn together. Random lots
-    keep the variance of the rate, and the cost of resampling stops growing with the providers.
     """
-    lots = (
+    counts = (
         readmission_counts(claims, "provider_id")
-        .join(providers, "provider_id")
-        .withColumn("lot", F.expr(f"pmod(xxhash64({seed}, provider_id), {_LOTS_PER_STATE})"))
-        # Lots are few in bytes but about to be multiplied; a fixed number keeps them spread out.
-        .repartition(shuffle_partitions(claims.sparkSession), "state", "lot")
-        .groupBy("state", "lot")
-        .agg(
-            F.expr("count(*) AS providers"),
-            F.expr("sum(patients) AS patients"),
-            F.expr("sum(readmissions) AS readmissions"),
-        )
-        .withColumn("key", F.expr(f"xxhash64({seed}, state, lot)"))
+        .join(providers.select("provider_id", "state"), "provider_id")
+        # These rows are few in bytes but about to be multiplied; a fixed number keeps them spread.
+        .repartition(shuffle_partitions(claims.sparkSession), "provider_id", "state")
+        .withColumn("key", F.expr(f"xxhash64({seed}, provider_id)"))
     )
     steps = " ".join(f"WHEN draw < {chance}D THEN {n}" for n, chance in enumerate(_POISSON_CDF))
     # Resample 0 is the data as it is.
     rates = (
-        lots.selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
+        counts.selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
         .selectExpr("*", f"shiftrightunsigned(xxhash64(key, resample), 11) / {2**53} AS draw")
         .selectExpr("*", f"CASE WHEN resample = 0 THEN 1 {steps} ELSE 12 END AS times")
         .groupBy("state", "resample")
         .agg(
-            F.expr("sum(providers) AS providers"),
+            F.expr("count(*) AS providers"),
             F.expr("try_divide(100 * sum(times * readmissions), sum(times * patients)) AS rate"),
         )
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimspark.models import anomalies, forecast, peers, queries, rates, sketches, trimming
 from claimspark.models.additive import fit_additive
 from claimspark.models.beta_binomial import fit_beta_prior
+from claimspark.models.clustering import k_means
 from claimspark.models.regressions import CHARGE_FACTORS
 from claimspark.session import small_table
 from claimspark.sources.tables import read_table, read_tables
@@ -107,6 +108,25 @@ def test_intervals_agree_with_drawing_providers_with_replacement(spark, scattere
             assert 0.92 < (resampled < high).mean() < 0.998
 
 
+@pytest.mark.parametrize("ids", [("P0001", "P0002"), ("P0004", "P0570")])
+def test_two_unlike_providers_give_a_wide_interval_whatever_their_ids(spark, ids):
+    claims = [
+        claim(known, provider_id=known, total_discharges=100, readmitted_30day=readmitted)
+        for known, readmitted in zip(ids, (5, 45))
+    ]
+    tables = table(spark, "claims", claims), table(spark, "providers", map(provider, ids))
+    assert rows_of(rates.state_rate_intervals(*tables)) == [("OH", 2, 25.0, 5.0, 45.0)]
+
+
+def test_the_beta_prior_sees_small_differences_between_large_counts(spark):
+    events = [100_000_000 + gap for gap in (-30_000, -10_000, 0, 0, 40_000)]
+    counts = small_table(spark, [(k, 10**9) for k in events], "k long, n long")
+    prior = fit_beta_prior(counts, "k", "n")
+    # With so many trials the counts are normal, with a variance of n p (1 - p) (1 + n / strength).
+    strength = 10**9 / (np.var(events) / (10**9 * 0.1 * 0.9) - 1)
+    assert prior == pytest.approx((0.1, strength), rel=1e-3)
+
+
 def test_the_beta_prior_maximises_the_likelihood(spark):
     rng = np.random.default_rng(1)
     trials = np.exp(rng.uniform(0, 14, 3000)).astype(int)
@@ -171,6 +191,26 @@ def test_similar_providers_come_close_to_the_true_nearest(spark, data_dir):
         assert nearest.similarity.is_monotonic_decreasing
 
 
+def test_similar_providers_are_found_among_flat_mixes_by_default(spark):
+    draw = np.random.default_rng(0)
+    stays = draw.integers(80, 121, (4000, 120)) * (draw.random((4000, 120)) < 0.15)
+    rows = [(f"P{p}", f"{code:03d}", stays[p, code]) for p, code in zip(*np.nonzero(stays))]
+    claims = small_table(spark, rows, "provider_id string, drg_code string, total_discharges long")
+    catalog = table(spark, "drg_catalog", [drg(f"{code:03d}") for code in range(120)])
+    found = peers.similar_providers(claims, claims.select("provider_id").distinct(), catalog)
+
+    unit = stays / np.linalg.norm(stays, axis=1, keepdims=True)
+    true_nearest = np.sort(unit @ unit.T)[:, -6:-1]
+    assert found.agg(F.sum("similarity")).first()[0] >= 0.99 * true_nearest.sum()
+
+
+def test_rare_profiles_get_groups_of_their_own(spark):
+    features = [f"x{n}" for n in range(1, 8)]
+    rows = spark.range(400_000).selectExpr("id", *(f"double(id = {x[1]}) AS {x}" for x in features))
+    groups = k_means(rows, features, 8, "id", seed=42).groupBy("cluster").agg(F.max("distance"))
+    assert sorted(rows_of(groups)) == [(number, 0.0) for number in range(8)]
+
+
 def test_peer_groups_are_tight_and_repeatable(spark, scattered, data_dir):
     stays = matrix(catalogued(data_dir), "diagnosis_category")
     profiles = stays.div(stays.sum(axis=1), axis=0)
@@ -250,11 +290,12 @@ def test_trimming_at_the_edges(spark):
     assert_same_rows(rows, [(code, *trimmed(values), 300) for code, values in bills.items()])
 
 
-def ridge_effects(rows: pd.DataFrame, factors, target: pd.Series) -> dict:
+def ridge_effects(rows: pd.DataFrame, factors, target: pd.Series, weights=1.0) -> dict:
     design = pd.get_dummies(rows[list(factors)].astype(str), prefix_sep="|", dtype=float)
     design.insert(0, "intercept|", 1.0)
     penalty = np.diag([0.0] + [1.0] * (design.shape[1] - 1))
-    return dict(zip(design, np.linalg.solve(design.T @ design + penalty, design.T @ target)))
+    weighted = design.T * weights
+    return dict(zip(design, np.linalg.solve(weighted @ design + penalty, weighted @ target)))
 
 
 def test_charge_multipliers_equal_a_dense_ridge_fit(spark, data_dir):
@@ -278,15 +319,29 @@ def test_effects_stay_accurate_with_trillions_of_rows(spark):
     assert found == pytest.approx((10.1, -2 / 3, 3 / 7), abs=1e-9)
 
 
-def test_with_too_many_levels_backfitting_reaches_the_same_fit(spark):
+def test_null_is_a_level_like_any_other(spark):
     unbalanced = spark.range(240).where("hash(id) % 9 != 0")
     df = unbalanced.selectExpr("id % 3 AS a", "nullif(id % 8, 0) AS b", "sin(id) + id % 3 AS y")
     rows = df.selectExpr("a", "coalesce(string(b), 'None') AS b", "y").toPandas()
-    model = rows_of(fit_additive(df, ["a", "b"], "y", max_direct_levels=2))
+    model = rows_of(fit_additive(df, ["a", "b"], "y"))
     effects = {f"{factor}|{level}": effect for factor, level, _, effect in model}
     assert effects == pytest.approx(ridge_effects(rows, "ab", rows.y), abs=1e-8)
 
 
+def test_thousands_of_nested_heavily_weighted_levels_equal_a_dense_ridge_fit(spark):
+    factors = ["code", "category", "age"]
+    df = spark.range(6000).selectExpr(
+        "id % 2200 AS code",
+        "code % 14 AS category",
+        "pmod(hash(id), 5) AS age",
+        "sin(code) + category / 5 + age / 9 + cos(id) / 10 AS y",
+        "pow(10, 1 + pmod(hash(code), 6)) AS w",
+    )
+    rows = df.toPandas()
+    effects = {f"{f}|{level}": e for f, level, _, e in rows_of(fit_additive(df, factors, "y", "w"))}
+    assert effects == pytest.approx(ridge_effects(rows, factors, rows.y, rows.w), abs=1e-6)
+
+
 @pytest.mark.parametrize("tables", ["tiny_dir", "sample_dir"])
 def test_readmission_risk_beats_the_pooled_rate_on_the_held_out_year(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
