@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.functions.draws import DEFAULT_SEED
 from claimspark.jobs.corrections import merge_provider_changes, restate_year, upsert_feed
-from claimspark.jobs.export import bi_tables, export_bundle, export_csv
+from claimspark.jobs.deliveries import load_deliveries
+from claimspark.jobs.export import publish_outputs
 from claimspark.jobs.ingest import ingest_claims, ingest_providers, validate_claims
 from claimspark.jobs.live_summary import refresh_state_summary
 from claimspark.jobs.load import (
@@ -34,13 +35,7 @@ from claimspark.sources.catalog import drg_catalog
 from claimspark.sources.csv_lines import read_lines
 from claimspark.sources.formats import FILE_FORMATS, MissingTableError, scan
 from claimspark.sources.store import Store
-from claimspark.sources.tables import (
-    INPUT_FORMATS,
-    read_table,
-    read_tables,
-    scan_claims,
-    scan_providers,
-)
+from claimspark.sources.tables import read_table, read_tables, scan_claims, scan_providers
 from claimspark.streaming import feed, landing, monitors
 
 # Each streaming job, and the static tables that it needs.
@@ -53,7 +48,8 @@ _STREAMS = {
     "rolling-readmissions": (monitors.track_rolling_readmissions, []),
 }
 _CHOICES = {
-    "in_format": INPUT_FORMATS,
+    "in_format": FILE_FORMATS,
+    "line_breaks": ("in-fields", "between-records"),
     "out_format": FILE_FORMATS,
     "table": ("claims", "providers"),
     "job": tuple(_STREAMS),
@@ -76,10 +72,19 @@ def generate(
 
 
 def load(
-    spark: SparkSession, store: str, claims: str, providers: str, in_format: str = "parquet"
+    spark: SparkSession,
+    store: str,
+    claims: str,
+    providers: str,
+    in_format: str = "parquet",
+    line_breaks: str = "in-fields",
 ) -> None:
-    """Replace a store's tables with the claims and providers in these files or folders."""
-    tables = scan_claims(spark, claims, in_format), scan_providers(spark, providers, in_format)
+    """Replace a store's tables. CSV with line breaks only between records is read in parallel."""
+    options = {"multiLine": line_breaks == "in-fields"} if in_format == "csv" else {}
+    tables = (
+        scan_claims(spark, claims, in_format, **options),
+        scan_providers(spark, providers, in_format, **options),
+    )
     _print_loaded(replace_tables(*tables, store))
 
 
@@ -108,11 +113,10 @@ def sql(spark: SparkSession, store: str, out: str, script: str = "") -> None:
 
 
 def export(spark: SparkSession, store: str, out: str) -> None:
-    """Export the flat table and five summaries for BI tools, as CSV and as a typed bundle."""
-    exported = bi_tables(spark, store)
-    for output in (export_csv(exported, f"{out}/csv"), export_bundle(exported, f"{out}/bundle")):
-        for name, rows in output.notes["row_counts"].items():
-            print(f"{name}: {rows:,} rows in {output.paths(name)[0]}")
+    """Replace the CSV tables, the typed bundle and the findings that BI tools are pointed at."""
+    for output in publish_outputs(spark, store, out).values():
+        for name, rows in output.row_counts.items():
+            print(f"{name}: {rows:,} rows in {output.path(name)}")
 
 
 def refresh(spark: SparkSession, data: str, out: str, run_id: str = "") -> None:
@@ -126,6 +130,13 @@ def ingest(spark: SparkSession, table: str, files: str, out: str) -> None:
     _print_paths(job(read_lines(spark, files), out))
 
 
+def deliver(spark: SparkSession, store: str, claims: str, providers: str, catalog: str) -> None:
+    """Mend, check and append delivered CSV files to a store, and account for every claim line."""
+    lines = read_lines(spark, claims), read_lines(spark, providers)
+    outcomes = load_deliveries(Store(spark, store), *lines, scan(spark, catalog, DRG_CATALOG))
+    _print_table("outcomes", outcomes.orderBy("file_name", "outcome"))
+
+
 def validate(spark: SparkSession, store: str, out: str) -> None:
     """Split the stored claims into sound ones and those that break a rule."""
     _print_paths(validate_claims(read_table(spark, store, "claims"), out))
@@ -161,12 +172,13 @@ def stream(
     store: str = ".",
     every: str = "",
     max_batch_bytes: int = 0,
+    state_partitions: int = 0,
 ) -> None:
     """Run a streaming job at an interval such as '1 minute', or until its inbox is used up."""
     make_writers, needs = _STREAMS[job]
     messages = feed.read_feed(spark, inbox, max_batch_bytes)
     writers = make_writers(messages, out, *read_tables(spark, store, *needs))
-    feed.wait_for(feed.start(spark, writers, every))
+    feed.wait_for(feed.start(spark, writers, every, state_partitions))
 
 
 def query(
@@ -192,6 +204,12 @@ def tables(spark: SparkSession, store: str) -> None:
         print(f"superseded: {folder}")
 
 
+def compact(spark: SparkSession, store: str) -> None:
+    """Fold corrections into a store's tables, and print the folders that are no longer needed."""
+    for folder in Store(spark, store).expire():
+        print(folder)
+
+
 _COMMANDS = (
     generate,
     load,
@@ -201,6 +219,7 @@ _COMMANDS = (
     export,
     refresh,
     ingest,
+    deliver,
     validate,
     upsert,
     restate,
@@ -209,6 +228,7 @@ _COMMANDS = (
     stream,
     query,
     tables,
+    compact,
 )
 
 

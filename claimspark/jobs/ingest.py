@@ -29,7 +29,13 @@ def ingest_claims(lines: DataFrame, out_dir: str) -> Store:
 
 
 def ingest_providers(lines: DataFrame, out_dir: str) -> Store:
-    """Publish a roster as ``providers`` with a sound key, and ``rejected_provider_lines``.
+    """Publish a roster as ``providers`` with a sound key, and ``rejected_provider_lines``."""
+    tables = dict(zip(("providers", "rejected_provider_lines"), split_roster(lines)))
+    return Store(lines.sparkSession, out_dir).publish(tables)
+
+
+def split_roster(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A roster's providers, one row each, and its rejected lines with their ``reason``.
 
     Besides malformed lines, those without an id are rejected as 'null_key', and all but the first
     well-formed line of an id as 'repeated_key'.
@@ -43,12 +49,8 @@ def ingest_providers(lines: DataFrame, out_dir: str) -> Store:
     )
     reason = F.expr("coalesce(reason, IF(provider_id IS NULL, 'null_key', 'repeated_key'))")
     others = parsed.join(first_lines, "line_id", "left_anti").withColumn("reason", reason)
-    return Store(lines.sparkSession, out_dir).publish(
-        {
-            "providers": parsed.join(first_lines, "line_id", "left_semi").select(PROVIDERS.names),
-            "rejected_provider_lines": others.drop(*PROVIDERS.names),
-        }
-    )
+    kept = parsed.join(first_lines, "line_id", "left_semi")
+    return kept.select(PROVIDERS.names), others.drop(*PROVIDERS.names)
 
 
 def malformed_lines(deliveries: Mapping[str, tuple[DataFrame, StructType]]) -> DataFrame:

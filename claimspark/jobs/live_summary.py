@@ -18,7 +18,7 @@ from claimspark.operators.versions import (
 from claimspark.plans.reports import state_summary
 from claimspark.schemas import AMOUNT_COLUMNS
 from claimspark.sources.store import Draft, Store
-from claimspark.sources.tables import read_tables
+from claimspark.sources.tables import files_fingerprint, read_tables
 
 _COUNTED_COLUMNS = (
     "claim_id",
@@ -55,7 +55,7 @@ class LiveStateSummary:
     def apply_claim_changes(self, messages: DataFrame) -> None:
         """Publish the summary after these new, corrected and withdrawn claims."""
         with self.store.new_edition() as draft:
-            update_provider_totals(draft, messages, self.claims)
+            _update_provider_totals(draft, messages, self.claims)
             self._summarize(draft)
 
     def apply_provider_changes(self, changes: DataFrame) -> None:
@@ -84,11 +84,11 @@ class LiveStateSummary:
 def refresh_state_summary(
     spark: SparkSession, store_dir: str, feed_dir: str, out_dir: str
 ) -> LiveStateSummary:
-    """Apply both feeds to the summary, which is started anew if the store has changed since."""
+    """Apply both feeds to the summary, which is started anew if a stored file has changed."""
     claims, providers = read_tables(spark, store_dir, "claims", "providers")
     messages, changes = read_tables(spark, feed_dir, "claim_feed", "provider_feed")
     summary = LiveStateSummary(claims, out_dir)
-    source = [store_dir, Store(spark, store_dir).number]
+    source = files_fingerprint(claims, providers)
     if summary.store.notes.get("started_from") != source:
         summary.start(providers, started_from=source)
     summary.apply_claim_changes(messages)
@@ -96,9 +96,7 @@ def refresh_state_summary(
     return summary
 
 
-def update_provider_totals(
-    draft: Draft, messages: DataFrame, stored_claims: DataFrame | None = None
-) -> None:
+def _update_provider_totals(draft: Draft, messages: DataFrame, stored_claims: DataFrame) -> None:
     """Apply claim messages to the draft's ``provider_totals``.
 
     ``counted_messages`` logs each message that has counted, which is how the version to take back
@@ -106,14 +104,12 @@ def update_provider_totals(
     """
     news = messages.selectExpr(*_COUNTED_COLUMNS, *CLAIM_VERSION, "is_void")
     winners, earlier = log_winners(draft, "counted_messages", news)
-    if stored_claims is not None:
-        originals = stored_claims.selectExpr(*_COUNTED_COLUMNS, "false AS is_void")
-        earlier = earlier.unionByName(originals, allowMissingColumns=True)
+    originals = stored_claims.selectExpr(*_COUNTED_COLUMNS, "false AS is_void")
+    earlier = earlier.unionByName(originals, allowMissingColumns=True)
     displaced = latest_per_key(rows_of_claims(earlier, winners), ["claim_id"], CLAIM_VERSION)
 
     terms = signed_totals(winners.where("NOT is_void"), 1, "provider_id").union(
         signed_totals(displaced.where("NOT is_void"), -1, "provider_id")
     )
-    if "provider_totals" in draft:
-        terms = terms.unionByName(draft.read("provider_totals"))
+    terms = terms.unionByName(draft.read("provider_totals"))
     draft.write("provider_totals", totals_by(terms, "provider_id").where("claims > 0"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.jobs import (
     corrections,
+    deliveries,
     export,
     ingest,
     live_summary,
@@ -23,7 +24,7 @@ from claimspark.plans.quality import control_totals
 from claimspark.plans.reports import claims_flat
 from claimspark.schemas import CLAIMS, PROVIDERS
 from claimspark.session import small_table
-from claimspark.sources.scratch import scratch_folder
+from claimspark.sources.scratch import materialize, scratch_folder
 from claimspark.sources.store import WRITTEN_ORDER, Store
 from claimspark.sources.tables import read_table, read_tables
 
@@ -106,7 +107,32 @@ def export_bi_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_bi_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the flat table and five summaries as a typed bundle, and audit its sheets."""
     tables = export.bi_tables(spark, data_dir)
-    return export.audit_bundle(export.export_bundle(tables, scratch_folder(spark, "bundle")))
+    return export.audit_export(export.export_bundle(tables, scratch_folder(spark, "bundle")))
+
+
+def republish_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all BI outputs before and after the corrections, and compare what readers find."""
+    store = _loaded_store(spark, data_dir, "claims", "providers")
+    out_dir = scratch_folder(spark, "outputs")
+
+    def published(when: str) -> DataFrame:
+        audits = [
+            export.audit_export(outlet).selectExpr(
+                f"'{output}' AS output",
+                "sheet_name AS table_name",
+                f"row_count AS rows_{when}",
+                f"total_patients AS patients_{when}",
+                "column_names",
+            )
+            for output, outlet in export.publish_outputs(spark, store.root, out_dir).items()
+        ]
+        return materialize(reduce(DataFrame.union, audits))
+
+    before = published("before").drop("column_names")
+    corrections.upsert_feed(store, read_table(spark, data_dir, "claim_feed"))
+    measures = ("rows_before", "rows_after", "patients_before", "patients_after", "column_names")
+    table = ["output", "table_name"]
+    return before.join(published("after"), table).select(*table, *measures)
 
 
 def flat_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +169,13 @@ def ingest_providers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_providers(lines, scratch_folder(spark, "roster")).read("providers")
 
 
+def load_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered roster and claim files, and count each file's lines by outcome."""
+    store = _loaded_store(spark, data_dir, "claims", "providers")
+    inputs = read_tables(spark, data_dir, "claim_csv", "provider_csv", "drg_catalog")
+    return deliveries.load_deliveries(store, *inputs)
+
+
 def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that do not fit their schema, and why."""
     claim_lines, provider_lines = read_tables(spark, data_dir, "claim_csv", "provider_csv")
@@ -167,6 +200,27 @@ def upsert_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("claims")
 
 
+def expire_replaced_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply both feeds, expire what they replaced, and compare the current rows with the disk."""
+    store = _loaded_store(spark, data_dir, "claims", "providers")
+    loaded = {name: store.read(name).count() for name in store.tables}
+    messages, changes = read_tables(spark, data_dir, "claim_feed", "provider_feed")
+    corrections.upsert_feed(store, messages)
+    corrections.update_providers(store, changes)
+    store.expire()
+
+    def audit(name: str, measured: str) -> DataFrame:
+        return store.read_all_files(name).selectExpr(
+            f"'{name}' AS table_name",
+            f"{loaded[name]}L AS loaded_rows",
+            f"{store.read(name).count()}L AS current_rows",
+            "count(*) AS rows_on_disk",
+            f"sum({measured}) AS total_on_disk",
+        )
+
+    return audit("claims", "total_discharges").union(audit("providers", "bed_count"))
+
+
 def replace_discharge_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate 2024 from the claim feed, and return the totals of every stored year."""
     store = _loaded_store(spark, data_dir, "claims")

@@ -6,15 +6,16 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from claimspark.jobs.export import bi_tables, export_bundle, export_csv
+from claimspark.jobs.export import bi_tables, export_csv_and_bundle
 from claimspark.jobs.load import price_and_load
-from claimspark.jobs.report_suite import run_report_suite
+from claimspark.jobs.report_suite import SharedTotals, run_report_suite
 from claimspark.session import run_together
 from claimspark.sources.formats import MissingTableError
+from claimspark.sources.outlet import Outlet
 from claimspark.sources.store import Store
-from claimspark.sources.tables import read_tables
+from claimspark.sources.tables import read_table, read_tables
 
-_EXPORTS = {"csv": export_csv, "bundle": export_bundle}
+_EXPORTS = ("csv", "bundle")
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Refresh:
     def run(self, input_dir: str, run_id: str | None = None) -> None:
         """Run all stages. Without a ``run_id`` the input is always loaded anew."""
         self.load(input_dir, run_id or uuid.uuid4().hex)
-        run_together(self.spark, [self.export, self.report])
+        self._update("reports", *_EXPORTS)
 
     def load(self, input_dir: str, run_id: str) -> None:
         """Price and store the drafts of ``input_dir``, unless this run has already done so."""
@@ -41,27 +42,31 @@ class Refresh:
 
     def report(self) -> None:
         """Bring the reports, panels and findings up to date with the store."""
-        edition = self._store_edition()
-        if self._is_stale("reports", edition):
-            run_report_suite(
-                self.spark, self._folder("store"), self._folder("reports"), store_edition=edition
-            )
+        self._update("reports")
 
     def export(self) -> None:
         """Bring the CSV export and the bundle up to date with the store."""
-        edition = self._store_edition()
-        stale = [name for name in _EXPORTS if self._is_stale(name, edition)]
-        if stale:
-            tables = bi_tables(self.spark, self._folder("store"))
-            exports = [
-                partial(_EXPORTS[name], tables, self._folder(name), store_edition=edition)
-                for name in stale
-            ]
-            run_together(self.spark, exports)
-
-    def output(self, name: str) -> Store:
-        """The current edition of one of the four folders."""
-        return Store(self.spark, self._folder(name))
+        self._update(*_EXPORTS)
+
+    def output(self, name: str) -> Store | Outlet:
+        """What one of the four folders holds now."""
+        return (Outlet if name in _EXPORTS else Store)(self.spark, self._folder(name))
+
+    def _update(self, *outputs: str) -> None:
+        """Those outputs that are stale share one adding up of the claims."""
+        spark, store_dir, edition = self.spark, self._folder("store"), self._store_edition()
+        stale = {name for name in outputs if self._is_stale(name, edition)}
+        if not stale:
+            return
+        totals = SharedTotals.of(read_table(spark, store_dir, "claims"))
+        jobs = []
+        if stale.intersection(_EXPORTS):
+            tables = bi_tables(spark, store_dir, totals)
+            jobs.append(partial(export_csv_and_bundle, tables, self.work_dir))
+        if "reports" in stale:
+            out_dir = self._folder("reports")
+            jobs.append(partial(run_report_suite, spark, store_dir, out_dir, totals))
+        run_together(spark, [partial(job, store_edition=edition) for job in jobs])
 
     def _folder(self, name: str) -> str:
         return f"{self.work_dir}/{name}"

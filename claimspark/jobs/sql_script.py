@@ -4,6 +4,14 @@ import re
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    ArrayType,
+    CalendarIntervalType,
+    DataType,
+    MapType,
+    NullType,
+    StructType,
+)
 
 from claimspark.sources.store import Store
 from claimspark.sources.tables import read_tables
@@ -53,7 +61,7 @@ def run_sql_script(
         draft.drop(*(name for name in output.tables if name.startswith("statement_")))
         draft.write_all(
             {
-                f"statement_{number}": _with_distinct_names(result)
+                f"statement_{number}": _storable(result)
                 for number, result in enumerate(results, start=1)
                 if result.columns
             }
@@ -71,12 +79,30 @@ def _end_of_comment(script: str, position: int) -> int:
     raise ValueError("The script ends inside a /* comment.")
 
 
-def _with_distinct_names(result: DataFrame) -> DataFrame:
-    """A query may repeat a column name, but a file may not; repeats get their position."""
-    lowered = [name.lower() for name in result.columns]
-    return result.toDF(
-        *(
-            f"{name}_{index + 1}" if name.lower() in lowered[:index] else name
-            for index, name in enumerate(result.columns)
-        )
-    )
+def _storable(result: DataFrame) -> DataFrame:
+    """What a file can hold: a repeated name gets its position, and an unfit type becomes text."""
+    given, names = {name.lower() for name in result.columns}, []
+    for position, name in enumerate(result.columns, start=1):
+        taken = {earlier.lower() for earlier in names}
+        if name.lower() in taken:
+            while name.lower() in taken | given:
+                name = f"{name}_{position}"
+        names.append(name)
+    numbered = result.toDF(*(f"column_{number}" for number in range(len(names))))
+    columns = [
+        field.name if _fits_parquet(field.dataType) else f"string({field.name})"
+        for field in numbered.schema
+    ]
+    return numbered.selectExpr(*columns).toDF(*names)
+
+
+def _fits_parquet(kind: DataType) -> bool:
+    match kind:
+        case ArrayType():
+            return _fits_parquet(kind.elementType)
+        case MapType():
+            return _fits_parquet(kind.keyType) and _fits_parquet(kind.valueType)
+        case StructType():
+            has_distinct_names = len({name.lower() for name in kind.names}) == len(kind) > 0
+            return has_distinct_names and all(_fits_parquet(field.dataType) for field in kind)
+    return not isinstance(kind, CalendarIntervalType | NullType)

@@ -105,8 +105,8 @@ def totals_by_attribute(claims: DataFrame, providers: DataFrame, attribute: str)
     return totals_by(rows.join(values, "provider_id"), attribute)
 
 
-def signed_totals(claims: DataFrame, sign: int, *keys: str) -> DataFrame:
-    """Each claim as a row of totals that adds it (sign 1) or takes it back (sign -1)."""
+def signed_totals(claims: DataFrame, sign: int | str, *keys: str) -> DataFrame:
+    """Each claim as a row of totals that adds it (sign 1) or takes it back (-1); or by a column."""
     return claims.selectExpr(
         *keys, *(f"{sign} * {value} AS {name}" for name, value in _CONTRIBUTIONS.items())
     )

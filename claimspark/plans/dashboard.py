@@ -85,6 +85,18 @@ def peak_payment_year(by_year: DataFrame) -> DataFrame:
     )
 
 
+def full_findings(
+    by_state: DataFrame, by_diagnosis: DataFrame, by_provider_type: DataFrame, by_year: DataFrame
+) -> dict[str, DataFrame]:
+    """The four findings by name, each with all its figures."""
+    return {
+        "readmission_hotspot": readmission_hotspot(by_state),
+        "costliest_diagnosis": costliest_diagnosis(by_diagnosis),
+        "best_provider_type": best_provider_type(by_provider_type),
+        "peak_payment_year": peak_payment_year(by_year),
+    }
+
+
 def headline_findings(
     by_state: DataFrame, by_diagnosis: DataFrame, by_provider_type: DataFrame, by_year: DataFrame
 ) -> DataFrame:
@@ -92,13 +104,9 @@ def headline_findings(
 
     A finding whose measure is null for every group has no row.
     """
-    findings = [
-        _headline("readmission_hotspot", readmission_hotspot(by_state), "percent"),
-        _headline("costliest_diagnosis", costliest_diagnosis(by_diagnosis), "dollars"),
-        _headline("best_provider_type", best_provider_type(by_provider_type), "percent"),
-        _headline("peak_payment_year", peak_payment_year(by_year), "millions"),
-    ]
-    return reduce(DataFrame.union, findings)
+    findings = full_findings(by_state, by_diagnosis, by_provider_type, by_year)
+    styles = ("percent", "dollars", "percent", "millions")
+    return reduce(DataFrame.union, map(_headline, findings, findings.values(), styles))
 
 
 def _headline(name: str, winner: DataFrame, style: str) -> DataFrame:

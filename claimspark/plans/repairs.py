@@ -1,30 +1,25 @@
 """Mending the faults in claims for which the right value is certain."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimspark.operators.joins import attach_drg, join_dimension
-from claimspark.schemas import CLAIMS
 from claimspark.sources.scratch import materialize
 
-_BLANKS = r"' \t '"
-
-# The standard spelling of each key: no outer blanks, capital letters, three-digit codes.
-STANDARD_SPELLING = {
-    "provider_id": f"upper(btrim(provider_id, {_BLANKS}))",
-    "drg_code": f"""repeat('0', 3 - length(btrim(drg_code, {_BLANKS})))
-                    || nullif(btrim(drg_code, {_BLANKS}), '')""",
-}
+# Space, tab and no-break space, as a Spark SQL string.
+_BLANKS = r"' \t\u00a0'"
+_KEYS = ("provider_id", "drg_code")
 _LABELS = ("drg_description", "diagnosis_category")
 
 
 def repair_claims(claims: DataFrame, providers: DataFrame, catalog: DataFrame) -> DataFrame:
     """All claims, with misspelled keys and wrong DRG labels put right.
 
-    An unknown provider id or DRG code is replaced only if its standard spelling is a known one.
-    A claim whose code is then in the catalog gets the catalog's labels. ``repaired_columns`` names
-    what changed, joined by commas, and is null if nothing did.
+    An unknown provider id or DRG code is replaced if exactly one known one differs from it only in
+    case, blanks or leading zeros. A claim whose code is then in the catalog gets the catalog's
+    labels. ``repaired_columns`` names what changed, joined by commas, and is null if nothing did.
     """
-    mended = [*STANDARD_SPELLING, *_LABELS]
+    mended = [*_KEYS, *_LABELS]
     rows = claims.selectExpr("*", f"struct({', '.join(mended)}) AS original")
     rows = _respell(_respell(rows, providers, "provider_id"), catalog, "drg_code")
     labels = catalog.selectExpr("drg_code", *(f"{label} AS listed_{label}" for label in _LABELS))
@@ -35,18 +30,25 @@ def repair_claims(claims: DataFrame, providers: DataFrame, catalog: DataFrame) -
             f"* EXCEPT ({', '.join(_LABELS)})",
             *(f"coalesce(listed_{label}, {label}) AS {label}" for label in _LABELS),
         )
-        .selectExpr(*CLAIMS.names, f"nullif(concat_ws(',', {changes}), '') AS repaired_columns")
+        .selectExpr(*claims.columns, f"nullif(concat_ws(',', {changes}), '') AS repaired_columns")
     )
 
 
 def _respell(claims: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """Only the few distinct odd spellings are looked up, so the claims meet a small table."""
+    bare = rf"regexp_replace(upper(translate({key}, {_BLANKS}, '')), r'^(\D*)0+(\d)', '$1$2') bare"
+    unambiguous = (
+        known.groupBy(F.expr(bare))
+        .agg(F.min(key).alias("standard"), F.count("*").alias("namesakes"))
+        .where("namesakes = 1")
+    )
     spellings = materialize(
-        claims.selectExpr(key, f"{STANDARD_SPELLING[key]} AS standard")
-        .where(f"{key} != standard")
+        claims.select(key)
         .distinct()
-        .join(known, key, "left_anti")
-        .join(known.selectExpr(f"{key} AS standard"), "standard", "left_semi")
+        .selectExpr(key, bare)
+        .join(unambiguous, "bare")
+        .where(f"{key} != standard")
+        .select(key, "standard")
     )
     return join_dimension(claims, spellings, [key], "left").selectExpr(
         f"* EXCEPT ({key}, standard)", f"coalesce(standard, {key}) AS {key}"

@@ -46,7 +46,12 @@ FLAT_COLUMNS = (
 
 def readmissions_by_state(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """Volume, 30-day readmission rate and mean payment per state, highest rate first."""
-    report = totals_by_attribute(claims, providers, "state").select(
+    return state_readmissions(totals_by_attribute(claims, providers, "state"))
+
+
+def state_readmissions(state_totals: DataFrame) -> DataFrame:
+    """The report ``readmissions_by_state``, from totals that are already per state."""
+    report = state_totals.select(
         "state",
         measure("total_claims"),
         measure("total_patients"),

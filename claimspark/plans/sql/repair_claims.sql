@@ -1,17 +1,23 @@
-WITH spelled AS (
-  SELECT *,
-         ' ' || chr(9) || chr(160) AS blanks,
-         upper(trim(provider_id, blanks)) AS tidy_id,
-         trim(drg_code, blanks) AS bare_code,
-         if(length(bare_code) IN (1, 2), lpad(bare_code, 3, '0'), bare_code) AS tidy_code
-  FROM claims
+WITH spellings AS (
+  SELECT kind, spelling, bool_or(is_known) AS is_known,
+         regexp_replace(upper(translate(spelling, ' ' || chr(9) || chr(160), '')),
+                        '^(\D*)0+(\d)', '\1\2') AS bare
+  FROM (SELECT 'id' AS kind, provider_id AS spelling, true AS is_known FROM providers
+        UNION SELECT 'id', provider_id, false FROM claims
+        UNION SELECT 'code', drg_code, true FROM drg_catalog
+        UNION SELECT 'code', drg_code, false FROM claims)
+  GROUP BY kind, spelling
+), mended AS (
+  SELECT odd.kind, odd.spelling, min(known.spelling) AS standard
+  FROM spellings AS odd JOIN spellings AS known USING (kind, bare)
+  WHERE known.is_known AND NOT odd.is_known
+  GROUP BY odd.kind, odd.spelling
+  HAVING count(*) = 1
 ), keyed AS (
-  SELECT *,
-         if(provider_id NOT IN (SELECT provider_id FROM providers)
-            AND tidy_id IN (SELECT provider_id FROM providers), tidy_id, provider_id) AS id,
-         if(drg_code NOT IN (SELECT drg_code FROM drg_catalog)
-            AND tidy_code IN (SELECT drg_code FROM drg_catalog), tidy_code, drg_code) AS code
-  FROM spelled
+  SELECT claims.*, coalesce(i.standard, provider_id) AS id, coalesce(d.standard, drg_code) AS code
+  FROM claims
+  LEFT JOIN mended AS i ON i.kind = 'id' AND i.spelling = provider_id
+  LEFT JOIN mended AS d ON d.kind = 'code' AND d.spelling = drg_code
 )
 SELECT claim_id,
        id AS provider_id,

@@ -57,6 +57,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(offsets, block).selectExpr("position + shift AS line_id", "file_name", "line")
 
 
+def is_skipped(schema: StructType) -> Column:
+    """Whether a line is empty or the header."""
+    return F.col("line").isin("", ",".join(schema.names))
+
+
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the typed columns of ``schema`` to each line, other than empty lines and headers.
 
@@ -65,7 +70,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     line = F.col("line")
     # Exploding a one-element array stops Catalyst from copying the split into every use of it.
-    records = lines.where(~line.isin("", ",".join(schema.names))).withColumn(
+    records = lines.where(~is_skipped(schema)).withColumn(
         "fields", F.explode_outer(F.array(_fields(line)))
     )
     texts = {field: f"nullif(get(fields, {index}), '')" for index, field in enumerate(schema)}

@@ -1,38 +1,64 @@
-"""Small metadata files on whichever file system Spark is configured for."""
+"""Single files and folders on whichever file system Spark is configured for."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# What Spark's writers put into an output folder.
+_WRITTEN_BY_SPARK = re.compile(r"_SUCCESS|part-\d+-[0-9a-f-]{36}.*")
+
+# Everything that this process has made. Nothing else is ever removed.
+_made_in_this_run: set[str] = set()
+
 
 class SharedPath:
     """A local, HDFS or object-store path, reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
+    def __truediv__(self, name: str) -> "SharedPath":
+        return SharedPath(self._spark, f"{self}/{name}")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """Sorted names of the entries of this folder; none if the folder does not exist."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted paths below this folder that match a glob pattern."""
+        entries = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return [entry.getPath().toString() for entry in entries]
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among this folder's entries that match a glob pattern."""
         matches = self._fs.globStatus(self._path.suffix(f"/{pattern}"))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def create(self, content: bytes) -> None:
         """Make the file appear complete or not at all. An existing file is never replaced."""
         pending = self._path.suffix(f".{uuid.uuid4().hex}.pending")
@@ -43,10 +69,49 @@ class SharedPath:
             stream.close()
         if self.exists() or not self._fs.rename(pending, self._path):
             raise FileExistsError(self._path.toString())
+        _made_in_this_run.add(str(self))
+
+    def move_over(self, target: "SharedPath") -> None:
+        """Make this file the content of ``target``, which may exist."""
+        jvm = self._spark._jvm
+        option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = self._spark.sparkContext._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
+        context = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+        files = context.getFileContext(self._fs.getUri(), self._fs.getConf())
+        self._fs.mkdirs(target._path.getParent())
+        files.rename(*(self._fs.makeQualified(side._path) for side in (self, target)), overwrite)
+
+    def make_folder(self) -> None:
+        """Create this folder, which must not exist yet."""
+        if self.exists():
+            raise FileExistsError(self._path.toString())
+        self._fs.mkdirs(self._path)
+        _made_in_this_run.add(str(self))
 
     def make_temporary_folder(self, prefix: str) -> str:
         """Create a uniquely named subfolder that is removed when the application ends."""
-        folder = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(folder)
-        self._fs.deleteOnExit(folder)
-        return folder.toString()
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        self._fs.deleteOnExit(folder._path)
+        return str(folder)
+
+    def remove_own(self) -> bool:
+        """Remove what this run has written here, and tell whether nothing is left.
+
+        A path from before this run stays, and so does a file that others put into a folder of ours.
+        """
+        path = self._fs.makeQualified(self._path)
+        while path is not None and path.toString() not in _made_in_this_run:
+            path = path.getParent()
+        if path is not None and self.exists():
+            self._remove_written(self._fs.getFileStatus(self._path))
+        return not self.exists()
+
+    def _remove_written(self, entry) -> bool:
+        path = entry.getPath()
+        if entry.isDirectory():
+            is_ours = all([self._remove_written(inner) for inner in self._fs.listStatus(path)])
+        else:
+            is_ours = _WRITTEN_BY_SPARK.fullmatch(path.getName()) or str(path) in _made_in_this_run
+        return bool(is_ours) and self._fs.delete(path, False)

@@ -32,11 +32,15 @@ class MissingTableError(FileNotFoundError):
 def scan(
     spark: SparkSession,
     path: str | list[str],
-    schema: StructType,
+    schema: StructType | None,
     file_format: str = "parquet",
-    **options: str,
+    **options: object,
 ) -> DataFrame:
-    """Read files under a declared schema, failing at once if they are not there."""
+    """Read files under a declared schema, failing at once if they are not there.
+
+    Without a schema the files speak for themselves, and all CSV columns are text. A CSV field may
+    hold line breaks, so one task reads a whole file; ``multiLine=False`` lets many tasks share it.
+    """
     reader = spark.read.options(**{**_READ_OPTIONS.get(file_format, {}), **options})
     try:
         rows = reader.load(path, format=file_format, schema=schema)
@@ -45,7 +49,7 @@ def scan(
             raise MissingTableError(str(path)) from None
         raise
     # Spark moves partition columns to the end.
-    return rows if rows.columns == schema.names else rows.select(schema.names)
+    return rows if schema is None or rows.columns == schema.names else rows.select(schema.names)
 
 
 def save(

@@ -25,3 +25,9 @@ def generate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many synthetic claims as the folder has real ones, priced from its catalog."""
     catalog, claims, providers = read_tables(spark, data_dir, "drg_catalog", "claims", "providers")
     return synthetic.generate_claims(catalog, claims.count(), providers.count())
+
+
+def generate_claims_for_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many synthetic claims as the folder has real ones, for its own providers."""
+    providers, catalog, claims = read_tables(spark, data_dir, "providers", "drg_catalog", "claims")
+    return synthetic.generate_claims_for(providers, catalog, claims.count())

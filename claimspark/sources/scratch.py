@@ -31,5 +31,6 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimspark-"))
+    this_machine = SharedPath(spark, f"file://{tempfile.gettempdir()}")
+    context.setCheckpointDir(this_machine.make_temporary_folder("claimspark"))
     return context.getCheckpointDir()

@@ -7,15 +7,16 @@ publishes one small JSON file that lists the folders of every table::
     <root>/000002-9f3c51d0/claims/discharge_year=2024/part-....parquet
     <root>/_editions/0000000002.json
 
-The file with the highest number is the current edition. Nothing is ever deleted or changed in
-place; ``Store.superseded_folders`` tells a retention policy what it may expire.
+The file with the highest number is the current edition. Nothing is changed in place. Changes to
+single rows are written beside their table and merged in when it is read, until they are many
+enough to be worth folding in. Only ``Store.expire`` removes anything.
 """
 
 import json
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 from itertools import groupby
@@ -23,8 +24,10 @@ from posixpath import basename, dirname
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimspark.operators.versions import latest_per_key
 from claimspark.session import run_together, small_table
 from claimspark.sources.files import SharedPath
 from claimspark.sources.formats import MissingTableError, save, scan
@@ -34,14 +37,24 @@ WRITTEN_ORDER = ("_metadata.file_name", "_metadata.row_index")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _EDITION_FOLDER = re.compile(r"(\d{6,})-[0-9a-f]{8}")
 
+# Changes are folded into their table at this share of its size, so that on average a change causes
+# a fixed multiple of its own size in rewriting. At this many folders they are merged into one.
+_FOLD_AT_SHARE = 0.5
+_MAX_CHANGE_FOLDERS = 32
+
 
 class TableFiles(NamedTuple):
-    """Where and how a table is stored. ``folders`` are relative to the root."""
+    """Where and how a table is stored. All folders are relative to the root.
+
+    ``changes`` hold rows that replace or remove those of ``folders`` with the same ``key``.
+    """
 
     folders: list[str]
     file_format: str
     partition_by: str | None
     schema: dict
+    key: str | None = None
+    changes: Sequence[str] = ()
 
 
 class Edition:
@@ -56,16 +69,36 @@ class Edition:
         return name in self.tables
 
     def paths(self, name: str) -> list[str]:
-        """The folders that hold the table's files."""
-        if name not in self:
-            raise MissingTableError(f"{self.root} named {name}")
-        return [f"{self.root}/{folder}" for folder in self.tables[name].folders]
+        """The folders that hold the table's files, and after them those of its changes."""
+        table = self._files(name)
+        return self._absolute([*table.folders, *table.changes])
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Scan a table under ``schema``, or else under the schema it was written with."""
-        paths = self.paths(name)
-        table = self.tables[name]
+        table = self._files(name)
         schema = schema or StructType.fromJson(table.schema)
+        rows = self._scan_folders(table, schema)
+        return _merged(rows, self._scan_changes(table), table.key) if table.changes else rows
+
+    def read_in_order(self, name: str) -> DataFrame:
+        """An unpartitioned Parquet table in the row order that it was written in."""
+        return self.read(name).orderBy(*WRITTEN_ORDER)
+
+    def _files(self, name: str) -> TableFiles:
+        if name not in self:
+            raise MissingTableError(f"{self.root} named {name}")
+        return self.tables[name]
+
+    def _absolute(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self.root}/{folder}" for folder in folders]
+
+    def _scan_changes(self, table: TableFiles) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        schema.add("_is_removed", "boolean").add("_turn", "long")
+        return scan(self.spark, self._absolute(table.changes), schema)
+
+    def _scan_folders(self, table: TableFiles, schema: StructType) -> DataFrame:
+        paths = self._absolute(table.folders)
         if not paths:
             return small_table(self.spark, [], schema)
         if not table.partition_by:
@@ -76,10 +109,6 @@ class Edition:
         ]
         return reduce(DataFrame.union, scans)
 
-    def read_in_order(self, name: str) -> DataFrame:
-        """An unpartitioned Parquet table in the row order that it was written in."""
-        return self.read(name).orderBy(*WRITTEN_ORDER)
-
 
 class Draft(Edition):
     """The next edition while it is being written. It can read back what it wrote."""
@@ -88,6 +117,7 @@ class Draft(Edition):
         super().__init__(base.spark, base.root, base.number + 1)
         self._folder = f"{self.number:06d}-{uuid.uuid4().hex[:8]}"
         self._writes: Counter[str] = Counter()
+        SharedPath(self.spark, f"{self.root}/{self._folder}").make_folder()
 
     def write(
         self,
@@ -127,13 +157,56 @@ class Draft(Edition):
 
     def replace_partitions(self, name: str, df: DataFrame, values: Iterable[int | None]) -> None:
         """Swap the partitions with these values for ``df``; one that ``df`` lacks goes away."""
+        self.fold_changes(name)
         old = self.tables[name]
         replaced = {f"{old.partition_by}={_NULL_PARTITION if v is None else v}" for v in values}
         self.write(name, df, old.file_format, old.partition_by)
         self.tables[name].folders.extend(f for f in old.folders if basename(f) not in replaced)
 
+    def amend(self, name: str, df: DataFrame, key: str, is_removed: str = "false") -> None:
+        """Add or replace the rows of ``df``, one per ``key``, or remove those ``is_removed`` marks.
+
+        Only ``df`` is written, unless the table's changes have grown enough to be folded in.
+        """
+        table = self._files(name)._replace(key=key)
+        folder, earlier = f"{name}.changes", list(table.changes)
+        if len(earlier) >= _MAX_CHANGE_FOLDERS:
+            latest = latest_per_key(self._scan_changes(table), [key], ["_turn"])
+            earlier = self._save(folder, latest.withColumn("_turn", F.expr("0L"))).folders
+        columns = StructType.fromJson(table.schema).names
+        marks = f"({is_removed}) IS TRUE AS _is_removed", f"{len(earlier)}L AS _turn"
+        changes = df.selectExpr(*columns, *marks)
+        self.tables[name] = table._replace(changes=earlier + self._save(folder, changes).folders)
+        if self._size(self.tables[name].changes) > _FOLD_AT_SHARE * self._size(table.folders):
+            self.fold_changes(name)
+
+    def fold_changes(self, name: str) -> None:
+        """Rewrite the partitions that changed rows leave or enter, so that reads need no merge."""
+        table = self._files(name)
+        if not table.changes:
+            return
+        merged, changes = self.read(name), self._scan_changes(table)
+        self.tables[name] = table._replace(changes=())
+        if not table.partition_by:
+            self.write(name, merged, table.file_format)
+            return
+        part = F.col(table.partition_by)
+        left = self.read(name).join(changes, table.key, "left_semi").select(part)
+        touched = left.union(changes.where("NOT _is_removed").select(part)).distinct()
+        # There are no more of these than the edition lists folders.
+        values = [value for (value,) in touched.collect()]
+        is_touched = F.when(part.isNull(), None in values).otherwise(part.isin(values))
+        self.replace_partitions(name, merged.where(is_touched), values)
+
+    def _size(self, folders: Iterable[str]) -> int:
+        return sum(SharedPath(self.spark, path).size() for path in self._absolute(folders))
+
     def _save(
-        self, name: str, df: DataFrame, file_format: str, partition_by: str | None
+        self,
+        name: str,
+        df: DataFrame,
+        file_format: str = "parquet",
+        partition_by: str | None = None,
     ) -> TableFiles:
         self._writes[name] += 1
         repeat = f".{self._writes[name]}" if self._writes[name] > 1 else ""
@@ -173,6 +246,8 @@ class Store(Edition):
         yield draft
         tables = {name: files._asdict() for name, files in draft.tables.items()}
         listing = json.dumps({"tables": tables, "notes": draft.notes}, indent=1)
+        if self._was_expired():
+            raise FileExistsError(f"{self.root} has a later edition than {self.number}.")
         self._listing_file(draft.number).create(listing.encode())
         self.number, self.tables, self.notes = draft.number, draft.tables, draft.notes
 
@@ -203,5 +278,44 @@ class Store(Edition):
                 unused.extend(unused_under(f"{self.root}/{entry}"))
         return unused
 
+    def expire(self) -> list[str]:
+        """Drop replaced and removed rows from disk, and return the superseded folders that stay.
+
+        Changes are folded in first, so no current file holds such a row. Then superseded folders
+        and edition files are removed, as far as this run wrote them. Those of earlier runs, and
+        files of others, stay for a retention policy to decide on. The current tables are readable
+        throughout, but a reader that still scans an earlier edition fails.
+        """
+        if amended := [name for name, table in self.tables.items() if table.changes]:
+            with self.new_edition() as draft:
+                for name in amended:
+                    draft.fold_changes(name)
+        folders = self.superseded_folders()
+        staying = [folder for folder in folders if not SharedPath(self.spark, folder).remove_own()]
+        for listing in SharedPath(self.spark, f"{self.root}/_editions").matches("*.json"):
+            number = int(basename(listing).removesuffix(".json"))
+            if number >= self.number or not self._listing_file(number).remove_own():
+                break
+        return staying
+
+    def read_all_files(self, name: str) -> DataFrame:
+        """Every row of a Parquet table that is on disk, whether or not an edition lists it."""
+        schema = StructType.fromJson(self._files(name).schema)
+        folders = SharedPath(self.spark, self.root).matches(f"[0-9]*-*/{{{name},{name}.*}}")
+        return scan(self.spark, folders, schema, recursiveFileLookup=True)
+
+    def _was_expired(self) -> bool:
+        """Edition files expire oldest first, so while this one is there, so is its successor."""
+        if self.number:
+            return not self._listing_file(self.number).exists()
+        return bool(SharedPath(self.spark, f"{self.root}/_editions").last_name("*.json"))
+
     def _listing_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_editions/{number:010d}.json")
+
+
+def _merged(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """While the changed keys fit a broadcast, ``rows`` are not shuffled."""
+    entering = latest_per_key(changes, [key], ["_turn"]).where("NOT _is_removed")
+    staying = rows.join(changes.select(key), key, "left_anti")
+    return staying.select(rows.columns).union(entering.select(rows.columns))

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from claimspark.functions.draws import DEFAULT_SEED, Integer, Pick, Real
 from claimspark.functions.labels import format_id, format_label
 from claimspark.operators.pricing import complete_drafts
+from claimspark.operators.running import row_number, with_running
 from claimspark.operators.sampling import seeded_draws
 from claimspark.schemas import PROVIDERS, conform
 from claimspark.sources.catalog import catalog_values
+from claimspark.sources.scratch import materialize
 
 # The values from which synthetic rows are drawn, each uniformly.
 PROVIDER_DRAWS = {
@@ -51,18 +53,34 @@ def generate_claims(
     A provider's type depends only on the seed and its ordinal, so it is drawn again for each
     claim and no join or shuffle with the providers is needed.
     """
+    drafts = _drafts(catalog, count, provider_count, seed)
+    named = drafts.withColumn("provider_id", _provider_id(F.col("provider_no")))
+    return complete_drafts(seeded_draws(named, "provider_no", seed, PROVIDER_DRAWS), catalog)
+
+
+def generate_claims_for(
+    providers: DataFrame, catalog: DataFrame, count: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Priced claims ``C00001`` onward for any table of providers; none if a table is empty.
+
+    Providers are numbered in the order of their ids, so the order of their rows does not matter.
+    """
+    types = providers.select("provider_id", "provider_type")
+    numbered = materialize(with_running(types, [], types.columns, provider_no=row_number()))
+    provider_count = numbered.count()
+    can_draw = provider_count and not catalog.isEmpty()
+    drafts = _drafts(catalog, count if can_draw else 0, provider_count, seed)
+    return complete_drafts(drafts.join(numbered, "provider_no"), catalog)
+
+
+def _drafts(catalog: DataFrame, count: int, provider_count: int, seed: int) -> DataFrame:
+    """Unpriced claims, each with a ``provider_no`` from 1."""
     codes = catalog_values(catalog, "drg_code")
     if count > 0 and (provider_count < 1 or not codes):
         raise ValueError("Claims need at least one provider and one DRG to draw from.")
     choices = {"provider_no": Integer(1, provider_count), "drg_code": Pick(codes)}
-    ordinals = _ordinals(catalog.sparkSession, count)
-    drafts = seeded_draws(ordinals, "id", seed, choices | DRAFT_DRAWS).withColumns(
-        {
-            "claim_id": format_id("C", ordinals.id, width=5),
-            "provider_id": _provider_id(F.col("provider_no")),
-        }
-    )
-    return complete_drafts(seeded_draws(drafts, "provider_no", seed, PROVIDER_DRAWS), catalog)
+    drawn = seeded_draws(_ordinals(catalog.sparkSession, count), "id", seed, choices | DRAFT_DRAWS)
+    return drawn.withColumn("claim_id", format_id("C", drawn.id, width=5))
 
 
 def _ordinals(spark: SparkSession, count: int) -> DataFrame:

@@ -1,23 +1,27 @@
 """Reading the input tables by name, under their declared schemas."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.schemas import TABLE_SCHEMAS
-from claimspark.sources.formats import FILE_FORMATS, scan
-from claimspark.sources.sqlite import scan_sqlite
+from claimspark.sources.formats import scan
 from claimspark.sources.store import Store
 
-INPUT_FORMATS = (*FILE_FORMATS, "sqlite")
-
 
-def scan_claims(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Claims from a file or folder in one of ``INPUT_FORMATS``."""
-    return _scan_input(spark, "claims", path, file_format)
+def scan_claims(
+    spark: SparkSession, path: str, file_format: str = "parquet", **options: object
+) -> DataFrame:
+    """Claims from a file or folder; see ``formats.scan``."""
+    return scan(spark, path, TABLE_SCHEMAS["claims"], file_format, **options)
 
 
-def scan_providers(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Providers from a file or folder in one of ``INPUT_FORMATS``."""
-    return _scan_input(spark, "providers", path, file_format)
+def scan_providers(
+    spark: SparkSession, path: str, file_format: str = "parquet", **options: object
+) -> DataFrame:
+    """Providers from a file or folder; see ``formats.scan``."""
+    return scan(spark, path, TABLE_SCHEMAS["providers"], file_format, **options)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -39,7 +43,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[0]
 
 
-def _scan_input(spark: SparkSession, name: str, path: str, file_format: str) -> DataFrame:
-    if file_format == "sqlite":
-        return scan_sqlite(spark, path, name, TABLE_SCHEMAS[name])
-    return scan(spark, path, TABLE_SCHEMAS[name], file_format)
+def files_fingerprint(*tables: DataFrame) -> str:
+    """A text that changes when a file under these tables is added, removed or written again."""
+    files = [file for table in tables for file in table.inputFiles()]
+    listing = tables[0].sparkSession.read.load(list(map(_as_pattern, files)), format="binaryFile")
+    digest = "concat_ws(':', count(*), bit_xor(xxhash64(path, length, modificationTime)))"
+    return listing.selectExpr(digest).first()[0]
+
+
+def _as_pattern(uri: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

@@ -70,9 +70,11 @@ def publish_each_batch(
     The edition notes its batch, so one that Spark runs again after a crash is not applied twice.
     Batch numbers mean something only within one checkpoint, so a store serves a single stream.
     """
+    store: Store | None = None
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, out_dir)
+        nonlocal store
+        store = store or Store(batch.sparkSession, out_dir)
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         last_query_id, last_batch_id = store.notes.get("last_batch", (query_id, -1))
         if query_id != last_query_id:

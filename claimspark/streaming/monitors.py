@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimspark.functions.aggregates import group_total, pooled_rate, weighted_total
-from claimspark.jobs.live_summary import update_provider_totals
-from claimspark.operators.versions import IS_LATE
-from claimspark.plans.reports import readmissions_by_state
+from claimspark.operators.totals import signed_totals, totals_by, totals_by_attribute
+from claimspark.operators.versions import CLAIM_VERSION, IS_LATE
+from claimspark.plans.reports import state_readmissions
+from claimspark.schemas import AMOUNT_COLUMNS
 from claimspark.sources.store import Draft
 from claimspark.streaming.feed import first_deliveries, publish_each_batch
 
@@ -20,16 +21,42 @@ def track_state_readmissions(
 ) -> list[DataStreamWriter]:
     """Keep ``readmissions_by_state`` current for the latest version of every claim in the feed.
 
-    A streaming aggregate cannot take a row back, so each batch subtracts the versions that it
-    displaces from stored totals; see ``jobs.live_summary``.
+    The stream's state holds the versions of each claim. A batch reads those of its own claims only,
+    takes back what it displaces, and adds the difference to one row of totals per state. So its
+    cost does not grow with the feed's history. ``providers`` must stay the same across restarts.
     """
 
-    def update(draft: Draft, batch: DataFrame) -> None:
-        update_provider_totals(draft, batch)
-        report = readmissions_by_state(draft.read("provider_totals"), providers)
-        draft.write("readmissions_by_state", report)
-
-    return [publish_each_batch(messages, out_dir, "readmissions_by_state", update)]
+    def update(draft: Draft, corrections: DataFrame) -> None:
+        terms = signed_totals(corrections, "sign", "provider_id")
+        totals = totals_by_attribute(terms, providers, "state")
+        if "state_totals" in draft:
+            totals = totals_by(totals.unionByName(draft.read("state_totals")), "state")
+        draft.write("state_totals", totals.where("claims > 0").coalesce(1))
+        draft.write("readmissions_by_state", state_readmissions(draft.read("state_totals")))
+
+    writer = publish_each_batch(_corrections(messages), out_dir, "readmissions_by_state", update)
+    return [writer.outputMode("update")]
+
+
+def _corrections(messages: DataFrame) -> DataFrame:
+    """For each claim of a batch, its latest version with ``sign`` 1 and the one before with -1."""
+    counted = ("is_void", "provider_id", "total_discharges", "readmitted_30day", *AMOUNT_COLUMNS)
+    version = F.struct(*CLAIM_VERSION, *counted).alias("version")
+    # In a stream, the current time is that of the batch, even when the batch is run again.
+    delivery = F.struct(version, F.current_timestamp().alias("batch"))
+    return (
+        messages.where("claim_id IS NOT NULL")
+        .select("claim_id", delivery.alias("delivery"))
+        .groupBy("claim_id")
+        .agg(F.collect_set("delivery").alias("seen"))
+        .selectExpr(
+            "array_max(seen.version) AS latest",
+            "array_max(filter(seen, one -> one.batch != current_timestamp()).version) AS displaced",
+        )
+        .selectExpr("stack(2, 1, latest, -1, displaced) AS (sign, version)")
+        .where("NOT version.is_void")
+        .select("sign", "version.*")
+    )
 
 
 def track_daily_intake(messages: DataFrame, out_dir: str) -> list[DataStreamWriter]:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimspark.session import estimated_bytes, shuffle_partitions
 from claimspark.sources.scratch import scratch_folder
 from claimspark.sources.store import Store
 from claimspark.sources.tables import read_tables
@@ -9,6 +10,8 @@ from claimspark.streaming import landing, monitors
 from claimspark.streaming.feed import read_appended
 from claimspark.streaming.replay import StreamingJob, replay
 
+_PARTITION_BYTES = 512 * 1024
+
 
 def stream_ingest_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every claim message exactly once, with its date of receipt."""
@@ -49,5 +52,7 @@ def stream_rolling_readmissions(spark: SparkSession, data_dir: str) -> DataFrame
 def _replayed(spark: SparkSession, data_dir: str, job: StreamingJob, *static_tables: str) -> str:
     feed, *tables = read_tables(spark, data_dir, "claim_feed", *static_tables)
     out_dir = scratch_folder(spark, "stream")
-    replay(feed, job, out_dir, *tables)
+    # This checkpoint is never resumed with a larger feed, so a small feed can do with few parts.
+    partitions = min(shuffle_partitions(spark), estimated_bytes(feed) // _PARTITION_BYTES + 1)
+    replay(feed, job, out_dir, *tables, partitions=partitions)
     return out_dir

@@ -6,26 +6,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from claimspark.session import estimated_bytes, shuffle_partitions
 from claimspark.sources.scratch import scratch_folder
 from claimspark.streaming.feed import read_feed, start, wait_for
 
 StreamingJob = Callable[..., list[DataStreamWriter]]
 
-_PARTITION_BYTES = 512 * 1024
 
-
-def replay(archive: DataFrame, job: StreamingJob, out_dir: str, *tables: DataFrame) -> None:
+def replay(
+    archive: DataFrame,
+    job: StreamingJob,
+    out_dir: str,
+    *tables: DataFrame,
+    partitions: int | None = None,
+) -> None:
     """Run ``job(stream, out_dir, *tables)`` over the archive, in three batches by time of receipt.
 
     The job is stopped before the last batch and takes it up from its checkpoint, so a replay also
-    shows that the checkpoint it leaves behind is one the job can resume from.
+    shows that the checkpoint it leaves behind is one the job can resume from. That checkpoint
+    splits the state into ``partitions`` for good, by default the session's shuffle partitions.
     """
     spark = archive.sparkSession
     inbox = scratch_folder(spark, "inbox")
     *earlier, last = _thirds_by_receipt(archive)
-    # Spark cannot merge the partitions of a stateful stream, so a small archive gets few.
-    partitions = min(shuffle_partitions(spark), estimated_bytes(archive) // _PARTITION_BYTES + 1)
 
     def start_job(every: str | None = None) -> list[StreamingQuery]:
         return start(spark, job(read_feed(spark, inbox), out_dir, *tables), every, partitions)

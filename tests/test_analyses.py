@@ -5,6 +5,7 @@ import pytest
 from claimspark.plans import (
     changes,
     charges,
+    episodes,
     feed_health,
     markets,
     readmissions,
@@ -12,6 +13,7 @@ from claimspark.plans import (
     rollups,
     trends,
 )
+from claimspark.session import small_table
 from tests.builders import change, claim, day, drg, message, provider, table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -153,6 +155,33 @@ def test_only_keys_that_become_known_are_repaired(spark):
     )
 
 
+def test_leading_zeros_are_mended_where_exactly_one_known_key_fits(spark):
+    keys = [("P77", "0470"), ("P00077", "470"), ("P8", "47"), ("P08", "4700")]
+    known = table(spark, "providers", map(provider, ["P0077", "P08", "P008"]))
+    catalog = table(spark, "drg_catalog", [drg("470")])
+    claims = claims_of(spark, "provider_id drg_code", *keys)
+    repaired = repairs.repair_claims(claims, known, catalog)
+    mended = rows_of(repaired.orderBy("claim_id").select("provider_id", "drg_code"))
+    assert mended == [("P0077", "470"), ("P0077", "470"), *keys[2:]]
+
+
+def test_stays_that_share_a_day_are_one_episode(spark):
+    def on(*days):
+        return [day(number).date() for number in days]
+
+    stays = [(5, 1, 0, 9), (3, 1, 1, 2), (4, 1, 1, 2), (6, 1, 9, 10), (7, 1, 11, 11)]
+    stays += [(8, 1, 41, 41), (9, 1, 72, 72), (1, 2, 5, 5), (2, None, 5, 5)]
+    schema = "stay_id long, patient_id long, admitted_on date, discharged_on date"
+    dated = small_table(spark, [(*stay[:2], *on(*stay[2:])) for stay in stays], schema)
+    assert sorted(rows_of(episodes.derive_readmissions(dated))) == [
+        (1, 2, 1, *on(5, 5), None, 0),
+        (3, 1, 4, *on(0, 10), 1, 1),
+        (7, 1, 1, *on(11, 11), 30, 1),
+        (8, 1, 1, *on(41, 41), 31, 0),
+        (9, 1, 1, *on(72, 72), None, 0),
+    ]
+
+
 def test_redeliveries_are_told_from_resends(spark):
     first = message(1, "C1")
     resent = first | {"message_id": 2, "received_at": day(1.5)}

@@ -3,7 +3,7 @@
 from claimspark.cli import main
 from claimspark.schemas import CLAIMS
 from claimspark.sources.store import Store
-from tests.builders import change, claim, message, provider, write_folder
+from tests.builders import change, claim, drg, message, provider, write_folder
 
 
 def test_generate_report_and_export(spark, tmp_path, capsys):
@@ -33,6 +33,7 @@ def test_load_correct_and_ask(spark, tmp_path, capsys):
     main(["upsert", store, f"--data={data}"])
     main(["sql", store, f"--out={tmp_path}/results", f"--script={script}"])
     main(["tables", store])
+    main(["compact", store])
 
     printed = capsys.readouterr().out
     for expected in ("Applied months: 2025-01", "FROM_FEED", "superseded:"):
@@ -67,6 +68,18 @@ def test_ingest_delivered_files(spark, tmp_path):
     assert output.read("rejected_claim_lines").first()[:3] == (3, "delivery.csv", "TRAILER")
 
 
+def test_deliver_files_into_a_store(spark, tmp_path, capsys):
+    data = write_folder(tmp_path / "in", drg_catalog=[drg("070")])
+    (tmp_path / "claims.csv").write_text("NEW,P9,70,a,b,1,4,3,2,0,85+,2024\n")
+    (tmp_path / "providers.csv").write_text("P9,Mercy,OH,Specialty,50\n")
+    store = f"--store={tmp_path}/store"
+    main(["generate", store, "--claims=10"])
+    files = [f"--{name}={tmp_path}/{name}.csv" for name in ("claims", "providers")]
+    main(["deliver", store, *files, f"--catalog={data}/drg_catalog.parquet"])
+    assert "claims.csv| loaded|" in capsys.readouterr().out
+    assert Store(spark, f"{tmp_path}/store").read("claims").count() == 11
+
+
 def test_a_missing_store_is_a_clear_error(spark, tmp_path, capsys):
     assert main(["report", f"--store={tmp_path}/nothing", f"--out={tmp_path}/out"]) == 1
     assert f"{tmp_path}/nothing" in capsys.readouterr().err

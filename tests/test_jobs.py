@@ -2,15 +2,19 @@
 
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pandas as pd
 import pytest
 
-from claimspark.jobs import corrections, export, ingest, load, message_log, refresh
-from claimspark.jobs.live_summary import LiveStateSummary
-from claimspark.jobs.report_suite import run_report_suite
+from claimspark.jobs import corrections, deliveries, export, ingest, load, message_log, refresh
+from claimspark.jobs.live_summary import LiveStateSummary, refresh_state_summary
+from claimspark.jobs.queries import republish_outputs
+from claimspark.jobs.report_suite import SharedTotals, run_report_suite
 from claimspark.jobs.sql_script import STANDARD_REPORTS, run_sql, run_sql_script, split_statements
 from claimspark.plans import queries, reports
+from claimspark.schemas import CLAIMS
+from claimspark.sources import outlet
 from claimspark.sources.formats import MissingTableError
 from claimspark.sources.store import Store
 from claimspark.sources.tables import read_tables
@@ -19,6 +23,7 @@ from tests.builders import (
     change,
     claim,
     day,
+    drg,
     lines,
     message,
     provider,
@@ -74,7 +79,7 @@ def test_a_bad_key_in_either_table_leaves_the_store_alone(spark, tmp_path, claim
 
 def test_the_suite_publishes_what_the_single_reports_return(spark, awkward_dir, tmp_path):
     output = run_report_suite(spark, awkward_dir, str(tmp_path))
-    assert len(output.tables) == 10
+    assert len(output.tables) == 14
     for name in set(output.tables) - {"findings"}:
         alone = getattr(queries, name)(spark, awkward_dir)
         assert rows_of(output.read_in_order(name)) == rows_of(alone)
@@ -118,12 +123,90 @@ def test_a_new_script_replaces_all_results_of_the_last(spark, awkward_dir, tmp_p
     assert rows_of(output.read("statement_2")) == [(25, 25)]
 
 
+def test_any_valid_query_can_be_delivered(spark, awkward_dir, tmp_path):
+    script = "SELECT 1 a, 2 a, 3 a_2; SELECT make_interval(1, 2) `x.y`, NULL n, array(NULL) l"
+    output = run_sql_script(spark, awkward_dir, str(tmp_path), script)
+    assert [output.read(name).first().asDict() for name in output.tables] == [
+        {"a": 1, "a_2_2": 2, "a_2": 3},
+        {"x.y": "1 years 2 months", "n": None, "l": "[null]"},
+    ]
+
+
+def test_a_rerun_replaces_the_outputs_where_they_are(scattered, awkward_dir, tmp_path):
+    out = tmp_path / "out"
+    export.publish_outputs(scattered, awkward_dir, str(out))
+    foreign = [out / "csv" / "dashboard.txt", out / "csv" / "claims_flat" / "_notes.txt"]
+    for file in foreign:
+        file.write_text("not the export's")
+    smaller = write_folder(tmp_path / "in", claims=[claim("NEW")], providers=[provider("P1")])
+    export.publish_outputs(scattered, smaller, str(out))
+
+    def found(folder: str, read) -> dict[str, pd.DataFrame]:
+        parts = {t.name: sorted(t.glob("part*")) for t in (out / folder).iterdir() if t.is_dir()}
+        assert all(len(files) == 1 for name, files in parts.items() if "flat" not in name.lower())
+        return {n: pd.concat(filter(len, map(read, files))) for n, files in parts.items()}
+
+    csv, bundle = found("csv", pd.read_csv), found("bundle", pd.read_parquet)
+    assert {name: len(rows) for name, rows in (csv | bundle).items()} == dict.fromkeys(
+        [*export.SHEET_NAMES, *export.SHEET_NAMES.values()], 1
+    )
+    assert [*csv["claims_flat"].claim_id, *bundle["Claims_Flat"].claim_id] == ["NEW", "NEW"]
+    findings = found("findings", pd.read_csv)
+    assert {name: rows.values.tolist() for name, rows in findings.items()} == {
+        "readmission_hotspot": [["OH", 10.0, 10.0]],
+        "costliest_diagnosis": [["Bones", 300.0, 100.0, 200.0]],
+        "best_provider_type": [["Specialty", 10.0]],
+        "peak_payment_year": [[2023, 0.0]],
+    }
+    assert all(file.read_text() == "not the export's" for file in foreign)
+
+
+def test_an_export_that_fails_or_meets_a_foreign_part_changes_nothing(spark, tmp_path):
+    export.export_csv({"a": spark.range(1)}, str(tmp_path))
+    (tmp_path / "b").mkdir()
+    (tmp_path / "b" / "part-00000.csv").write_text("not the export's")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        export.export_csv({"a": spark.range(5).selectExpr("1 div id AS id")}, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        export.export_csv({"a": spark.range(5), "b": spark.range(5)}, str(tmp_path))
+    assert rows_of(outlet.Outlet(spark, str(tmp_path)).read("a")) == [(0,)]
+    assert (tmp_path / "b" / "part-00000.csv").read_text() == "not the export's"
+
+
+def test_republishing_shows_readers_only_the_corrected_claims(spark, tmp_path):
+    data_dir = write_folder(
+        tmp_path,
+        claims=[claim("C1"), claim("C2", discharge_year=2019)],
+        providers=[provider("P1")],
+        claim_feed=[message(1, "C1", total_discharges=7), message(2, "C2", is_void=True)],
+    )
+    audit = {row[:2]: row[2:] for row in rows_of(republish_outputs(spark, data_dir))}
+    assert len(audit) == 16
+    assert audit["csv", "claims_flat"][:4] == audit["bundle", "By_Year"][:4] == (2, 1, 20, 7)
+    hotspot_columns = "state,readmission_rate_pct,mean_rate"
+    assert audit["findings", "readmission_hotspot"] == (1, 1, None, None, hotspot_columns)
+
+
+def test_a_refresh_adds_up_once_and_sorts_once(spark, awkward_dir, tmp_path, monkeypatch):
+    def save_and_note(df, path, *settings):
+        if path.lower().endswith("claims_flat"):
+            flat_plans.append(df._jdf.queryExecution().optimizedPlan().collectLeaves().toString())
+        save(df, path, *settings)
+
+    flat_plans, save, add_up = [], outlet.save, Mock(wraps=SharedTotals.of)
+    monkeypatch.setattr(outlet, "save", save_and_note)
+    monkeypatch.setattr(SharedTotals, "of", add_up)
+    refresh.Refresh(spark, str(tmp_path)).run(awkward_dir)
+    assert add_up.call_count == 1
+    assert [plan.startswith("List(InMemoryRelation") for plan in flat_plans] == [True, True]
+
+
 def test_csv_files_have_headers_and_keep_the_order_across_parts(scattered, awkward_dir, tmp_path):
     export.export_csv({"claims_flat": scattered.range(5)}, str(tmp_path))
     output = export.export_csv(export.bi_tables(scattered, awkward_dir), str(tmp_path))
     records = {}
     for name in export.SHEET_NAMES:
-        parts = sorted(Path(*output.paths(name)).glob("*.csv"))
+        parts = sorted(Path(tmp_path, name).glob("*.csv"))
         records[name] = pd.concat(pd.read_csv(part, dtype=str) for part in parts)
 
     assert rows_of(export.export_manifest(output)) == [(n, len(r)) for n, r in records.items()]
@@ -179,6 +262,72 @@ def test_no_line_or_claim_is_lost_between_table_and_quarantine(spark, awkward_di
     assert Counter(rows_of(both)) == Counter(rows_of(claims))
 
 
+def test_every_delivered_line_has_its_outcome_and_a_reload_adds_nothing(spark, tmp_path):
+    # A deliberately faulty delivery, made up for the test.
+    record = "{},{},70,,,{},300,200,100,1,85+,2024".format
+    delivery = {
+        ",".join(CLAIMS.names): "skipped",
+        "": "skipped",
+        "TRAILER": "field_count",
+        record("", "P1", 2): "no_key",
+        record("C2", "P1", -4): "no_discharges,readmissions_out_of_range",
+        record("C2", " p02", 8): "loaded",
+        record("C2", "P1", 16): "repeated_key",
+        record("C1", "P1", 32): "repeated_key",
+        record("C3", "P9", 64): "loaded",
+    }
+    store = loaded_store(spark, tmp_path, [claim("C1")])
+    inputs = [
+        table(spark, "claim_csv", lines(delivery)),
+        table(spark, "provider_csv", lines(["P1,Mercy,MA,A,1", "P2,New,NY,A,2", "P2,Too,OH,A,3"])),
+        table(spark, "drg_catalog", [drg("070")]),
+    ]
+    assert sorted(row[1:] for row in rows_of(deliveries.load_deliveries(store, *inputs))) == [
+        ("loaded", 1, 8),
+        ("loaded_orphan", 1, 64),
+        ("malformed", 1, None),
+        ("no_key", 1, 2),
+        ("repeated_key", 2, 48),
+        ("skipped", 2, None),
+        ("unsound", 1, -4),
+    ]
+    refused = {line: why for line, why in delivery.items() if why not in ("skipped", "loaded")}
+    assert dict(stored(store, "rejected_claim_lines", "line", "reason")) == refused
+
+    deliveries.load_deliveries(store, *inputs)
+    assert stored(store, "claims", "claim_id", "provider_id", "drg_code", "total_discharges") == [
+        ("C1", "P1", "470", 10),
+        ("C2", "P2", "070", 8),
+        ("C3", "P9", "070", 64),
+    ]
+    assert stored(store, "providers", "provider_id", "state") == [("P1", "MA"), ("P2", "NY")]
+    assert stored(store, "rejected_provider_lines", "line_id") == [(3,)]
+
+
+def test_a_small_batch_writes_only_its_own_rows(spark, sample_dir, tmp_path):
+    load.replace_tables(*read_tables(spark, sample_dir, "claims", "providers"), str(tmp_path))
+    store, before = Store(spark, str(tmp_path)), set(tmp_path.rglob("*.parquet"))
+    one_per_year = store.read("claims").dropDuplicates(["discharge_year"])
+    ids = [row.claim_id for row in one_per_year.collect()]
+    batch = [message(n, claim_id, total_discharges=12345) for n, claim_id in enumerate(ids)]
+    corrections.upsert_batch(store, table(spark, "claim_feed", batch))
+
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert sum(len(pd.read_parquet(file)) for file in written) == 2 * len(batch)
+    assert store.read("claims").where("total_discharges = 12345").count() == len(batch)
+
+
+def test_a_batch_applied_again_after_expiry_revives_nothing(spark, tmp_path):
+    store = loaded_store(spark, tmp_path, [claim("C1"), claim("C2")])
+    older = [message(1, "C1", at=1), message(2, "C2", at=1, total_discharges=1)]
+    newer = [message(3, "C1", at=2, is_void=True), message(4, "C2", at=2, total_discharges=2)]
+    for batch in (older + newer, older):
+        corrections.upsert_batch(store, table(spark, "claim_feed", batch))
+        assert store.expire() == []
+        on_disk = store.read_all_files("claims").select("claim_id", "total_discharges")
+        assert rows_of(on_disk) == [("C2", 2)]
+
+
 def test_late_and_repeated_messages_change_nothing(spark, tmp_path):
     claims = [claim("C1"), claim("C2", discharge_year=None), claim("C3", discharge_year=2019)]
     store = loaded_store(spark, tmp_path, claims)
@@ -286,3 +435,11 @@ def test_the_live_summary_takes_back_what_it_counted(spark, tmp_path):
     for batch in (moves, [change(9, "P1", 1, state="NY"), *moves]):
         summary.apply_provider_changes(table(spark, "provider_feed", batch))
         assert volumes() == [("MA", 1, None), ("OH", 1, 10)]
+
+
+def test_the_summary_starts_anew_when_a_plain_folder_changes(spark, tmp_path):
+    for count in (1, 3):
+        claims = [claim(f"C{number}") for number in range(count)]
+        data_dir = write_folder(tmp_path / "in put", claims=claims, providers=[provider("P1")])
+        summary = refresh_state_summary(spark, data_dir, data_dir, f"{tmp_path}/out")
+        assert summary.read().first().total_claims == count

@@ -3,8 +3,6 @@
 import csv
 import math
 import random
-import sqlite3
-from contextlib import closing
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,13 +10,13 @@ import pytest
 
 from claimspark.schemas import PROVIDERS
 from claimspark.session import small_table
+from claimspark.sources import files
 from claimspark.sources.catalog import drg_catalog
 from claimspark.sources.csv_lines import malformed, parse_lines, read_lines
 from claimspark.sources.formats import MissingTableError, save
 from claimspark.sources.scratch import materialize, scratch_folder
-from claimspark.sources.sqlite import scan_sqlite
 from claimspark.sources.store import Store
-from claimspark.sources.synthetic import generate_claims, generate_providers
+from claimspark.sources.synthetic import generate_claims, generate_claims_for, generate_providers
 from claimspark.sources.tables import read_table, scan_claims, scan_providers
 from tests.builders import claim, lines, provider, table
 from tests.comparing import assert_same_rows, rows_of
@@ -58,6 +56,62 @@ def test_replaced_partitions_are_kept_on_disk_and_listed_as_superseded(spark, tm
     assert all(folder.exists() for folder in superseded)
 
 
+def amended_store(spark, folder, *batches: list[tuple]) -> Store:
+    """Rows 0 to 19,999 in two partitions, changed by batches of (id, year); year 0 removes."""
+    store = Store(spark, str(folder))
+    with store.new_edition() as draft:
+        rows = spark.range(20_000, numPartitions=1).selectExpr("id", "1 + id % 2 AS year")
+        draft.write("t", rows, partition_by="year")
+    for batch in batches:
+        with store.new_edition() as draft:
+            changes = small_table(spark, batch, "id long, year long").coalesce(1)
+            draft.amend("t", changes, "id", is_removed="year = 0")
+    return store
+
+
+def test_the_latest_change_of_a_row_counts_through_merges_and_folds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("claimspark.sources.store._MAX_CHANGE_FOLDERS", 2)
+    store = amended_store(spark, tmp_path, [(0, 0), (2, 3)], [(0, 4), (4, 3)], [(4, 0), (-1, None)])
+    expected = [(-1, None), (0, 4), (1, 2), (2, 3), (3, 2)]
+    assert len(store.tables["t"].changes) == 2
+    assert sorted(rows_of(Store(spark, str(tmp_path)).read("t").where("id < 5"))) == expected
+
+    untouched = next(path for path in store.paths("t") if path.endswith("year=2"))
+    with store.new_edition() as draft:
+        draft.amend("t", spark.range(20_000, 40_000).selectExpr("id", "1L AS year"), "id")
+    assert not store.tables["t"].changes and untouched in store.paths("t")
+    assert sorted(rows_of(store.read("t").where("id < 5"))) == expected
+
+
+def test_expiry_leaves_the_current_rows_and_the_files_of_others(spark, tmp_path):
+    store = amended_store(spark, tmp_path, [(0, 0), (2, 3)])
+    replaced = Path(store.paths("t")[0])
+    foreign = [tmp_path / "README", replaced / "_notes.txt"]
+    for file in foreign:
+        file.write_text("not the store's")
+    before, overtaken = rows_of(store.read("t")), Store(spark, str(tmp_path))
+
+    assert store.expire() == [str(replaced)]
+
+    assert_same_rows(rows_of(Store(spark, str(tmp_path)).read("t")), before)
+    assert store.read_all_files("t").count() == len(before)
+    assert all(file.exists() for file in foreign)
+    assert [file.name for file in tmp_path.glob("_editions/[0-9]*")] == ["0000000003.json"]
+    remaining = sorted(tmp_path.rglob("*"))
+    store.expire()
+    assert sorted(tmp_path.rglob("*")) == remaining
+    with pytest.raises(FileExistsError):
+        overtaken.publish({"u": spark.range(1)})
+
+
+def test_expiry_only_reports_what_an_earlier_run_wrote(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path)).publish({"a": spark.range(1)})
+    earlier, written = [str(*tmp_path.glob("000001-*"))], set(tmp_path.rglob("*"))
+    monkeypatch.setattr(files, "_made_in_this_run", set())
+    assert store.publish({"a": spark.range(2)}).expire() == earlier
+    assert written < set(tmp_path.rglob("*"))
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     nowhere = str(tmp_path / "nowhere")
     with pytest.raises(MissingTableError, match=nowhere):
@@ -85,29 +139,6 @@ def test_claims_survive_every_format(spark, tmp_path, file_format):
     assert rows_of(scan_claims(spark, str(tmp_path / "claims"), file_format)) == rows_of(claims)
 
 
-def sqlite_providers(path: Path, rows: list[tuple]) -> str:
-    with closing(sqlite3.connect(path)) as database, database:
-        database.execute(f"CREATE TABLE providers ({', '.join(PROVIDERS.names)})")
-        database.executemany("INSERT INTO providers SELECT ?, ?, ?, ?, ?", rows)
-        database.execute("DELETE FROM providers WHERE state = 'gone'")
-    return str(path)
-
-
-@pytest.mark.parametrize("count", [0, 1, 3000])
-def test_a_sqlite_table_is_read_whole_across_tasks_and_gaps(spark, tmp_path, count):
-    rows = [(f"0{n}", "Zoë\n", "gone" if 99 < n < 2000 else "", None, n) for n in range(count)]
-    path = sqlite_providers(tmp_path / "old claims.db", rows)
-    providers = scan_sqlite(spark, path, "providers", PROVIDERS, task_bytes=20_000)
-    assert providers.schema == PROVIDERS
-    assert rows_of(providers) == [row for row in rows if row[2] != "gone"]
-
-
-def test_a_sqlite_value_of_the_wrong_type_is_not_silently_cut(spark, tmp_path):
-    path = sqlite_providers(tmp_path / "claims.db", [("P1", "a", "OH", "b", 7.5)])
-    with pytest.raises(Exception, match="truncated"):
-        scan_providers(spark, path, "sqlite").collect()
-
-
 def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
     # Deliberately hostile names, made up for the test.
     rng = random.Random(5)
@@ -131,6 +162,15 @@ def test_csv_with_windows_line_ends_can_be_scanned(spark, tmp_path):
     assert rows_of(scan_providers(spark, str(tmp_path), "csv")) == [("P1", "a", "OH", "b", 7)]
 
 
+def test_csv_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    (tmp_path / "p.csv").write_text(",".join(PROVIDERS.names) + "\nP1,a,OH,b,7" * 1000)
+    providers = scan_providers(session, str(tmp_path), "csv", multiLine=False)
+    tasks = providers.selectExpr("count(*)", "count(DISTINCT _metadata.file_block_start)").first()
+    assert tuple(tasks) == (1000, 13)
+
+
 def test_csv_with_its_columns_in_another_order_is_refused(spark, tmp_path):
     header = "provider_id,state,provider_name,provider_type,bed_count"
     (tmp_path / "p.csv").write_text(f"{header}\nP1,OH,a,b,7\n")
@@ -211,3 +251,18 @@ def test_generated_claims_follow_the_pricing_rules(spark):
         made.diagnosis_category.isin(["Cardiovascular", "Infectious"]) * 0.1 + 0.1
     )
     assert made.readmitted_30day.between(at_risk * 0.5 - 1, at_risk * 1.5).all()
+
+
+def test_claims_are_generated_for_any_providers_in_any_order(spark, scattered):
+    rows = [provider(" x"), provider("", provider_type=None)]
+    rows.append(provider("007", provider_type="Teaching Hospital"))
+    made, reordered = (
+        generate_claims_for(table(session, "providers", own), drg_catalog(session), 3000)
+        for session, own in ((spark, rows), (scattered, rows[::-1]))
+    )
+    assert sorted(rows_of(made)) == sorted(rows_of(reordered))
+
+    priced = made.join(drg_catalog(spark).select("drg_code", "base_charge"), "drg_code").toPandas()
+    factors = (priced.avg_covered_charges / priced.base_charge).groupby(priced.provider_id)
+    assert factors.max().to_dict() == pytest.approx({" x": 1.4, "": 1.4, "007": 1.82}, abs=0.01)
+    assert factors.size().between(900, 1100).all()

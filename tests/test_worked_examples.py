@@ -97,7 +97,7 @@ def test_primary_key_violations(check):
     check(
         "primary_key_violations",
         [("claim_feed", "", 2), ("claim_feed", None, 1), ("provider_feed", "P1", 2)],
-        claim_feed=[message(n, key, is_void=not n) for n, key in enumerate(["", "", None, "a", "A"])],
+        claim_feed=[message(n, k, is_void=not n) for n, k in enumerate(["", "", None, "a", "A"])],
         provider_feed=[change(1, "P1", 0), change(1, "P1", 0), change(2, "P1 ", 0)],
     )
 
