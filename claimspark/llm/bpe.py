@@ -7,8 +7,10 @@ token back, when neighbours do not fit. No position is entered twice.
 """
 
 import base64
+import os
 from array import array
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -16,6 +18,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 from claimspark.llm.tasks import cut_bytes, joined_bytes, map_slices, ship_library, text_bytes
@@ -23,9 +26,12 @@ from claimspark.llm.tasks import cut_bytes, joined_bytes, map_slices, ship_libra
 # How the byte-level vocabularies split a text into pieces, which no token crosses.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_MULTILINGUAL_FILE = "byte_bpe_multi_50k.tiktoken"
 _ID_BYTES = 4
 _MEMO_ENTRIES = 1 << 18
 _LONGEST_MEMO_KEY = 64
+# The compiled merges give up on a million blanks in a row, which this many bytes cannot hold.
+_LONGEST_FOR_MERGING = 1 << 17
 # In UTF-8, the last byte but one of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 _IS_LETTER = np.array([chr(code).isalpha() for code in range(256)])
@@ -46,6 +52,11 @@ class Vocabulary:
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
+    @classmethod
+    def multilingual(cls, tokenizer_dir: str | None = None) -> "Vocabulary":
+        """The 50,256 tokens for many languages, by default from the folder in TOKENIZER_DIR."""
+        return cls.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], _MULTILINGUAL_FILE))
+
     def __reduce__(self) -> tuple:
         return Vocabulary, (self.ranks,)
 
@@ -67,6 +78,18 @@ class Vocabulary:
         content, token_bounds = joined_bytes(tokens)
         return cut_bytes(content, token_bounds[bounds])
 
+    def count(self, text: bytes) -> int:
+        """The number of ids that ``encode`` gives. For ordinary text, tiktoken tells it sooner."""
+        if len(text) <= _LONGEST_FOR_MERGING:
+            with suppress(UnicodeDecodeError):
+                return len(self._merger.encode_ordinary(text.decode()))
+        return len(self.encode(pa.array([text]))[0])
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        settings = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": self.ranks, "special_tokens": {}}
+        return tiktoken.Encoding("counting", **settings)
+
     @cached_property
     def _encoder(self) -> "_BacktrackingEncoder":
         return _BacktrackingEncoder(self.ranks)
@@ -104,8 +127,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = _broadcast(docs, vocabulary)
 
     def count_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
-        _, bounds = shared.value.encode(rows["text"])
-        return pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": np.diff(bounds)})
+        counts = list(map(shared.value.count, rows["text"].to_pylist()))
+        return pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": counts})
 
     return map_slices(text_bytes(docs), count_slice, "doc_id bigint, n_tokens bigint")
 

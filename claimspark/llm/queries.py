@@ -1,8 +1,5 @@
 """The corpus operators, with production settings, as functions of ``(spark, data_dir)``."""
 
-import os
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.llm import bpe
@@ -18,9 +15,6 @@ from claimspark.llm.tables import read_corpus_table
 from claimspark.llm.toxicity import IS_HELD_OUT, ToxicityClassifier
 from claimspark.llm.vector_search import ApproximationFile
 from claimspark.llm.vectors import IS_USABLE
-from claimspark.llm.words import count_words
-
-_VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +30,7 @@ def token_digests(
 
     The vocabulary lies in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
     """
-    path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], _VOCABULARY_FILE)
-    vocabulary = bpe.Vocabulary.from_file(path)
+    vocabulary = bpe.Vocabulary.multilingual(tokenizer_dir)
     encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary, packed=True)
     return bpe.decode(encoded, vocabulary).selectExpr(
         "doc_id",
@@ -47,9 +40,12 @@ def token_digests(
     )
 
 
-def length_bucketed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucket, batch and slot of every sequence, with lengths counted in words."""
-    return plan_batches(count_words(read_corpus_table(spark, data_dir, "documents")))
+def length_bucketed_batches(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The bucket, batch and slot of every sequence of the documents' BPE tokens."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return plan_batches(bpe.count_tokens(documents, bpe.Vocabulary.multilingual(tokenizer_dir)))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from claimspark.llm.tasks import bounds_of, cut_bytes, joined_bytes, map_slices, text_bytes
+from claimspark.llm.tasks import bounds_of, cut_bytes, joined_bytes
 
 _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
 _PUNCTUATION = string.punctuation.encode()
@@ -68,16 +67,6 @@ def bare_words(
     return _split(texts, _TO_BARE, hash_word)
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``n_tokens``, a length in words that needs no vocabulary; 0 for null."""
-
-    def count_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
-        _, _, bounds = _between_spaces(rows["text"])
-        return pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": np.diff(bounds)})
-
-    return map_slices(text_bytes(docs), count_slice, "doc_id bigint, n_tokens bigint")
-
-
 def extend_hashes(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Hashes of word sequences, from those of the sequences without their last word."""
     mixed = prefixes * _GOLDEN_RATIO + words + np.uint64(1)
@@ -89,18 +78,11 @@ def extend_hashes(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
 def _split(texts: pa.Array, translation: bytes, hash_word: Callable[[bytes], int]) -> Words:
     content, bounds = joined_bytes(texts)
     translated = cut_bytes(content.tobytes().translate(translation), bounds)
-    pieces, is_word, word_bounds = _between_spaces(translated)
-    coded = pieces.dictionary_encode()
+    pieces = pc.ascii_split_whitespace(translated.view(pa.string()))
+    coded = pieces.values.view(pa.binary()).dictionary_encode()
     spellings = coded.dictionary.to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(hash_word, spellings), np.uint64, len(spellings))
-    return Words(hashes[coded.indices.to_numpy()[is_word]], word_bounds)
-
-
-def _between_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """All pieces, which of them are words, and the bounds of each text among the words.
-
-    White space at either end of a text leaves an empty piece.
-    """
-    pieces = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+    # White space at either end of a text leaves an empty piece.
     is_word = pc.binary_length(pieces.values).to_numpy() > 0
-    return pieces.values.view(pa.binary()), is_word, bounds_of(is_word)[pieces.offsets.to_numpy()]
+    words = hashes[coded.indices.to_numpy()[is_word]]
+    return Words(words, bounds_of(is_word)[pieces.offsets.to_numpy()])

@@ -1,6 +1,4 @@
-import os
 import random
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -18,7 +16,7 @@ AWKWARD_CHARACTERS = "aesthT'’ \n\r\t\x0b\x1c\x85\xa0 \u3000.,!-09×÷éÈßñ
 
 @pytest.fixture(scope="module")
 def vocabulary() -> bpe.Vocabulary:
-    return bpe.Vocabulary.from_file(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return bpe.Vocabulary.multilingual()
 
 
 def merging_encoder(vocabulary: bpe.Vocabulary):
@@ -68,15 +66,17 @@ def test_bytes_that_are_not_utf8_survive_the_round_trip(vocabulary):
 
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_rows_make_the_round_trip(spark, vocabulary, packed):
-    rows = [(1, None), (2, ""), (None, "Grüße"), (3, "a b"), (3, "a b"), (4, "long text " * 300_000)]
+    rows = [(1, None), (2, ""), (None, "Grüße"), (3, "a b"), (3, "a b")]
+    rows.append((4, "long text " * 300_000))
     decoded = bpe.decode(bpe.encode(documents(spark, rows), vocabulary, packed), vocabulary)
     assert rows_of(decoded.drop("token_ids")) == [(i, (text or "").encode()) for i, text in rows]
 
 
 def test_tokens_are_counted(spark, vocabulary):
-    docs = documents(spark, [(1, None), (2, "It's 42 Grüße")])
-    expected = len(merging_encoder(vocabulary)("It's 42 Grüße"))
-    assert rows_of(bpe.count_tokens(docs, vocabulary)) == [(1, 0), (2, expected)]
+    docs = documents(spark, [(1, None), (2, "It's 42 Grüße"), (3, " " * 140_000)])
+    expected = rows_of(bpe.encode(docs, vocabulary).selectExpr("doc_id", "size(token_ids)"))
+    assert rows_of(bpe.count_tokens(docs, vocabulary)) == expected
+    assert vocabulary.count(b"\xff\xfe") == 2
 
 
 def test_unknown_ids_decode_to_the_replacement_character(spark, vocabulary):

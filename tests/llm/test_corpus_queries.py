@@ -1,7 +1,6 @@
 """The named corpus queries and the pipeline, on the sample tables."""
 
 import hashlib
-import os
 import random
 import struct
 from pathlib import Path
@@ -10,12 +9,12 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-import corpus_pipeline
 from claimspark.llm import bpe, queries
 from claimspark.llm.pii import KEY_SETTING
 from claimspark.llm.tables import CORPUS_SCHEMAS, read_corpus_table
 from claimspark.registry import equivalent_sql
 from claimspark.session import run_together, small_table
+from corpus_pipeline import STAGES, run
 from tests.comparing import rows_of
 from tests.llm.corpora import insulting, prose, with_clashing_columns
 from tests.llm.test_bpe import merging_encoder
@@ -44,9 +43,8 @@ def corpus_folder(spark, folder: Path, **tables: list[tuple]) -> str:
 
 
 def test_token_digests(spark, tiny_dir):
-    path = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     texts = texts_in(tiny_dir)
-    encoded = map(merging_encoder(bpe.Vocabulary.from_file(path)), texts)
+    encoded = map(merging_encoder(bpe.Vocabulary.multilingual()), texts)
     assert sorted(rows_of(queries.token_digests(spark, tiny_dir))) == [
         (doc_id, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(text.encode()))
         for doc_id, (text, ids) in enumerate(zip(texts, encoded))
@@ -96,25 +94,26 @@ def test_every_stage_takes_effect(keyed, tmp_path):
     labels = [(i, None, int(i % 5 == 0)) for i in range(250)]
     folder = corpus_folder(keyed, tmp_path, documents=rows, labels=labels)
 
-    plan = corpus_pipeline.run(keyed, folder, f"{tmp_path}/out")
+    plan = run(keyed, folder, f"{tmp_path}/out")
 
     cleaned = keyed.read.parquet(f"{tmp_path}/out/pii")
     assert cleaned.dtypes == read_corpus_table(keyed, folder, "documents").dtypes
     assert cleaned.where("NOT n_chars <=> length(text)").count() == 0
     final = dict(rows_of(cleaned.select("doc_id", "text")))
     placed = dict(rows_of(plan.select("doc_id", "n_tokens")))
-    assert placed == {doc_id: len((text or "").split()) for doc_id, text in final.items()}
+    ids_of = merging_encoder(bpe.Vocabulary.multilingual())
+    assert placed == {doc_id: len(ids_of(text or "")) for doc_id, text in final.items()}
     assert final.pop(2) == texts[2].removesuffix(f"\n{footer}")
     assert final[3].startswith("Ask ") and "jo@example" not in final.pop(3)
     assert final == {i: texts[i] for i in range(300) if i % 5 and i not in (2, 3)}
 
 
-@pytest.mark.parametrize("rows", [[], [(None,) * 5, (1, "", None, None, 0), (1, "", None, None, 0)]])
+@pytest.mark.parametrize("rows", [[], [(None,) * 5, *[(1, "", None, None, 0)] * 2]])
 def test_every_stage_passes_empty_tables_and_rows_of_nulls_through(keyed, tmp_path, rows):
     folder = corpus_folder(keyed, tmp_path)
     docs = with_clashing_columns(small_table(keyed, rows, CORPUS_SCHEMAS["documents"]))
     *cleaned, plan = run_together(
-        keyed, [lambda s=stage: rows_of(s(keyed, docs, folder)) for _, stage in corpus_pipeline.STAGES]
+        keyed, [lambda s=stage: rows_of(s(keyed, docs, folder)) for _, stage in STAGES]
     )
     assert all(sorted(result, key=repr) == sorted(rows, key=repr) for result in cleaned)
     assert [row[2] for row in plan] == [0] * len(rows)

@@ -5,10 +5,9 @@ from itertools import combinations
 import pytest
 
 from claimspark.llm.packing import fill_batches, optimal_boundaries, plan_batches
-from claimspark.llm.words import count_words
 from claimspark.session import small_table
 from tests.comparing import rows_of
-from tests.llm.corpora import documents, with_clashing_columns
+from tests.llm.corpora import with_clashing_columns
 
 
 def lengths_table(spark, rows):
@@ -46,15 +45,16 @@ def test_batches_hold_every_token_once_within_the_budget(spark, scattered):
     for *_, padded_length, batch_id, slot in plan:
         slots[batch_id, padded_length].append(slot)
     assert sorted(batch_id for batch_id, _ in slots) == list(range(len(slots)))
-    assert all(sorted(s) == list(range(len(s))) and len(s) * w <= 500 for (_, w), s in slots.items())
+    for (_, width), taken in slots.items():
+        assert sorted(taken) == list(range(len(taken))) and len(taken) * width <= 500
     short = [width for (_, width), taken in slots.items() if len(taken) < 500 // width]
     assert len(short) == len(set(short))
     assert sorted(rows_of(plan_batches(lengths_table(spark, rows[::-1]), **settings))) == plan
 
 
 def test_odd_rows_have_their_stated_results(spark):
-    rows = [(1, None), (2, " "), (None, "a b"), (3, " a\tb\n"), (3, " a\tb\n"), (4, "w " * 500_000)]
-    plan = plan_batches(count_words(documents(spark, rows)))
+    rows = [(1, None), (2, 0), (None, 2), (3, 2), (3, 2), (4, 500_000)]
+    plan = plan_batches(lengths_table(spark, rows))
     totals = plan.groupBy("doc_id").agg({"n_tokens": "sum", "batch_id": "count"})
     found = {row.doc_id: (row["sum(n_tokens)"], row["count(batch_id)"]) for row in totals.collect()}
     assert found == {1: (0, 0), 2: (0, 0), None: (2, 1), 3: (4, 2), 4: (500_000, 245)}
