@@ -9,13 +9,13 @@ and repeated ids is stated by each operator.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimspark.llm.bpe import Vocabulary, count_tokens
 from claimspark.llm.line_dedup import drop_repeated_lines
 from claimspark.llm.near_dedup import drop_near_duplicates
 from claimspark.llm.packing import plan_batches
 from claimspark.llm.pii import replace_personal_data, surrogate_key
 from claimspark.llm.tables import read_corpus_table
 from claimspark.llm.toxicity import IS_HELD_OUT, ToxicityClassifier
-from claimspark.llm.words import count_words
 from claimspark.sources.scratch import materialize
 
 _COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -48,8 +48,8 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's words in batches. One without words gets a row but no batch."""
-    return plan_batches(count_words(docs))
+    """Place every document's BPE tokens in batches. One without any gets a row but no batch."""
+    return plan_batches(count_tokens(docs, Vocabulary.multilingual()))
 
 
 STAGES = [
