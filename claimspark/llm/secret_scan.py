@@ -67,7 +67,7 @@ ALLOW_LIST = (
 )
 
 _FINDINGS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "entropy": pa.float64()})
+    pa.struct(zip(Finding._fields, [pa.string(), pa.int64(), pa.int64(), pa.float64()]))
 )
 
 

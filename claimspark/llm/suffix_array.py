@@ -51,7 +51,10 @@ def _prefix_names(sequences: DataFrame) -> DataFrame:
         finished.append(active.where(f"length <= {span}"))
         name = F.element_at("names", -1)
         spelled = active.where(f"length > {span}").withColumns(
-            {part: F.lead(name, n * span, _PAST_THE_END).over(along) for n, part in enumerate(parts)}
+            {
+                part: F.lead(name, number * span, _PAST_THE_END).over(along)
+                for number, part in enumerate(parts)
+            }
         )
         # Range borders come from a sample, so the names are written down before they are used.
         named = materialize(

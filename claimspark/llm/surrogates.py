@@ -40,7 +40,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     waiting, rounds, first = entities, [], 0
     for number in count():
         attempts = min(8**number, _MOST_ATTEMPTS_AT_ONCE)
-        tries = waiting.selectExpr("*", f"explode(sequence({first}, {first + attempts - 1})) attempt")
+        numbers = f"explode(sequence({first}, {first + attempts - 1})) AS attempt"
+        tries = waiting.selectExpr("*", numbers)
         free = _proposals(tries, key).join(taken, "surrogate", "left_anti")
         wishes = free.groupBy("kind", "value").agg(F.expr("min_by(surrogate, attempt) surrogate"))
         winners = wishes.groupBy("surrogate").agg(F.expr("min(struct(kind, value)) AS winner"))
@@ -115,7 +116,8 @@ def _scrambled() -> str:
 
     cases = " ".join(f"WHEN c RLIKE {quoted(p)} THEN {one_of(a)}" for p, a in _ALPHABETS.items())
     return f"""array_join(transform(split(value, ''), (c, i) -> CASE WHEN i < kept THEN c
-        WHEN kind = 'ipv6' AND c != ':' THEN {one_of("0123456789abcdef")} {cases} ELSE c END), '')"""
+        WHEN kind = 'ipv6' AND c != ':' THEN {one_of("0123456789abcdef")}
+        {cases} ELSE c END), '')"""
 
 
 def _name(is_given: bool) -> str:

@@ -61,7 +61,7 @@ def test_the_rotation_balances_the_bits_and_brings_points_nearer_to_corners():
 
 
 def test_odd_rows_have_their_stated_results(spark):
-    linked = [(1, [1.0, 0.0], 0), (2, [1e300, 1e298], 0), (2, [1e300, 1e298], 0), (3, [1e-300, 0], 0)]
+    linked = [(1, [1.0, 0.0], 0), *[(2, [1e300, 1e298], 0)] * 2, (3, [1e-300, 0], 0)]
     longer = [(4, [1.0, 0.0, 0.0], 0), (5, [1.0, 0.01, 0.0], 0)]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     alone = [(10 + i, vector, 0) for i, vector in enumerate(unusable * 2)]

@@ -46,7 +46,8 @@ def test_suffixes_are_sorted_and_know_their_common_prefixes(scattered):
     suffixes = [sequences[sequence][offset:] for sequence, offset, _, _ in rows]
     assert suffixes == sorted(s[offset:] for s in sequences for offset in range(len(s)))
     assert [row[2] for row in rows] == list(range(1, len(rows) + 1))
-    assert [row[3] for row in rows] == [len(commonprefix(p)) for p in zip([[], *suffixes], suffixes)]
+    neighbours = zip([[], *suffixes], suffixes)
+    assert [row[3] for row in rows] == [len(commonprefix(pair)) for pair in neighbours]
 
 
 @pytest.mark.parametrize("min_chars", [1, 12])

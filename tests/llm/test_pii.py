@@ -102,7 +102,7 @@ def test_entities_stay_distinct_when_their_format_runs_out(spark):
 
 def test_odd_rows_have_their_stated_results(spark):
     long_text = "x" * 1_000_000 + " 10.0.0.1" * 20_000
-    rows = [(None, "10.0.0.1"), (1, None), (2, ""), (3, "10.0.0.1"), (3, "10.0.0.1"), (4, long_text)]
+    rows = [(None, "10.0.0.1"), (1, None), (2, ""), *[(3, "10.0.0.1")] * 2, (4, long_text)]
     result = rewritten(spark, rows)
     address = result[0][1]
     assert address != "10.0.0.1"

@@ -29,8 +29,12 @@ def test_sliding_counts_give_the_entropy_of_each_window():
 
 def test_known_shapes_are_the_leftmost_matches_that_are_long_enough(spark):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    shapes = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
-    parts = ["Token", "api_key", "ſecret", "=", ": ", '"', "AKIA", "QX7Z2M4P", "a1b2c3d4e5f6", "😀", " "]
+    shapes = [
+        ("assign", assign, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
+    parts = 'Token|api_key|ſecret|=|: |"|AKIA|QX7Z2M4P|a1b2c3d4e5f6|😀| '.split("|")
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=80)) for _ in range(300)]
 
