@@ -29,5 +29,7 @@ def equivalent_sql(query: Query) -> str | None:
     None for queries whose result SQL cannot state, such as random draws and fitted models.
     """
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text() if statement.is_file() else None
