@@ -1,11 +1,16 @@
 """Intermediate tables in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.sources.files import SharedPath
 
+_to_release: ContextVar[list[SharedPath]] = ContextVar("to_release")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that every executor can reach and that lasts as long as the run."""
@@ -19,9 +24,24 @@ def materialize(df: DataFrame) -> DataFrame:
     estimate, so Spark broadcasts it exactly when it is small.
     """
     spark = df.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(spark, "table")
+    if (releasing := _to_release.get(None)) is not None:
+        releasing.append(SharedPath(spark, folder))
+    df.write.parquet(f"{folder}/rows")
+    return spark.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the tables that this thread materializes in the block as soon as the block ends."""
+    token = _to_release.set([])
+    try:
+        yield
+    finally:
+        folders = _to_release.get()
+        _to_release.reset(token)
+        for folder in folders:
+            folder.remove_own()
 
 
 def _shared_folder(spark: SparkSession) -> str:

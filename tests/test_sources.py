@@ -14,7 +14,7 @@ from claimspark.sources import files
 from claimspark.sources.catalog import drg_catalog
 from claimspark.sources.csv_lines import malformed, parse_lines, read_lines
 from claimspark.sources.formats import MissingTableError, save
-from claimspark.sources.scratch import materialize, scratch_folder
+from claimspark.sources.scratch import materialize, releasing_scratch, scratch_folder
 from claimspark.sources.store import Store
 from claimspark.sources.synthetic import generate_claims, generate_claims_for, generate_providers
 from claimspark.sources.tables import read_table, scan_claims, scan_providers
@@ -126,6 +126,14 @@ def test_scratch_tables_live_in_the_checkpoint_folder(spark):
     assert shared.removeprefix("file:") in scratch_file
 
 
+def test_scratch_tables_of_a_block_go_when_it_ends(spark):
+    lasting = materialize(spark.range(3))
+    with releasing_scratch():
+        passing = materialize(spark.range(3)).inputFiles()
+    assert lasting.count() == 3
+    assert passing and not any(files.SharedPath(spark, path).exists() for path in passing)
+
+
 def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
