@@ -6,6 +6,8 @@ works on everything that the stage before it kept. All but the last return the c
 and repeated ids is stated by each operator.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from claimspark.llm.packing import plan_batches
 from claimspark.llm.pii import replace_personal_data, surrogate_key
 from claimspark.llm.tables import read_corpus_table
 from claimspark.llm.toxicity import IS_HELD_OUT, ToxicityClassifier
-from claimspark.sources.scratch import materialize
+from claimspark.session import build_session
+from claimspark.sources.scratch import releasing_scratch, scratch_folder
 
 _COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -68,13 +71,12 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     not exist yet, or without ``out_dir`` to shared scratch space that lasts as long as the run.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
+    out_dir = out_dir or scratch_folder(spark, "pipeline")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        if out_dir is None:
-            docs = materialize(result)
-        else:
+        with releasing_scratch():
+            result = stage(spark, docs, sf_dir)
             result.write.parquet(f"{out_dir}/{name}")
-            docs = spark.read.schema(result.schema).parquet(f"{out_dir}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{out_dir}/{name}")
     return docs
 
 
@@ -82,3 +84,11 @@ def _recounted(docs: DataFrame, changes: str) -> DataFrame:
     """The columns of ``documents``, with ``n_chars`` brought up to date where the text changed."""
     n_chars = F.when(F.col(changes) > 0, F.length("text")).otherwise(F.col("n_chars"))
     return docs.withColumn("n_chars", n_chars).select(_COLUMNS)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="the folder that gets one table per stage")
+    options = parser.parse_args()
+    run(build_session(), options.corpus, options.out)
