@@ -43,7 +43,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     is_suspect = F.expr(may_hold_mentions("row.text"))
     suspects = rows.where(is_suspect).selectExpr(
         "row",
-        "unhex(sha2(concat_ws(':', row.doc_id, row.text), 256)) AS document",
+        "unhex(sha2(concat_ws(':', hash(row.doc_id), row.text), 256)) AS document",
         f"{mention_pattern('row.text')} AS pattern",
     )
     mentions = materialize(
