@@ -23,6 +23,7 @@ from xxhash import xxh3_128_digest
 from claimspark.llm.components import connected_components
 from claimspark.llm.sketches import Linker, Resemblance
 from claimspark.llm.tasks import map_slices, map_tiles, runs_of, slices_of, text_bytes
+from claimspark.operators.joins import join_summary
 from claimspark.sources.scratch import materialize
 
 # Counted for each document beside its text, which bounds the documents in a tile as well.
@@ -47,7 +48,7 @@ def near_duplicate_groups(
     originals = linkable.groupBy("fingerprint").agg(
         F.min("doc_id").alias("original"), F.any_value("sketch").alias("sketch")
     )
-    copies = linkable.join(originals.drop("sketch"), "fingerprint").select("doc_id", "original")
+    copies = join_summary(linkable, originals, ["fingerprint"]).select("doc_id", "original")
 
     candidates = materialize(
         _list_memberships(originals.selectExpr("original AS doc_id", "sketch"), rule)
@@ -93,7 +94,7 @@ def _list_memberships(sketches: DataFrame, rule: Resemblance) -> DataFrame:
     """
     postings = sketches.selectExpr("doc_id", "size(sketch) AS size", "explode(sketch) AS list")
     lists = postings.groupBy("list").agg(F.expr("count(*) length"), F.expr("min(doc_id) head"))
-    shared = postings.join(lists.where("length > 1"), "list").groupBy("doc_id").agg(
+    shared = join_summary(postings, lists.where("length > 1"), ["list"]).groupBy("doc_id").agg(
         F.expr("sort_array(collect_list(struct(length, list, head))) AS shared"),
         F.expr(f"least({rule.min_overlap}, ceil(min(size) * {rule.min_percent} / 100)) AS needed"),
     )
@@ -116,7 +117,8 @@ def _parts(rows: DataFrame, group: str, tile_bytes: int, name: str) -> DataFrame
 
 def _family_seats(candidates: DataFrame, tile_bytes: int) -> DataFrame:
     """A tile per family. In a larger family, everyone sits in two tiles, which ties them up."""
-    return candidates.join(_parts(candidates, "family", tile_bytes, "parts"), "family").selectExpr(
+    families = _parts(candidates, "family", tile_bytes, "parts")
+    return join_summary(candidates, families, ["family"]).selectExpr(
         """explode(array_distinct(transform(
             array(1, 2), draw -> xxhash64(family, pmod(xxhash64(doc_id, draw), parts))))) tile""",
         "doc_id",
@@ -131,7 +133,7 @@ def _unsettled_memberships(candidates: DataFrame, components: DataFrame) -> Data
     postings = _with_component(candidates, components).withColumn("list", F.explode("lists"))
     lists = postings.groupBy("list").agg(F.expr("min(component) < max(component) AS is_open"))
     return (
-        postings.join(lists.where("is_open"), "list")
+        join_summary(postings, lists.where("is_open"), ["list"])
         .groupBy("doc_id", "component", "family")
         .agg(F.max("weight").alias("weight"), F.collect_set("list").alias("lists"))
     )
@@ -144,8 +146,9 @@ def _exhaustive_seats(unsettled: DataFrame, tile_bytes: int) -> DataFrame:
     They are guests in each house with which they share a list, except a component of their own.
     Every part of a house's hosts meets every part of its guests.
     """
+    components = _parts(unsettled, "component", tile_bytes, "parts")
     hosts = materialize(
-        unsettled.join(_parts(unsettled, "component", tile_bytes, "parts"), "component").selectExpr(
+        join_summary(unsettled, components, ["component"]).selectExpr(
             "*", "xxhash64(parts > 1, if(parts > 1, component, family)) AS house"
         )
     )
@@ -164,7 +167,7 @@ def _exhaustive_seats(unsettled: DataFrame, tile_bytes: int) -> DataFrame:
         _parts(people.where("NOT is_host"), "house", tile_bytes, "guest_parts"), "house"
     )
     return (
-        people.join(houses, "house")
+        join_summary(people, houses, ["house"])
         .selectExpr(
             "*",
             "pmod(hash(doc_id), if(is_host, host_parts, guest_parts)) AS own",
