@@ -69,9 +69,17 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns."""
-    copies = near_duplicate_groups(docs, rule).where("NOT kept").select("doc_id")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns.
+
+    Of rows with words that are equal in id and text, only one stays.
+    """
+    groups = near_duplicate_groups(docs, rule).where("doc_id IS NOT NULL AND n_shingles > 0")
+    surplus = materialize(groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
+    same_id, repeated = docs["doc_id"] == surplus["doc_id"], surplus.where("kept")
+    singles = docs.join(surplus, same_id, "left_anti")
+    if repeated.isEmpty():
+        return singles
+    return singles.union(docs.join(repeated, same_id, "semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _sketch(rule: Resemblance, rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -143,25 +151,31 @@ def _exhaustive_seats(unsettled: DataFrame, tile_bytes: int) -> DataFrame:
     """Tiles in which all documents meet that share a list and are not connected yet.
 
     Documents are hosts in one *house*: their component if it outgrows a tile, else their family.
-    They are guests in each house with which they share a list, except a component of their own.
-    Every part of a house's hosts meets every part of its guests.
+    They are guests in their own family, and in each heavier house with which they share a list, so
+    a huge component is sent out once for a whole tile of strangers. Every part of a house's hosts
+    meets every part of its guests.
     """
     components = _parts(unsettled, "component", tile_bytes, "parts")
-    hosts = materialize(
-        join_summary(unsettled, components, ["component"]).selectExpr(
-            "*", "xxhash64(parts > 1, if(parts > 1, component, family)) AS house"
-        )
+    housed = join_summary(unsettled, components, ["component"]).withColumn(
+        "name", F.expr("xxhash64(parts > 1, if(parts > 1, component, family))")
     )
-    postings = hosts.withColumn("list", F.explode("lists"))
+    weighed = housed.groupBy("name").agg(F.expr("struct(sum(weight) AS weight, name) AS house"))
+    hosts = materialize(join_summary(housed, weighed, ["name"]))
+    columns = ["house", "doc_id", "component", "weight"]
+    postings = hosts.select(*columns, F.explode("lists").alias("list"))
+    neighbours = postings.select("list", "house").distinct()
+    heaviest = neighbours.groupBy("list").agg(F.max("house").alias("heaviest"))
+    lighter = materialize(join_summary(postings, heaviest, ["list"]).where("house < heaviest"))
     guests = (
-        postings.withColumnRenamed("house", "home")
-        .join(postings.select("list", "house").distinct(), "list")
-        .where("house < home OR house = home AND parts = 1")
-        .select("house", "doc_id", "component", "weight")
+        lighter.withColumnRenamed("house", "home")
+        .join(neighbours, "list")
+        .where("home < house")
+        .select(columns)
         .distinct()
+        .union(hosts.where("parts = 1").select(columns))
     )
     people = materialize(
-        hosts.selectExpr(*guests.columns, "true AS is_host").union(guests.selectExpr("*", "false"))
+        hosts.selectExpr(*columns, "true AS is_host").union(guests.selectExpr("*", "false"))
     )
     houses = _parts(people.where("is_host"), "house", tile_bytes, "host_parts").join(
         _parts(people.where("NOT is_host"), "house", tile_bytes, "guest_parts"), "house"

@@ -89,6 +89,7 @@ def test_every_stage_takes_effect(keyed, tmp_path):
     texts = [insulting(draw, 150) if i % 5 == 0 else prose(draw, 150) for i in range(300)]
     # The address is made up for the test.
     texts[1:5] = [f"{texts[1]}\n{footer}", f"{texts[2]}\n{footer}", "Ask jo@example.org", None]
+    texts[299] = prose(draw, 200_000)
     texts += [texts[6], f"{texts[7]} again"]
     rows = [(i, text, "en", None, text and len(text)) for i, text in enumerate(texts)]
     labels = [(i, None, int(i % 5 == 0)) for i in range(250)]

@@ -83,10 +83,10 @@ def test_odd_rows_have_their_stated_results(spark):
 
 def test_dropping_keeps_the_first_of_each_group_with_all_its_columns(spark):
     text, other = prose(random.Random(1), 200), prose(random.Random(2), 200)
-    docs = documents(spark, [(3, text), (1, f"{text} again"), (2, other), (4, text), (5, None)])
-    assert sorted(rows_of(drop_near_duplicates(docs))) == sorted(
-        rows_of(docs.where("doc_id IN (1, 2, 5)"))
-    )
+    rows = [(3, text), (1, f"{text} again"), (2, other), (2, other), (4, text), (5, None)]
+    docs = documents(spark, rows)
+    expected = set(rows_of(docs.where("doc_id IN (1, 2, 5)")))
+    assert sorted(rows_of(drop_near_duplicates(docs))) == sorted(expected)
 
 
 def test_an_empty_table_has_no_groups(spark):
