@@ -13,7 +13,6 @@ are never in one place:
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +21,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimspark.llm.tasks import bounds_of, map_slices, runs_of, slices_of, text_bytes
-from claimspark.llm.words import bare_words, extend_hashes
+from claimspark.llm import varints
+from claimspark.llm.tasks import (
+    bounds_of,
+    cut_bytes,
+    joined_bytes,
+    map_slices,
+    slices_of,
+    text_bytes,
+)
+from claimspark.llm.words import extend_hashes, words_and_marks
+
+# A shard is chosen by the high bits of an n-gram's hash, and tells its own apart by the low bytes.
+_NAME_BYTES = 6
 
-# ``numbers`` packs some columns of ``size`` integers about a block's n-grams of one ``length``.
-_MESSAGES = pa.schema(
-    dict.fromkeys(["block", "shard", "length", "size"], pa.int32()) | {"numbers": pa.binary()}
+# A message is about a block's n-grams of one length, with two counts for each: target and all.
+_ANSWERS = pa.schema(
+    dict.fromkeys(["block", "shard", "length"], pa.int32()) | {"counts": pa.binary()}
 )
+_QUESTIONS = _ANSWERS.append(pa.field("names", pa.binary()))
 _SCORES = pa.schema(
     dict.fromkeys(["doc_id", "n_tokens"], pa.int64())
     | dict.fromkeys(["target_loss", "background_loss", "score"], pa.float64())
@@ -45,9 +56,10 @@ def cross_entropy_difference(
 
     The target model counts the documents whose ``doc_id`` is in ``target_ids``, and the background
     model counts all. The two are matched: both start from the uniform distribution over one
-    vocabulary, the caseless words of all documents, and mix in the relative frequencies of n-grams
-    with ``weights[n - 1]``, wherever the context was seen. A document's own n-grams are taken out
-    of the counts while it is scored, so it gains nothing from being part of a model.
+    vocabulary, the caseless words and the punctuation of all documents, and mix in the relative
+    frequencies of n-grams with ``weights[n - 1]``, wherever the context was seen. A document's own
+    n-grams are taken out of the counts while it is scored, so it gains nothing from being part of a
+    model. Its copies still count, so remove those first.
 
     Losses are mean bits per token, and the end of the text counts as a token. ``score`` is the mean
     of the tokens' loss differences: the lower, the more like the target.
@@ -71,9 +83,8 @@ def cross_entropy_difference(
         .withColumn("block", F.expr(f"pmod(hash(coalesce(doc_id, xxhash64(text))), {blocks})"))
         .groupBy("block")
     )
-    messages = from_arrow_schema(_MESSAGES)
-    questions = by_block.applyInArrow(lambda rows: models.ask(rows), messages)
-    answers = questions.groupBy("shard").applyInArrow(_answer, messages)
+    questions = by_block.applyInArrow(lambda rows: models.ask(rows), from_arrow_schema(_QUESTIONS))
+    answers = questions.groupBy("shard").applyInArrow(_answer, from_arrow_schema(_ANSWERS))
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(
         lambda rows, totals: models.score(rows, totals), from_arrow_schema(_SCORES)
     )
@@ -83,7 +94,8 @@ def _measure(texts: DataFrame) -> tuple[int, int]:
     """The number of distinct tokens, with the end of a text, and the bytes that all rows take."""
 
     def distinct_tokens(rows: pa.RecordBatch) -> pa.RecordBatch:
-        tokens = pa.array(bare_words(rows["text"]).padded(0, 1).hashes.view(np.int64)).unique()
+        hashes = words_and_marks(rows["text"]).padded(0, 1).hashes
+        tokens = pa.array(hashes.view(np.int64)).unique()
         size = np.zeros(len(tokens), np.int64)
         size[0] = rows.nbytes
         return pa.record_batch({"token": tokens, "size": size})
@@ -98,7 +110,7 @@ class _Block:
     def __init__(self, rows: pa.Table):
         docs = rows.filter(rows["text"].is_valid())
         markers = rows["doc_id"].filter(rows["text"].is_null()).combine_chunks()
-        parts = [bare_words(some["text"]).padded(0, 1) for some in slices_of(docs, "text")]
+        parts = [words_and_marks(some["text"]).padded(0, 1) for some in slices_of(docs, "text")]
         self.doc_ids = docs["doc_id"]
         self.sizes = np.concatenate([words.counts for words in parts])
         self.starts = bounds_of(self.sizes)[:-1]
@@ -133,19 +145,22 @@ class _Models:
     shards: int
 
     def ask(self, rows: pa.Table) -> pa.Table:
-        """A block's messages: gaps between sorted hashes, target counts and background counts."""
         if rows["text"].null_count == len(rows):
-            return _MESSAGES.empty_table()
-        block, number, messages = _Block(rows), rows["block"][0].as_py(), []
+            return _QUESTIONS.empty_table()
+        block, questions = _Block(rows), []
         for length, (hashes, ngrams) in enumerate(block.ngrams(len(self.weights))):
             in_target = np.bincount(ngrams[block.in_target], minlength=len(hashes))
-            in_all = np.bincount(ngrams)
-            shards = (hashes >> 32) * self.shards >> 32
-            for start, stop in runs_of(shards):
-                gaps = np.diff(hashes[start:stop], prepend=np.uint64(0)).view(np.int64)
-                numbers = _pack(np.stack([gaps, in_target[start:stop], in_all[start:stop]]))
-                messages.append((number, int(shards[start]), length, stop - start, numbers))
-        return pa.table(list(zip(*messages)), schema=_MESSAGES)
+            shards, sizes = np.unique((hashes >> 32) * self.shards >> 32, return_counts=True)
+            names = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_NAME_BYTES]
+            columns = [
+                np.full(len(shards), rows["block"][0].as_py()),
+                shards,
+                np.full(len(shards), length),
+                varints.pack(np.column_stack([in_target, np.bincount(ngrams)]), bounds_of(sizes)),
+                cut_bytes(names.ravel(), bounds_of(sizes) * _NAME_BYTES),
+            ]
+            questions.append(pa.table(columns, schema=_QUESTIONS))
+        return pa.concat_tables(questions)
 
     def score(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(answers):
@@ -153,7 +168,7 @@ class _Models:
         block, answers = _Block(rows), answers.sort_by("shard")
         chances = np.full((2, len(block.in_target)), 1 / self.vocabulary_size)
         for length, (_, ngrams) in enumerate(block.ngrams(len(self.weights))):
-            totals = _unpack(answers.filter(pc.field("length") == length), columns=2)
+            totals = varints.unpack(answers.filter(pc.field("length") == length)["counts"], 2).T
             own = block.own_counts(ngrams)
             counts = [totals[0][ngrams] - own * block.in_target, totals[1][ngrams] - own]
             if length == 0:
@@ -175,26 +190,13 @@ class _Models:
 
 def _answer(questions: pa.Table) -> pa.Table:
     """A shard's messages back: the counts of the whole corpus for what each block asked."""
-    hashes, *counts = _unpack(questions, columns=3)
-    parts = [slice(*bounds) for bounds in pairwise(bounds_of(questions["size"].to_numpy()))]
-    for part, length in zip(parts, questions["length"].to_pylist()):
-        hashes[part] = hashes[part].cumsum() + length
-    ngrams = pa.array(hashes).dictionary_encode().indices.to_numpy()
-    totals = np.stack([np.bincount(ngrams, count).astype(np.int64)[ngrams] for count in counts])
-    numbers = pa.array([_pack(totals[:, part]) for part in parts])
-    return questions.drop("numbers").append_column("numbers", numbers)
-
-
-def _pack(columns: np.ndarray) -> bytes:
-    """Most numbers are small, so their bytes compress well when ordered by significance."""
-    planes = np.ascontiguousarray(columns).view(np.uint8).reshape(-1, 8).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(messages: pa.Table, columns: int) -> np.ndarray:
-    """The columns of all messages, end to end."""
-    unpacked = []
-    for size, numbers in zip(messages["size"].to_pylist(), messages["numbers"]):
-        planes = np.frombuffer(pa.decompress(numbers.as_buffer(), 8 * columns * size, "zstd"), "u1")
-        unpacked.append(planes.reshape(8, -1).T.copy().view(np.int64).reshape(columns, size))
-    return np.hstack(unpacked)
+    content, bounds = joined_bytes(questions["names"])
+    bounds = bounds // _NAME_BYTES
+    names = np.zeros((bounds[-1], 8), np.uint8)
+    names[:, :_NAME_BYTES] = content.reshape(-1, _NAME_BYTES)
+    names[:, -1] = np.repeat(questions["length"].to_numpy(), np.diff(bounds))
+    ngrams = pa.array(names.view(np.int64).ravel()).dictionary_encode().indices.to_numpy()
+    counts = varints.unpack(questions["counts"], 2).T
+    totals = np.column_stack([np.bincount(ngrams, count) for count in counts]).astype(np.int64)
+    addresses = questions.drop(["counts", "names"])
+    return addresses.append_column("counts", varints.pack(totals[ngrams], bounds))

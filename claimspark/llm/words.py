@@ -6,15 +6,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from claimspark.llm.tasks import bounds_of, cut_bytes, joined_bytes
 
-_UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
-_PUNCTUATION = string.punctuation.encode()
-_TO_LOWER = bytes.maketrans(_UPPER, _LOWER)
-_TO_BARE = bytes.maketrans(_UPPER + _PUNCTUATION, _LOWER + b" " * len(_PUNCTUATION))
+_SPACES, _MARKS = string.whitespace.encode(), string.punctuation.encode()
+# Classes of bytes, as translation tables. A word is a run of one class, and class 0 is skipped.
+_BY_SPACES = bytes(byte not in _SPACES for byte in range(256))
+_WITHOUT_MARKS = bytes(byte not in _SPACES + _MARKS for byte in range(256))
+_MARKS_APART = bytes((byte not in _SPACES) + (byte in _MARKS) for byte in range(256))
 _TYPOGRAPHIC_MARKS = "«»‹›„“”‚‘’¡¿…–—·•。，！？\u00a0\u202f"
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -48,7 +48,7 @@ class Words(NamedTuple):
 
 def spaced_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     """What stands between ASCII white space, with A to Z in lower case."""
-    return _split(texts, _TO_LOWER, xxh3_64_intdigest)
+    return _split(texts, _BY_SPACES, xxh3_64_intdigest)
 
 
 def caseless(spelling: bytes) -> str:
@@ -56,15 +56,14 @@ def caseless(spelling: bytes) -> str:
     return spelling.decode("utf-8", "replace").strip(_TYPOGRAPHIC_MARKS).casefold()
 
 
-def _caseless_hash(spelling: bytes) -> int:
-    return xxh3_64_intdigest(spelling if spelling.isascii() else caseless(spelling).encode())
+def bare_words(texts: pa.Array | pa.ChunkedArray, hash_word: Callable[[bytes], int]) -> Words:
+    """What stands between ASCII white space and punctuation, under a hash of the caller's."""
+    return _split(texts, _WITHOUT_MARKS, hash_word)
 
 
-def bare_words(
-    texts: pa.Array | pa.ChunkedArray, hash_word: Callable[[bytes], int] = _caseless_hash
-) -> Words:
-    """What stands between ASCII white space and punctuation, by default hashed ``caseless``."""
-    return _split(texts, _TO_BARE, hash_word)
+def words_and_marks(texts: pa.Array | pa.ChunkedArray) -> Words:
+    """``caseless`` words, and between them each run of ASCII punctuation as a word of its own."""
+    return _split(texts, _MARKS_APART, _caseless_hash)
 
 
 def extend_hashes(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -75,14 +74,23 @@ def extend_hashes(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def _split(texts: pa.Array, translation: bytes, hash_word: Callable[[bytes], int]) -> Words:
-    content, bounds = joined_bytes(texts)
-    translated = cut_bytes(content.tobytes().translate(translation), bounds)
-    pieces = pc.ascii_split_whitespace(translated.view(pa.string()))
-    coded = pieces.values.view(pa.binary()).dictionary_encode()
+def _caseless_hash(spelling: bytes) -> int:
+    return xxh3_64_intdigest(spelling if spelling.isascii() else caseless(spelling).encode())
+
+
+def _split(texts: pa.Array, byte_classes: bytes, hash_word: Callable[[bytes], int]) -> Words:
+    content, text_bounds = joined_bytes(texts)
+    lowered = content.tobytes().lower()
+    classes = np.frombuffer(lowered.translate(byte_classes), np.uint8)
+    is_cut = np.ones(len(classes) + 1, bool)
+    is_cut[1:-1] = classes[1:] != classes[:-1]
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    runs = np.flatnonzero(classes[cuts[:-1]] > 0)
+
+    skipped = bytes(byte for byte in range(256) if not byte_classes[byte])
+    words = cut_bytes(lowered.translate(None, skipped), bounds_of(np.diff(cuts)[runs]))
+    coded = words.dictionary_encode()
     spellings = coded.dictionary.to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(hash_word, spellings), np.uint64, len(spellings))
-    # White space at either end of a text leaves an empty piece.
-    is_word = pc.binary_length(pieces.values).to_numpy() > 0
-    words = hashes[coded.indices.to_numpy()[is_word]]
-    return Words(words, bounds_of(is_word)[pieces.offsets.to_numpy()])
+    return Words(hashes[coded.indices.to_numpy()], np.searchsorted(cuts[runs], text_bounds))

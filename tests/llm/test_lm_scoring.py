@@ -3,8 +3,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from claimspark.llm import varints
 from claimspark.llm.lm_scoring import cross_entropy_difference
 from claimspark.session import small_table
 from tests.comparing import assert_same_rows, rows_of
@@ -17,7 +19,7 @@ def ids_table(spark, ids):
 
 def by_counting_the_others(rows: list[tuple], target: set, weights: tuple) -> list[tuple]:
     def events(text: str | None) -> list[list[tuple]]:
-        tokens = ["<start>", *re.findall(r"\w+", (text or "").casefold()), "<end>"]
+        tokens = ["<start>", *re.findall(r"\w+|[?!,.]+", (text or "").casefold()), "<end>"]
         return [
             [(n, tuple(tokens[max(i - n, 0) : i]), tokens[i]) for n in range(len(weights))]
             for i in range(1, len(tokens))
@@ -89,3 +91,11 @@ def test_the_texts_are_shuffled_once(spark):
     scores = cross_entropy_difference(docs, ids_table(spark, [1]))
     scores.collect()
     assert "ReusedExchange" in scores._jdf.queryExecution().executedPlan().toString()
+
+
+def test_counts_of_any_size_survive_packing():
+    rows = np.array([[0, 1], [127, 128], [16_383, 16_384], [2**63 - 1, 5]])
+    packed = varints.pack(rows, np.array([0, 1, 1, 4]))
+    assert [len(value) for value in packed.to_pylist()] == [2, 0, 18]
+    assert varints.unpack(packed, columns=2).tolist() == rows.tolist()
+    assert varints.unpack(packed[2:], columns=2).tolist() == rows[1:].tolist()
