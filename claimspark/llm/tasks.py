@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 import claimspark
+from claimspark.session import unset_only
 from claimspark.sources.files import SharedPath
 from claimspark.sources.scratch import scratch_folder
 
@@ -20,6 +21,8 @@ Rows = TypeVar("Rows", pa.RecordBatch, pa.Table)
 
 # Working arrays take some twenty times the bytes of the text that they come from.
 _SLICE_BYTES = 2 << 20
+# By default a worker is sent 64 MB at a time, of which it and its executor hold several copies.
+_BATCH_SETTING = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * _SLICE_BYTES)}
 
 _shipping = threading.Lock()
 _supplied_applications: set[str] = set()
@@ -54,13 +57,18 @@ def map_slices(
     schema: str,
     sized_by: str = "text",
 ) -> DataFrame:
-    """Apply ``convert`` to slices of whole rows that hold a few megabytes of ``sized_by``."""
+    """Apply ``convert`` to slices of whole rows that hold a few megabytes of ``sized_by``.
+
+    A session that has no limit of its own on the bytes in an Arrow batch gets one.
+    """
 
     def convert_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from map(convert, slices_of(batch, sized_by))
 
     ship_library(df.sparkSession)
+    for key, value in unset_only(df.sparkSession, _BATCH_SETTING).items():
+        df.sparkSession.conf.set(key, value)
     return df.mapInArrow(convert_all, schema)
 
 
