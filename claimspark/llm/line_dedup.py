@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from claimspark.llm.rewriting import unwrapped, wrapped
 from claimspark.llm.suffix_array import suffix_array
+from claimspark.operators.joins import join_summary
 from claimspark.operators.running import carried_forward, with_running
 from claimspark.sources.scratch import materialize
 
@@ -132,13 +133,13 @@ def _copied_parts(distinct: DataFrame, min_chars: int) -> DataFrame:
     position = F.struct("start", "offset")
     originals = members.groupBy("depth", "interval").agg(F.min(position).alias("original"))
     offsets = (
-        members.join(originals, ["depth", "interval"])
+        join_summary(members, originals, ["depth", "interval"])
         .where(position != F.col("original"))
         .selectExpr("sequence", "explode(sequence(offset, offset + int(depth) - 1)) AS offset")
         .groupBy("sequence")
         .agg(F.collect_set("offset").alias("offsets"))
     )
-    return offsets.join(distinct, "sequence").selectExpr(
+    return join_summary(distinct, offsets, ["sequence"]).selectExpr(
         "start.doc_id", "start.version", "transform(offsets, offset -> numbers[offset]) AS numbers"
     )
 
