@@ -101,7 +101,7 @@ def test_every_stage_takes_effect(keyed, tmp_path):
     assert cleaned.dtypes == read_corpus_table(keyed, folder, "documents").dtypes
     assert cleaned.where("NOT n_chars <=> length(text)").count() == 0
     final = dict(rows_of(cleaned.select("doc_id", "text")))
-    placed = dict(rows_of(plan.select("doc_id", "n_tokens")))
+    placed = dict(rows_of(plan.groupBy("doc_id").sum("n_tokens")))
     ids_of = merging_encoder(bpe.Vocabulary.multilingual())
     assert placed == {doc_id: len(ids_of(text or "")) for doc_id, text in final.items()}
     assert final.pop(2) == texts[2].removesuffix(f"\n{footer}")
