@@ -147,11 +147,10 @@ def _copied_parts(distinct: DataFrame, min_chars: int) -> DataFrame:
 def _without_deleted_lines(rows: DataFrame) -> DataFrame:
     # A piece is one line that is not blank, with the blank lines after it.
     pieces = r"regexp_extract_all(row.text, r'\G[ \t\r\n]*+[^\n]++(?:[ \t\r\n]*(?:\n|\z))?', 0)"
-    cut = rows.withColumn("pieces", F.expr(f"if(deleted IS NULL, NULL, {pieces})"))
     kept = "array_except(sequence(0, size(pieces) - 1), deleted)"
-    remainder = f"array_join(transform({kept}, number -> pieces[number]), '')"
-    text = rf"""CASE WHEN deleted IS NULL THEN row.text
-        WHEN array_contains(deleted, size(pieces) - 1) THEN trim(TRAILING '\r\n' FROM {remainder})
-        ELSE {remainder} END"""
+    ending = r"if(array_contains(deleted, size(pieces) - 1), '\r\n', '')"
+    rest = f"trim(TRAILING {ending} FROM array_join(transform({kept}, n -> pieces[n]), ''))"
+    # As a column, the pieces would be cut again for every line by a filter on the new text.
+    text = f"if(deleted IS NULL, row.text, transform(array({pieces}), pieces -> {rest})[0])"
     removed = F.expr("bigint(coalesce(array_size(deleted), 0))")
-    return unwrapped(cut, text=F.expr(text), n_lines_removed=removed)
+    return unwrapped(rows, text=F.expr(text), n_lines_removed=removed)

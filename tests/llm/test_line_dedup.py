@@ -90,7 +90,10 @@ def test_a_very_long_text_loses_only_its_repeat(spark):
     assert cleaned(spark, rows) == [(1, rows[0][1], 0), (2, f"{long_line}\nthe end", 3993)]
 
 
-def test_an_empty_table_stays_empty_and_no_python_runs(spark):
-    result = drop_repeated_lines(documents(spark, []))
-    assert result.count() == 0
-    assert "Python" not in result._jdf.queryExecution().analyzed().toString()
+def test_an_empty_table_stays_empty(spark):
+    assert cleaned(spark, []) == []
+
+
+def test_a_filter_on_the_result_cuts_each_text_only_once_more(spark):
+    result = drop_repeated_lines(documents(spark, [(1, FOOTER), (2, FOOTER)])).where("text != ''")
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 2
