@@ -73,13 +73,15 @@ class SharedPath:
 
     def move_over(self, target: "SharedPath") -> None:
         """Make this file the content of ``target``, which may exist."""
+        self._fs.mkdirs(target._path.getParent())
+        if not target.exists() and self._fs.rename(self._path, target._path):
+            return
         jvm = self._spark._jvm
         option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
         overwrite = self._spark.sparkContext._gateway.new_array(option, 1)
         overwrite[0] = option.OVERWRITE
         context = getattr(jvm, "org.apache.hadoop.fs.FileContext")
         files = context.getFileContext(self._fs.getUri(), self._fs.getConf())
-        self._fs.mkdirs(target._path.getParent())
         files.rename(*(self._fs.makeQualified(side._path) for side in (self, target)), overwrite)
 
     def make_folder(self) -> None:
