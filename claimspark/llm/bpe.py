@@ -8,20 +8,28 @@ token back, when neighbours do not fit. No position is entered twice.
 
 import base64
 import os
+import re
+import sys
 from array import array
 from collections.abc import Iterable, Mapping
 from contextlib import suppress
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
-from claimspark.llm.tasks import cut_bytes, joined_bytes, map_slices, ship_library, text_bytes
+from claimspark.llm.tasks import (
+    cut_bytes,
+    joined_bytes,
+    map_slices,
+    runs_of,
+    ship_library,
+    text_bytes,
+)
 
 # How the byte-level vocabularies split a text into pieces, which no token crosses.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,7 +52,7 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
-        self.ranks = dict(ranks)
+        self.ranks, self._split_pattern = dict(ranks), _spelled_out_split_pattern()
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Vocabulary":
@@ -57,8 +65,8 @@ class Vocabulary:
         """The 50,256 tokens for many languages, by default from the folder in TOKENIZER_DIR."""
         return cls.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], _MULTILINGUAL_FILE))
 
-    def __reduce__(self) -> tuple:
-        return Vocabulary, (self.ranks,)
+    def __getstate__(self) -> dict:
+        return {"ranks": self.ranks, "_split_pattern": self._split_pattern}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
@@ -87,12 +95,11 @@ class Vocabulary:
 
     @cached_property
     def _merger(self) -> tiktoken.Encoding:
-        settings = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": self.ranks, "special_tokens": {}}
-        return tiktoken.Encoding("counting", **settings)
+        return _merging_encoder(SPLIT_PATTERN, self.ranks)
 
     @cached_property
     def _encoder(self) -> "_BacktrackingEncoder":
-        return _BacktrackingEncoder(self.ranks)
+        return _BacktrackingEncoder(self.ranks, self._split_pattern)
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -161,6 +168,32 @@ def _broadcast(df: DataFrame, vocabulary: Vocabulary):
     return df.sparkSession.sparkContext.broadcast(vocabulary)
 
 
+def _merging_encoder(pattern: str, ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("merging", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+@cache
+def _spelled_out_split_pattern() -> str:
+    """``SPLIT_PATTERN`` with the code points that tiktoken counts into each of its classes.
+
+    Regex engines follow different versions of Unicode, and would cut new scripts differently.
+    """
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+
+    def members(character_class: str) -> str:
+        matched = _merging_encoder(character_class, single_bytes).encode_ordinary(characters)
+        codes = np.array([ord(character) for character in bytes(matched).decode()])
+        ranges = runs_of(codes - np.arange(len(codes)))
+        return "".join(f"{chr(codes[start])}-{chr(codes[stop - 1])}" for start, stop in ranges)
+
+    letters, numbers, spaces = map(members, (r"\p{L}", r"\p{N}", r"\s"))
+    return (
+        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
+        f"|[{spaces}]+(?![^{spaces}])|[{spaces}]+"
+    )
+
+
 def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Cuts that no piece crosses: between texts, and where two bytes show that a piece ends.
 
@@ -179,10 +212,10 @@ def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 class _BacktrackingEncoder:
     """Works on bytes spelled as Latin-1 text, since the automaton matches only ``str``."""
 
-    def __init__(self, ranks: Mapping[bytes, int]):
+    def __init__(self, ranks: Mapping[bytes, int], split_pattern: str):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._reach = max(map(len, self._ranks))
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = re.compile(split_pattern).findall
         self._remembered = lru_cache(_MEMO_ENTRIES)(self._encode_pieces)
         self._compatible = lru_cache(_MEMO_ENTRIES)(self._stay_apart)
 
@@ -203,7 +236,7 @@ class _BacktrackingEncoder:
 
     def _encode_pieces(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "surrogateescape")
-        if not text.removeprefix(" ").isalpha() and len(pieces := self._split(text)) > 1:
+        if len(pieces := self._split(text)) > 1:
             return b"".join(self.encode(p.encode("utf-8", "surrogateescape") for p in pieces))
         tokens = self._tokens_of(word.decode("latin-1"))
         return array("i", [self._ranks[token] for token in tokens]).tobytes()

@@ -43,6 +43,12 @@ def test_any_texts_get_the_ids_of_plain_merging(vocabulary):
     check()
 
 
+def test_every_code_point_is_cut_alike_whatever_its_unicode_version(vocabulary):
+    codes = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200)]
+    texts = ["".join(f"{chr(code)}'s " for code in codes[start::64]) for start in range(64)]
+    assert_exact(vocabulary, merging_encoder(vocabulary), texts)
+
+
 def test_very_long_pieces_take_linear_time(vocabulary):
     unbroken = prose(random.Random(0), 20_000).replace(" ", "")
     texts = [unbroken, "a" * 50_001, " " * 5_000 + "x", "=" * 9_999, "<|endoftext|>"]
