@@ -4,11 +4,33 @@ A *mention* is a stretch of text. Its *entity* is a ``kind`` and a ``value`` wit
 separators, so all spellings of one thing share an entity.
 """
 
-from claimspark.llm.person_names import NAME_STOCKS, TITLES
+from claimspark.llm.person_names import NAME_STOCKS, PARTICLES, TITLES
 
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]{1,4}"
+_NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+_PARTICLE = f"(?:(?:{'|'.join(PARTICLES)}) )?"
+
+# What streets are called in English, French, Spanish and, at the end of a word, German.
+_ENGLISH_STREET = "(?:Ave|Avenue|Blvd|Boulevard|Drive|Lane|Rd|Road|St|Street)"
+_FRENCH_STREET = "(?i:allée|avenue|boulevard|chemin|impasse|rue)"
+_SPANISH_STREET = "(?i:avenida|calle|paseo|plaza)"
+_GERMAN_STREET = r"(?:allee|gasse|platz|str\.|strasse|straße|weg)"
+_STREET_NAME = f"{_PARTICLE}{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
+# A house number that ends an address must not be the start of a longer identifier.
+_LAST_NUMBER = r"\d{1,4}[a-z]?(?![ .:-]\d|@)"
+_ADDRESSES = (
+    rf"\d{{1,5}}[A-Za-z]? {_STREET_NAME} {_ENGLISH_STREET}",
+    rf"\d{{1,4}},? {_FRENCH_STREET} {_STREET_NAME}",
+    f"{_SPANISH_STREET} {_STREET_NAME},? {_LAST_NUMBER}",
+    rf"(?=\p{{L}}++\.? \d)\p{{Lu}}\p{{Ll}}{{2,30}}{_GERMAN_STREET} {_LAST_NUMBER}",
+)
+# The part of an address that says "street", in any case.
+STREET_WORD = (
+    f"(?i){_WORD_START}(?:{_ENGLISH_STREET}|{_FRENCH_STREET}|{_SPANISH_STREET}){_WORD_END}"
+    rf"|{_GERMAN_STREET}(?= \d)"
+)
 
 # Identifiers by kind. Where several match at one place, the first counts.
 IDENTIFIERS = {
@@ -20,18 +42,20 @@ IDENTIFIERS = {
     "ssn": r"\d{3}-\d\d-\d{4}" + _WORD_END,
     "phone": r"(?:(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
     r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11})" + _WORD_END,
+    "street": rf"(?:{'|'.join(_ADDRESSES)}){_WORD_END}(?![\p{{L}}\p{{N}}_.%+-]{{0,63}}+@)",
 }
 # No identifier can do without one of these characters, and they are far quicker to look for.
 _IDENTIFIER_SIGN = "[0-9@:]"
 
 _GIVEN_NAMES = [name for s in NAME_STOCKS.values() for names in s.given for name in names.split()]
 _GIVEN = f"(?:{'|'.join(_GIVEN_NAMES)})"
-_FAMILY = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
-# A name is certain after a title, or as a known given name before another capitalised word.
+_NAME_PART = rf"(?:\p{{Lu}}\. ?){{0,2}}{_PARTICLE}{_NAME_WORD}{_WORD_END}"
+# A name is certain after titles, or as a known given name before another capitalised word. It takes
+# in up to three such words, for middle names and double family names.
 _FULL_NAME = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_WORD_START}"
-    rf"(?:{_TITLE}(?:{_GIVEN} ){{0,2}}|(?:{_GIVEN} ){{1,2}}){_FAMILY}{_WORD_END}"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.? {_PARTICLE}\p{{Lu}}){_WORD_START}"
+    rf"(?:(?:{_TITLE}){{1,3}}+|{_GIVEN} ){_NAME_PART}(?: (?!{_TITLE}){_NAME_PART}){{0,2}}"
 )
 
 
@@ -52,7 +76,8 @@ def mention_pattern(text: str) -> str:
     So a name that the text gives in full once is also found where it stands alone.
     """
     full_names = f"array_join(regexp_extract_all({text}, {quoted(_FULL_NAME)}, 0), ' ')"
-    words = f"split(regexp_replace({full_names}, {quoted(_WORD_START + _TITLE)}, ''), ' ')"
+    untitled = f"regexp_replace({full_names}, {quoted(_WORD_START + _TITLE)}, '')"
+    words = f"regexp_extract_all({untitled}, {quoted(_NAME_WORD)}, 0)"
     names = f"array_join(sort_array(array_distinct({words}), false), '|')"
     opening = rf"{_WORD_START}(?:{'|'.join(IDENTIFIERS.values())}|(?=\p{{Lu}})(?:"
     return f"concat({quoted(opening)}, {names}, {quoted(f'){_WORD_END})')})"

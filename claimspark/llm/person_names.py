@@ -50,8 +50,11 @@ NAME_STOCKS = {
     ),
 }
 
-# Forms of address that show the next capitalised word to be a family name.
+# Forms of address that show the next capitalised words to be a name.
 TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
+# Words in lower case that can stand before a part of a name.
+PARTICLES = "da,de,de la,de los,del,des,di,du,van,van den,van der,von,von der".split(",")
+
 # Endings of family names that only women bear: Russian ones, and Greek ones without a final sigma.
 FEMALE_FAMILY_NAME = r"([ое]ва|ёва|ина|ая|[αάηή]|ο[υύ])$"

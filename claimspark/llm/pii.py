@@ -25,13 +25,15 @@ def surrogate_key(spark: SparkSession) -> str:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The same rows with surrogates for personal data in ``text``, and their ``n_replaced``.
 
-    E-mail and IP addresses, phone, card, account and social security numbers are found by their
-    form. Names are found after a title or by a common given name, and then wherever the same text
-    repeats them. Throughout the table, an entity gets one surrogate however it is spelled, no two
-    entities get the same, and none gets a value that really occurs. A surrogate keeps the gender,
-    script, case and separators of its mention and has valid check digits; it is longer only if its
-    format has run out of free values. It follows from the secret ``key``, which shows in query
-    plans, and on a collision from the other entities.
+    E-mail, IP and street addresses, phone, card, account and social security numbers are found by
+    their form. Names are found after a title or by a common given name, with their middle and
+    second family names, and then wherever the same text repeats them; initials stay.
+
+    Throughout the table, an entity gets one surrogate however it is spelled, no two entities get
+    the same, and none gets a value that really occurs. A surrogate keeps the gender, script, case
+    and separators of its mention and has valid check digits; it is longer only if its format has
+    run out of free values. It follows from the secret ``key``, which shows in query plans,
+    and on a collision from the other entities.
 
     Null and empty texts stay as they are. Rows with null or repeated ids are rewritten each, and an
     empty table stays empty. Other columns stay, but for one named ``n_replaced``, which is

@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.llm.entities import quoted
+from claimspark.llm.entities import STREET_WORD, quoted
 from claimspark.llm.person_names import FEMALE_FAMILY_NAME, NAME_STOCKS
 from claimspark.sources.scratch import materialize
 
@@ -73,13 +73,15 @@ def _proposals(tries: DataFrame, key: str) -> DataFrame:
     # Hashing twice, as HMAC does, keeps known digests from being extended.
     seed = F.sha2(F.concat(F.lit(key), F.sha2(F.concat(F.lit(key), message), 256)), 256)
     more_digits = _repeated("growth", f"string({_draw(10, '-n')})")
-    # The front of a value that identifies nobody: a card's industry, or a country.
-    kept = f"""CASE kind WHEN 'card' THEN 1 WHEN 'iban' THEN 4 ELSE 0 END
-        + if(kind = 'phone', length(regexp_extract(value, '{_COUNTRY_CODE}')), 0)"""
+    # The part of a value that identifies nobody: a card's industry, a country, the word "street".
+    kept_from = f"if(kind = 'street', regexp_instr(value, {quoted(STREET_WORD)}) - 1, 0)"
+    kept = f"""CASE kind WHEN 'card' THEN 1 WHEN 'iban' THEN 4
+        WHEN 'phone' THEN length(regexp_extract(value, '{_COUNTRY_CODE}'))
+        WHEN 'street' THEN length(regexp_extract(value, {quoted(STREET_WORD)}, 0)) ELSE 0 END"""
     drawn = (
         tries.withColumns({"seed": seed, "growth": F.expr(f"attempt DIV {_ATTEMPTS_PER_LENGTH}")})
-        .withColumns({"kept": F.expr(kept), "extra": F.expr(more_digits)})
-        .withColumn("scrambled", F.expr(_scrambled()))
+        .withColumns({"kept_from": F.expr(kept_from), "kept": F.expr(kept)})
+        .withColumns({"scrambled": F.expr(_scrambled()), "extra": F.expr(more_digits)})
     )
     ending = "substring_index(value, '.', -1)"
     surrogate = f"""CASE kind
@@ -109,13 +111,15 @@ def _repeated(times: str, piece: str) -> str:
 
 
 def _scrambled() -> str:
-    """The value with each letter and digit after the kept front drawn from its own alphabet."""
+    """The value with each letter and digit outside the kept part drawn from its own alphabet."""
 
     def one_of(alphabet: str) -> str:
         return f"substr('{alphabet}', 1 + {_draw(len(alphabet), 'i')}, 1)"
 
     cases = " ".join(f"WHEN c RLIKE {quoted(p)} THEN {one_of(a)}" for p, a in _ALPHABETS.items())
-    return f"""array_join(transform(split(value, ''), (c, i) -> CASE WHEN i < kept THEN c
+    return f"""array_join(transform(split(value, ''), (c, i) -> CASE
+        WHEN i >= kept_from AND i < kept_from + kept THEN c
+        WHEN kind = 'street' AND c RLIKE '[0-9]' THEN {one_of("123456789")}
         WHEN kind = 'ipv6' AND c != ':' THEN {one_of("0123456789abcdef")}
         {cases} ELSE c END), '')"""
 

@@ -18,6 +18,10 @@ TEXTS = {
     "latin": "Anna Schmidt|Peter Schmidt|Dr. O'Brien|Schmidt|Anna|O'Brien|Schmidts",
     "elsewhere": "Mrs. Schmidt|4111-1111-1111-1111",
     "scripts": "Ольга Петрова|Иван Петров|Ελένη Παππά|Νίκος Παππάς",
+    "longer": "Mr. Tunde Okafor|Juan García López|John F. Kennett|Paul van Dijk|Prof. Dr. Weberlin",
+    "street": "221B Quill Street|12 rue Hugo Brel|Calle Mayor, 5|Amselstraße 14a|Amselstr. 7",
+    "touching": "Calle Mayor 203.0.113.7|12 rue Brel Jo.Doe42@Mail7.example.com",
+    "roads": "3 Roads lead there|the Street 5|12 rue|Weg 5|Paul van|Dr. de",
     "harmless": "Apache License 2.0|1.2.3.4.5|999.1.1.1|2024-01-15|12:30:45|3.14159265358979|Anna",
 }
 
@@ -42,7 +46,7 @@ def digits(text: str) -> str:
     return re.sub(r"\D", "", text)
 
 
-@pytest.mark.parametrize("name", ["email", "phone", "card"])
+@pytest.mark.parametrize("name", ["email", "phone", "card", "street"])
 def test_surrogates_differ_but_keep_the_format(after, name):
     for original, surrogate in zip(TEXTS[name].split("|"), after[name], strict=True):
         assert surrogate != original and shape(surrogate) == shape(original)
@@ -80,8 +84,25 @@ def test_names_keep_gender_script_and_coreference(after):
     assert all(re.search(f"{ending}$", name) for name, ending in zip(family, endings))
 
 
-def test_harmless_text_is_left_alone(after):
-    assert "|".join(after["harmless"]) == TEXTS["harmless"]
+def test_no_word_of_a_longer_name_is_left(after):
+    pairs = zip(TEXTS["longer"].replace("|", " ").split(), " ".join(after["longer"]).split())
+    assert [old for old, new in pairs if old == new] == ["Mr.", "F.", "van", "Prof.", "Dr."]
+
+
+def test_an_address_keeps_only_its_word_for_street(after):
+    forms = [r"\w+ \w+ Street", r"\d+ rue .+", r"Calle .+", r"\w+straße \w+", r"\w+str\. \d"]
+    assert all(re.fullmatch(form, street) for form, street in zip(forms, after["street"]))
+    assert not re.search("Quill|Hugo|Brel|Mayor|Amsel", " ".join(after["street"]))
+
+
+def test_an_address_does_not_cut_into_the_next_identifier(after):
+    assert after["touching"][0] == f"Calle Mayor {after['other'][0]}"
+    assert after["touching"][1].endswith(f" {after['email'][0]}")
+
+
+@pytest.mark.parametrize("name", ["harmless", "roads"])
+def test_harmless_text_is_left_alone(after, name):
+    assert "|".join(after[name]) == TEXTS[name]
 
 
 def test_the_key_decides_and_the_partitioning_does_not(spark, after):
