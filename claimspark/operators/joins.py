@@ -73,14 +73,24 @@ def rows_with_hashes(df: DataFrame, hashes: DataFrame, column: str) -> DataFrame
     where it lies.
     """
     if not fits_broadcast(hashes):
-        word = f"pmod(shiftright({column}, 6), {_BITMAP_WORDS}) AS _word"
-        bit = f"shiftleft(1L, int({column} & 63))"
-        bitmap = hashes.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS _bits"))
-        sifted = df.selectExpr("*", word).join(F.broadcast(bitmap), "_word")
-        df = sifted.where(f"(_bits & {bit}) != 0").drop("_word", "_bits")
+        df, _ = _sifted(df, hashes, column)
     return df.join(hashes, column)
 
 
+def rows_without_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """An anti join that leaves most of ``df`` where it lies, even if ``keys`` cannot be broadcast.
+
+    Then ``df`` is scanned twice, and only the rows that a bitmap of the keys marks are shuffled.
+    """
+    keys = keys.select(F.col(key).cast(df.schema[key].dataType).alias(key))
+    if fits_broadcast(keys):
+        return df.join(keys, key, "left_anti").select(df.columns)
+    marked, unmarked = _sifted(df, keys, f"xxhash64({key})")
+    # Spark would move an anti join ahead of the sifting, but not this outer join.
+    checked = marked.join(keys.withColumn("_is_listed", F.lit(True)), key, "left")
+    return unmarked.union(checked.where("_is_listed IS NULL").select(df.columns))
+
+
 def join_matching_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -94,3 +104,16 @@ def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(df) <= threshold
+
+
+def _sifted(df: DataFrame, others: DataFrame, hashed: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` whose hash may be that of one of ``others``, and those where it is not.
+
+    The bitmap that tells has at most ``_BITMAP_WORDS`` rows, however many the others are.
+    """
+    word = f"pmod(shiftright({hashed}, 6), {_BITMAP_WORDS}) AS _word"
+    bit = f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = others.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    rows = df.selectExpr("*", word).join(F.broadcast(bitmap), "_word", "left")
+    marked, unmarked = f"(_bits & {bit}) != 0", f"(coalesce(_bits, 0L) & {bit}) = 0"
+    return rows.where(marked).select(df.columns), rows.where(unmarked).select(df.columns)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimspark.operators.joins import rows_without_keys
 from claimspark.operators.versions import latest_per_key
 from claimspark.session import run_together, small_table
 from claimspark.sources.files import SharedPath
@@ -315,7 +316,6 @@ class Store(Edition):
 
 
 def _merged(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """While the changed keys fit a broadcast, ``rows`` are not shuffled."""
+    """What is shuffled of ``rows`` is in proportion to the changes."""
     entering = latest_per_key(changes, [key], ["_turn"]).where("NOT _is_removed")
-    staying = rows.join(changes.select(key), key, "left_anti")
-    return staying.select(rows.columns).union(entering.select(rows.columns))
+    return rows_without_keys(rows, changes, key).union(entering.select(rows.columns))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from claimspark.jobs.load import replace_tables
+from claimspark.operators.joins import rows_without_keys
 from claimspark.plans import queries
 from claimspark.sources.tables import read_table, read_tables
 
@@ -59,3 +60,11 @@ def test_only_claims_with_a_repeated_hash_are_shuffled_whole(spark, scattered, t
         tree = plan_of(queries.duplicate_claim_groups(session, tiny_dir))
         above_the_claims = tree.partition("Scan parquet")[0]
         assert "BroadcastHashJoin" in above_the_claims.rpartition("- Exchange")[2]
+
+
+def test_stored_claims_are_sifted_before_they_meet_many_changes(scattered, tiny_dir, plan_of):
+    claims, feed = read_tables(scattered, tiny_dir, "claims", "claim_feed")
+    tree = plan_of(rows_without_keys(claims, feed, "claim_id")).partition("\n\n")[0]
+    above_unmarked, _, above_marked, *_ = tree.split("Scan parquet")
+    assert "- Exchange" not in above_unmarked
+    assert "BroadcastHashJoin" in above_marked.rpartition("- Exchange")[2]

@@ -83,6 +83,15 @@ def test_the_latest_change_of_a_row_counts_through_merges_and_folds(spark, tmp_p
     assert sorted(rows_of(store.read("t").where("id < 5"))) == expected
 
 
+@pytest.mark.parametrize("bitmap_words", [1, 1 << 22])
+def test_changes_too_many_to_broadcast_merge_alike(scattered, tmp_path, monkeypatch, bitmap_words):
+    monkeypatch.setattr("claimspark.operators.joins._BITMAP_WORDS", bitmap_words)
+    store = amended_store(scattered, tmp_path, [(0, 0), (2, 3), (5, 4)], [(2, 4), (-1, None)])
+    expected = {row: 1 + row % 2 for row in range(1, 20_000)} | {2: 4, 5: 4, -1: None}
+    assert store.tables["t"].changes
+    assert sorted(rows_of(store.read("t"))) == sorted(expected.items())
+
+
 def test_expiry_leaves_the_current_rows_and_the_files_of_others(spark, tmp_path):
     store = amended_store(spark, tmp_path, [(0, 0), (2, 3)])
     replaced = Path(store.paths("t")[0])
