@@ -76,7 +76,6 @@ def _with_lcp(ranked: DataFrame, sequences: DataFrame) -> DataFrame:
     add up to O(n log n) (Kärkkäinen, Manzini and Puglisi, 2009). The first name that differs tells
     how far to look.
     """
-    symbols = sequences.select("sequence", "symbols")
     reaching = ranked.selectExpr(
         "sequence",
         "offset",
@@ -86,17 +85,26 @@ def _with_lcp(ranked: DataFrame, sequences: DataFrame) -> DataFrame:
         f"""CASE WHEN neighbour IS NULL THEN 0 WHEN preceding = neighbour.preceding THEN NULL
             ELSE int(power({_GROWTH}, {_common_prefix("names", "neighbour.names")})) END reach""",
     )
-    compared = (
-        reaching.join(symbols.withColumnRenamed("sequence", "other"), "other")
-        .withColumn("theirs", F.expr("slice(symbols, other_offset + 1, reach)"))
-        .drop("symbols")
-        .join(symbols, "sequence")
-        .withColumn("lcp", F.expr(_common_prefix("slice(symbols, offset + 1, reach)", "theirs")))
-    )
+    with_theirs = _with_symbols(reaching, sequences, "other", "other_offset", "theirs")
+    with_both = _with_symbols(with_theirs, sequences, "sequence", "offset", "ours")
+    compared = with_both.withColumn("lcp", F.expr(_common_prefix("ours", "theirs")))
     match_end = "last(offset + lcp, true) OVER (PARTITION BY sequence ORDER BY offset)"
     return compared.selectExpr("sequence", "offset", "rank", f"int({match_end} - offset) AS lcp")
 
 
+def _with_symbols(
+    rows: DataFrame, sequences: DataFrame, sequence: str, offset: str, name: str
+) -> DataFrame:
+    """Add ``reach`` symbols of a sequence from an offset on.
+
+    The generator has Spark cut them out in the join's own code. Merged into the comparison, the cut
+    would come after a copy of the whole sequence for each of its suffixes.
+    """
+    joined = rows.join(sequences.selectExpr(f"sequence AS {sequence}", "symbols"), sequence)
+    cut = f"explode(array(slice(symbols, {offset} + 1, reach))) AS {name}"
+    return joined.selectExpr(*rows.columns, cut)
+
+
 def _common_prefix(left: str, right: str) -> str:
     """SQL for the number of leading elements on which two arrays agree."""
     agree = f"zip_with({left}, {right}, (one, another) -> one <=> another)"
