@@ -64,13 +64,32 @@ class ApproximationFile:
         one query. Candidates are the vectors of the same length under another id. Ties go to the
         smaller id. Integer vectors give exact integer scores, held within 9.2e18 either way, and
         others give doubles. With no queries or no vectors there are no rows.
+
+        A *crowd* of queries with one vector is searched for once, under no id. Only its at most
+        ``k`` members that turn up in that answer need a search of their own.
         """
         if k < 1:
             raise ValueError("Ask for at least one result.")
         asked = _usable(queries).distinct()
-        asked = materialize(
-            asked.selectExpr("*", "size(embedding) dims", "monotonically_increasing_id() query")
-        )
+        asked = materialize(asked.withColumn("query", F.monotonically_increasing_id()))
+        alike = asked.groupBy("embedding").agg(F.expr("min(query) crowd"), F.expr("count(*) size"))
+        crowds = materialize(alike.where(f"size > {k + 1}").drop("size"))
+        if crowds.isEmpty():
+            return self._best(asked, k).drop("query")
+
+        singles = asked.join(crowds, "embedding", "left_anti")
+        stand_ins = crowds.selectExpr("bigint(NULL) AS vec_id", "embedding", "crowd AS query")
+        found = materialize(self._best(materialize(singles.unionByName(stand_ins)), k))
+        shared = found.where("query_id IS NULL").withColumnRenamed("query", "crowd")
+        members = asked.join(crowds, "embedding")
+        listed = materialize(members.join(shared, ["crowd", "vec_id"], "left_semi").drop("crowd"))
+        unlisted = members.join(listed, "query", "left_anti").selectExpr("crowd", "vec_id query_id")
+        searched = found.where("query_id IS NOT NULL").union(self._best(listed, k)).drop("query")
+        return searched.unionByName(unlisted.join(shared.drop("query_id"), "crowd").drop("crowd"))
+
+    def _best(self, asked: DataFrame, k: int) -> DataFrame:
+        """The results of a stored table of queries, each under its unique ``query``."""
+        asked = asked.withColumn("dims", F.size("embedding"))
         components = asked.selectExpr("coalesce(sum(dims), 1)").first()[0]
         blocks = math.ceil(components / _QUERY_COMPONENTS_PER_TILE)
         asked = asked.withColumn("block", F.expr(f"pmod(hash(query), {blocks})"))
@@ -78,7 +97,7 @@ class ApproximationFile:
         scored = self._read_exactly(asked, self._pages_to_open(asked, blocks, k), k)
         best_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
         ranked = scored.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {k}")
-        return ranked.select("query_id", "rank", "vec_id", "score")
+        return ranked.select("query", "query_id", "rank", "vec_id", "score")
 
     def _pages_to_open(self, asked: DataFrame, blocks: int, k: int) -> DataFrame:
         """``query``, its ``floor``, and each ``page`` whose cells may reach that."""
@@ -182,7 +201,8 @@ class _Cells:
             if weights.dtype.kind == "i":
                 lower = np.minimum(lower, _LARGEST_INTEGER_SCORE)
                 upper = np.maximum(upper, -_LARGEST_INTEGER_SCORE)
-            is_own = some["vec_id"].to_numpy()[:, None] == self.vec_ids
+            is_own = some["vec_id"].fill_null(0).to_numpy()[:, None] == self.vec_ids
+            is_own &= some["vec_id"].is_valid().to_numpy()[:, None]
             lower[is_own] = upper[is_own] = -np.inf
             yield some, lower, upper
 

@@ -50,6 +50,22 @@ def test_real_vectors_are_found_while_most_pages_stay_shut(spark):
     assert index._pages_to_open(asked, blocks=1, k=3).count() < 20 * index.pages.count() / 3
 
 
+def test_a_crowd_of_equal_queries_is_searched_for_once(spark, monkeypatch):
+    searches, best = [], ApproximationFile._best
+
+    def counted(index, asked, k):
+        searches.append(asked.count())
+        return best(index, asked, k)
+
+    monkeypatch.setattr(ApproximationFile, "_best", counted)
+    matrix = np.random.default_rng(0).integers(-4, 5, (600, 6))
+    matrix[::2] = 9
+    vectors = vectors_table(spark, enumerate(matrix.tolist()))
+    found = ApproximationFile.build(vectors, page_size=50).search(vectors.where("vec_id % 2 = 0"))
+    assert sorted(rows_of(found)) == by_scoring_everything(matrix, range(0, 600, 2), 5)
+    assert searches == [1, 5]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (3, [-1.0, 5.0]), (4, [9.0])]
     rows += [(None, [9.0, 9.0]), (5, None), (6, []), (7, [None, 1.0])]
