@@ -32,7 +32,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Throughout the table, an entity gets one surrogate however it is spelled, no two entities get
     the same, and none gets a value that really occurs. A surrogate keeps the gender, script, case
     and separators of its mention and has valid check digits; it is longer only if its format has
-    run out of free values. It follows from the secret ``key``, which shows in query plans,
+    run out of free values. It follows from the secret ``key``, which no query plan shows,
     and on a collision from the other entities.
 
     Null and empty texts stay as they are. Rows with null or repeated ids are rewritten each, and an

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimspark.llm.entities import STREET_WORD, quoted
 from claimspark.llm.person_names import FEMALE_FAMILY_NAME, NAME_STOCKS
+from claimspark.session import small_table
 from claimspark.sources.scratch import materialize
 
 # After this many attempts at one length a surrogate grows, so a free one is always found.
@@ -70,8 +71,10 @@ def spelled_like_mention() -> str:
 def _proposals(tries: DataFrame, key: str) -> DataFrame:
     """Add the ``surrogate`` of each entity and ``attempt``."""
     message = F.concat_ws(":", "kind", "value", "attempt")
+    # As a literal, the key would show in query plans and so in event logs.
+    secret = small_table(tries.sparkSession, [(key,)], "secret string").scalar()
     # Hashing twice, as HMAC does, keeps known digests from being extended.
-    seed = F.sha2(F.concat(F.lit(key), F.sha2(F.concat(F.lit(key), message), 256)), 256)
+    seed = F.sha2(F.concat(secret, F.sha2(F.concat(secret, message), 256)), 256)
     more_digits = _repeated("growth", f"string({_draw(10, '-n')})")
     # The part of a value that identifies nobody: a card's industry, a country, the word "street".
     kept_from = f"if(kind = 'street', regexp_instr(value, {quoted(STREET_WORD)}) - 1, 0)"

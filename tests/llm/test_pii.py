@@ -7,6 +7,7 @@ import pytest
 
 from claimspark.llm.person_names import NAME_STOCKS
 from claimspark.llm.pii import replace_personal_data
+from claimspark.sources.scratch import materialize
 from tests.comparing import rows_of
 from tests.llm.corpora import CLASHING_NAMES, documents
 
@@ -111,6 +112,18 @@ def test_the_key_decides_and_the_partitioning_does_not(spark, after):
     assert same == "|".join(after["email"]) != other
 
 
+def test_no_query_plan_shows_the_key(spark, monkeypatch, capsys):
+    def explain_and_materialize(df):
+        df.explain(extended=True)
+        return materialize(df)
+
+    monkeypatch.setattr("claimspark.llm.surrogates.materialize", explain_and_materialize)
+    replace_personal_data(documents(spark, [(1, "10.0.0.1")]), "hidden key").explain(extended=True)
+    plans = capsys.readouterr().out
+    assert "seed" in plans and "hidden key" not in plans
+    assert b"hidden key".hex() not in plans.lower()
+
+
 def test_entities_stay_distinct_when_their_format_runs_out(spark):
     women = NAME_STOCKS["Greek"].given[0].split()
     originals = [*women, *(f"{v}@{w}.org" for v in "aeiou" for w in "aeio")]
