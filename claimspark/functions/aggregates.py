@@ -64,8 +64,8 @@ def sample_stddev(value: str) -> Column:
 
 
 def _total_cents(amount: str, weight: str) -> exact.Split:
-    return exact.Split.of(exact.cents(amount)).times(weight).summed()
+    return exact.Split.cents_of(amount).times(weight).summed()
 
 
 def _total_and_count(amount: str) -> tuple[exact.Split, str]:
-    return exact.Split.of(exact.cents(amount)).summed(), f"count({amount})"
+    return exact.Split.cents_of(amount).summed(), f"count({amount})"

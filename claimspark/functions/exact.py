@@ -13,7 +13,12 @@ _LOW_BITS = 16
 
 def cents(dollars: str) -> str:
     """Whole cents of an amount that has at most two decimals."""
-    return f"CAST(rint(({dollars}) * 100) AS BIGINT)"
+    return f"CAST({double_cents(dollars)} AS BIGINT)"
+
+
+def double_cents(dollars: str) -> str:
+    """The same cents as a double, which also holds those that are too many for 64 bits."""
+    return f"rint(({dollars}) * 100)"
 
 
 def dollars(whole_cents: str) -> str:
@@ -40,6 +45,13 @@ class Split(NamedTuple):
     def of(cls, integer: str) -> "Split":
         return cls(f"shiftright({integer}, {_LOW_BITS})", f"(({integer}) & {2**_LOW_BITS - 1})")
 
+    @classmethod
+    def cents_of(cls, dollars: str) -> "Split":
+        """The cents of an amount of up to 6e21 dollars. Their low part may be negative."""
+        whole = double_cents(dollars)
+        high = f"rint({whole} * {2**-_LOW_BITS}D)"
+        return cls(f"CAST({high} AS BIGINT)", f"CAST({whole} - {high} * {2**_LOW_BITS} AS BIGINT)")
+
     def times(self, factor: str) -> "Split":
         """The product with another integer, which may itself be too large for 64 bits."""
         carry, low = Split.of(f"{self.low} * ({factor})")
@@ -54,17 +66,28 @@ class Split(NamedTuple):
         return f"({wide(self.high)} * {2**_LOW_BITS} + {self.low})"
 
     def over(self, divisor: str) -> str:
-        """The rounded ``quotient``. Only huge values take the slow way through decimals."""
+        """The ``quotient`` as a double. Only huge values take the slow way through decimals."""
         narrow = quotient(f"{self.high} * {2**_LOW_BITS} + {self.low}", divisor)
-        huge = quotient(self.joined(), divisor)
+        huge = _wide_quotient(self.joined(), divisor)
         return f"IF(abs({self.high}) < {2 ** (60 - _LOW_BITS)}, {narrow}, {huge})"
 
 
 def quotient(numerator: str, denominator: str) -> str:
     """The integer nearest to a ratio, halves away from zero; null for a zero divisor."""
+    top, bottom = _nudged(numerator, denominator)
+    return f"IF(({denominator}) = 0, NULL, {top} div {bottom})"
+
+
+def _wide_quotient(numerator: str, denominator: str) -> str:
+    """The ``quotient`` of a decimal as a double, since it may be too large for 64 bits."""
+    top, bottom = _nudged(numerator, denominator)
+    return f"IF(({denominator}) = 0, NULL, double(({top} - {top} % {bottom}) / {bottom}))"
+
+
+def _nudged(numerator: str, denominator: str) -> tuple[str, str]:
+    """The ratio moved by a half away from zero, so that cutting off its fraction rounds it."""
     top, bottom = f"({numerator})", f"({denominator})"
-    nudged = f"2 * {top} + IF({top} < 0, -abs({bottom}), abs({bottom}))"
-    return f"IF({bottom} = 0, NULL, ({nudged}) div (2 * {bottom}))"
+    return f"(2 * {top} + IF({top} < 0, -abs({bottom}), abs({bottom})))", f"(2 * {bottom})"
 
 
 def percent(part: str, whole: str, places: int = 2) -> str:
@@ -84,7 +107,7 @@ def mean_difference(first: tuple[Split, str], second: tuple[Split, str]) -> str:
     """One unrounded mean less another, in dollars; each is given as (total cents, count)."""
     (first_total, first_count), (second_total, second_count) = first, second
     numerator = f"{first_total.joined()} * {second_count} - {second_total.joined()} * {first_count}"
-    return dollars(quotient(numerator, f"{wide(first_count)} * {second_count}"))
+    return dollars(_wide_quotient(numerator, f"{wide(first_count)} * {second_count}"))
 
 
 def millions(total_cents: Split) -> str:

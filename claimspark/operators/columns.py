@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.functions.scalars import percent, to_cents
+from claimspark.functions.exact import double_cents
+from claimspark.functions.scalars import percent
 
 
 def project_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -15,8 +16,9 @@ def project_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 def claim_cost_gap(claims: DataFrame) -> DataFrame:
     """Add ``cost_gap``: what a stay was billed at less what Medicare paid for it."""
-    gap = to_cents("avg_covered_charges") - to_cents("avg_medicare_payment")
-    return claims.withColumn("cost_gap", gap / 100)
+    billed, paid = double_cents("avg_covered_charges"), double_cents("avg_medicare_payment")
+    # Adding zero turns a negative zero into zero.
+    return claims.withColumn("cost_gap", F.expr(f"({billed} - {paid}) / 100 + 0D"))
 
 
 def claim_readmission_rate(claims: DataFrame) -> DataFrame:

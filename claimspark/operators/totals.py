@@ -14,10 +14,10 @@ from claimspark.operators.joins import fits_broadcast
 
 _COUNTS = {"patients": "total_discharges", "readmissions": "readmitted_30day"}
 _AMOUNTS = {
-    "billed": exact.Split.of(exact.cents("avg_covered_charges")),
-    "paid": exact.Split.of(exact.cents("avg_total_payments")),
-    "medicare": exact.Split.of(exact.cents("avg_medicare_payment")),
-    "payments": exact.Split.of(exact.cents("avg_total_payments")).times("total_discharges"),
+    "billed": exact.Split.cents_of("avg_covered_charges"),
+    "paid": exact.Split.cents_of("avg_total_payments"),
+    "medicare": exact.Split.cents_of("avg_medicare_payment"),
+    "payments": exact.Split.cents_of("avg_total_payments").times("total_discharges"),
 }
 
 

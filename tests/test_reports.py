@@ -159,3 +159,14 @@ def test_tied_findings(spark):
     best = dashboard.best_provider_type(reports.provider_type_performance(tied, types))
     assert rows_of(best) == [("Teaching", 10.0)]
     assert rows_of(dashboard.peak_payment_year(reports.yearly_trends(tied))) == [(999, 0.0)]
+
+
+@pytest.mark.parametrize("bill", [1e17, -1e17, 2.0**70])
+def test_a_bill_of_more_cents_than_64_bits_hold_stops_no_report(spark, providers, bill):
+    rows = [claim("C1", avg_covered_charges=bill), claim("C2", diagnosis_category="Lung")]
+    claims = table(spark, "claims", rows)
+    report = reports.cost_by_diagnosis(claims).orderBy("diagnosis_category")
+    huge, usual = rows_of(report.select("avg_billed", "avg_cost_gap"))
+    assert huge == pytest.approx((bill, bill - 100), rel=1e-15) and usual == (300.0, 200.0)
+    gaps = [gap for (gap,) in rows_of(reports.claims_flat(claims, providers).select("cost_gap"))]
+    assert gaps == pytest.approx([bill - 100, 200.0], rel=1e-15)
