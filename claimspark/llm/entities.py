@@ -4,7 +4,14 @@ A *mention* is a stretch of text. Its *entity* is a ``kind`` and a ``value`` wit
 separators, so all spellings of one thing share an entity.
 """
 
-from claimspark.llm.person_names import NAME_STOCKS, PARTICLES, TITLES
+from claimspark.llm.person_names import (
+    ACADEMIC_TITLES,
+    FEMALE_TITLES,
+    MALE_TITLES,
+    NAME_STOCKS,
+    PARTICLES,
+    TITLES,
+)
 
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -40,7 +47,7 @@ IDENTIFIERS = {
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "card": r"(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})" + _WORD_END,
     "ssn": r"\d{3}-\d\d-\d{4}" + _WORD_END,
-    "phone": r"(?:(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
+    "phone": r"(?:(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"
     r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11})" + _WORD_END,
     "street": rf"(?:{'|'.join(_ADDRESSES)}){_WORD_END}(?![\p{{L}}\p{{N}}_.%+-]{{0,63}}+@)",
 }
@@ -70,12 +77,16 @@ def may_hold_mentions(text: str) -> str:
     return f"coalesce({' OR '.join(tests)}, false)"
 
 
-def mention_pattern(text: str) -> str:
+def full_names_in(text: str) -> str:
+    """The names that a text gives in full, with their titles, separated by semicolons."""
+    return f"array_join(array_distinct(regexp_extract_all({text}, {quoted(_FULL_NAME)}, 0)), ';')"
+
+
+def mention_pattern(full_names: str) -> str:
     """The pattern of all mentions in a text: identifiers, and each word of its full names.
 
     So a name that the text gives in full once is also found where it stands alone.
     """
-    full_names = f"array_join(regexp_extract_all({text}, {quoted(_FULL_NAME)}, 0), ' ')"
     untitled = f"regexp_replace({full_names}, {quoted(_WORD_START + _TITLE)}, '')"
     words = f"regexp_extract_all({untitled}, {quoted(_NAME_WORD)}, 0)"
     names = f"array_join(sort_array(array_distinct({words}), false), '|')"
@@ -83,6 +94,30 @@ def mention_pattern(text: str) -> str:
     return f"concat({quoted(opening)}, {names}, {quoted(f'){_WORD_END})')})"
 
 
+def name_roles(full_names: str) -> str:
+    """The ``last`` words of full names, and the first of several words after each sort of title."""
+
+    def first_after(titles: list[str]) -> str:
+        return rf"{_WORD_START}(?:{'|'.join(titles)})\.? (?:{_TITLE})*+({_NAME_WORD}) "
+
+    patterns = {
+        "last": f"({_NAME_WORD})(?:;|$)",
+        "female": first_after(FEMALE_TITLES),
+        "male": first_after(MALE_TITLES),
+        "either": first_after(ACADEMIC_TITLES),
+    }
+    roles = (f"regexp_extract_all({full_names}, {quoted(p)}) {r}" for r, p in patterns.items())
+    return f"struct({', '.join(roles)})"
+
+
+def female_lead(roles: str, mention: str) -> str:
+    """1, -1 or 0 for a given name after a woman's, a man's or anyone's title, and else null."""
+    return f"""CASE
+        WHEN array_contains({roles}.female, {mention}) THEN 1
+        WHEN array_contains({roles}.male, {mention}) THEN -1
+        WHEN array_contains({roles}.either, {mention}) THEN 0 END"""
+
+
 def kind_of(mention: str) -> str:
     """A key of ``IDENTIFIERS``, ``given_name`` or ``family_name``."""
     cases = [

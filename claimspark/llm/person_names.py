@@ -51,10 +51,18 @@ NAME_STOCKS = {
 }
 
 # Forms of address that show the next capitalised words to be a name.
-TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+FEMALE_TITLES = "Frau Madame Miss Mlle Mme Mrs Ms".split()
+MALE_TITLES = "Herr Monsieur Mr".split()
+ACADEMIC_TITLES = "Dr Prof".split()
+# These often stand before two family names, so they do not show the first word to be a given name.
+SPANISH_TITLES = "Señor Señora Sr Sra".split()
+TITLES = FEMALE_TITLES + MALE_TITLES + ACADEMIC_TITLES + SPANISH_TITLES
 
 # Words in lower case that can stand before a part of a name.
 PARTICLES = "da,de,de la,de los,del,des,di,du,van,van den,van der,von,von der".split(",")
 
+# Endings of given names that mostly women bear, in Latin, Cyrillic and Greek script.
+FEMALE_GIVEN_NAME = "(a|ette|ine|[ая]|[αάηή])$"
+
 # Endings of family names that only women bear: Russian ones, and Greek ones without a final sigma.
 FEMALE_FAMILY_NAME = r"([ое]ва|ёва|ина|ая|[αάηή]|ο[υύ])$"

@@ -5,7 +5,15 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.llm.entities import kind_of, may_hold_mentions, mention_pattern, value_of
+from claimspark.llm.entities import (
+    female_lead,
+    full_names_in,
+    kind_of,
+    may_hold_mentions,
+    mention_pattern,
+    name_roles,
+    value_of,
+)
 from claimspark.llm.rewriting import unwrapped, wrapped
 from claimspark.llm.surrogates import assign_surrogates, spelled_like_mention
 from claimspark.sources.scratch import materialize
@@ -27,7 +35,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     E-mail, IP and street addresses, phone, card, account and social security numbers are found by
     their form. Names are found after a title or by a common given name, with their middle and
-    second family names, and then wherever the same text repeats them; initials stay.
+    second family names, and then wherever the same text repeats them; initials stay. An uncommon
+    word is a given name if it stands between a title and more of a name, and ends no name in the
+    table. Its gender is that of most of its titles, or else follows from its ending.
 
     Throughout the table, an entity gets one surrogate however it is spelled, no two entities get
     the same, and none gets a value that really occurs. A surrogate keeps the gender, script, case
@@ -43,19 +53,17 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         raise ValueError("Surrogates need a secret key.")
     rows = wrapped(docs)
     is_suspect = F.expr(may_hold_mentions("row.text"))
-    suspects = rows.where(is_suspect).selectExpr(
-        "row",
-        "unhex(sha2(concat_ws(':', hash(row.doc_id), row.text), 256)) AS document",
-        f"{mention_pattern('row.text')} AS pattern",
-    )
-    mentions = materialize(
-        suspects.selectExpr(
-            "document", "posexplode(regexp_extract_all(row.text, pattern, 0)) AS (place, mention)"
+    suspects = (
+        rows.where(is_suspect)
+        .selectExpr(
+            "row",
+            "unhex(sha2(concat_ws(':', hash(row.doc_id), row.text), 256)) AS document",
+            f"{full_names_in('row.text')} AS full_names",
         )
-        .withColumn("kind", F.expr(kind_of("mention")))
-        .withColumn("value", F.expr(value_of("kind", "mention")))
+        .withColumn("pattern", F.expr(mention_pattern("full_names")))
     )
-    surrogates = assign_surrogates(materialize(mentions.select("kind", "value").distinct()), key)
+    mentions = materialize(_mentions(suspects))
+    surrogates = assign_surrogates(materialize(_entities(mentions)), key)
     replacements = (
         mentions.join(surrogates, ["kind", "value"])
         .withColumn("replacement", F.expr(spelled_like_mention()))
@@ -69,3 +77,23 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         n_replaced=F.expr("bigint(coalesce(array_size(fillings), 0))"),
     )
     return rewritten.union(unwrapped(rows.where(~is_suspect), n_replaced=F.expr("0L")))
+
+
+def _mentions(suspects: DataFrame) -> DataFrame:
+    """Every mention, with its entity and with what its text shows about it as part of a name."""
+    found = suspects.withColumn("roles", F.expr(name_roles("full_names"))).selectExpr(
+        "*", "posexplode(regexp_extract_all(row.text, pattern, 0)) AS (place, mention)"
+    )
+    return found.selectExpr(
+        "document",
+        "place",
+        "mention",
+        f"{kind_of('mention')} AS kind",
+        "array_contains(roles.last, mention) AS ends_a_name",
+        f"{female_lead('roles', 'mention')} AS female_lead",
+    ).withColumn("value", F.expr(value_of("kind", "mention")))
+
+
+def _entities(mentions: DataFrame) -> DataFrame:
+    lead = "if(bool_or(ends_a_name), NULL, sum(female_lead)) AS female_lead"
+    return mentions.groupBy("kind", "value").agg(F.expr(lead))

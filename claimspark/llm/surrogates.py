@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.llm.entities import STREET_WORD, quoted
-from claimspark.llm.person_names import FEMALE_FAMILY_NAME, NAME_STOCKS
+from claimspark.llm.person_names import FEMALE_FAMILY_NAME, FEMALE_GIVEN_NAME, NAME_STOCKS
 from claimspark.session import small_table
 from claimspark.sources.scratch import materialize
 
@@ -33,6 +33,9 @@ _COUNTRY_CODE = "^([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|..
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``kind``, ``value`` and ``surrogate`` for a table of distinct entities.
 
+    Their ``female_lead`` is null unless titles show a word to be a given name. Then it is how many
+    more of its mentions are women's than men's.
+
     Every entity proposes surrogates from a keyed hash. A proposal fails if it is the real value of
     any entity, is taken, or is wanted by an entity that sorts earlier; the losers then propose
     several more at once. So no two entities share a surrogate, and none gets a real value.
@@ -87,7 +90,7 @@ def _proposals(tries: DataFrame, key: str) -> DataFrame:
         .withColumns({"scrambled": F.expr(_scrambled()), "extra": F.expr(more_digits)})
     )
     ending = "substring_index(value, '.', -1)"
-    surrogate = f"""CASE kind
+    surrogate = f"""CASE if(female_lead IS NULL, kind, 'given_name')
         WHEN 'given_name' THEN {_name(is_given=True)}
         WHEN 'family_name' THEN {_name(is_given=False)}
         WHEN 'email' THEN extra || left(scrambled, length(value) - length({ending})) || {ending}
@@ -130,6 +133,7 @@ def _scrambled() -> str:
 def _name(is_given: bool) -> str:
     """A name of the value's script and gender: a common given name at first, else a coined one."""
     cases = []
+    seems_female = f"if(female_lead = 0, value RLIKE {quoted(FEMALE_GIVEN_NAME)}, female_lead > 0)"
     for script, stock in reversed(NAME_STOCKS.items()):
         stem = _repeated("growth + 1" if is_given else "growth + 2", _pick(stock.syllables, "n"))
         endings = stock.given_endings if is_given else stock.family_endings
@@ -138,7 +142,8 @@ def _name(is_given: bool) -> str:
         if is_given:
             female = f"if(growth = 0, {_pick(stock.given[0], '0')}, {female})"
             male = f"if(growth = 0, {_pick(stock.given[1], '0')}, {male})"
-            is_female = f"value IN {tuple(stock.given[0].lower().split())}"
+            listed_as_female = f"value IN {tuple(stock.given[0].lower().split())}"
+            is_female = f"if(kind = 'given_name', {listed_as_female}, {seems_female})"
         in_script = "true" if script == "Latin" else "value RLIKE " + quoted(rf"^\p{{Is{script}}}")
         cases.append(f"WHEN {in_script} THEN if({is_female}, {female}, {male})")
     return f"CASE {' '.join(cases)} END"

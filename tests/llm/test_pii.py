@@ -13,13 +13,16 @@ from tests.llm.corpora import CLASHING_NAMES, documents
 
 TEXTS = {
     "email": "Jo.Doe42@Mail7.example.com|jo.doe42@mail7.example.com|иван@пример.рф",
-    "phone": "+1 (415) 555-0132|415.555.0132|+49 30 5550132",
+    "phone": "+1 (415) 555-0132|415.555.0132|+49 30 5550132|(415) 555 0132",
     "card": "4111 1111 1111 1111|4111111111111111|3400-000000-00009",
     "other": "203.0.113.7|2001:DB8::8a2e:370|000-12-3456|DE89 3704 0044 0532 0130 00",
     "latin": "Anna Schmidt|Peter Schmidt|Dr. O'Brien|Schmidt|Anna|O'Brien|Schmidts",
     "elsewhere": "Mrs. Schmidt|4111-1111-1111-1111",
     "scripts": "Ольга Петрова|Иван Петров|Ελένη Παππά|Νίκος Παππάς",
     "longer": "Mr. Tunde Okafor|Juan García López|John F. Kennett|Paul van Dijk|Prof. Dr. Weberlin",
+    "titled": "Mrs. Ngozi Adeyemi|Herr Dr. Luca Krause|Dr. Zofia Wren|Prof. Olek Wren|Ms. Лада Ким",
+    "not given": "Sr. Ortega Ruiz|Mr. Adeyemi Cole",
+    "titled again": "Dr. Ngozi Cole|Ngozi",
     "street": "221B Quill Street|12 rue Hugo Brel|Calle Mayor, 5|Amselstraße 14a|Amselstr. 7",
     "touching": "Calle Mayor 203.0.113.7|12 rue Brel Jo.Doe42@Mail7.example.com",
     "roads": "3 Roads lead there|the Street 5|12 rue|Weg 5|Paul van|Dr. de",
@@ -56,6 +59,7 @@ def test_surrogates_differ_but_keep_the_format(after, name):
 def test_all_spellings_of_an_entity_share_its_surrogate(after):
     assert after["email"][0].lower() == after["email"][1]
     assert digits(after["phone"][0]) == "1" + digits(after["phone"][1])
+    assert digits(after["phone"][3]) == digits(after["phone"][1])
     assert digits(after["card"][0]) == after["card"][1] == digits(after["elsewhere"][1])
 
 
@@ -85,6 +89,20 @@ def test_names_keep_gender_script_and_coreference(after):
     assert all(re.search(f"{ending}$", name) for name, ending in zip(family, endings))
 
 
+def test_an_uncommon_given_name_gets_its_gender_from_titles_or_else_its_ending(after):
+    women, men = map(str.split, NAME_STOCKS["Latin"].given)
+    stocks = [women, men, women, men, NAME_STOCKS["Cyrillic"].given[0].split()]
+    given = [name.split()[-2] for name in after["titled"]]
+    assert all(name in stock for name, stock in zip(given, stocks, strict=True))
+    assert given[0] == after["titled again"][0].split()[1] == after["titled again"][1]
+
+
+def test_the_first_of_two_family_names_is_no_given_name(after):
+    ortega, adeyemi = (name.split()[1] for name in after["not given"])
+    assert not {ortega, adeyemi} & set(" ".join(NAME_STOCKS["Latin"].given).split())
+    assert ortega != "Ortega" and adeyemi == after["titled"][0].split()[-1]
+
+
 def test_no_word_of_a_longer_name_is_left(after):
     pairs = zip(TEXTS["longer"].replace("|", " ").split(), " ".join(after["longer"]).split())
     assert [old for old, new in pairs if old == new] == ["Mr.", "F.", "van", "Prof.", "Dr."]
