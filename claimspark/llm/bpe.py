@@ -178,12 +178,13 @@ def _spelled_out_split_pattern() -> str:
 
     Regex engines follow different versions of Unicode, and would cut new scripts differently.
     """
-    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    code_points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<i4")
+    characters = str(code_points, "utf-32-le")
     single_bytes = {bytes([byte]): byte for byte in range(256)}
 
     def members(character_class: str) -> str:
         matched = _merging_encoder(character_class, single_bytes).encode_ordinary(characters)
-        codes = np.array([ord(character) for character in bytes(matched).decode()])
+        codes = np.frombuffer(bytes(matched).decode().encode("utf-32-le"), "<i4")
         ranges = runs_of(codes - np.arange(len(codes)))
         return "".join(f"{chr(codes[start])}-{chr(codes[stop - 1])}" for start, stop in ranges)
 
