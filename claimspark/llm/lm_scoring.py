@@ -3,7 +3,7 @@
 The two n-gram models are the counts of all n-grams of all documents. They grow with the corpus and
 are never in one place:
 
-1. Documents are dealt into *blocks*, and n-grams by their hash into *shards*, both of bounded size.
+1. Documents are dealt into *blocks*, and n-grams by their hash into *shards*, each some megabytes.
 2. A block tells each shard its distinct n-grams and their counts. However frequent an n-gram is, a
    shard hears of it once per block.
 3. A shard adds the counts up and answers each block with the totals, in the order asked.
@@ -34,6 +34,8 @@ from claimspark.llm.words import extend_hashes, words_and_marks
 
 # A shard is chosen by the high bits of an n-gram's hash, and tells its own apart by the low bytes.
 _NAME_BYTES = 6
+# A shard needs as much memory for one short message as a block does for this many bytes of text.
+_TEXT_BYTES_PER_MESSAGE = 2
 
 # A message is about a block's n-grams of one length, with two counts for each: target and all.
 _ANSWERS = pa.schema(
@@ -73,7 +75,7 @@ def cross_entropy_difference(
         raise ValueError("Give a weight between 0 and 1 for each length of n-gram.")
     texts = text_bytes(docs)
     vocabulary_size, total_bytes = _measure(texts)
-    blocks = max(math.ceil(total_bytes / block_bytes), 1)
+    blocks = count_blocks(total_bytes, block_bytes)
     models = _Models(weights, vocabulary_size, shards=math.ceil(blocks * len(weights) / 2))
 
     # A target id travels as a row without text to the block of its document.
@@ -90,6 +92,16 @@ def cross_entropy_difference(
     )
 
 
+def count_blocks(total_bytes: int, block_bytes: int) -> int:
+    """Into how many blocks a corpus is dealt.
+
+    The shard of a frequent n-gram hears from every block. So where blocks of ``block_bytes`` would
+    be so many that this shard outweighs them, both grow with the square root of the corpus.
+    """
+    balanced = math.sqrt(total_bytes / _TEXT_BYTES_PER_MESSAGE)
+    return max(math.ceil(min(total_bytes / block_bytes, balanced)), 1)
+
+
 def _measure(texts: DataFrame) -> tuple[int, int]:
     """The number of distinct tokens, with the end of a text, and the bytes that all rows take."""
 

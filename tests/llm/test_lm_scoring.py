@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from claimspark.llm import varints
-from claimspark.llm.lm_scoring import cross_entropy_difference
+from claimspark.llm.lm_scoring import count_blocks, cross_entropy_difference
 from claimspark.session import small_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import documents, prose, words
@@ -99,3 +99,9 @@ def test_counts_of_any_size_survive_packing():
     assert [len(value) for value in packed.to_pylist()] == [2, 0, 18]
     assert varints.unpack(packed, columns=2).tolist() == rows.tolist()
     assert varints.unpack(packed[2:], columns=2).tolist() == rows[1:].tolist()
+
+
+def test_neither_blocks_nor_their_number_grow_like_a_huge_corpus():
+    assert [count_blocks(size, 4 << 20) for size in (0, 1, 1 << 30)] == [1, 1, 256]
+    blocks = count_blocks(10**14, 4 << 20)
+    assert blocks < 8_000_000 and 10**14 / blocks < 16 << 20
