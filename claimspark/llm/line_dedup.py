@@ -6,6 +6,8 @@
    their first ``depth`` lines form an interval in which no common prefix is shorter than that.
 3. In each interval the earliest suffix is the original, and the others are later copies. Together
    their lines are those of the maximal repeated runs.
+4. Runs too short for that are judged by their count. Each line of a frequent run is at least as
+   frequent as the run, so counting single lines finds them all.
 
 Only hashes and numbers travel, until one join hands each text the numbers of its deleted lines.
 """
@@ -23,12 +25,13 @@ from claimspark.sources.scratch import materialize
 _DOCUMENT = ["doc_id", "version"]
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 50, min_count: int = 10) -> DataFrame:
     """The same rows without the later copies of repeated runs, and their ``n_lines_removed``.
 
     A run is any number of consecutive lines of one document with at least ``min_chars`` characters
     in all. It is a later copy if the same lines also start earlier, by ``doc_id`` and then line
-    number. So a long boilerplate line goes on its own, and a short one only within a longer repeat.
+    number. A line that occurs ``min_count`` times or more in the corpus is boilerplate, and a run
+    on its own however short. So a repeat stays only if it is both short and rare, as by chance.
     Lines end at line feeds and are compared without blanks at their ends. Blank lines do not count,
     and go with the line before them. If the last line goes, so do the line breaks before it.
 
@@ -38,8 +41,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     """
     if min_chars < 1:
         raise ValueError("A run needs at least one character.")
+    if min_count < 2:
+        raise ValueError("Boilerplate occurs at least twice.")
     rows = wrapped(docs).selectExpr("row", "row.doc_id", "xxhash64(row.text) AS version")
-    stretches = materialize(_stretches(_recurring_lines(rows), min_chars))
+    all_stretches = materialize(_stretches(_recurring_lines(rows)))
+    stretches = all_stretches.where(f"total_chars >= {min_chars}")
     start = F.struct(*_DOCUMENT, F.col("numbers")[0].alias("number"))
     distinct = materialize(
         stretches.groupBy("symbols", "chars")
@@ -53,8 +59,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     )
     deleted = (
         whole_copies.union(_copied_parts(distinct, min_chars))
+        .union(_short_boilerplate(all_stretches, min_chars, min_count))
         .groupBy(*_DOCUMENT)
-        .agg(F.flatten(F.collect_list("numbers")).alias("deleted"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("numbers"))).alias("deleted"))
     )
     return _without_deleted_lines(rows.join(deleted, _DOCUMENT, "left"))
 
@@ -83,15 +90,36 @@ def _recurring_lines(rows: DataFrame) -> DataFrame:
     return hashed.join(ids, content)
 
 
-def _stretches(lines: DataFrame, min_chars: int) -> DataFrame:
-    """Unbroken stretches long enough to hold a run, as ``numbers``, ``symbols`` and ``chars``."""
+def _stretches(lines: DataFrame) -> DataFrame:
+    """Unbroken stretches, as ``numbers``, ``symbols`` and ``chars``, with their ``total_chars``."""
     place = f"dense_rank() OVER (PARTITION BY {', '.join(_DOCUMENT)} ORDER BY number)"
     return (
         lines.withColumn("gaps_before", F.expr(f"number - {place}"))
         .groupBy(*_DOCUMENT, "gaps_before")
         .agg(F.expr("sort_array(collect_set(struct(number, symbol, chars))) AS lines"))
         .selectExpr(*_DOCUMENT, "lines.number AS numbers", "lines.symbol AS symbols", "lines.chars")
-        .where(f"aggregate(chars, 0L, (total, more) -> total + more) >= {min_chars}")
+        .selectExpr("*", "aggregate(chars, 0L, (total, more) -> total + more) AS total_chars")
+    )
+
+
+def _short_boilerplate(stretches: DataFrame, min_chars: int, min_count: int) -> DataFrame:
+    """The ``numbers`` of the later copies of short lines that occur ``min_count`` times or more.
+
+    Lines are counted in the stretches, which hold a document once however often its row repeats.
+    """
+    lines = stretches.selectExpr(
+        *_DOCUMENT, "inline(arrays_zip(numbers, symbols, chars)) AS (number, symbol, size)"
+    ).where(f"size < {min_chars}")
+    position = F.struct(*_DOCUMENT, "number")
+    frequent = (
+        lines.groupBy("symbol")
+        .agg(F.count("*").alias("count"), F.min(position).alias("original"))
+        .where(f"count >= {min_count}")
+    )
+    return (
+        join_summary(lines, frequent, ["symbol"])
+        .where(position != F.col("original"))
+        .selectExpr(*_DOCUMENT, "array(number) AS numbers")
     )
 
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
@@ -20,14 +21,20 @@ def cleaned(spark, rows, **settings) -> list[tuple]:
     return sorted(((row[0], row[1], row[-1]) for row in rows), key=repr)
 
 
-def by_trying_every_run(texts: list[str], min_chars: int) -> list[tuple]:
+def by_trying_every_run(texts: list[str], min_chars: int, min_count: int = 10) -> list[tuple]:
+    counts = Counter(
+        tuple(lines[start:stop])
+        for lines in (text.split("\n") for text in texts)
+        for stop in range(len(lines) + 1)
+        for start in range(stop)
+    )
     seen, result = set(), []
     for doc_id, text in enumerate(texts):
         lines, deleted = text.split("\n"), set()
         for start in range(len(lines)):
             runs = [tuple(lines[start:stop]) for stop in range(start + 1, len(lines) + 1)]
             for run in runs:
-                if run in seen and sum(map(len, run)) >= min_chars:
+                if run in seen and (sum(map(len, run)) >= min_chars or counts[run] >= min_count):
                     deleted.update(range(start, start + len(run)))
             seen.update(runs)
         kept = [line for number, line in enumerate(lines) if number not in deleted]
@@ -50,9 +57,8 @@ def test_suffixes_are_sorted_and_know_their_common_prefixes(scattered):
     assert [row[3] for row in rows] == [len(commonprefix(pair)) for pair in neighbours]
 
 
-@pytest.mark.parametrize("min_chars", [1, 12])
-def test_exactly_the_later_copies_go(scattered, min_chars):
-    draw = random.Random(min_chars)
+def repetitive_texts(seed: int) -> list[str]:
+    draw = random.Random(seed)
     stock = ["a", "bb", "ccc", "dddddd", "a line of its own length"]
     texts = [
         "\n".join(
@@ -61,11 +67,31 @@ def test_exactly_the_later_copies_go(scattered, min_chars):
         )
         for _ in range(40)
     ]
-    texts += texts[:3]
+    return texts + texts[:3]
+
+
+@pytest.mark.parametrize("min_chars", [1, 12])
+def test_exactly_the_later_copies_go(scattered, min_chars):
+    texts = repetitive_texts(min_chars)
     expected = by_trying_every_run(texts, min_chars)
     assert cleaned(scattered, enumerate(texts), min_chars=min_chars) == expected
 
 
+def test_runs_of_lines_that_are_not_boilerplate_go_by_their_length(scattered):
+    texts, settings = repetitive_texts(12), {"min_chars": 12, "min_count": 10_000}
+    expected = by_trying_every_run(texts, **settings)
+    assert cleaned(scattered, enumerate(texts), **settings) == expected
+
+
+def test_short_boilerplate_goes_and_a_rare_short_repeat_stays(spark):
+    def text(i: int, *boilerplate: str) -> str:
+        return "\n".join([f"start {i}", *boilerplate, f"end {i}", *["And."] * (i < 9)])
+
+    rows = [(i, text(i, "All rights reserved.", f"middle {i}", "Top")) for i in range(10)]
+    expected = [(*rows[0], 0)] * 2 + [(i, text(i, f"middle {i}"), 2) for i in range(1, 10)]
+    assert cleaned(spark, [*rows, rows[0]]) == expected
+
+
 def test_odd_rows_have_their_stated_results(spark):
     cases = [
         (1, f"first\n{FOOTER}\nok", f"first\n{FOOTER}\nok", 0),
