@@ -39,13 +39,19 @@ class Quantiser:
 
         A trial pair is a sampled vector and the same turned to exactly ``min_cosine``: the hardest
         pair that has to be found. Keys have up to ``key_bits`` bits.
+
+        A rotation keeps the vectors it was fitted to clear of its planes, so they flip fewer bits
+        than others. Every second vector is therefore held out of the fit, and the pairs of each
+        half must reach ``recall``. A sample of one vector serves as both halves.
         """
         draw = np.random.default_rng(seed)
+        fitted, held_out = sample[::2], sample[1::2] if len(sample) > 1 else sample
         # Seen from too near the sphere, the two sides of a pair could lie in opposite directions.
-        mean, clearance = sample.mean(axis=0), min(math.sqrt(2 - 2 * min_cosine), 0.9)
+        mean, clearance = fitted.mean(axis=0), min(math.sqrt(2 - 2 * min_cosine), 0.9)
         centre = mean / max(np.linalg.norm(mean) / (1 - clearance), 1)
-        rotations = _learned_projections(sample - centre, draw)
-        one, other = (side - centre for side in _trial_pairs(sample, min_cosine, draw))
+        rotations = _learned_projections(fitted - centre, draw)
+        trials = [_trial_pairs(half, min_cosine, draw) for half in (fitted, held_out)]
+        one, other = (np.vstack(sides) - centre for sides in zip(*trials))
         projection, flips = np.empty((len(centre), 0)), np.empty((len(one), 0), bool)
         for bits in range(key_bits, 0, -1):
             found = np.zeros(len(one), bool)
@@ -55,7 +61,7 @@ class Quantiser:
                     projection = np.hstack([projection, more])
                     flips = np.hstack([flips, (one @ more > 0) != (other @ more > 0)])
                 found |= ~flips[:, length - bits : length].any(axis=1)
-                if found.mean() >= recall:
+                if found.reshape(len(trials), -1).mean(axis=1).min() >= recall:
                     radius = int(flips[:, :length].sum(axis=1).max()) + 2
                     return cls(centre, projection[:, :length], bits, radius)
         raise ValueError(f"Binary codes cannot find {recall} of the pairs at cosine {min_cosine}.")

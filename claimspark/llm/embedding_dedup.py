@@ -41,8 +41,8 @@ def embedding_duplicate_groups(
     Vectors of one length, with equal values in the column ``within`` if one is named, are linked
     when their cosine is at least ``min_cosine``. No link is below it. The codes are learned from at
     most ``sample_size`` distinct vectors, and made long enough to find ``recall`` of the pairs
-    right at the threshold. ``n_links`` counts the other rows linked directly, ``component_id`` is
-    the smallest id that links lead to, and only that row is ``kept``.
+    right at the threshold, as tried on as many others. ``n_links`` counts the other rows linked
+    directly, ``component_id`` is the smallest id that links lead to, and only that row is ``kept``.
 
     A row links with nothing, and is kept, if its id or ``within`` is null, or its vector is null,
     empty, zero, or holds a null or non-finite component. Repeated rows are linked with each other,
@@ -72,7 +72,7 @@ def embedding_duplicate_groups(
         return loners
 
     key_bits = min(max((count // _POINTS_PER_BUCKET).bit_length(), 8), 31)
-    quantiser = Quantiser.fit(_sample(points, count, sample_size), min_cosine, recall, key_bits)
+    quantiser = Quantiser.fit(_sample(points, count, 2 * sample_size), min_cosine, recall, key_bits)
     seats = _seats(_codes(points, quantiser), tile_size)
     hopeful = map_tiles(seats, partial(_with_candidates, quantiser.radius), seats.schema.toDDL())
     found = materialize(

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from claimspark.llm.binary_codes import learn_rotation
+from claimspark.llm.binary_codes import Quantiser, learn_rotation
 from claimspark.llm.embedding_dedup import embedding_duplicate_groups
 from claimspark.llm.vectors import unit_rows
 from claimspark.session import small_table
@@ -50,6 +50,15 @@ def test_pairs_right_at_the_threshold_are_recalled(spark, common_part):
     assert groups.where("vec_id = component_id + 2000").count() >= 0.99 * 2000
 
 
+def test_the_recall_holds_for_vectors_outside_the_sample():
+    draw = np.random.default_rng(4)
+    sample, unseen = (unit_rows(draw.normal(size=(count, 64))) for count in (2000, 10_000))
+    quantiser = Quantiser.fit(sample, min_cosine=0.98, recall=0.999, key_bits=24)
+    differences = quantiser.keys(unseen) ^ quantiser.keys(turned(draw, unseen, 0.98))
+    is_close = np.bitwise_count(differences).sum(axis=1) <= quantiser.radius
+    assert ((differences == 0).any(axis=1) & is_close).mean() >= 0.997
+
+
 def test_the_rotation_balances_the_bits_and_brings_points_nearer_to_corners():
     draw = np.random.default_rng(3)
     points = draw.normal(size=(2000, 16)) * np.geomspace(0.1, 3, 16)
