@@ -24,10 +24,14 @@ _ERRORS_PER_TENTH = 1
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """A fitted network, and the labels (``doc_id``, ``toxic``) that it has not seen."""
+    """A fitted network, and the labels (``doc_id``, ``toxic``) that it has not seen.
+
+    ``label_weights`` bring the unseen clean and toxic labels back to their shares of all labels.
+    """
 
     network: TextCnn
     unseen_labels: DataFrame
+    label_weights: tuple[float, float] = (1.0, 1.0)
 
     @classmethod
     def fit(
@@ -42,9 +46,9 @@ class ToxicityClassifier:
 
         The network is fitted in one process, on a sample by hash of at most ``examples_per_label``
         whole texts of each label, none longer than ``longest_example_bytes``. All other labelled
-        documents serve to calibrate. Other labels than 0 and 1, and those of no document, are
-        ignored; a document with both counts as toxic. If either label is missing, all texts get
-        the same score, the smoothed share of toxic ones.
+        documents serve to calibrate, weighted to the mix of all labels. Other labels than 0 and 1,
+        and those of no document, are ignored; a document with both counts as toxic. If either label
+        is missing, all texts get the same score, the smoothed share of toxic ones.
         """
         marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("max(toxic) toxic"))
         texts = text_bytes(docs)
@@ -63,7 +67,9 @@ class ToxicityClassifier:
         words = Words.joined(hashed_words(some["text"]) for some in slices_of(examples, "text"))
         odds = (counts.get(1, 0) + 0.5) / (counts.get(0, 0) + 1)
         network = fit_text_cnn(words, examples["toxic"].to_numpy(), odds, training)
-        return cls(network, labelled.join(F.broadcast(chosen), "doc_id", "left_anti").drop("size"))
+        unseen = labelled.join(F.broadcast(chosen), "doc_id", "left_anti").drop("size")
+        unseen_counts = dict(unseen.groupBy("toxic").count().collect())
+        return cls(network, unseen, _label_weights(counts, unseen_counts))
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``lang``, ``text_hash``, ``score``, ``threshold`` and ``rejected``.
@@ -84,7 +90,8 @@ class ToxicityClassifier:
         schema = "doc_id bigint, lang string, text_hash bigint, score double"
         rows = text_bytes(docs, "string(lang) AS lang", "xxhash64(text) AS text_hash")
         scored = materialize(map_slices(rows, score_slice, schema))
-        thresholds = materialize(language_thresholds(scored.join(self.unseen_labels, "doc_id")))
+        examples = scored.join(self.unseen_labels, "doc_id")
+        thresholds = materialize(language_thresholds(examples, self.label_weights))
         return join_dimension(scored, thresholds, ["lang"], "left", spread_by="doc_id").selectExpr(
             *scored.columns,
             "coalesce(threshold, 0.5) AS threshold",
@@ -102,21 +109,37 @@ class ToxicityClassifier:
         return docs.join(rejected, same_row, "left_anti")
 
 
-def language_thresholds(examples: DataFrame) -> DataFrame:
+def _label_weights(counts: dict[int, int], unseen: dict[int, int]) -> tuple[float, float]:
+    """How many labels an unseen clean and an unseen toxic one stand for, scaled to at most 1.
+
+    No row counts as more than one error, so that a few rows cannot move a threshold far.
+    """
+    if len(unseen) < 2:
+        return 1.0, 1.0
+    clean, toxic = (counts[label] / unseen[label] for label in (0, 1))
+    return clean / max(clean, toxic), toxic / max(clean, toxic)
+
+
+def language_thresholds(
+    examples: DataFrame, label_weights: tuple[float, float] = (1.0, 1.0)
+) -> DataFrame:
     """``lang`` and the ``threshold`` with the fewest errors on its rows of ``score`` and ``toxic``.
 
     Thresholds are hundredths. One moves away from 0.5 only as far as the errors saved bear out, so
-    a language with few examples stays close to it.
+    a language with few examples stays close to it. An error on a clean row counts as the first of
+    ``label_weights``, and one on a toxic row as the second.
     """
     steps = _THRESHOLD_STEPS
+    clean_weight, toxic_weight = label_weights
     histogram = examples.groupBy("lang", F.expr(f"int(score * {steps}) AS step")).agg(
-        F.expr("sum(2 * toxic - 1) AS toxic_lead")
+        F.expr("sum(1 - toxic) AS n_clean"), F.expr("sum(toxic) AS n_toxic")
     )
     # Against rejecting all, a threshold adds the toxic rows below it and saves the clean ones.
+    added, saved = (F.expr(f"sum(if(step < candidate, {n}, 0))") for n in ("n_toxic", "n_clean"))
     errors = (
         histogram.selectExpr("*", f"explode(sequence(1, {steps - 1})) AS candidate")
         .groupBy("lang", "candidate")
-        .agg(F.expr("sum(if(step < candidate, toxic_lead, 0)) AS errors"))
+        .agg((added * toxic_weight - saved * clean_weight).alias("errors"))
     )
     cost = f"errors + abs(candidate / {steps} - 0.5) * 10 * {_ERRORS_PER_TENTH}"
     best = f"min_by(candidate, struct({cost}, candidate)) / {steps} AS threshold"

@@ -74,6 +74,16 @@ def test_each_language_gets_the_threshold_that_its_examples_bear_out(spark):
     assert thresholds == {"low": 0.3, "high": 0.71, "even": 0.5, "few": 0.5}
 
 
+def test_thresholds_follow_the_mix_of_all_labels_when_clean_ones_exceed_the_sample(spark):
+    # Equal texts score alike, so only the share of toxic labels in a language decides.
+    docs = documents(spark, [(i, "ba ce di") for i in range(4000)])
+    docs = docs.withColumn("lang", F.expr("if(doc_id < 1000, 'rude', 'polite')"))
+    labels = labels_table(spark, [(i, int(i < 700)) for i in range(4000)])
+    fitted = ToxicityClassifier.fit(docs, labels, 700, training=Training(steps=20))
+    verdicts = fitted.judge(docs).select("lang", "rejected").distinct()
+    assert sorted(rows_of(verdicts)) == [("polite", False), ("rude", True)]
+
+
 def test_wide_filters_learn_what_only_word_order_shows():
     draw = random.Random(3)
     labels = np.arange(800) % 2
