@@ -53,6 +53,8 @@ RULES = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9A-Fa-f", window=20, min_entropy=3.0),
     CharacterClass("entropy_base36", "0-9A-Z", window=20, min_entropy=3.5),
+    CharacterClass("entropy_base36", "0-9a-z", window=20, min_entropy=3.5),
+    CharacterClass("entropy_base64", r"0-9A-Za-z+/_\-", window=20, min_entropy=3.75),
     CharacterClass("entropy_base64", r"0-9A-Za-z+/_\-", window=24, min_entropy=4.0),
 )
 

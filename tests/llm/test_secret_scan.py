@@ -65,6 +65,18 @@ def test_random_keys_of_no_known_shape_are_found(spark, kind, alphabet):
     assert all(2 <= start < end <= 42 for row in found for _, start, end in row)
 
 
+@pytest.mark.parametrize(
+    "alphabet",
+    [string.ascii_lowercase + string.digits, string.ascii_letters + string.digits + "-_"],
+)
+def test_short_random_keys_are_found(spark, alphabet):
+    draw, lengths = random.Random(4), [20, 22, 23, 24, 32]
+    keys = ["".join(draw.choices(alphabet, k=length)) for length in lengths * 500]
+    found = Counter(len(key) for key, row in zip(keys, spans(spark, keys)) if row)
+    assert all(found[length] >= 0.9 * 500 for length in lengths), found
+    assert found[32] >= 0.98 * 500
+
+
 def test_harmless_strings_are_left_alone(spark):
     harmless = [
         prose(random.Random(3), 2000),
