@@ -68,3 +68,16 @@ def test_stored_claims_are_sifted_before_they_meet_many_changes(scattered, tiny_
     above_unmarked, _, above_marked, *_ = tree.split("Scan parquet")
     assert "- Exchange" not in above_unmarked
     assert "BroadcastHashJoin" in above_marked.rpartition("- Exchange")[2]
+
+
+@pytest.mark.parametrize("threshold", ["-1", "32m"])
+def test_a_million_changed_keys_make_one_small_broadcast(spark, plan_of, threshold):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    odd = rows_without_keys(session.range(2_000_000), session.range(0, 2_000_000, 2), "id")
+    totals = odd.selectExpr("count(*)", "sum(id)")
+    assert totals.collect() == [(10**6, 10**12)]
+    tree = plan_of(totals).partition("== Initial Plan ==")[0]
+    (megabytes,) = set(re.findall(r"BroadcastQueryStage.*sizeInBytes=([\d.]+) MiB", tree))
+    assert float(megabytes) < 20
+    assert tree.count("BroadcastExchange") == 1
