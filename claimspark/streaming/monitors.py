@@ -31,7 +31,8 @@ def track_state_readmissions(
         totals = totals_by_attribute(terms, providers, "state")
         if "state_totals" in draft:
             totals = totals_by(totals.unionByName(draft.read("state_totals")), "state")
-        draft.write("state_totals", totals.where("claims > 0").coalesce(1))
+        # Coalescing would make one task aggregate every partition, with a buffer for each.
+        draft.write("state_totals", totals.where("claims > 0").repartition(1))
         draft.write("readmissions_by_state", state_readmissions(draft.read("state_totals")))
 
     writer = publish_each_batch(_corrections(messages), out_dir, "readmissions_by_state", update)
