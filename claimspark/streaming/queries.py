@@ -1,5 +1,7 @@
 """The streaming jobs as named queries: each replays the claim feed and returns the output."""
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.session import estimated_bytes, shuffle_partitions
@@ -53,6 +55,17 @@ def _replayed(spark: SparkSession, data_dir: str, job: StreamingJob, *static_tab
     feed, *tables = read_tables(spark, data_dir, "claim_feed", *static_tables)
     out_dir = scratch_folder(spark, "stream")
     # This checkpoint is never resumed with a larger feed, so a small feed can do with few parts.
-    partitions = min(shuffle_partitions(spark), estimated_bytes(feed) // _PARTITION_BYTES + 1)
-    replay(feed, job, out_dir, *tables, partitions=partitions)
+    replay(feed, job, out_dir, *tables, partitions=_state_partitions(feed))
     return out_dir
+
+
+def _state_partitions(feed: DataFrame) -> int:
+    """Enough parts to keep all cores busy, and beyond that as many as the root of the feed's size.
+
+    Every stateful task returns a metric for every part of the state, so a batch reports in
+    proportion to the square of their number. The root keeps that in proportion to the feed.
+    """
+    spark = feed.sparkSession
+    pieces = estimated_bytes(feed) // _PARTITION_BYTES + 1
+    wanted = max(spark.sparkContext.defaultParallelism, isqrt(pieces))
+    return min(wanted, pieces, shuffle_partitions(spark))
