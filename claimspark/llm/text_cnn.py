@@ -1,6 +1,7 @@
 """A convolutional text classifier (Kim, 2014) over hashed word embeddings, in NumPy."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -49,22 +50,25 @@ def hashed_words(texts: pa.Array | pa.ChunkedArray) -> Words:
 class TextCnn:
     """Embeddings, filters of several widths, the maximum over the whole text, and a logistic unit.
 
-    ``rows`` gives each hash bucket its row of ``embeddings``. Row 0 is zero and stands for padding
-    and for buckets too rare in training to learn from. ``filters`` has one column per filter, with
-    zeros beyond the filter's width.
+    The hash ``buckets`` have a row of ``embeddings`` each, from row 1 on. Row 0 is zero and stands
+    for padding and for buckets too rare in training to learn from. ``filters`` has one column per
+    filter, with zeros beyond the filter's width.
     """
 
-    def __init__(self, rows: np.ndarray, training: Training, draw: np.random.Generator):
+    def __init__(self, buckets: np.ndarray, training: Training, draw: np.random.Generator):
         widths = np.repeat(training.widths, training.filters_per_width)
-        self.rows, self.width = rows, max(training.widths)
+        self.buckets, self.width = buckets, max(training.widths)
         self.in_width = np.arange(self.width * training.dims)[:, None] < widths * training.dims
-        self.embeddings = np.zeros((rows.max() + 1, training.dims), np.float32)
+        self.embeddings = np.zeros((len(buckets) + 1, training.dims), np.float32)
         spread = self.in_width / np.sqrt(widths * training.dims)
         self.filters = (draw.normal(size=spread.shape) * spread).astype(np.float32)
         self.biases = np.zeros(len(widths), np.float32)
         self.weights = np.full(len(widths), 0.1, np.float32)
         self.intercept = np.zeros(1, np.float32)
 
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_rows"}
+
     def scores(self, texts: Words) -> np.ndarray:
         """The chance of label 1 for each whole text of ``hashed_words``."""
         words, bounds = self._apart(texts)
@@ -106,8 +110,15 @@ class TextCnn:
         """With so much padding that no window holds words of two texts."""
         return texts.padded(self.width - 1, self.width)
 
+    @cached_property
+    def _rows(self) -> np.ndarray:
+        """The row of every possible bucket. Its 8 MB are built where they are used, not sent."""
+        rows = np.zeros(_BUCKETS, np.int32)
+        rows[self.buckets] = np.arange(1, len(self.buckets) + 1)
+        return rows
+
     def _rows_of(self, words: np.ndarray) -> np.ndarray:
-        return self.rows.take(_buckets(words))
+        return self._rows.take(_buckets(words))
 
     def _windows(self, rows: np.ndarray) -> np.ndarray:
         """For each word, its vector and those of the next ones, side by side."""
@@ -129,8 +140,8 @@ def fit_text_cnn(
     """
     draw = np.random.default_rng(training.seed)
     classes = [_without_near_copies(texts, np.flatnonzero(labels == label)) for label in (0, 1)]
-    rows, leanings = _frequent_buckets(classes, training.min_texts_per_bucket)
-    model = TextCnn(rows, training, draw)
+    buckets, leanings = _frequent_buckets(classes, training.min_texts_per_bucket)
+    model = TextCnn(buckets, training, draw)
     if all(classes):
         # The first dimension starts as naive Bayes evidence, and every filter listens to it.
         model.embeddings[1:] = draw.normal(0, 0.01, model.embeddings[1:].shape)
@@ -196,16 +207,16 @@ def _without_near_copies(texts: Words, among: np.ndarray) -> list[np.ndarray]:
 def _frequent_buckets(
     classes: list[list[np.ndarray]], min_texts: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each bucket's row, and for rows from 1 a cautious log ratio of its shares in the classes."""
+    """The buckets to learn from, each with a cautious log ratio of its shares in the classes."""
     seen_in = np.zeros((2, _BUCKETS), np.int32)
     for label, texts in enumerate(classes):
         for words in texts:
             seen_in[label, _buckets(words)] += 1
     is_frequent = seen_in[0] + seen_in[1] >= min_texts
     is_frequent[0] = False
-    rows = np.cumsum(is_frequent, dtype=np.int32) * is_frequent
+    buckets = np.flatnonzero(is_frequent).astype(np.int32)
 
-    counts = seen_in[:, is_frequent] + 0.5
+    counts = seen_in[:, buckets] + 0.5
     shares = counts / [[len(texts) + 1] for texts in classes]
     lean, doubt = np.log(shares[1] / shares[0]), np.sqrt((1 / counts).sum(axis=0))
-    return rows, np.maximum(lean - 2 * doubt, 0)
+    return buckets, np.maximum(lean - 2 * doubt, 0)

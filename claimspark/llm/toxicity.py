@@ -1,7 +1,9 @@
 """Scoring documents for toxicity, and rejecting them at a threshold for their language."""
 
+import pickle
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +46,7 @@ class ToxicityClassifier:
     ) -> "ToxicityClassifier":
         """Learn from ``labels``: ``doc_id`` and ``toxic``, 0 or 1.
 
-        The network is fitted in one process, on a sample by hash of at most ``examples_per_label``
+        The network is fitted in one task, on a sample by hash of at most ``examples_per_label``
         whole texts of each label, none longer than ``longest_example_bytes``. All other labelled
         documents serve to calibrate, weighted to the mix of all labels. Other labels than 0 and 1,
         and those of no document, are ignored; a document with both counts as toxic. If either label
@@ -61,12 +63,9 @@ class ToxicityClassifier:
         ).orderBy(F.xxhash64("doc_id"))
         clean, toxic = (eligible.where(f"toxic = {y}").limit(examples_per_label) for y in (0, 1))
         chosen = materialize(clean.union(toxic))
-        examples = texts.join(F.broadcast(chosen), "doc_id").toArrow()
-        examples = examples.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
-        words = Words.joined(hashed_words(some["text"]) for some in slices_of(examples, "text"))
         odds = (counts.get(1, 0) + 0.5) / (counts.get(0, 0) + 1)
-        network = fit_text_cnn(words, examples["toxic"].to_numpy(), odds, training)
+        network = _fit_network(texts.join(F.broadcast(chosen), "doc_id"), odds, training)
         unseen = labelled.join(F.broadcast(chosen), "doc_id", "left_anti").drop("size")
         unseen_counts = dict(unseen.groupBy("toxic").count().collect())
         return cls(network, unseen, _label_weights(counts, unseen_counts))
@@ -109,6 +108,25 @@ class ToxicityClassifier:
         return docs.join(rejected, same_row, "left_anti")
 
 
+def _fit_network(sample: DataFrame, odds: float, training: Training) -> TextCnn:
+    """Fit on an executor, so that the texts and working arrays stay out of the calling process.
+
+    ``sample`` has ``doc_id``, ``text`` and ``toxic``, and the caller bounds its size.
+    """
+
+    def fit(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        words = Words.joined(hashed_words(some["text"]) for some in slices_of(examples, "text"))
+        network = fit_text_cnn(words, examples["toxic"].to_numpy(), odds, training)
+        return pa.table({"network": [pickle.dumps(network)]})
+
+    ship_library(sample.sparkSession)
+    fitted = sample.groupBy().applyInArrow(fit, "network binary").collect()
+    if not fitted:
+        return fit_text_cnn(Words.joined([]), np.zeros(0), odds, training)
+    return pickle.loads(fitted[0].network)
+
+
 def _label_weights(counts: dict[int, int], unseen: dict[int, int]) -> tuple[float, float]:
     """How many labels an unseen clean and an unseen toxic one stand for, scaled to at most 1.
 

@@ -3,7 +3,8 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and
 works on everything that the stage before it kept. All but the last return the columns of
 ``documents`` and no others. An empty table gives an empty one at every stage. What holds for null
-and repeated ids is stated by each operator.
+and repeated ids is stated by each operator. A stage first gives back the memory that earlier
+queries have freed, so that it does not add up over a long session.
 """
 
 import argparse
@@ -18,7 +19,7 @@ from claimspark.llm.packing import plan_batches
 from claimspark.llm.pii import replace_personal_data, surrogate_key
 from claimspark.llm.tables import read_corpus_table
 from claimspark.llm.toxicity import IS_HELD_OUT, ToxicityClassifier
-from claimspark.session import build_session
+from claimspark.session import build_session, release_freed_memory
 from claimspark.sources.scratch import releasing_scratch, scratch_folder
 
 _COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -26,6 +27,7 @@ _COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the folder's labels, rejects. Null is judged as empty."""
+    release_freed_memory(spark)
     labels = read_corpus_table(spark, sf_dir, "labels").where(f"NOT {IS_HELD_OUT}")
     return ToxicityClassifier.fit(docs, labels).drop_toxic(docs.select(_COLUMNS))
 
@@ -35,23 +37,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts that were null or empty to begin with stay.
     """
+    release_freed_memory(spark)
     cleaned = drop_repeated_lines(docs.select(_COLUMNS))
     return _recounted(cleaned.where("n_lines_removed = 0 OR text != ''"), "n_lines_removed")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group with 80% of their 5-word shingles alike, and wordless texts."""
+    release_freed_memory(spark)
     return drop_near_duplicates(docs.select(_COLUMNS))
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data. Every row stays."""
+    release_freed_memory(spark)
     replaced = replace_personal_data(docs.select(_COLUMNS), surrogate_key(spark))
     return _recounted(replaced, "n_replaced")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's BPE tokens in batches. One without any gets a row but no batch."""
+    release_freed_memory(spark)
     return plan_batches(count_tokens(docs, Vocabulary.multilingual()))
 
 

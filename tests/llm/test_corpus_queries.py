@@ -9,6 +9,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+import corpus_pipeline
 from claimspark.llm import bpe, queries
 from claimspark.llm.pii import KEY_SETTING
 from claimspark.llm.tables import CORPUS_SCHEMAS, read_corpus_table
@@ -118,3 +119,15 @@ def test_every_stage_passes_empty_tables_and_rows_of_nulls_through(keyed, tmp_pa
     )
     assert all(sorted(result, key=repr) == sorted(rows, key=repr) for result in cleaned)
     assert [row[2] for row in plan] == [0] * len(rows)
+
+
+@pytest.mark.parametrize("name", dict(STAGES))
+def test_a_stage_gives_freed_memory_back_before_it_reads_anything(spark, monkeypatch, name):
+    release = corpus_pipeline.release_freed_memory
+
+    def release_and_stop(session):
+        raise InterruptedError(f"released: {release(session)}")
+
+    monkeypatch.setattr(corpus_pipeline, "release_freed_memory", release_and_stop)
+    with pytest.raises(InterruptedError, match="released: True"):
+        dict(STAGES)[name](spark, None, None)

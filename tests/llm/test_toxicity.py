@@ -1,6 +1,8 @@
 """The insults here are invented words, made up for the tests."""
 
+import pickle
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +68,27 @@ def test_without_labels_or_documents_nothing_is_rejected(spark):
     assert rows_of(untrained.judge(nothing)) == []
 
 
+def test_fitting_and_judging_take_little_memory_in_the_calling_process(spark, corpus, classifier):
+    docs = in_english(spark, corpus)
+    labels = labels_table(spark, [(i, int(i % 6 == 0)) for i in range(600)])
+    tracemalloc.start()
+    try:
+        judged = ToxicityClassifier.fit(docs, labels, 300, training=QUICK).judge(docs)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 4 << 20
+    assert sorted(rows_of(judged)) == sorted(rows_of(classifier.judge(docs)))
+
+
+def test_a_used_network_travels_small_and_scores_the_same(corpus, classifier):
+    texts = as_words([text for _, text in corpus[:50]])
+    scores = classifier.network.scores(texts)
+    sent = pickle.dumps(classifier.network)
+    assert len(sent) < 1 << 20
+    assert np.array_equal(pickle.loads(sent).scores(texts), scores)
+
+
 def test_each_language_gets_the_threshold_that_its_examples_bear_out(spark):
     examples = [("low", 0.1, 0), ("low", 0.305, 1), ("high", 0.705, 0), ("high", 0.9, 1)] * 20
     examples += [("even", 0.1, 0), ("even", 0.9, 1), ("few", 0.05, 1)]
