expire_replaced_data: stop rescanning claims for what is known

Symptom: Two passes over all stored claims told nothing new: one recounted the rows the load had just counted, and one looked for changed claims in years that expiry rewrites anyway.
Evidence: On 2M claims and 0.4M messages the job read 26,050,539 rows in 82 stages and shuffled 128 MB; those passes took 4.4M rows and a shuffle of every stored claim id.
Fix: The store keeps the load's row counts until a table changes, and a fold searches only the partitions that no changed row enters.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1351 -> 1220 s, shuffle 1.44 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 3.01 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 614 -> 614 MB; at 6 GB of input CPU 4108 -> 3843 s, shuffle 8.96 -> 7.10 GB, spill 0.00 -> 0.00 GB, read 30.66 -> 18.37 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 836 -> 836 MB; with hot keys, at 1 GB of input CPU 1152 -> 1160 s, shuffle 1.44 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 2.98 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 681 -> 681 MB.

@@ -203,7 +203,7 @@ def upsert_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def expire_replaced_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply both feeds, expire what they replaced, and compare the current rows with the disk."""
     store = _loaded_store(spark, data_dir, "claims", "providers")
-    loaded = {name: store.read(name).count() for name in store.tables}
+    loaded = {name: store.row_count(name) for name in store.tables}
     messages, changes = read_tables(spark, data_dir, "claim_feed", "provider_feed")
     corrections.upsert_feed(store, messages)
     corrections.update_providers(store, changes)

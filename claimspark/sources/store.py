@@ -48,6 +48,7 @@ class TableFiles(NamedTuple):
     """Where and how a table is stored. All folders are relative to the root.
 
     ``changes`` hold rows that replace or remove those of ``folders`` with the same ``key``.
+    ``rows`` is the number of rows in ``folders``, if their writer has noted it.
     """
 
     folders: list[str]
@@ -56,6 +57,12 @@ class TableFiles(NamedTuple):
     schema: dict
     key: str | None = None
     changes: Sequence[str] = ()
+    rows: int | None = None
+
+    def folders_except(self, values: Iterable[int | None]) -> list[str]:
+        """The folders of all partitions but those with these values."""
+        names = {f"{self.partition_by}={_NULL_PARTITION if v is None else v}" for v in values}
+        return [folder for folder in self.folders if basename(folder) not in names]
 
 
 class Edition:
@@ -85,6 +92,11 @@ class Edition:
         """An unpartitioned Parquet table in the row order that it was written in."""
         return self.read(name).orderBy(*WRITTEN_ORDER)
 
+    def row_count(self, name: str) -> int:
+        """The table's number of rows. It takes no scan while a noted count still holds."""
+        table = self._files(name)
+        return self.read(name).count() if table.rows is None or table.changes else table.rows
+
     def _files(self, name: str) -> TableFiles:
         if name not in self:
             raise MissingTableError(f"{self.root} named {name}")
@@ -143,6 +155,10 @@ class Draft(Edition):
         ]
         self.tables.update(zip(tables, run_together(self.spark, saves)))
 
+    def note_row_count(self, name: str, rows: int) -> None:
+        """Remember how many rows the table was just written with. A later write forgets it."""
+        self.tables[name] = self._files(name)._replace(rows=rows)
+
     def drop(self, *names: str) -> None:
         """Leave these tables out of the edition. Their files stay where they are."""
         for name in names:
@@ -160,9 +176,8 @@ class Draft(Edition):
         """Swap the partitions with these values for ``df``; one that ``df`` lacks goes away."""
         self.fold_changes(name)
         old = self.tables[name]
-        replaced = {f"{old.partition_by}={_NULL_PARTITION if v is None else v}" for v in values}
         self.write(name, df, old.file_format, old.partition_by)
-        self.tables[name].folders.extend(f for f in old.folders if basename(f) not in replaced)
+        self.tables[name].folders.extend(old.folders_except(values))
 
     def amend(self, name: str, df: DataFrame, key: str, is_removed: str = "false") -> None:
         """Add or replace the rows of ``df``, one per ``key``, or remove those ``is_removed`` marks.
@@ -191,14 +206,22 @@ class Draft(Edition):
         if not table.partition_by:
             self.write(name, merged, table.file_format)
             return
-        part = F.col(table.partition_by)
-        left = self.read(name).join(changes, table.key, "left_semi").select(part)
-        touched = left.union(changes.where("NOT _is_removed").select(part)).distinct()
-        # There are no more of these than the edition lists folders.
-        values = [value for (value,) in touched.collect()]
+        part, values = F.col(table.partition_by), self._touched_partitions(table, changes)
         is_touched = F.when(part.isNull(), None in values).otherwise(part.isin(values))
         self.replace_partitions(name, merged.where(is_touched), values)
 
+    def _touched_partitions(self, table: TableFiles, changes: DataFrame) -> list[int | None]:
+        """The partitions that changed rows enter, and those of the others that a row leaves."""
+
+        def partitions_of(rows: DataFrame) -> list[int | None]:
+            # There are no more of these than the edition lists folders.
+            return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
+
+        entered = partitions_of(changes.where("NOT _is_removed"))
+        others = table._replace(folders=table.folders_except(entered))
+        stored = self._scan_folders(others, StructType.fromJson(table.schema))
+        return entered + partitions_of(stored.join(changes, table.key, "left_semi"))
+
     def _size(self, folders: Iterable[str]) -> int:
         return sum(SharedPath(self.spark, path).size() for path in self._absolute(folders))
 

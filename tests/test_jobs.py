@@ -31,6 +31,7 @@ from tests.builders import (
     write_folder,
 )
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import counted_work
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +63,22 @@ def test_a_load_keeps_every_value_and_a_reload_replaces_everything(spark, awkwar
         assert Counter(rows_of(store.read(name))) == Counter(rows_of(original))
 
 
+def test_loaded_tables_are_not_counted_again_until_they_change(spark, sample_dir, tmp_path):
+    claims, providers = read_tables(spark, sample_dir, "claims", "providers")
+    load.replace_tables(claims, providers.limit(0), str(tmp_path))
+    store, loaded = Store(spark, str(tmp_path)), claims.count()
+    with counted_work(spark) as work:
+        assert (store.row_count("claims"), store.row_count("providers")) == (loaded, 0)
+    assert not work
+
+    corrections.upsert_batch(store, table(spark, "claim_feed", [message(1, "NEW")]))
+    with store.new_edition() as draft:
+        draft.append("providers", table(spark, "providers", [provider("P1")]))
+    for _ in range(2):
+        assert (store.row_count("claims"), store.row_count("providers")) == (loaded + 1, 1)
+        store.expire()
+
+
 @pytest.mark.parametrize(
     "claim_ids, provider_ids", [(["C2", "C2"], ["P2"]), ([None], ["P2"]), (["C2"], ["P2", "P2"])]
 )

@@ -20,6 +20,7 @@ from claimspark.sources.synthetic import generate_claims, generate_claims_for, g
 from claimspark.sources.tables import read_table, scan_claims, scan_providers
 from tests.builders import claim, lines, provider, table
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import counted_work
 
 
 def test_a_failed_write_publishes_nothing(spark, tmp_path):
@@ -92,6 +93,35 @@ def test_changes_too_many_to_broadcast_merge_alike(scattered, tmp_path, monkeypa
     assert sorted(rows_of(store.read("t"))) == sorted(expected.items())
 
 
+def test_expiry_does_not_search_partitions_that_it_rewrites_anyway(spark, tmp_path):
+    store = amended_store(spark, tmp_path, [(0, 2), (1, 1), (2, 0)])
+    with counted_work(spark) as work:
+        store.expire()
+    assert 20_000 <= work["rows_read"] < 20_100
+    assert sorted(rows_of(store.read("t").where("id < 4"))) == [(0, 2), (1, 1), (3, 2)]
+
+
+@pytest.mark.parametrize(
+    "batch, kept_folders",
+    [([], 3), ([(1, 0)], 2), ([(2, 0)], 2), ([(2, None)], 1), ([(1, 2), (None, 3), (9, 0)], 1)],
+)
+def test_expiry_folds_null_and_repeated_keys_as_readers_see_them(
+    scattered, tmp_path, batch, kept_folders
+):
+    rows, schema = [(1, None), (2, 1), (2, 1), (None, 1), (3, 2), (3, 2)], "id long, year long"
+    store = Store(scattered, str(tmp_path))
+    with store.new_edition() as draft:
+        draft.write("t", small_table(scattered, rows, schema), partition_by="year")
+        folders = set(draft.paths("t"))
+        draft.amend("t", small_table(scattered, batch, schema).coalesce(1), "id", "year = 0")
+    store.expire()
+
+    changed = {key for key, _ in batch} - {None}
+    expected = [row for row in rows if row[0] not in changed] + [r for r in batch if r[1] != 0]
+    assert_same_rows(rows_of(store.read("t")), expected)
+    assert len(folders.intersection(store.paths("t"))) == kept_folders
+
+
 def test_expiry_leaves_the_current_rows_and_the_files_of_others(spark, tmp_path):
     store = amended_store(spark, tmp_path, [(0, 0), (2, 3)])
     replaced = Path(store.paths("t")[0])
