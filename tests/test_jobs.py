@@ -400,6 +400,32 @@ def test_the_feed_resumes_with_the_first_unfinished_month(spark, tmp_path, monke
     assert stored(store, "claims", "claim_id") == [("C1",), ("C2",), ("C3",), ("C4",)]
 
 
+def test_the_feed_is_not_scanned_again_for_every_month(spark, tmp_path):
+    copies = [message(month, "C1", at=31 * month) for month in range(3)] * 1000
+    (feed,) = read_tables(spark, write_folder(tmp_path / "in", claim_feed=copies), "claim_feed")
+    store = loaded_store(spark, tmp_path / "store", [claim("C1")])
+    with counted_work(spark) as work:
+        assert corrections.upsert_feed(store, feed) == ["2025-01", "2025-02", "2025-03"]
+    assert len(copies) <= work["rows_read"] < 4.1 * len(copies)
+
+
+def test_copies_nulls_and_months_without_a_claim_id_are_merged(spark, tmp_path):
+    messages = [
+        message(1, None),
+        message(2, "C1", at=31, provider_id=None),
+        message(3, "", at=31),
+        message(4, "C2", at=31, is_void=True),
+        message(5, None, at=31),
+    ]
+    feed = table(spark, "claim_feed", messages * 2)
+    store = loaded_store(spark, tmp_path, [claim("C1"), claim("C2")])
+    assert corrections.upsert_feed(store, feed.limit(0)) == []
+    assert corrections.upsert_feed(store, feed) == ["2025-01", "2025-02"]
+    assert stored(store, "claims", "claim_id", "provider_id") == [("", "P1"), ("C1", None)]
+    assert stored(store, "unkeyed_messages", "message_id") == [(1,), (5,)]
+    assert store.read("unkeyed_messages").schema == feed.schema
+
+
 def test_restating_a_year_touches_no_other_and_keeps_the_key(spark, tmp_path):
     years = {"KEPT": 2023, "UNDATED": None, "DROPPED": 2024, "FIXED": 2024}
     store = loaded_store(spark, tmp_path, [claim(c, discharge_year=y) for c, y in years.items()])
